@@ -1,0 +1,96 @@
+"""The transport that sends requests over the network, from the executors."""
+
+from __future__ import annotations
+
+import logging
+import os
+import urllib.error
+import urllib.parse
+import urllib.request
+from collections.abc import Callable, Iterator, Mapping
+from datetime import datetime, timezone
+from http.client import HTTPException
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from martloom.session import ship_with_tasks
+from martloom.sources.rest import Transport
+
+# Sends one request, waits at most the given seconds, and gives the status and the body.
+Sender = Callable[[urllib.request.Request, float], tuple[int, str | None]]
+
+TIMEOUT_SECONDS = 30
+ANSWER_SCHEMA = (
+    "source string, endpoint string, url string, method string,"
+    " fetched_at timestamp_ntz, http_status bigint, body string"
+)
+
+
+def build_request(row: Mapping) -> urllib.request.Request:
+    """The HTTP request for a row of ``select_requests``. The secret is read from the environment of
+    the process that sends it; if it is not set there, the request goes out without it."""
+    if urllib.parse.urlsplit(row["url"] or "").scheme not in ("http", "https"):
+        raise ValueError("Not an HTTP address")
+    pairs = [(param["key"], param["value"]) for param in row["params"] or [] if param]
+    query = urllib.parse.urlencode([pair for pair in pairs if None not in pair])
+    separator = "&" if "?" in row["url"] else "?"
+    request = urllib.request.Request(
+        row["url"] + (separator + query if query else ""),
+        headers={"Accept": "application/json"},
+        method=row["method"],
+    )
+    if row["auth_header"]:
+        secret = os.environ.get(row["auth_env_var"] or "")
+        if secret:
+            # An unredirected header does not follow a redirect to another host.
+            request.add_unredirected_header(row["auth_header"], row["auth_prefix"] + secret)
+        else:
+            logging.getLogger(__name__).warning("Secret %s is not set", row["auth_env_var"])
+    return request
+
+
+def send_request(request: urllib.request.Request, timeout: float) -> tuple[int, str | None]:
+    try:
+        with urllib.request.urlopen(request, timeout=timeout) as response:
+            charset = response.headers.get_content_charset() or "utf-8"
+            return response.status, response.read().decode(charset).removeprefix("\N{BOM}")
+    except urllib.error.HTTPError as error:
+        return error.code, None
+
+
+def http_transport(
+    connections: int = 16, timeout: float = TIMEOUT_SECONDS, send: Sender = send_request
+) -> Transport:
+    """A transport with at most ``connections`` requests under way at a time.
+
+    A request that cannot be sent or times out gets a null status and affects no other. Spark repeats
+    the requests of a task that it has to retry, so endpoints must bear being called twice.
+    """
+    ship_with_tasks(__name__)
+
+    def transport(requests: DataFrame) -> DataFrame:
+        schema = to_arrow_schema(StructType.fromDDL(ANSWER_SCHEMA))
+
+        def answer_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row in batch.to_pylist():
+                    # One answer per batch, so that a task never holds more than one body.
+                    yield pa.RecordBatch.from_pylist([_answer(row, send, timeout)], schema)
+
+        return requests.repartition(connections).mapInArrow(answer_all, ANSWER_SCHEMA)
+
+    return transport
+
+
+def _answer(row: dict, send: Sender, timeout: float) -> dict:
+    try:
+        status, body = send(build_request(row), timeout)
+    except (OSError, HTTPException, ValueError, LookupError) as error:
+        # Only the kind of error is logged: its text can quote a header, and so a secret.
+        logging.getLogger(__name__).warning("%s failed: %s", row["url"], type(error).__name__)
+        status, body = None, None
+    now = datetime.now(timezone.utc).replace(tzinfo=None)
+    return {**row, "fetched_at": now, "http_status": status, "body": body}
