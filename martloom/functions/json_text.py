@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from martloom.functions.arrays import let
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRING_IN_ARRAY = r'[\[,]\s*+"(?:[^"\\]++|\\.)*+"\s*+[,\]]'
 
 
 def read_json(text: Column, schema: str) -> Column:
@@ -38,8 +39,18 @@ def is_json_object(text: Column) -> Column:
 
 
 def json_elements(array_text: Column) -> Column:
-    """The text of each element of a JSON array."""
-    return read_json(array_text, "array<string>")
+    """The JSON text of each element of a JSON array; null for a null element."""
+    texts = read_json(array_text, "array<string>")
+    # That strips the quotes from an element that is a string. Where there may be one, a second
+    # parse finds it, so that "{}" does not pass for an object.
+    requoted = F.zip_with(
+        texts,
+        F.try_parse_json(array_text).try_cast("array<variant>"),
+        lambda text, value: F.when(F.schema_of_variant(value) != "STRING", text).otherwise(
+            F.to_json(value)
+        ),
+    )
+    return F.coalesce(F.when(array_text.rlike(_STRING_IN_ARRAY), requoted), texts)
 
 
 def record_count(payload: Column) -> Column:

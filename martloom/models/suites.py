@@ -37,6 +37,16 @@ SUITES: dict[str, tuple[Check, ...]] = {
     ),
 }
 
+# The links between raw tables: the table that points, the table pointed at, and the shared columns.
+LINKS = (
+    ("raw_orders", "raw_customers", ("customer_id",)),
+    ("raw_orders", "raw_products", ("product_name",)),
+    ("raw_customers", "places", ("city", "country")),
+    ("transit_sites", "places", ("place_id",)),
+    ("departure_envelopes", "transit_sites", ("site_id",)),
+    ("api_responses", "api_sources", ("source",)),
+)
+
 # Air temperatures that can be believed, in degrees Celsius.
 PLAUSIBLE_TEMPERATURES = (-50, 50)
 

@@ -5,8 +5,44 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martloom.functions.text import BOOLEAN_TEXT, DATE_TEXT, TEXT_FORMS, parse_as
 from martloom.operators.distinct import SKETCH_BITS
 
+# The written forms that give a text column a type. Numbers with leading zeros or with too many
+# digits for an integer are codes, and stay text.
+INFERRED_FORMS = {
+    "bigint": r"-?(?:0|[1-9][0-9]{0,17})",
+    "double": r"-?(?:0|[1-9][0-9]*)(?=[.eE])(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?",
+    "date": DATE_TEXT,
+    "timestamp_ntz": TEXT_FORMS["timestamp_ntz"],
+    "boolean": BOOLEAN_TEXT,
+}
+# The mixtures of forms that one type can hold.
+WIDER_TYPES = {("bigint", "double"): "double", ("date", "timestamp_ntz"): "timestamp_ntz"}
+
+
+def infer_column_types(texts: DataFrame) -> DataFrame:
+    """Give each text column the narrowest type that holds all of its values, judged in one scan.
+
+    Spark's own inference would choose 32-bit integers, which a later file can outgrow, drop the
+    zeros of ``007``, and read clock times in the session's time zone.
+    """
+    renamed, values = _by_position(texts)
+    kinds = [*INFERRED_FORMS, "string"]
+
+    def kind_bit(value: Column) -> Column:
+        bit = F.when(value.isNull(), 0)
+        for index, kind in enumerate(kinds):
+            bit = bit.when(parse_as(value, kind, INFERRED_FORMS.get(kind)).isNotNull(), 1 << index)
+        return bit
+
+    def holding_type(bits: int | None) -> str:
+        found = tuple(kind for index, kind in enumerate(kinds) if (bits or 0) >> index & 1)
+        return found[0] if len(found) == 1 else WIDER_TYPES.get(found, "string")
+
+    types = map(holding_type, renamed.agg(*[F.bit_or(kind_bit(value)) for value in values]).first())
+    return renamed.select(*[value.cast(kind) for value, kind in zip(values, types)]).toDF(*texts.columns)
+
 
 def profile_columns(df: DataFrame) -> DataFrame:
     """One row per column with its type, exact row and null counts and estimated distinct values.
@@ -14,7 +50,7 @@ def profile_columns(df: DataFrame) -> DataFrame:
     One scan serves all columns, and only a fixed-size sketch per column leaves each task.
     """
     profiles = []
-    values = [F.col(f"_{index}") for index in range(len(df.columns))]
+    renamed, values = _by_position(df)
     for position, (field, value) in enumerate(zip(df.schema, values, strict=True), start=1):
         sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_BITS)
         profiles.append(
@@ -27,8 +63,6 @@ def profile_columns(df: DataFrame) -> DataFrame:
                 F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
             )
         )
-    # Positional names keep dots and repeats in a file's header from being read as expressions.
-    renamed = df.toDF(*[f"_{index}" for index in range(len(df.columns))])
     return renamed.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
 
 
@@ -59,3 +93,9 @@ def schema_changes(old: Column, new: Column) -> Column:
 
     compared = F.transform(F.array_union(old["column_name"], new["column_name"]), compare)
     return F.filter(compared, lambda column: column["change"].isNotNull())
+
+
+def _by_position(df: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """Positional names keep the dots in a file's header from being read as paths."""
+    names = [f"_{index}" for index in range(len(df.columns))]
+    return df.toDF(*names), [F.col(name) for name in names]

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martloom.models import content
 from martloom.operators.nested import union_all
+from martloom.plans.lineage import DEFAULT_RUN_TIME
 from martloom.reports import content as content_reports
 from martloom.reports import operations
 from martloom.sources import rest
@@ -72,6 +75,15 @@ def api_rate_limit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return operations.rate_limit_audit(sources, read_raw(spark, data_dir, "api_responses"))
 
 
+def endpoint_freshness(
+    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """How old the last good answer of each enabled endpoint is, and whether it has failed since."""
+    sources = read_raw(spark, data_dir, "api_sources")
+    responses = read_raw(spark, data_dir, "api_responses")
+    return operations.endpoint_freshness(sources, responses, run_time)
+
+
 def unwrap_api_posts(
     spark: SparkSession, data_dir: str, warehouse_root: str | None = None
 ) -> DataFrame:

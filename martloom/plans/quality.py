@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martloom.models import commerce, weather
-from martloom.models.suites import SUITES
+from martloom.models.suites import LINKS, SUITES
 from martloom.operators.nested import union_all
 from martloom.operators.profiling import profile_columns
-from martloom.operators.quality import AcceptedValues, check_report
+from martloom.operators.quality import AcceptedValues, MinRows, check_report, tally_checks
 from martloom.plans.lineage import Lineage
 from martloom.reports import findings
-from martloom.sources.raw import read_raw
+from martloom.sources.raw import RAW_SCHEMAS, read_raw
 
 
 def check_orders_suite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +57,33 @@ def check_weather_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return findings.implausible_readings(read_raw(spark, data_dir, "forecast_envelopes"))
 
 
+def check_row_counts(spark: SparkSession, data_dir: str, minimum: int = 1) -> DataFrame:
+    """Whether each raw table has at least ``minimum`` rows, so that no empty load goes unnoticed."""
+    return union_all(
+        tally_checks(read_raw(spark, data_dir, table), [MinRows(minimum=minimum)]).select(
+            F.lit(table).alias("table_name"), "row_count", (F.col("failures")[0] == 0).alias("passed")
+        )
+        for table in RAW_SCHEMAS
+    )
+
+
+def check_table_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each link between two raw tables, the rows that find no partner and so miss the marts."""
+    raw = Lineage(spark, data_dir).raw
+    return union_all(
+        findings.dangling_links(raw(child), raw(parent), key).select(
+            F.lit(child).alias("table_name"), F.lit(parent).alias("points_at"), "*"
+        )
+        for child, parent, key in LINKS
+    )
+
+
+def rejected_orders_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the daily refresh sets aside, per month of loading and reason."""
+    orders = read_raw(spark, data_dir, "raw_orders")
+    return findings.rejections_by_reason(commerce.screen_orders(orders))
+
+
 def profile_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type, nulls and estimated distinct values of every column of the commerce tables."""
     return union_all(

@@ -2,8 +2,8 @@
 SELECT customer_id, row_number() OVER (ORDER BY total_revenue DESC, customer_id) AS position,
        customer_name, email, city, customer_segment, total_orders, total_revenue,
        completed_orders, pending_orders,
-       if(total_revenue = 0, '—',
-          '$' || if(total_revenue < 0, '-', '') || format('{:,}', floor(abs(total_revenue))::BIGINT)
-          || regexp_replace(right(total_revenue::VARCHAR, 3), '\.?0*$', '')) AS revenue_label
+       if(total_revenue = 0, '—', '$' || regexp_replace(
+           reverse(regexp_replace(reverse(total_revenue::VARCHAR), '(\d{3})\B', '\1,', 'g')),
+           '\.?0*$', '')) AS revenue_label
 FROM build_customer_orders
 WHERE customer_segment = 'Regular'

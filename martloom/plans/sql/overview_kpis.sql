@@ -1,6 +1,6 @@
 -- with: build_customer_orders
-SELECT *, '$' || if(total_revenue < 0, '-', '') || format('{:,}', floor(abs(total_revenue))::BIGINT)
-          || right(total_revenue::VARCHAR, 3) AS revenue_label
+SELECT *, '$' || reverse(regexp_replace(reverse(total_revenue::VARCHAR), '(\d{3})\B', '\1,', 'g'))
+              AS revenue_label
 FROM (
     SELECT count(*) AS total_customers,
            count(*) FILTER (c.total_orders > 0) AS active_customers,

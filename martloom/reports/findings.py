@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martloom.functions.numbers import total
+from martloom.functions.temporal import period_start
+from martloom.models.commerce import completed_revenue
 from martloom.models.suites import FORECAST_RANGES
 from martloom.operators.quality import InRange, all_filled
 
@@ -27,6 +30,29 @@ def repeated_keys(df: DataFrame, key: str, details: Sequence[str]) -> DataFrame:
     return keys.where(F.col("n_records") > 1)
 
 
+def dangling_links(child: DataFrame, parent: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row: how many ``child`` rows and distinct keys point at ``parent``, and how many of them
+    find nothing there. Keys with a null point nowhere and are not counted."""
+    used = child.where(all_filled(key)).groupBy(*key).count()
+    known = parent.select(*key).distinct().withColumn("found", F.lit(True))
+    dangling = F.col("found").isNull()
+    return used.join(known, list(key), "left").agg(
+        total("count").alias("linked_rows"),
+        F.count("*").alias("linked_keys"),
+        total(F.when(dangling, F.col("count"))).alias("dangling_rows"),
+        F.count_if(dangling).alias("dangling_keys"),
+    )
+
+
+def rejections_by_reason(screened_orders: DataFrame) -> DataFrame:
+    """The rejected order rows and their completed revenue, per month of loading and reason."""
+    month = period_start(F.to_date("ingested_at"), "month").alias("load_month")
+    rejected = screened_orders.where(F.col("reason").isNotNull())
+    return rejected.groupBy(month, "reason").agg(
+        F.count("*").alias("order_rows"), completed_revenue().alias("revenue")
+    )
+
+
 def implausible_readings(envelopes: DataFrame) -> DataFrame:
     """Every daily or hourly forecast value outside its bounds, once per fetch.
 

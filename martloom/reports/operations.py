@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martloom.functions.numbers import total, zero_fill
+from martloom.functions.temporal import clock_time, minutes_between
 from martloom.operators.sequences import trailing_counts, with_previous
+from martloom.sources import rest
 from martloom.sources.deliveries import MIN_ROW_COUNT
 
 
@@ -48,3 +52,26 @@ def rate_limit_audit(sources: DataFrame, responses: DataFrame) -> DataFrame:
             total(F.when(load > limit, F.col("calls"))).alias("calls_over_limit"),
         )
     )
+
+
+def endpoint_freshness(sources: DataFrame, responses: DataFrame, now: datetime) -> DataFrame:
+    """For each enabled endpoint: its last attempt, its last success and that success's age.
+
+    A failed call leaves the earlier envelope in place, so a broken endpoint is easily overlooked.
+    Its ``state`` is ``never_called``, ``never_succeeded``, ``failing`` or ``current``.
+    """
+    time, attempt, success = F.col("fetched_at"), F.col("last_attempt_at"), F.col("last_success_at")
+    history = responses.groupBy(*rest.ENDPOINT_KEY).agg(
+        F.max(time).alias("last_attempt_at"),
+        F.max(F.when(rest.response_outcome() == "ok", time)).alias("last_success_at"),
+    )
+    state = (
+        F.when(attempt.isNull(), "never_called")
+        .when(success.isNull(), "never_succeeded")
+        .when(success < attempt, "failing")
+        .otherwise("current")
+    )
+    endpoints = rest.select_requests(sources).select(*rest.ENDPOINT_KEY).distinct()
+    return endpoints.join(history, rest.ENDPOINT_KEY, "left").withColumns(
+        {"age_hours": minutes_between(success, clock_time(now)) / 60, "state": state}
+    )

@@ -60,7 +60,7 @@ def sync_status(listing: DataFrame) -> DataFrame:
     return raw.groupBy("name").agg(status.alias("status"))
 
 
-def reconcile(listing: DataFrame, expected: DataFrame) -> DataFrame:
+def reconcile(listing: DataFrame, expected: DataFrame | None = None) -> DataFrame:
     """Every listed or ``expected`` (container, name) with its size in each store and a verdict."""
     local, cloud = F.bool_or(_in("local")), F.bool_or(_in("cloud"))
     local_size, cloud_size = _size_in("local"), _size_in("cloud")
@@ -72,10 +72,9 @@ def reconcile(listing: DataFrame, expected: DataFrame) -> DataFrame:
         .when(cloud, "CLOUD ONLY")
         .otherwise("NOT FOUND")
     )
-    return (
-        union_all([listing, expected.select(*OBJECT_KEY)])
-        .groupBy(*OBJECT_KEY)
-        .agg(local_size.alias("local_size"), cloud_size.alias("cloud_size"), status.alias("status"))
+    names = listing if expected is None else union_all([listing, expected.select(*OBJECT_KEY)])
+    return names.groupBy(*OBJECT_KEY).agg(
+        local_size.alias("local_size"), cloud_size.alias("cloud_size"), status.alias("status")
     )
 
 

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+import re
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from fnmatch import fnmatchcase
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from martloom.sources.storage import escape_glob
+from martloom.operators.profiling import infer_column_types
+from martloom.sources.storage import Folder, escape_glob
 
 Options = Mapping[str, str | bool]
 
@@ -28,6 +31,7 @@ STRICT_OPTIONS: dict[str, Options] = {
     ".json": {"mode": "FAILFAST"},
 }
 DATA_SUFFIXES = tuple(STRICT_OPTIONS)
+DATA_PATTERNS = tuple(f"*{suffix}" for suffix in DATA_SUFFIXES)
 CSV_WRITE_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -36,6 +40,53 @@ CSV_WRITE_OPTIONS = {
 }
 
 
+@dataclass(frozen=True)
+class Dataset:
+    """A file or folder to load. Without a ``table`` it is named after the file, and without a
+    ``schema`` (DDL text) its schema is inferred."""
+
+    path: str
+    table: str | None = None
+    schema: str | None = None
+    options: Options = field(default_factory=dict)
+
+    @property
+    def name(self) -> str:
+        return PurePosixPath(self.path).name
+
+    @property
+    def table_name(self) -> str:
+        return self.table or "raw_" + re.sub("[- ]", "_", PurePosixPath(self.path).stem.lower())
+
+
+def find_datasets(
+    spark: SparkSession,
+    folder: str,
+    patterns: Sequence[str] = DATA_PATTERNS,
+    schemas: Mapping[str, str] | None = None,
+    options: Options | None = None,
+) -> list[Dataset]:
+    """The datasets directly in ``folder`` that match a pattern. ``schemas`` goes by dataset name."""
+    landing = Folder(spark, folder)
+    if not landing.exists():
+        raise FileNotFoundError(landing.root)
+    return [
+        Dataset(landing.path(name), schema=(schemas or {}).get(name), options=options or {})
+        for name in landing.names()
+        if any(fnmatchcase(name, pattern) for pattern in patterns)
+    ]
+
+
+def find_seeds(
+    spark: SparkSession, folder: str, schemas: Mapping[str, str] | None = None
+) -> list[Dataset]:
+    """The CSV files kept with a project. Each becomes a table named exactly like the file."""
+    return [
+        Dataset(seed.path, PurePosixPath(seed.path).stem, seed.schema)
+        for seed in find_datasets(spark, folder, ["*.csv"], schemas)
+    ]
+
+
 def suffix_of(path: str) -> str:
     return PurePosixPath(path).suffix.lower()
 
@@ -62,19 +113,10 @@ def read_parquet(
 def read_csv(
     spark: SparkSession, path: str, schema: str | None = None, options: Options | None = None
 ) -> DataFrame:
-    """Read CSV. Every file's header must agree with the schema, so no column is misplaced.
-
-    Inferred integers are 64 bits wide, so that a type does not change as the ids grow.
-    """
-    settings = {"inferSchema": True, **STRICT_OPTIONS[".csv"], **(options or {})}
+    """Read CSV. Every file's header must agree with the schema, so no column is misplaced."""
+    settings = {**STRICT_OPTIONS[".csv"], **(options or {})}
     df = _reader(spark, schema, settings).csv(escape_glob(path))
-    if schema:
-        return df
-    widened = [
-        StructField(field.name, LongType()) if field.dataType == IntegerType() else field
-        for field in df.schema
-    ]
-    return df.to(StructType(widened))
+    return df if schema else infer_column_types(df)
 
 
 def read_json(

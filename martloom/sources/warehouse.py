@@ -141,7 +141,7 @@ class Transaction(Snapshot):
         return self.tables[name]
 
     def _new_target(self, name: str) -> str:
-        return f"tables/{re.sub(r'[^A-Za-z0-9_.-]', '_', name)[:100]}/{uuid.uuid4().hex}"
+        return f"tables/{re.sub(r'[^A-Za-z0-9_-]', '_', name)[:100]}/{uuid.uuid4().hex}"
 
     def _write_partitioned(self, name: str, rows: DataFrame) -> dict[str, str]:
         target = self._new_target(name)

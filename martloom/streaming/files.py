@@ -54,7 +54,7 @@ def watch_folder(
         counts = rows.groupBy("_metadata.file_path").count()
         audit = files.join(counts, "file_path", "left").select(
             clock_time(utc_now()).alias("loaded_at"),
-            "file_name",
+            F.substring_index("path", "/", -1).alias("file_name"),
             F.lit(table).alias("table_name"),
             zero_fill("count").alias("row_count"),
         )
@@ -68,7 +68,7 @@ def watch_folder(
         # By default Spark passes over files dated a week before the newest one it has seen.
         .option("maxFileAge", "36500d")
         .load(escape_glob(folder))
-        .select("path", "_metadata.file_path", "_metadata.file_name", F.col("length").alias("size"))
+        .select("path", "_metadata.file_path", F.col("length").alias("size"))
     )
     apply = ingest if policy == "auto_ingest" else notify
     return start_stream(f"{table}.{policy}", arrivals, warehouse, apply, interval)

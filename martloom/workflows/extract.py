@@ -13,7 +13,6 @@ from martloom.sources.warehouse import Warehouse
 from martloom.workflows.outcomes import report_totals
 
 CALLS_TABLE = "api_calls"
-ENVELOPES_TABLE = "api_envelopes"
 ARCHIVE_TABLE = "api_envelope_archive"
 
 
@@ -35,11 +34,11 @@ def extract_apis(
     with warehouse.transaction() as transaction:
         calls = transaction.replace(CALLS_TABLE, rest.call_endpoints(requests, transport))
         lines = rest.envelope_lines(rest.wrap_responses(calls.where(ok)))
-        if ENVELOPES_TABLE in transaction:
+        if rest.ENVELOPES_TABLE in transaction:
             renewed = calls.where(ok).select(F.struct(*rest.ENDPOINT_KEY).alias("origin"))
-            earlier = transaction.read(ENVELOPES_TABLE).withColumn("origin", _origin())
+            earlier = transaction.read(rest.ENVELOPES_TABLE).withColumn("origin", _origin())
             lines = lines.unionByName(earlier.join(renewed, "origin", "anti").drop("origin"))
-        transaction.replace(ENVELOPES_TABLE, lines, "text")
+        transaction.replace(rest.ENVELOPES_TABLE, lines, "text")
     report_totals("extract", calls, ok)
     return calls.select(
         *rest.ENDPOINT_KEY,

@@ -14,6 +14,12 @@ from martloom.sources.storage import DatasetSwap, Folder
 from martloom.workflows.outcomes import STEP_ERRORS, describe_error, report_totals
 
 
+def dataset_files(spark: SparkSession, root: str) -> DataFrame:
+    """The files of all datasets in ``root``."""
+    datasets = [name for name in Folder(spark, root).names() if name.endswith(DATA_SUFFIXES)]
+    return list_files(spark, root, only=datasets)
+
+
 def copy_datasets(
     spark: SparkSession,
     source_root: str,

@@ -1,19 +1,56 @@
-"""Comparing DataFrames with SQL statements and with rows written out in a test."""
+"""Making test tables, and comparing DataFrames with SQL statements and with listed rows."""
 
 from __future__ import annotations
 
+import io
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
-
+import pyarrow as pa
+from pyarrow import parquet
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from martloom.session import literal_table
 from martloom.sources.raw import RAW_SCHEMAS
 
 SQL_TYPE_NAMES = {"varchar": "string", "timestamp": "timestamp_ntz"}
 
 
+def raw_table(spark: SparkSession, table: str, rows: Iterable[Sequence]) -> DataFrame:
+    return literal_table(spark, rows, RAW_SCHEMAS[table])
+
+
+def write_rows(path: Path, table: str, rows: Iterable[Sequence]) -> None:
+    """Write rows of a raw table as one Parquet file."""
+    schema = to_arrow_schema(StructType.fromDDL(RAW_SCHEMAS[table]))
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    path.parent.mkdir(parents=True, exist_ok=True)
+    parquet.write_table(pa.Table.from_pylist(records, schema), path)
+
+
+def write_tables(data_dir: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
+    for table, rows in tables.items():
+        write_rows(data_dir / f"{table}.parquet", table, rows)
+    return str(data_dir)
+
+
+def failing_rows(df: DataFrame) -> DataFrame:
+    """``df``, but raising an error in the tasks that compute it."""
+    return df.where(F.when(F.spark_partition_id() >= 0, F.raise_error("lost")).isNull())
+
+
+def physical_plan(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each raw table of a data folder."""
     connection = duckdb.connect()
