@@ -100,14 +100,15 @@ def order_measures() -> list[Column]:
     ]
 
 
-def orders_summary(orders: DataFrame, run_time: datetime) -> DataFrame:
+def orders_summary(orders: DataFrame, run_time: datetime, ids_are_unique: bool = False) -> DataFrame:
     """One row per customer id that has order rows, whether or not the customer is known.
 
     The distinct count makes Spark aggregate by customer and order first, so a customer with a
-    large share of the orders is spread over all tasks.
+    large share of the orders is spread over all tasks. ``ids_are_unique`` saves that shuffle for
+    orders that have one row each.
     """
-    distinct_orders = F.count_distinct("order_id").alias("total_orders")
-    summary = orders.groupBy("customer_id").agg(distinct_orders, *order_measures())
+    order_count = F.count("order_id") if ids_are_unique else F.count_distinct("order_id")
+    summary = orders.groupBy("customer_id").agg(order_count.alias("total_orders"), *order_measures())
     return summary.withColumn("updated_at", clock_time(run_time))
 
 
@@ -129,6 +130,12 @@ def customer_orders(customers: DataFrame, summary: DataFrame, run_time: datetime
     )
 
 
+def buyer_segments(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """The segment of every known customer who has order rows."""
+    segment = customer_segment(F.count_distinct("order_id")).alias("customer_segment")
+    return orders.groupBy("customer_id").agg(segment).join(customers, "customer_id", "semi")
+
+
 def version_precedence() -> list[Column]:
     """Values that sort an order's current version first: the latest load, then the smallest details
     with nulls last. Ties are settled by content, so the order of arrival never matters."""

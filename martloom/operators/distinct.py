@@ -7,31 +7,51 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martloom.operators.joins import lookup
+from martloom.session import materialize
+
+# Maps a detail, which is a row's place at the finest level, to the coarser cell that holds it: a date
+# to the first day of its week, say. Details and cells are non-null dates or numbers.
+Level = Callable[[Column], Column]
+
 # A HyperLogLog sketch of 2^14 registers takes 16 KB and has a standard error of about 0.8%.
 SKETCH_BITS = 14
 
 
+def in_cells(df: DataFrame, details: Column, levels: Sequence[Level], *kept: str) -> DataFrame:
+    """The ``kept`` columns of each row, once for every ``level`` (from 0) and every distinct ``cell``
+    into which the row's array of ``details`` falls there."""
+    per_level = F.array(*[F.array_distinct(F.transform(details, level)) for level in levels])
+    return df.select(F.posexplode(per_level).alias("level", "_cells"), *kept).select(
+        "level", F.explode("_cells").alias("cell"), *kept
+    )
+
+
 def members_per_cell(
-    df: DataFrame, member: str, detail: Column, cells_of: Callable[[Column], Column], name: str
+    df: DataFrame, member: str, detail: str, levels: Sequence[Level], name: str
 ) -> DataFrame:
-    """Rows whose ``name`` adds up, per cell, to the exact number of distinct non-null members.
+    """Rows whose ``name`` adds up, per ``level`` and ``cell``, to its distinct non-null members.
 
-    ``detail`` is a row's place at the finest level, such as its date, and ``cells_of`` maps it to
-    an array of structs: the cells it counts in, such as its day, week and month.
-
-    The table is shuffled once, to give each member its footprint: the set of details it occurs
-    with. A footprint is never larger than the finest level of the report, however many rows the
-    member has. Members with equal footprints are counted together before the levels fan out.
+    The table is shuffled once, to give each member the set of details that it occurs with. That set
+    is never larger than the finest level of the report, however many rows the member has.
     """
-    footprints = (
-        df.where(F.col(member).isNotNull())
-        .groupBy(member)
-        .agg(F.sort_array(F.collect_set(detail)).alias("_footprint"))
-        .groupBy("_footprint")
-        .agg(F.count("*").alias(name))
-    )
-    cells = F.array_distinct(F.flatten(F.transform("_footprint", cells_of)))
-    return footprints.select(F.inline(cells), name)
+    members = df.where(F.col(member).isNotNull()).groupBy(member)
+    footprints = members.agg(F.collect_set(detail).alias("_details"))
+    return in_cells(footprints, F.col("_details"), levels).withColumn(name, F.lit(1))
+
+
+def settled_members_per_cell(
+    df: DataFrame, member: str, detail: str, levels: Sequence[Level], name: str
+) -> DataFrame:
+    """The same as ``members_per_cell``, and about three times as fast if most members have a single
+    detail, as most orders have a single date. Sets are built only for the other members."""
+    members = df.where(F.col(member).isNotNull()).groupBy(member)
+    spans = members.agg(F.min(detail).alias("_first"), F.max(detail).alias("_last"))
+    scattered = F.when(F.col("_first") < F.col("_last"), F.col(member)).alias(member)
+    counts = materialize(spans.groupBy("_first", scattered).agg(F.count("*").alias(name)))
+    settled = in_cells(counts.where(F.col(member).isNull()), F.array("_first"), levels, name)
+    others = lookup(df, counts.select(member).dropna(), [member], "semi")
+    return settled.unionByName(members_per_cell(others, member, detail, levels, name))
 
 
 def trailing_distinct(df: DataFrame, day: str, member: str, spans: Sequence[int]) -> DataFrame:

@@ -12,7 +12,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martloom.operators.joins import lookup
+from martloom.operators.joins import fits_broadcast, lookup
 from martloom.operators.nested import union_all
 from martloom.session import materialize
 
@@ -24,29 +24,19 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     the neighbour with the lowest hash. The graph shrinks by a constant factor on average, so even
     a long chain needs only a logarithmic number of passes.
     """
-    merges = []
-    for seed in count():
-        leaders = (
-            memberships.groupBy("group")
-            .agg(_lowest_hash("node", seed).alias("leader"), F.count("*").alias("members"))
-            .where(F.col("members") > 1)
-            .drop("members")
-        )
-        linked = lookup(memberships, leaders, ["group"], "inner")
-        merge = materialize(linked.groupBy("node").agg(_lowest_hash("leader", seed).alias("into")))
-        merges.append(merge)
-        if merge.isEmpty():
-            break
-        merged = lookup(linked, merge, ["node"], "inner")
+    merge = materialize(_merge_targets(memberships, seed=0))
+    components = merge.select(F.col("node").alias("origin"), F.col("into").alias("node"))
+    for seed in count(1):
+        merged = lookup(memberships, merge, ["node"], "inner")
         memberships = materialize(merged.select(F.col("into").alias("node"), "group").distinct())
-
-    components = merges.pop().toDF("node", "component")
-    for merge in reversed(merges):
-        onward = lookup(merge, components.withColumnRenamed("node", "into"), ["into"])
-        components = materialize(
-            onward.select("node", F.coalesce("component", "into").alias("component"))
+        merge = materialize(_merge_targets(memberships, seed))
+        if merge.isEmpty():
+            return components.toDF("node", "component")
+        components = lookup(components, merge, ["node"]).select(
+            "origin", F.coalesce("into", "node").alias("node")
         )
-    return components
+        if not fits_broadcast(merge):
+            components = materialize(components)
 
 
 def hop_counts(memberships: DataFrame, start: DataFrame) -> DataFrame:
@@ -65,5 +55,17 @@ def hop_counts(memberships: DataFrame, start: DataFrame) -> DataFrame:
     )
 
 
+def _merge_targets(memberships: DataFrame, seed: int) -> DataFrame:
+    """``(node, into)``: for each node with a link, the lowest of itself and its neighbours."""
+    leaders = (
+        memberships.groupBy("group")
+        .agg(_lowest_hash("node", seed).alias("leader"), F.count("*").alias("members"))
+        .where(F.col("members") > 1)
+        .drop("members")
+    )
+    linked = lookup(memberships, leaders, ["group"], "inner")
+    return linked.groupBy("node").agg(_lowest_hash("leader", seed).alias("into"))
+
+
 def _lowest_hash(column: str, seed: int) -> Column:
     return F.min_by(column, F.xxhash64(F.lit(seed), column))

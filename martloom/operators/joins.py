@@ -7,8 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HOT_KEY_SAMPLE = 0.02
-MAX_SALTS = 2_000
+from martloom.operators.skew import hot_key_filter, split_count
 
 
 def lookup(
@@ -34,17 +33,12 @@ def fits_broadcast(df: DataFrame) -> bool:
 def salted_join(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """A shuffle join that spreads the rows of each frequent key over many tasks.
-
-    A sample of the key columns names the keys that may fill more than one shuffle partition; there
-    are at most ``MAX_SALTS`` of them. Only their dimension rows are repeated, once per salt. The
-    sample decides where rows meet, never which rows match.
-    """
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = min(max(partitions, 16), MAX_SALTS)
-    fingerprint = F.xxhash64(*[F.col(key).try_cast(facts.schema[key].dataType) for key in keys])
-    sample = facts.select(fingerprint.alias("key")).sample(HOT_KEY_SAMPLE, seed=0)
-    is_hot = fingerprint.isin(sample.freqItems(["key"], 1 / salts).first()[0])
+    """A shuffle join that spreads the rows of each hot key over many tasks. Only the dimension rows
+    of those keys are repeated, once per salt."""
+    is_hot = hot_key_filter(facts, keys)
+    if is_hot is None:
+        return facts.join(dimension, list(keys), how)
+    salts = split_count(facts.sparkSession)
     # The partition spreads exact copies. Unlike a random salt, it stays the same on a task retry.
     salt = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), F.lit(salts))
     salted = facts.withColumn("_salt", F.when(is_hot, salt).otherwise(0))

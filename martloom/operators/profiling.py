@@ -17,6 +17,8 @@ INFERRED_FORMS = {
     "timestamp_ntz": TEXT_FORMS["timestamp_ntz"],
     "boolean": BOOLEAN_TEXT,
 }
+# The characters with which those forms begin.
+TYPED_STARTS = "-0123456789TtFf"
 # The mixtures of forms that one type can hold.
 WIDER_TYPES = {("bigint", "double"): "double", ("date", "timestamp_ntz"): "timestamp_ntz"}
 
@@ -31,7 +33,10 @@ def infer_column_types(texts: DataFrame) -> DataFrame:
     kinds = [*INFERRED_FORMS, "string"]
 
     def kind_bit(value: Column) -> Column:
-        bit = F.when(value.isNull(), 0)
+        # One look at the first character spares most prose the tests for each form.
+        bit = F.when(value.isNull(), 0).when(
+            ~F.ascii(value).isin(*map(ord, TYPED_STARTS)), 1 << kinds.index("string")
+        )
         for index, kind in enumerate(kinds):
             bit = bit.when(parse_as(value, kind, INFERRED_FORMS.get(kind)).isNotNull(), 1 << index)
         return bit

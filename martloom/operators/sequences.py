@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from martloom.functions.numbers import whole_quotient, zero_fill
 from martloom.functions.temporal import EPOCH, clock_time, seconds_between
-from martloom.session import checkpoint
+from martloom.operators.skew import by_key_size
+from martloom.session import checkpoint, materialize
 
 CHUNK_ROWS = 50_000
 
@@ -56,8 +57,16 @@ def with_previous(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
     """Add the struct ``previous``: ``columns`` of the key's preceding row, null for its first."""
-    numbered = number_rows(df, [*keys, *order], "_number")
-    return with_predecessor(numbered, keys, "_number", columns).drop("_number")
+
+    def in_one_window(rows: DataFrame) -> DataFrame:
+        of_key = Window.partitionBy(*keys).orderBy(*order)
+        return rows.withColumn("previous", F.lag(F.struct(*columns)).over(of_key))
+
+    def in_chunks(rows: DataFrame) -> DataFrame:
+        numbered = number_rows(rows, [*keys, *order], "_number")
+        return with_predecessor(numbered, keys, "_number", columns).drop("_number")
+
+    return by_key_size(materialize(df), keys, in_one_window, in_chunks)
 
 
 def with_predecessor(

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martloom.operators.skew import by_key_size
+
 
 def top_per_key(
     df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, name: str
@@ -37,14 +39,19 @@ def flag_first(
 ) -> DataFrame:
     """Keep every row, and set ``name`` on exactly one per key: the first in ``order``.
 
-    A key's rows first compete within the input partition they came from. Only those winners meet
-    in one task, while the losers stay spread out.
+    The rows of a hot key first compete within the input partition they came from. Only those winners
+    meet in one task, while the losers stay spread out.
     """
-    heat = Window.partitionBy(*keys, "_origin").orderBy(*order)
-    final = Window.partitionBy(*keys, "_lost_in").orderBy(*order)
-    return (
-        df.withColumn("_origin", F.spark_partition_id())
-        .withColumn("_lost_in", F.when(F.row_number().over(heat) > 1, F.col("_origin")))
-        .withColumn(name, F.col("_lost_in").isNull() & (F.row_number().over(final) == 1))
-        .drop("_origin", "_lost_in")
-    )
+
+    def is_first(*within: str) -> Column:
+        return F.row_number().over(Window.partitionBy(*keys, *within).orderBy(*order)) == 1
+
+    def in_two_steps(rows: DataFrame) -> DataFrame:
+        return (
+            rows.withColumn("_origin", F.spark_partition_id())
+            .withColumn("_lost_in", F.when(~is_first("_origin"), F.col("_origin")))
+            .withColumn(name, F.col("_lost_in").isNull() & is_first("_lost_in"))
+            .drop("_origin", "_lost_in")
+        )
+
+    return by_key_size(df, keys, lambda rows: rows.withColumn(name, is_first()), in_two_steps)

@@ -48,9 +48,11 @@ def revenue_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.revenue_ranking(Lineage(spark, data_dir).customer_orders())
 
 
-def customer_table(spark: SparkSession, data_dir: str, segment: str = "Regular") -> DataFrame:
-    """The customers of one segment, or of ``All``, highest revenue first."""
-    return customers.customer_table(Lineage(spark, data_dir).customer_orders(), segment)
+def customer_table(
+    spark: SparkSession, data_dir: str, segment: str = "Regular", search: str = ""
+) -> DataFrame:
+    """The customers of one segment, or of ``All``, that match a search, highest revenue first."""
+    return customers.customer_table(Lineage(spark, data_dir).customer_orders(), segment, search)
 
 
 def customers_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

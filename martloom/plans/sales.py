@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martloom.plans.lineage import Lineage
-from martloom.reports import sales
+from martloom.reports import rollups, sales
 from martloom.sources.raw import read_raw
 
 
 def revenue_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, customers and revenue per day, week and month."""
-    return sales.revenue_over_time(read_raw(spark, data_dir, "raw_orders"))
+    return rollups.revenue_over_time(read_raw(spark, data_dir, "raw_orders"))
 
 
 def filtered_revenue_trend(
@@ -38,7 +38,7 @@ def filtered_revenue_trend(
 def sales_filter_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales for every combination of month, segment and category, ready for cross-filtering."""
     raw = Lineage(spark, data_dir).raw
-    return sales.sales_cube(raw("raw_orders"), raw("raw_customers"), raw("raw_products"))
+    return rollups.sales_cube(raw("raw_orders"), raw("raw_customers"), raw("raw_products"))
 
 
 def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:

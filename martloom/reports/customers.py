@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from martloom.functions import labels
 from martloom.functions.bands import SEGMENTS
 from martloom.functions.numbers import exact_ratio, ratio, total, zero_fill
+from martloom.functions.text import lower_case
 from martloom.models.commerce import ORDER_STATUSES, STATUS_COUNTS
 from martloom.operators.quantiles import estimate_percentiles
 from martloom.operators.sequences import number_rows, number_top
@@ -136,7 +137,7 @@ def revenue_ranking(mart: DataFrame) -> DataFrame:
     by_revenue = number_rows(paying, _by_revenue(), "revenue_position")
     ranked = number_rows(by_revenue, [F.desc("total_orders"), "revenue_position"], "orders_position")
     revenue = F.col("total_revenue")
-    everything = F.lit(by_revenue.agg(total(revenue)).first()[0])
+    everything = by_revenue.agg(F.sum(revenue)).scalar()
     return ranked.withColumns(
         {
             "revenue_share": ratio(revenue, everything),
@@ -145,8 +146,11 @@ def revenue_ranking(mart: DataFrame) -> DataFrame:
     )
 
 
-def customer_table(mart: DataFrame, segment: str = ALL_SEGMENTS) -> DataFrame:
-    """The detail table for one segment or for all, numbered from the highest revenue down."""
+def customer_table(mart: DataFrame, segment: str = ALL_SEGMENTS, search: str = "") -> DataFrame:
+    """The detail table for one segment or for all, numbered from the highest revenue down.
+
+    Each word of ``search`` must occur, in any case, in a customer's name, email or city.
+    """
     columns = [
         "customer_name",
         "email",
@@ -157,7 +161,11 @@ def customer_table(mart: DataFrame, segment: str = ALL_SEGMENTS) -> DataFrame:
         "completed_orders",
         "pending_orders",
     ]
-    table = customers_by_revenue(mart.where(in_segment(segment)).select("customer_id", *columns))
+    chosen = mart.where(in_segment(segment))
+    searched = lower_case(F.concat_ws(" ", "customer_name", "email", "city"))
+    for word in search.lower().split():
+        chosen = chosen.where(searched.contains(word))
+    table = customers_by_revenue(chosen.select("customer_id", *columns))
     return table.withColumn("revenue_label", labels.short_money_label(F.col("total_revenue")))
 
 

@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martloom.functions.bands import customer_segment
 from martloom.functions.numbers import ratio, total, zero_fill
 from martloom.functions.temporal import month_number, period_start
 from martloom.models import commerce
 from martloom.models.commerce import completed_revenue, is_completed, line_total
 from martloom.models.weather import DAILY_MEASURES
-from martloom.operators.distinct import members_per_cell, trailing_distinct
+from martloom.operators.distinct import trailing_distinct
 from martloom.operators.joins import lookup
 from martloom.operators.nested import union_all
 from martloom.operators.quality import all_filled
@@ -22,26 +21,10 @@ from martloom.operators.sequences import number_rows, number_top
 from martloom.reports.customers import ALL_SEGMENTS, in_segment
 from martloom.session import checkpoint, materialize
 
-CUBE_DIMENSIONS = ("month", "customer_segment", "category")
 PLACE_DAY = ["place_id", "order_date"]
 
-
-def revenue_over_time(
-    orders: DataFrame, grains: Sequence[str] = ("day", "week", "month")
-) -> DataFrame:
-    """Orders, customers, revenue and the mean completed order per period of each grain."""
-
-    def periods(day: Column) -> Column:
-        return F.array(
-            *[
-                F.struct(F.lit(grain).alias("grain"), period_start(day, grain).alias("period_start"))
-                for grain in grains
-            ]
-        )
-
-    dated = orders.where(F.col("order_date").isNotNull())
-    sales = _sales_per_cell(dated, F.col("order_date"), periods, ["grain", "period_start"])
-    return sales.withColumn("avg_order_value", ratio(F.col("revenue"), F.col("completed_orders")))
+# Rows on the shortlist of recent activity for each order wanted. The surplus absorbs repeated rows.
+SHORTLIST_FACTOR = 50
 
 
 def weekly_revenue(
@@ -61,7 +44,7 @@ def weekly_revenue(
     if products is not None:
         chosen = lookup(chosen, products.select("product_name").distinct(), ["product_name"], "semi")
     if segment != ALL_SEGMENTS:
-        members = _buyer_segments(orders, customers).where(in_segment(segment))
+        members = commerce.buyer_segments(orders, customers).where(in_segment(segment))
         chosen = lookup(chosen, materialize(members.select("customer_id")), ["customer_id"], "semi")
     sales = chosen.groupBy(period_start(F.col("order_date"), "week").alias("week_start")).agg(
         F.count_distinct("order_id").alias("total_orders"), completed_revenue().alias("revenue")
@@ -76,30 +59,6 @@ def weekly_revenue(
     )
 
 
-def sales_cube(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Known customers' sales for every combination of month, segment and category, each optional.
-
-    An omitted dimension is null, and ``rolled_up`` tells it from a null value: it adds 4 for the
-    month, 2 for the segment and 1 for the category.
-    """
-    categories = commerce.catalog_by_name(products).select("product_name", "category")
-    facts = lookup(orders, materialize(_buyer_segments(orders, customers)), ["customer_id"], "inner")
-    facts = lookup(facts, categories, ["product_name"]).withColumn(
-        "month", period_start(F.col("order_date"), "month")
-    )
-    bits = dict(zip(CUBE_DIMENSIONS, (4, 2, 1), strict=True))
-
-    def cells(detail: Column) -> Column:
-        def cell(omitted: int) -> Column:
-            kept = [F.when(F.lit(not omitted & bits[name]), detail[name]).alias(name) for name in bits]
-            return F.struct(F.lit(omitted).cast("bigint").alias("rolled_up"), *kept)
-
-        return F.array(*map(cell, range(2 ** len(bits))))
-
-    cube = _sales_per_cell(facts, F.struct(*CUBE_DIMENSIONS), cells, ["rolled_up", *CUBE_DIMENSIONS])
-    return cube.drop("completed_orders")
-
-
 def product_performance(orders: DataFrame) -> DataFrame:
     """Every ordered product name with its sales, numbered from the highest revenue down."""
     products = (
@@ -159,8 +118,7 @@ def lifetime_value_trend(orders: DataFrame) -> DataFrame:
 
 def recent_activity(raw_orders: DataFrame, customers: DataFrame, count: int = 20) -> DataFrame:
     """The newest orders in their current version, with the customers' names."""
-    dated = commerce.current_orders(raw_orders).where(F.col("order_date").isNotNull())
-    newest = checkpoint(number_top(dated, [F.desc("order_date"), F.desc("order_id")], count))
+    newest = _newest_orders(raw_orders, count)
     # Both broadcasts hold at most `count` rows, so the customer table is never shuffled.
     names = customers.select("customer_id", "customer_name").join(
         F.broadcast(newest.select("customer_id")), "customer_id", "semi"
@@ -260,23 +218,20 @@ def weather_correlation(days: DataFrame) -> DataFrame:
     )
 
 
-def _buyer_segments(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """The segment of every known customer who has order rows."""
-    segment = customer_segment(F.count_distinct("order_id")).alias("customer_segment")
-    return orders.groupBy("customer_id").agg(segment).join(customers, "customer_id", "semi")
+def _newest_orders(raw_orders: DataFrame, count: int) -> DataFrame:
+    """The ``count`` newest orders in their current version, numbered from 1.
 
-
-def _sales_per_cell(
-    orders: DataFrame, detail: Column, cells_of: Callable[[Column], Column], cell: Sequence[str]
-) -> DataFrame:
-    """Distinct orders and customers, completed rows and revenue for each of ``cells_of(detail)``."""
-    sums = orders.groupBy(detail.alias("_detail")).agg(
-        F.count_if(is_completed()).alias("completed_orders"), completed_revenue().alias("revenue")
-    )
-    parts = [
-        members_per_cell(orders, "order_id", detail, cells_of, "total_orders"),
-        members_per_cell(orders, "customer_id", detail, cells_of, "customers"),
-        sums.select(F.inline(cells_of(F.col("_detail"))), "completed_orders", "revenue"),
-    ]
-    measures = ("total_orders", "customers", "completed_orders", "revenue")
-    return union_all(parts).groupBy(*cell).agg(*[total(name).alias(name) for name in measures])
+    Settling the version of every order would shuffle the whole table, so the orders of the newest
+    rows are tried first. Those whose current version still has its place on that shortlist are
+    exactly the head of the ranking. Only if they are too few are all orders looked at.
+    """
+    place = ["order_date", "order_id"]
+    order = [F.desc(name) for name in place]
+    places = raw_orders.where(all_filled(place)).select(*place)
+    shortlist = F.broadcast(checkpoint(places.orderBy(*order).limit(count * SHORTLIST_FACTOR)))
+    listed = commerce.current_orders(raw_orders.join(shortlist, "order_id", "semi"))
+    newest = checkpoint(number_top(listed.join(shortlist, place, "semi"), order, count))
+    if newest.count() == count:
+        return newest
+    dated = commerce.current_orders(raw_orders).where(all_filled(place))
+    return checkpoint(number_top(dated, order, count))

@@ -63,8 +63,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path below the shared folder."""
-    return f"{shared_folder(spark)}/martloom/{label}-{uuid.uuid4().hex}"
+    """An unused path below this application's part of the shared folder."""
+    application = spark.sparkContext.applicationId
+    return f"{shared_folder(spark)}/martloom/{application}/{label}-{uuid.uuid4().hex}"
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -103,6 +104,11 @@ def map_concurrently(
     return [future.result() for future in running]
 
 
+def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Like ``map_concurrently``, for actions that differ from each other."""
+    return map_concurrently(spark, lambda action: action(), actions)
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few rows made in Python, such as the outcome of each step of a job."""
     struct = StructType.fromDDL(schema)

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import io
 import math
 from collections.abc import Iterable, Mapping, Sequence
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -46,9 +44,8 @@ def failing_rows(df: DataFrame) -> DataFrame:
 
 
 def physical_plan(df: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        df.explain("formatted")
-    return printed.getvalue()
+    """What ``explain`` prints. Capturing the print itself would mix the plans of several threads."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:

@@ -9,8 +9,8 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from martloom.operators import graph, joins, sequences, versions
-from martloom.operators.distinct import trailing_distinct
+from martloom.operators import graph, joins, sequences, skew, versions
+from martloom.operators.distinct import members_per_cell, settled_members_per_cell, trailing_distinct
 from martloom.operators.nested import zip_unnest
 from martloom.operators.quality import (
     AcceptedValues,
@@ -45,6 +45,16 @@ def test_lists_are_unnested_side_by_side(spark):
     )
 
 
+def test_only_keys_beyond_their_share_are_hot(spark):
+    ids = spark.range(30_000)
+    key = F.when(F.col("id") % 3 == 0, -1).when(F.col("id") % 3 == 1, F.col("id"))
+    rows = ids.withColumn("key", key)
+    hot = rows.where(skew.hot_key_filter(rows, ["key"]))
+    assert rows_of(hot.select("key").distinct()) == [(-1,), (None,)]
+    assert skew.hot_key_filter(ids, ["id"]) is None
+    assert skew.hot_key_filter(ids.limit(0), ["id"]) is None
+
+
 def test_rows_are_numbered_across_partitions(skewed, as_if_large):
     numbered = sequences.number_rows(skewed, [F.desc("value"), "n"])
     in_order = sorted(SKEWED, key=lambda row: (-row[2], row[1]))
@@ -140,6 +150,24 @@ def test_hops_take_the_shorter_way_around_a_ring(spark):
     assert_rows(hops, [(node, min(node, 7 - node)) for node in range(7)])
 
 
+@pytest.mark.parametrize("count_members", [members_per_cell, settled_members_per_cell])
+def test_a_member_counts_once_in_each_cell_of_each_level(spark, count_members):
+    rows = [(key, value) for key, _, value in SKEWED] + [(n + 10, value) for _, n, value in SKEWED] * 2
+    table = literal_table(spark, rows, "member bigint, detail bigint")
+    levels = [lambda detail: detail, lambda detail: detail * detail, lambda detail: detail * 0]
+    found = {
+        (index, level(detail), member)
+        for member, detail in rows
+        for index, level in enumerate(levels)
+        if member is not None
+    }
+    counted = count_members(table, "member", "detail", levels, "members")
+    assert_rows(
+        counted.groupBy("level", "cell").sum("members"),
+        [(*cell, size) for cell, size in Counter(entry[:2] for entry in found).items()],
+    )
+
+
 def test_distinct_estimates_ignore_repeats_and_order(spark):
     day = F.date_add(F.lit(date(2026, 1, 1)), (F.col("id") % 3 * 2).cast("int"))
     visits = spark.range(90_000, numPartitions=1).withColumn("day", day)

@@ -1,20 +1,23 @@
-"""Every plan that SQL can state gives the same result as its statement."""
+"""Every plan that SQL can state gives the same result as its statement, with no cross join or UDF."""
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from martloom.plans import sql
 from martloom.plans.catalog import PLANS
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
 
 STATED = [name for name in PLANS if sql.has_statement(name)]
 
 # The plans that work differently once a table outgrows a broadcast, a partition or a chunk.
 SIZE_DEPENDENT = [
     "revenue_ranking",
+    "revenue_over_time",
+    "rejected_orders_by_reason",
     "filtered_revenue_trend",
     "sales_filter_cube",
     "weather_orders",
@@ -30,7 +33,9 @@ SIZE_DEPENDENT = [
 
 
 def compare(spark, name, data_dir):
-    assert_matches_sql(PLANS[name](spark, data_dir), sql.statement(name), data_dir)
+    result = PLANS[name](spark, data_dir)
+    assert_matches_sql(result, sql.statement(name), data_dir)
+    assert not re.findall(r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython", physical_plan(result))
 
 
 @pytest.fixture(scope="module")
