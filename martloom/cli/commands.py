@@ -1,37 +1,32 @@
-"""The command line. Each command starts one of the library's jobs and prints what it returns.
-
-The exit status is 1 if any dataset, endpoint or model failed, so that a scheduler can notice.
-"""
+"""What each command does. It returns whether all of its work succeeded."""
 
 from __future__ import annotations
 
 import inspect
-import logging
-from argparse import ArgumentParser, Namespace
+from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timezone
+from contextlib import suppress
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martloom.functions.temporal import utc_now
 from martloom.operators.nested import union_all
 from martloom.operators.profiling import profile_columns
 from martloom.plans.catalog import PLANS
 from martloom.reports import storage
-from martloom.session import build_session
+from martloom.session import literal_table
 from martloom.sources import files, listing, rest
 from martloom.sources.database import read_database_table
 from martloom.sources.inputs import RawInputs
 from martloom.sources.network import http_transport
-from martloom.sources.raw import stream_raw
+from martloom.sources.raw import RAW_SCHEMAS, stream_raw
 from martloom.sources.registry import Registry
-from martloom.sources.warehouse import Warehouse
+from martloom.sources.warehouse import Warehouse, expose
 from martloom.streaming import forecasts, orders, transit
-from martloom.streaming.files import POLICIES, watch_folder
-from martloom.streaming.runner import POLL_SECONDS
+from martloom.streaming.files import watch_folder
 from martloom.workflows import build, extract, incremental, ingest, publish, refresh, sync
-from martloom.workflows.outcomes import ChecksFailed, logger
+from martloom.workflows.outcomes import STEP_ERRORS, ChecksFailed, logger
 
 Command = Callable[[SparkSession, Namespace], bool]
 
@@ -48,11 +43,7 @@ def run_plan(spark: SparkSession, args: Namespace) -> bool:
     shared = {"warehouse_root": args.warehouse, "run_time": args.run_time}
     settings = {name: value for name, value in shared.items() if name in parameters}
     settings.update((name, _like(parameters[name].default, text)) for name, text in args.set)
-    result = plan(spark, args.data, **settings)
-    if args.output:
-        files.write_dataset(result, args.output)
-        return True
-    return _show(result)
+    return _deliver(plan(spark, args.data, **settings), args.output)
 
 
 def run_extract(spark: SparkSession, args: Namespace) -> bool:
@@ -68,13 +59,12 @@ def run_extract(spark: SparkSession, args: Namespace) -> bool:
 
 def run_ingest(spark: SparkSession, args: Namespace) -> bool:
     """Load one dataset, a folder of them, or those of the registry into raw tables."""
-    if args.file:
-        datasets = [files.Dataset(args.file, args.table, args.schema)]
-    elif args.folder:
-        datasets = files.find_datasets(spark, args.folder)
-    else:
-        datasets = Registry.load(args.registry).datasets(spark)
-    return _ingest(spark, args, datasets)
+    if args.registry:
+        registry = Registry.load(args.registry)
+        return _ingest(spark, args, registry.datasets(spark), args.min_rows or registry.min_row_count)
+    if args.folder:
+        return _ingest(spark, args, files.find_datasets(spark, args.folder), args.min_rows)
+    return _ingest(spark, args, [files.Dataset(args.file, args.table, args.schema)], args.min_rows)
 
 
 def run_ingest_database(spark: SparkSession, args: Namespace) -> bool:
@@ -82,7 +72,7 @@ def run_ingest_database(spark: SparkSession, args: Namespace) -> bool:
     database = Registry.load(args.registry).database(args.database)
     rows = read_database_table(spark, database, args.table, args.split_column, args.connections)
     warehouse, origin = Warehouse(spark, args.warehouse), f"{args.database}.{args.table}"
-    return _show(ingest.ingest_rows(warehouse, rows, origin, f"raw_{args.table}", args.run_time))
+    return _show(ingest.ingest_rows(warehouse, rows, origin, f"raw_{args.table}", args.run_time).rows)
 
 
 def run_profile(spark: SparkSession, args: Namespace) -> bool:
@@ -147,9 +137,33 @@ def run_export(spark: SparkSession, args: Namespace) -> bool:
     return _show(publish.describe_marts(publish.export_tables(spark, marts, args.target)))
 
 
-def run_show(spark: SparkSession, args: Namespace) -> bool:
-    """Show the first rows of a stored table."""
-    return _show(Warehouse(spark, args.warehouse).read(args.table))
+def run_sql(spark: SparkSession, args: Namespace) -> bool:
+    """Answer a Spark SQL query over the stored tables, the raw tables and the staging views."""
+    raw = _raw_inputs(spark, args)
+    # A project need not have every raw table. Only a query that names a missing one fails.
+    for table in RAW_SCHEMAS:
+        with suppress(*STEP_ERRORS):
+            expose(raw(table), table)
+    for name, model in build.MODELS.items():
+        if not model.stored:
+            with suppress(*STEP_ERRORS):
+                expose(model.define(*map(raw, model.inputs), args.run_time), name)
+    raw.warehouse.snapshot().expose_all()
+    return _deliver(spark.sql(args.query), args.output)
+
+
+def run_tables(spark: SparkSession, args: Namespace) -> bool:
+    """List the stored tables."""
+    tables = Warehouse(spark, args.warehouse).snapshot().tables
+    rows = [(name, len(table.folders), table.struct.names) for name, table in sorted(tables.items())]
+    return _show(literal_table(spark, rows, "table_name string, folders int, columns array<string>"))
+
+
+def run_compact(spark: SparkSession, args: Namespace) -> bool:
+    """Rewrite a table that has grown by many small appends, such as a log, into few files."""
+    with Warehouse(spark, args.warehouse).transaction() as transaction:
+        transaction.compact(args.table)
+    return True
 
 
 def run_copy(spark: SparkSession, args: Namespace) -> bool:
@@ -201,121 +215,24 @@ def run_live(spark: SparkSession, args: Namespace) -> bool:
     return True
 
 
-def build_parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="martloom", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("plans", help="List the ready-made jobs and reports.")
-
-    def command(name: str, run: Command, *shared: ArgumentParser, **more) -> ArgumentParser:
-        added = commands.add_parser(
-            name, help=run.__doc__, description=run.__doc__, parents=shared, **more
-        )
-        added.set_defaults(run=run)
-        return added
-
-    timed, stored, fed, polled = (ArgumentParser(add_help=False) for _ in range(4))
-    timed.add_argument("--run-time", type=_utc_time, default=utc_now(), help="default: now")
-    stored.add_argument("--warehouse", required=True, help="root of the stored tables")
-    fed.add_argument("--data", help="folder of raw tables, for those that the warehouse lacks")
-    fed.add_argument(
-        "--input",
-        type=_pair,
-        nargs="+",
-        default=[],
-        metavar="RAW=TABLE",
-        help="take a raw table from a warehouse table of another name, or from endpoint:NAME",
-    )
-    polled.add_argument("--interval", type=float, default=POLL_SECONDS, help="seconds between looks")
-    polled.add_argument(
-        "--once", dest="interval", action="store_const", const=None, help="catch up, then stop"
-    )
-
-    plan = command("plan", run_plan, timed)
-    plan.add_argument("name", choices=PLANS, metavar="NAME")
-    plan.add_argument("--data", required=True, help="folder of raw tables")
-    plan.add_argument("--warehouse", help="root for the tables that the plan stores")
-    plan.add_argument("--set", type=_pair, nargs="+", default=[], metavar="PARAMETER=VALUE")
-    plan.add_argument("--output", help="write the result to this new .parquet, .csv or .json path")
-
-    calls = command("extract", run_extract, stored, fed)
-    calls.add_argument("--registry", help="registry file; default: the raw table api_sources")
-    calls.add_argument("--api", help="only this API, even if it is disabled")
-    calls.add_argument("--endpoint", help="only endpoints of this name")
-    calls.add_argument("--list", action="store_true", help="show the requests and send none")
-    calls.add_argument("--replay", action="store_true", help="answer from api_responses")
-
-    load = command("ingest", run_ingest, stored, timed)
-    chosen = load.add_mutually_exclusive_group(required=True)
-    for option in ("--file", "--folder", "--registry"):
-        chosen.add_argument(option)
-    load.add_argument("--table", help="table name for --file")
-    load.add_argument("--schema", help="DDL schema for --file; default: inferred")
-
-    database = command("ingest-database", run_ingest_database, stored, timed)
-    database.add_argument("database")
-    database.add_argument("table")
-    database.add_argument("--registry", required=True)
-    database.add_argument("--split-column", required=True, help="integer column to read in ranges")
-    database.add_argument("--connections", type=int, default=8)
-
-    command("profile", run_profile).add_argument("path")
-    command("files", run_files).add_argument("root")
-    command("seed", run_seed, stored, timed).add_argument("--seeds", required=True)
-
-    models = command("build", run_models, stored, fed, timed, aliases=["run", "test"])
-    models.add_argument("--seeds", help="seed folder for build to load first")
-    models.add_argument("--select", nargs="+", choices=build.MODELS, metavar="MODEL")
-
-    command("refresh", run_refresh, stored, fed, timed)
-    summary = command("summary", run_summary, stored, fed)
-    summary.add_argument("--before", type=_utc_time, help="leave out loads from this time on")
-    summary.add_argument("--full-refresh", action="store_true", help="rebuild from all rows")
-    command("upsert", run_upsert, stored, fed)
-    command("dashboard", run_dashboard, stored)
-    command("export", run_export, stored).add_argument("target")
-    command("show", run_show, stored).add_argument("table")
-
-    copy = command("copy", run_copy)
-    copy.add_argument("source")
-    copy.add_argument("target")
-    copy.add_argument("--suffix", nargs="+", default=files.DATA_SUFFIXES)
-    copy.add_argument("--skip-existing", action="store_true")
-    status = command("status", run_status)
-    status.add_argument("local")
-    status.add_argument("cloud")
-
-    watch = command("watch", run_watch, stored, polled)
-    watch.add_argument("folder")
-    watch.add_argument("--table", required=True)
-    watch.add_argument("--schema", required=True, help="DDL schema of the files")
-    watch.add_argument("--pattern", default="*.parquet")
-    watch.add_argument("--policy", choices=POLICIES, default="notify")
-    live = command("live", run_live, stored, polled)
-    live.add_argument("--data", required=True, help="folder of raw tables")
-    live.set_defaults(input=[])
-    return parser
-
-
-def main(argv: Sequence[str] | None = None) -> int:
-    args = build_parser().parse_args(argv)
-    if args.command == "plans":
-        for name, plan in PLANS.items():
-            print(f"{name:33}{inspect.getdoc(plan).splitlines()[0]}")
-        return 0
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logger.setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(f"martloom {args.command}")
-    return 0 if args.run(spark, args) else 1
-
-
 def _show(result: DataFrame, failed: Column | None = None) -> bool:
     """Print the first rows, and tell whether no row of the result has ``failed``."""
     result.show(SHOWN_ROWS, truncate=80)
     return failed is None or result.where(failed).isEmpty()
 
 
-def _ingest(spark: SparkSession, args: Namespace, datasets: Sequence[files.Dataset]) -> bool:
-    results = ingest.ingest_datasets(Warehouse(spark, args.warehouse), datasets, args.run_time)
+def _deliver(result: DataFrame, output: str | None) -> bool:
+    """Write the whole result to ``output``, or print its first rows if there is none."""
+    if not output:
+        return _show(result)
+    files.write_dataset(result, output)
+    return True
+
+
+def _ingest(
+    spark: SparkSession, args: Namespace, datasets: Sequence[files.Dataset], min_rows: int = 0
+) -> bool:
+    results = ingest.ingest_datasets(Warehouse(spark, args.warehouse), datasets, args.run_time, min_rows)
     return _show(results, failed=~F.col("ok"))
 
 
@@ -323,16 +240,6 @@ def _raw_inputs(spark: SparkSession, args: Namespace) -> RawInputs:
     return RawInputs(Warehouse(spark, args.warehouse), args.data, dict(args.input))
 
 
-def _pair(text: str) -> tuple[str, str]:
-    name, value = text.split("=", 1)
-    return name, value
-
-
-def _utc_time(text: str) -> datetime:
-    moment = datetime.fromisoformat(text)
-    return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
-
-
 def _like(default: object, text: str) -> object:
     """``text`` as a value of the same type as a parameter's default."""
     if isinstance(default, date):

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from martloom.functions.arrays import let
 
-STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Without the two lengths, Spark would reject a valid document for holding a very long string or number.
+STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+}
 _STRING_IN_ARRAY = r'[\[,]\s*+"(?:[^"\\]++|\\.)*+"\s*+[,\]]'
 
 

@@ -11,8 +11,10 @@ from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from martloom.operators.profiling import infer_column_types
+from martloom.sources.json_schemas import record_schema
 from martloom.sources.storage import Folder, escape_glob
 
 Options = Mapping[str, str | bool]
@@ -32,6 +34,7 @@ STRICT_OPTIONS: dict[str, Options] = {
 }
 DATA_SUFFIXES = tuple(STRICT_OPTIONS)
 DATA_PATTERNS = tuple(f"*{suffix}" for suffix in DATA_SUFFIXES)
+CSV_DELIMITERS = (",", ";", "\t", "|")
 CSV_WRITE_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -113,10 +116,19 @@ def read_parquet(
 def read_csv(
     spark: SparkSession, path: str, schema: str | None = None, options: Options | None = None
 ) -> DataFrame:
-    """Read CSV. Every file's header must agree with the schema, so no column is misplaced."""
+    """Read CSV. Every file's header must agree with the schema, so no column is misplaced.
+
+    The header tells the delimiter, unless an option names it.
+    """
     settings = {**STRICT_OPTIONS[".csv"], **(options or {})}
-    df = _reader(spark, schema, settings).csv(escape_glob(path))
-    return df if schema else infer_column_types(df)
+    if not settings.keys() & {"sep", "delimiter"}:
+        unquoted = re.sub(r'"[^"]*"?', "", _first_line(spark, path))
+        settings["sep"] = max(CSV_DELIMITERS, key=unquoted.count)
+    if schema:
+        return _reader(spark, schema, settings).csv(escape_glob(path))
+    for_header = {**settings, "multiLine": False} if _breaks_inference(path) else settings
+    texts = _reader(spark, None, for_header).csv(escape_glob(path)).schema
+    return infer_column_types(_reader(spark, texts, settings).csv(escape_glob(path)))
 
 
 def read_json(
@@ -128,7 +140,10 @@ def read_json(
     """
     settings = {**STRICT_OPTIONS[".json"], **(options or {})}
     if "multiLine" not in settings:
-        settings["multiLine"] = not _starts_with_whole_value(spark, path)
+        settings["multiLine"] = not _is_whole_json(_first_line(spark, path))
+    if settings["multiLine"] and not schema and _breaks_inference(path):
+        inferred = record_schema(spark.read.text(escape_glob(path), wholetext=True), "value")
+        return _reader(spark, inferred, settings).json(escape_glob(path))
     return _reader(spark, schema, settings).json(escape_glob(path))
 
 
@@ -140,17 +155,24 @@ def write_dataset(df: DataFrame, path: str) -> None:
     df.write.save(path, suffix.lstrip("."), **(CSV_WRITE_OPTIONS if suffix == ".csv" else {}))
 
 
-def _reader(spark: SparkSession, schema: str | None, options: Options) -> DataFrameReader:
+def _reader(spark: SparkSession, schema: StructType | str | None, options: Options) -> DataFrameReader:
     reader = spark.read.options(**options)
     return reader.schema(schema) if schema else reader
 
 
-def _starts_with_whole_value(spark: SparkSession, path: str) -> bool:
+def _breaks_inference(path: str) -> bool:
+    """With ``multiLine``, Spark's schema inference takes even an escaped path for a pattern."""
+    return escape_glob(path) != path
+
+
+def _first_line(spark: SparkSession, path: str) -> str:
     first = spark.read.text(escape_glob(path)).where(F.col("value").rlike(r"\S")).first()
-    if first is None:
-        return True
+    return first.value if first else ""
+
+
+def _is_whole_json(text: str) -> bool:
     try:
-        json.loads(first.value)
+        json.loads(text)
     except ValueError:
-        return False
+        return not text
     return True

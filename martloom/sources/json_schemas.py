@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from martloom.functions import json_text
 from martloom.functions.arrays import let
@@ -82,9 +83,24 @@ def parse_with_inferred_schema(df: DataFrame, column: str) -> DataFrame:
     return df.withColumn(column, F.get(json_text.read_json(valid, schema), 0))
 
 
+def record_schema(df: DataFrame, column: str) -> StructType:
+    """The schema that fits the records in a column of JSON text: objects, or arrays of objects."""
+    text = F.col(column)
+    records = F.when(text.rlike(r"\A\s*\["), text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
+    schema = df.agg(_as_ddl(F.schema_of_variant_agg(F.parse_json(records)))).first()[0]
+    if not schema.startswith("ARRAY<STRUCT<"):
+        raise ValueError("The records are not all JSON objects")
+    return ArrayType.fromDDL(schema).elementType
+
+
 def _as_ddl(inferred: Column) -> Column:
-    for found, declared in DECLARED_TYPES.items():
-        # Field names in backticks are stepped over whole, whatever they contain.
-        outside_names = rf"\G((?:`[^`]*+`|(?!{found})[^`])*+){found}"
-        inferred = F.regexp_replace(inferred, outside_names, f"$1{declared}")
-    return inferred
+    def rewrite(schema: Column) -> Column:
+        plain, quoted = schema, schema
+        for found, declared in DECLARED_TYPES.items():
+            plain = F.regexp_replace(plain, found, declared)
+            # Field names in backticks are stepped over whole, whatever they contain.
+            outside_names = rf"\G((?:`[^`]*+`|(?!{found})[^`])*+){found}"
+            quoted = F.regexp_replace(quoted, outside_names, f"$1{declared}")
+        return F.when(schema.contains("`"), quoted).otherwise(plain)
+
+    return let(inferred, rewrite)

@@ -25,18 +25,26 @@ except ImportError:
 
 @dataclass(frozen=True)
 class Registry:
-    """The ``sources`` section of a registry file. An entry is off unless it says ``enabled: true``."""
+    """The sections of a registry file. A source is off unless it says ``enabled: true``."""
 
     sources: Mapping[str, Mapping[str, Mapping]]
+    ingestion: Mapping[str, Mapping]
 
     @classmethod
     def load(cls, path: str) -> Registry:
         text = Path(path).read_text(encoding="utf-8")
         if str(path).endswith(".json"):
-            return cls(json.loads(text)["sources"])
-        if yaml is None:
+            sections = json.loads(text)
+        elif yaml:
+            sections = yaml.safe_load(text)
+        else:
             raise ImportError("A YAML registry needs PyYAML; a JSON one does not")
-        return cls(yaml.safe_load(text)["sources"])
+        return cls(sections["sources"], sections.get("ingestion") or {})
+
+    @property
+    def min_row_count(self) -> int:
+        """The fewest rows with which a dataset may replace its table."""
+        return (self.ingestion.get("quality_checks") or {}).get("min_row_count", 0)
 
     def api_sources(self, spark: SparkSession) -> DataFrame:
         """All APIs, in the shape of the raw table ``api_sources``."""

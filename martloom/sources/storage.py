@@ -27,7 +27,8 @@ class Folder:
         self._fs = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         qualified = self._fs.makeQualified(given)
         self.root: str = qualified.toString()
-        self.uri: str = qualified.toUri().toASCIIString()
+        # The address for Arrow's file systems, which know S3 only by its plain scheme.
+        self.uri: str = re.sub(r"\As3a:", "s3:", qualified.toUri().toASCIIString())
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"

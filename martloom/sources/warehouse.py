@@ -18,7 +18,7 @@ import json
 import re
 import threading
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 
@@ -37,11 +37,19 @@ class WriteConflict(RuntimeError):
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table's schema as JSON, its folders by partition or by write, and its file format."""
+    """A table's schema as JSON, its folders by partition or by write, and its file format.
+
+    A table that ``grows`` was last written by an append, and can take several appends at a time.
+    """
 
     schema: str
     folders: dict[str, str]
     format: str = "parquet"
+    grows: bool = False
+
+    @property
+    def struct(self) -> StructType:
+        return StructType.fromJson(json.loads(self.schema))
 
 
 class Snapshot:
@@ -69,8 +77,12 @@ class Snapshot:
         table = self.tables[name]
         wanted = table.folders if partitions is None else table.folders.keys() & set(partitions)
         paths = [escape_glob(self.folder.path(table.folders[key])) for key in sorted(wanted)]
-        schema = StructType.fromJson(json.loads(table.schema))
-        return self.spark.read.schema(schema).format(table.format).load(paths)
+        return self.spark.read.schema(table.struct).format(table.format).load(paths)
+
+    def expose_all(self) -> None:
+        """Make every table with a plain name available to SQL under that name."""
+        for name in filter(re.compile(r"\w+", re.ASCII).fullmatch, self.tables):
+            expose(self.read(name), name)
 
 
 class Transaction(Snapshot):
@@ -92,20 +104,33 @@ class Transaction(Snapshot):
         table = self._table_for(name, df)
         target = self._new_target(name)
         df.write.format(table.format).save(self.folder.path(target))
-        self.tables[name] = replace(table, folders={**table.folders, target: target})
+        self.tables[name] = replace(table, folders={**table.folders, target: target}, grows=True)
         return self.read(name, [target])
 
+    def compact(self, name: str) -> None:
+        """Rewrite the many small appends of a growing table as one folder of well-sized files."""
+        rows, table = self.read(name), self.tables[name]
+        if not table.grows:
+            raise ValueError(f"Table {name!r} is not made of appends")
+        self.tables[name] = replace(table, folders={})
+        self.append(name, rows.hint("rebalance"))
+
     def replace_partitions(
-        self, name: str, df: DataFrame, partition: Column, cleared: Iterable[str] = ()
+        self,
+        name: str,
+        df: DataFrame,
+        partition: Column,
+        cleared: Iterable[str] = (),
+        gather: bool = False,
     ) -> DataFrame:
         """Replace the partitions in which ``df`` has rows, and empty the other ``cleared`` ones.
 
-        ``partition`` is a non-null number or date. Returns the stored new rows.
+        ``partition`` is a non-null number or date. ``gather`` shuffles each partition into few
+        files, yet splits one that is too large. Returns the stored new rows.
         """
         table = self._table_for(name, df)
-        # Rebalancing gathers each partition into few files, yet splits one that is too large.
-        rows = df.withColumn(PARTITION, partition).hint("rebalance", PARTITION)
-        written = self._write_partitioned(name, rows)
+        rows = df.withColumn(PARTITION, partition)
+        written = self._write_partitioned(name, rows.hint("rebalance", PARTITION) if gather else rows)
         kept = {key: table.folders[key] for key in table.folders.keys() - set(cleared)}
         self.tables[name] = replace(table, folders={**kept, **written})
         return self.read(name, written)
@@ -128,14 +153,14 @@ class Transaction(Snapshot):
 
     def applied_to(self, latest: Snapshot) -> Snapshot:
         """``latest`` with this transaction's changes."""
-        tables = _reapply(self._base.tables, self.tables, latest.tables)
+        tables = _reapply(self._base.tables, self.tables, latest.tables, _join_appends)
         marks = _reapply(self._base.marks, self.marks, latest.marks)
         return Snapshot(self.spark, self.folder, tables, marks)
 
     def _table_for(self, name: str, df: DataFrame) -> StoredTable:
         if name not in self:
             return StoredTable(df.schema.json(), {})
-        stored = StructType.fromJson(json.loads(self.tables[name].schema)).simpleString()
+        stored = self.tables[name].struct.simpleString()
         if df.schema.simpleString() != stored:
             raise ValueError(f"Table {name!r} holds {stored}, not {df.schema.simpleString()}")
         return self.tables[name]
@@ -156,10 +181,12 @@ class Transaction(Snapshot):
 class Warehouse:
     """The tables below ``root``; by default a new folder below the session's shared folder."""
 
+    # Shared by all instances, since several of them may stand for the same root.
+    _committing = threading.Lock()
+
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
         self.folder = Folder(spark, root or new_folder(spark, "warehouse"))
-        self._committing = threading.Lock()
 
     def snapshot(self) -> Snapshot:
         """The current state. Read related tables from one snapshot to see them from one run."""
@@ -220,11 +247,30 @@ def _commit_file(version: int) -> str:
     return f"_commits/{version:010d}.json"
 
 
-def _reapply(base: Mapping, ours: Mapping, latest: Mapping) -> dict:
-    """``latest`` with the entries that differ between ``base`` and ``ours`` taken from ``ours``."""
-    changed = {key for key in base.keys() | ours.keys() if base.get(key) != ours.get(key)}
-    contested = sorted(key for key in changed if base.get(key) != latest.get(key))
-    if contested:
-        raise WriteConflict(f"Changed by another writer: {', '.join(contested)}")
-    untouched = {key: value for key, value in latest.items() if key not in changed}
-    return untouched | {key: value for key, value in ours.items() if key in changed}
+def _reapply(base: Mapping, ours: Mapping, latest: Mapping, settle: Callable | None = None) -> dict:
+    """``latest`` with the entries that differ between ``base`` and ``ours`` taken from ``ours``.
+
+    An entry that both sides have changed is a conflict, unless ``settle`` can combine the changes.
+    """
+    merged = dict(latest)
+    for key in base.keys() | ours.keys():
+        old, new, rival = base.get(key), ours.get(key), latest.get(key)
+        if new == old:
+            continue
+        if rival != old:
+            new = settle(old, new, rival) if settle else None
+            if new is None:
+                raise WriteConflict(f"Changed by another writer: {key}")
+        merged[key] = new
+    return {key: value for key, value in merged.items() if value is not None}
+
+
+def _join_appends(
+    old: StoredTable | None, ours: StoredTable | None, theirs: StoredTable | None
+) -> StoredTable | None:
+    """The table with the appends of both writers; None if either did something else to it."""
+    if not (ours and theirs and ours.grows and theirs.grows):
+        return None
+    if ours.struct.simpleString() != theirs.struct.simpleString():
+        return None
+    return replace(ours, folders=_reapply(old.folders if old else {}, ours.folders, theirs.folders))

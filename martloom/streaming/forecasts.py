@@ -31,9 +31,9 @@ def keep_weather_history(
 
 
 def _keep_newest(rows: DataFrame) -> DataFrame:
-    newest = F.max_by(F.struct(*READING), F.struct(*READING_ORDER))
+    newest = F.max(F.struct(*READING_ORDER, *DAILY_MEASURES))
     return (
         rows.groupBy(*DAY_KEY)
         .agg(newest.alias("newest"), F.min("first_extracted_at").alias("first_extracted_at"))
-        .select(*DAY_KEY, "newest.*", "first_extracted_at")
+        .select(*DAY_KEY, *[f"newest.{name}" for name in READING], "first_extracted_at")
     )

@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martloom.functions.bands import customer_segment
 from martloom.functions.numbers import total
-from martloom.models.commerce import completed_revenue, is_completed, line_total
+from martloom.models.commerce import completed_revenue, current_orders, is_completed, line_total
 from martloom.operators.nested import union_all
 from martloom.session import cached
 from martloom.sources.keyed import KeyedTable
 from martloom.sources.warehouse import Transaction, Warehouse
 from martloom.streaming.runner import POLL_SECONDS, Interval, start_stream
 from martloom.streaming.totals import adjust_totals
-from martloom.workflows.incremental import CURRENT_ORDERS, first_seen_orders, merge_order_versions
+from martloom.workflows.incremental import DELIVERY_COLUMNS, first_seen_orders
 
 DAILY_REVENUE = "daily_revenue"
 CUSTOMER_SEGMENTS = "customer_segments"
@@ -27,7 +25,7 @@ def keep_daily_revenue(
     orders: DataFrame, warehouse: Warehouse, interval: Interval = POLL_SECONDS
 ) -> StreamingQuery:
     """Keep ``daily_revenue`` equal to the orders and revenue of each order's current version."""
-    versions = replace(CURRENT_ORDERS, name=f"{DAILY_REVENUE}_orders")
+    versions = KeyedTable(f"{DAILY_REVENUE}_orders", current_orders, "order_id")
     measures = {
         "total_orders": F.lit(1),
         "completed_orders": is_completed().cast("int"),
@@ -36,11 +34,11 @@ def keep_daily_revenue(
     }
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
-        changed = merge_order_versions(transaction, batch, versions).signed()
+        changed = versions.merge(transaction, batch).signed()
         dated = changed.where(F.col("order_date").isNotNull())
         adjust_totals(transaction, DAILY_REVENUE, dated, ["order_date"], measures)
 
-    return start_stream(DAILY_REVENUE, orders, warehouse, apply, interval)
+    return start_stream(DAILY_REVENUE, orders.select(*DELIVERY_COLUMNS), warehouse, apply, interval)
 
 
 def keep_customer_segments(

@@ -11,8 +11,8 @@ from martloom.functions.numbers import total
 from martloom.functions.temporal import clock_time
 from martloom.models import commerce
 from martloom.operators.nested import union_all
-from martloom.session import cached, map_concurrently
-from martloom.sources.keyed import KeyedTable, Merge
+from martloom.session import cached, run_concurrently
+from martloom.sources.keyed import KeyedTable
 from martloom.sources.raw import ORDER_FIELDS
 from martloom.sources.warehouse import Transaction, Warehouse
 
@@ -22,11 +22,12 @@ RUN_NUMBER = "running_orders_summary.run"
 
 
 def _keep_current_versions(rows: DataFrame) -> DataFrame:
-    current = F.min_by(F.struct(*DELIVERY_COLUMNS[1:]), F.struct(*commerce.version_precedence()))
+    current = F.min(F.struct(*commerce.version_precedence(), "ingested_at"))
+    values = [f"current.{name}" for name in DELIVERY_COLUMNS if name != "order_id"]
     return (
         rows.groupBy("order_id")
         .agg(current.alias("current"), F.min("first_ingested_at").alias("first_ingested_at"))
-        .select("order_id", "current.*", "first_ingested_at")
+        .select("order_id", *values, "first_ingested_at")
     )
 
 
@@ -56,27 +57,23 @@ QUARANTINE = KeyedTable(
 RUNNING_SUMMARY = KeyedTable("running_orders_summary", _add_summaries, "customer_id")
 
 
-def merge_order_versions(
-    transaction: Transaction, deliveries: DataFrame, table: KeyedTable = CURRENT_ORDERS
-) -> Merge:
-    """Insert new orders and let newer versions replace older ones. Rows without an id are skipped."""
-    identified = deliveries.where(F.col("order_id").isNotNull()).select(*DELIVERY_COLUMNS)
-    return table.merge(transaction, identified.withColumn("first_ingested_at", F.col("ingested_at")))
-
-
 def upsert_orders(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
     """Merge one batch of whole loads into ``current_orders``, and return that table.
 
     Rows without an order id go to ``orders_without_id``. Batches may come in any order, and
     applying one again changes nothing.
     """
-    unidentified = deliveries.where(F.col("order_id").isNull()).groupBy(*DELIVERY_COLUMNS)
+    has_id = F.col("order_id").isNotNull()
+    versions = deliveries.where(has_id).select(
+        *DELIVERY_COLUMNS, F.col("ingested_at").alias("first_ingested_at")
+    )
+    unidentified = deliveries.where(~has_id).groupBy(*DELIVERY_COLUMNS)
     with warehouse.transaction() as transaction:
-        merges = [
-            lambda: merge_order_versions(transaction, deliveries),
+        run_concurrently(
+            warehouse.spark,
+            lambda: CURRENT_ORDERS.merge(transaction, versions),
             lambda: QUARANTINE.merge(transaction, unidentified.agg(F.count("*").alias("copies"))),
-        ]
-        map_concurrently(warehouse.spark, lambda merge: merge(), merges)
+        )
     return transaction.read(CURRENT_ORDERS.name)
 
 

@@ -18,7 +18,7 @@ from martloom.models import commerce, weather
 from martloom.models.suites import SUITES
 from martloom.operators.nested import union_all
 from martloom.operators.quality import all_filled
-from martloom.session import map_concurrently
+from martloom.session import run_concurrently
 from martloom.sources.warehouse import Snapshot, Transaction, Warehouse
 from martloom.workflows.outcomes import (
     STEP_ERRORS,
@@ -45,10 +45,7 @@ class DailyRefresh:
 
     def run(self) -> Snapshot:
         """Build, test and publish; raises ``ChecksFailed`` if the tests forbid publishing."""
-        self._stage("orders_clean", self._screen_orders)
-        self._stage("customer_orders", self._build_customer_marts)
-        self._stage("weather_daily", self._build_weather_mart)
-        tests = self._test(self.warehouse.snapshot())
+        tests = run_concurrently(self.warehouse.spark, self._refresh_orders, self._refresh_weather)
         passed = all(step.passed for step in tests)
         with self.warehouse.transaction() as transaction:
             for table in PUBLISHED:
@@ -62,6 +59,22 @@ class DailyRefresh:
         require_passed(*tests)
         return transaction
 
+    def _refresh_orders(self) -> Step:
+        self._stage("orders_clean", self._screen_orders)
+        clean = self._clean_orders(self.warehouse.snapshot())
+        test, _ = run_concurrently(
+            self.warehouse.spark,
+            lambda: run_checks(clean, "test orders", SUITES["stg_orders"]),
+            lambda: self._stage("customer_orders", self._build_customer_marts),
+        )
+        return test
+
+    def _refresh_weather(self) -> Step:
+        self._stage("weather_daily", self._build_weather_mart)
+        # The weather mart has all of the staged columns, so both suites can run on it.
+        checks = tuple(dict.fromkeys(SUITES["stg_weather_forecast"] + SUITES["weather_daily"]))
+        return run_checks(self.warehouse.read(self._draft("weather_daily")), "test weather", checks)
+
     def _draft(self, table: str) -> str:
         return f"{table}.draft-{self.run_time:%Y%m%dT%H%M%S}"
 
@@ -88,9 +101,10 @@ class DailyRefresh:
         )
 
     def _build_customer_marts(self, transaction: Transaction) -> None:
+        orders = self._clean_orders(transaction)
         summary = transaction.replace(
             self._draft("orders_summary"),
-            commerce.orders_summary(self._clean_orders(transaction), self.run_time),
+            commerce.orders_summary(orders, self.run_time, ids_are_unique=True),
         )
         customers = commerce.stage_customers(self.raw("raw_customers"), self.run_time)
         mart = commerce.customer_orders(customers, summary, self.run_time)
@@ -105,15 +119,6 @@ class DailyRefresh:
     def _clean_orders(self, drafts: Snapshot) -> DataFrame:
         return commerce.stage_orders(drafts.read(self._draft("orders_clean")), self.run_time)
 
-    def _test(self, drafts: Snapshot) -> list[Step]:
-        # The weather mart has all of the staged columns, so both suites can run on it.
-        weather_checks = tuple(dict.fromkeys(SUITES["stg_weather_forecast"] + SUITES["weather_daily"]))
-        suites = [
-            (self._clean_orders(drafts), "test orders", SUITES["stg_orders"]),
-            (drafts.read(self._draft("weather_daily")), "test weather", weather_checks),
-        ]
-        return map_concurrently(drafts.spark, lambda suite: run_checks(*suite), suites)
-
 
 def describe_published(published: Snapshot) -> DataFrame:
     """Each table of the refresh with its rows and the completed revenue that it holds or covers."""

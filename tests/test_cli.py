@@ -101,6 +101,36 @@ def test_a_plan_takes_parameters_and_writes_its_result(spark, run, awkward_dir,
     assert rows_of(spark.read.parquet(str(output)), "position", "customer_id") == [(1, 2), (2, 8)]
 
 
+def test_sql_reaches_marts_staging_views_and_raw_tables(spark, run, awkward_dir, tmp_path):
+    assert run("run", "--data", awkward_dir, "--select", "orders_summary") == 0
+    query = """
+        SELECT place_id, total_orders FROM orders_summary
+        JOIN stg_customers USING (customer_id) JOIN places USING (city, country) WHERE customer_id = 6"""
+    assert run("sql", query, "--data", awkward_dir, "--output", tmp_path / "answer.parquet") == 0
+    assert rows_of(spark.read.parquet(str(tmp_path / "answer.parquet"))) == [(2, 1)]
+
+
+def test_watched_files_are_ingested_and_compacted(run, warehouse, tmp_path, capsys):
+    (tmp_path / "landing").mkdir()
+    watched = ["--table", "ids", "--schema", "id bigint", "--pattern", "*.csv", "--policy", "auto_ingest"]
+    for number in (1, 2):
+        (tmp_path / f"landing/{number}.csv").write_text(f"id\n{number}\n")
+        assert run("watch", tmp_path / "landing", *watched, "--once") == 0
+    assert (run("compact", "ids"), run("tables")) == (0, 0)
+    assert "|ids|1|[id]|" in capsys.readouterr().out.replace(" ", "")
+    assert rows_of(warehouse.read("ids")) == [(1,), (2,)]
+
+
+def test_roots_are_compared_before_and_after_a_copy(spark, tmp_path, capsys):
+    roots = [str(tmp_path / side) for side in ("local", "cloud")]
+    for root in roots:
+        Path(root).mkdir()
+    Path(roots[0], "a.csv").write_text("id\n1\n")
+    for command, expected in (("status", "LOCAL ONLY"), ("copy", "copied"), ("status", "MATCH")):
+        assert cli.main([command, *roots]) == 0
+        assert expected in capsys.readouterr().out
+
+
 def test_every_plan_is_listed_with_its_purpose(capsys):
     assert cli.main(["plans"]) == 0
     lines = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]

@@ -53,9 +53,17 @@ def test_csv_types_are_inferred_and_options_honoured(spark, landing):
         (json.dumps([{"a": 1}, {"a": 2}]), [1, 2]),
     ],
 )
-def test_json_layout_is_detected(spark, landing, content, expected):
-    (landing / "a.json").write_text(content)
-    assert [row[0] for row in rows_of(read_dataset(spark, str(landing / "a.json")))] == expected
+@pytest.mark.parametrize("name", ["a.json", "a [2].json"])
+def test_json_layout_is_detected(spark, landing, name, content, expected):
+    (landing / name).write_text(content)
+    assert [row[0] for row in rows_of(read_dataset(spark, str(landing / name)))] == expected
+
+
+@pytest.mark.parametrize("delimiter", [",", ";", "\t", "|"])
+def test_csv_delimiter_is_detected_past_a_byte_order_mark_and_quotes(spark, landing, delimiter):
+    content = '\N{BOM}id~"a,b;c|d"\r\n1~"x,y"\r\n'.replace("~", delimiter)
+    (landing / "a.csv").write_bytes(content.encode())
+    assert read_dataset(spark, str(landing / "a.csv")).first().asDict() == {"id": 1, "a,b;c|d": "x,y"}
 
 
 def test_a_folder_loads_around_its_broken_datasets(spark, warehouse, landing, caplog):
@@ -75,7 +83,7 @@ def test_a_folder_loads_around_its_broken_datasets(spark, warehouse, landing, ca
     with caplog.at_level("INFO", "martloom"):
         results = ingest.ingest_datasets(warehouse, find_datasets(spark, str(landing)), NOW)
 
-    assert rows_of(results.drop("error")) == [
+    assert rows_of(results, "dataset", "table_name", "ok", "row_count") == [
         ("My File-1.csv", "raw_my_file_1", True, 2),
         ("broken.parquet", "raw_broken", False, None),
         ("ragged.csv", "raw_ragged", False, None),
@@ -96,6 +104,17 @@ def test_loading_again_replaces_the_table_and_extends_the_audit(warehouse, landi
     assert rows_of(warehouse.read("ingest_audit"), "row_count") == [(1,), (2,)]
 
 
+def test_a_load_reports_changed_columns_and_refuses_too_few_rows(warehouse, landing):
+    def load(content):
+        (landing / "a.csv").write_text(content)
+        return ingest.ingest_datasets(warehouse, [Dataset(str(landing / "a.csv"))], NOW, min_rows=1).first()
+
+    assert load("id,old\n1,x\n").schema_changes == []
+    assert load("new,id\nx,1.5\n").schema_changes == ["added new", "removed old", "retyped id"]
+    assert "fewer than the minimum" in load("new,id\n").error
+    assert rows_of(warehouse.read("raw_a")) == [("x", 1.5)]
+
+
 def test_missing_and_unsupported_files_fail(warehouse, landing):
     (landing / "a.xlsx").write_text("")
     datasets = [Dataset(str(landing / name)) for name in ("a.xlsx", "gone.csv")]

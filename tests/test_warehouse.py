@@ -48,6 +48,25 @@ def test_overlapping_transactions_conflict_only_on_the_same_table(spark, warehou
     assert (ids(warehouse.read("a")), ids(warehouse.read("b"))) == ([0], [0, 1, 2])
 
 
+def test_appends_may_overlap_with_each_other_and_with_a_compaction(spark, warehouse):
+    with warehouse.transaction() as slow:
+        slow.append("log", spark.range(0, 1))
+        warehouse.append("log", spark.range(1, 2))
+    with warehouse.transaction() as slow:
+        slow.compact("log")
+        warehouse.append("log", spark.range(2, 3))
+    assert ids(warehouse.read("log")) == [0, 1, 2]
+    assert len(warehouse.snapshot().tables["log"].folders) == 2
+
+
+def test_two_compactions_at_once_do_not_double_the_rows(spark, warehouse):
+    warehouse.append("log", spark.range(2))
+    with pytest.raises(WriteConflict), warehouse.transaction() as slow, warehouse.transaction() as quick:
+        slow.compact("log")
+        quick.compact("log")
+    assert ids(warehouse.read("log")) == [0, 1]
+
+
 def test_the_newest_of_many_commits_is_found(warehouse):
     for number in range(1, 12):
         with warehouse.transaction() as transaction:
@@ -91,6 +110,15 @@ def test_a_merge_rewrites_only_the_ranges_that_it_touches(spark, warehouse):
     assert rows_of(change.signed()) == [(15, 1, -1), (15, 3, 1), (25, 1, -1)]
 
 
+def test_a_merge_over_many_ranges_writes_one_file_for_each(spark, warehouse):
+    table = KeyedTable("ids", lambda rows: rows.repartition(8), "id", min_width=100)
+    for batch in (spark.range(1), spark.range(1, 1_000)):
+        with warehouse.transaction() as transaction:
+            table.merge(transaction, batch)
+    stored = warehouse.read("ids")
+    assert (ids(stored), len(stored.inputFiles())) == (list(range(1_000)), 10)
+
+
 def test_a_swap_that_fails_puts_the_old_dataset_back(spark, tmp_path):
     Path(tmp_path, "a.csv").write_text("old")
     with pytest.raises(Exception, match="a.csv"):
