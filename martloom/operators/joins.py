@@ -39,8 +39,9 @@ def salted_join(
     if is_hot is None:
         return facts.join(dimension, list(keys), how)
     salts = split_count(facts.sparkSession)
-    # The partition spreads exact copies. Unlike a random salt, it stays the same on a task retry.
-    salt = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), F.lit(salts))
+    # Unlike a random salt, this one stays the same on a task retry. The partition spreads exact copies,
+    # and hashing only the first column, usually an id, leaves the others free to be pruned.
+    salt = F.pmod(F.hash(facts.columns[0], F.spark_partition_id()), F.lit(salts))
     salted = facts.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))

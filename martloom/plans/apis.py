@@ -75,6 +75,11 @@ def api_rate_limit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return operations.rate_limit_audit(sources, read_raw(spark, data_dir, "api_responses"))
 
 
+def api_response_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast each endpoint answers, and how often it times out or throttles."""
+    return operations.response_times(read_raw(spark, data_dir, "api_responses"))
+
+
 def endpoint_freshness(
     spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:

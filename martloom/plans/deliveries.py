@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from martloom.plans.lineage import DEFAULT_RUN_TIME
 from martloom.sources import deliveries, json_schemas
-from martloom.sources.raw import read_raw
+from martloom.sources.raw import CUSTOMER_FIELDS, ORDER_FIELDS, PRODUCT_FIELDS, read_raw
 from martloom.sources.warehouse import Warehouse
 from martloom.workflows import deliveries as loading
 
@@ -27,12 +27,22 @@ def ingest_delivered_files(
     )
 
 
-def load_order_files(
-    spark: SparkSession, data_dir: str, warehouse_root: str | None = None
-) -> DataFrame:
+def load_order_files(spark: SparkSession, data_dir: str, warehouse_root: str | None = None) -> DataFrame:
     """Load delivered order CSV files as typed rows, and quarantine the bad records."""
-    files = read_raw(spark, data_dir, "landing_files")
-    return loading.load_order_files(Warehouse(spark, warehouse_root), files)
+    warehouse, files = Warehouse(spark, warehouse_root), read_raw(spark, data_dir, "landing_files")
+    return loading.load_csv_records(warehouse, files, "delivered_orders", ORDER_FIELDS, "order_id")
+
+
+def load_customer_files(spark: SparkSession, data_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Load delivered customer CSV files as typed rows, and quarantine the bad records."""
+    warehouse, files = Warehouse(spark, warehouse_root), read_raw(spark, data_dir, "landing_files")
+    return loading.load_csv_records(warehouse, files, "delivered_customers", CUSTOMER_FIELDS, "customer_name")
+
+
+def load_product_files(spark: SparkSession, data_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Load delivered product CSV files as typed rows, and quarantine the bad records."""
+    warehouse, files = Warehouse(spark, warehouse_root), read_raw(spark, data_dir, "landing_files")
+    return loading.load_csv_records(warehouse, files, "delivered_products", PRODUCT_FIELDS, "product_id")
 
 
 def ingest_json_envelopes(

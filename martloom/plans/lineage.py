@@ -45,6 +45,9 @@ class Lineage:
     def daily_readings(self) -> DataFrame:
         return weather.daily_readings(self.raw("forecast_envelopes"))
 
+    def stg_weather_forecast(self) -> DataFrame:
+        return weather.stage_forecast(self.daily_readings(), self.run_time)
+
     def weather_daily(self) -> DataFrame:
         """The weather mart over all forecasts."""
         return weather.weather_mart(self.daily_readings(), self.run_time)
@@ -64,7 +67,11 @@ class Lineage:
         return sales.place_sales(self.stg_orders(), self.stg_customers(), self.raw("places"))
 
     def weather_days(self) -> DataFrame:
-        return sales.weather_days(self.stg_orders(), self.place_sales(), self.place_weather())
+        places = self.raw("places")
+        return sales.weather_days(self.stg_orders(), self.stg_customers(), places, self.place_weather())
+
+    def stg_transit_lines(self) -> DataFrame:
+        return transit.stage_lines(self.raw("api_responses"))
 
     def sightings(self) -> DataFrame:
         return transit.stage_sightings(self.raw("departure_envelopes"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martloom.models import commerce, weather
+from martloom.models import commerce
 from martloom.models.suites import LINKS, SUITES
 from martloom.operators.nested import union_all
 from martloom.operators.profiling import profile_columns
@@ -23,8 +23,7 @@ def check_orders_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_weather_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result of each declared test on the staged forecast and on the weather mart."""
     lineage = Lineage(spark, data_dir)
-    staged = weather.stage_forecast(lineage.daily_readings(), lineage.run_time)
-    return _suite_report(staged, "stg_weather_forecast").unionByName(
+    return _suite_report(lineage.stg_weather_forecast(), "stg_weather_forecast").unionByName(
         _suite_report(lineage.weather_daily(), "weather_daily")
     )
 

@@ -6,9 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martloom.models import transit, weather
 from martloom.plans.lineage import DEFAULT_RUN_TIME, Lineage
-from martloom.sources.raw import read_raw
 from martloom.sources.warehouse import expose
 
 
@@ -37,14 +35,12 @@ def stg_weather_forecast(
     spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Every day of every forecast response, classed by temperature and precipitation."""
-    staged = weather.stage_forecast(Lineage(spark, data_dir).daily_readings(), run_time)
-    return expose(staged, "stg_weather_forecast")
+    return expose(Lineage(spark, data_dir, run_time).stg_weather_forecast(), "stg_weather_forecast")
 
 
 def stg_transit_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each operator's current catalog of lines."""
-    responses = read_raw(spark, data_dir, "api_responses")
-    return expose(transit.stage_lines(responses), "stg_transit_lines")
+    return expose(Lineage(spark, data_dir).stg_transit_lines(), "stg_transit_lines")
 
 
 def stg_transit_departures(spark: SparkSession, data_dir: str) -> DataFrame:

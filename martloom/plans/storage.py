@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from martloom.plans.lineage import DEFAULT_RUN_TIME
 from martloom.reports import operations, storage
 from martloom.session import checkpoint
-from martloom.sources.logs import logged_loads
+from martloom.sources.logs import logged_events, logged_loads
 from martloom.sources.raw import read_raw
 from martloom.sources.warehouse import Warehouse
 from martloom.workflows.ingest import import_load_logs
@@ -60,3 +60,9 @@ def ingest_audit_table(
 def load_volume_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loads that were empty, or far smaller or larger than the one before."""
     return operations.load_volume_changes(logged_loads(read_raw(spark, data_dir, "run_log")))
+
+
+def daily_run_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loads, errors and builds that the logs report for each day."""
+    lines = read_raw(spark, data_dir, "run_log")
+    return operations.run_health(logged_loads(lines), logged_events(lines))

@@ -15,6 +15,12 @@ def departures_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     return transit.departures_by_mode(Lineage(spark, data_dir).departures())
 
 
+def line_catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines on the departure boards against the operators' catalogs."""
+    lineage = Lineage(spark, data_dir)
+    return transit.catalog_coverage(lineage.departures(), lineage.stg_transit_lines())
+
+
 def delay_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean, median and greatest delay of every line."""
     return transit.delay_by_line(Lineage(spark, data_dir).departures())

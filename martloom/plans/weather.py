@@ -18,6 +18,12 @@ def weather_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.hourly_rollup(Lineage(spark, data_dir).hourly_weather())
 
 
+def reconcile_daily_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each location's daily figures lie from its own hourly ones."""
+    lineage = Lineage(spark, data_dir)
+    return weather.daily_against_hourly(lineage.weather_daily(), lineage.hourly_weather())
+
+
 def feels_like_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lowest and highest feels-like temperature per location and day."""
     return weather.feels_like_daily(Lineage(spark, data_dir).hourly_weather())

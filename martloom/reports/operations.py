@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from datetime import datetime
+from http import HTTPStatus
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martloom.functions.numbers import total, zero_fill
 from martloom.functions.temporal import clock_time, minutes_between
+from martloom.operators.nested import union_all
 from martloom.operators.sequences import trailing_counts, with_previous
 from martloom.sources import rest
 from martloom.sources.deliveries import MIN_ROW_COUNT
@@ -31,6 +33,32 @@ def load_volume_changes(loads: DataFrame, min_rows: int = MIN_ROW_COUNT, factor:
     )
 
 
+def run_health(loads: DataFrame, events: DataFrame) -> DataFrame:
+    """Each day's logged loads and builds, with how many of them were empty or failed, and its errors."""
+    entries = union_all([loads.select(F.col("loaded_at").alias("logged_at"), "row_count"), events])
+    return entries.groupBy(F.to_date("logged_at").alias("run_date")).agg(
+        F.count("row_count").alias("loads"),
+        F.count_if(F.col("row_count") == 0).alias("empty_loads"),
+        F.count_if(F.col("message").startswith("ERROR ")).alias("errors"),
+        F.count("failed_models").alias("builds"),
+        F.count_if(F.col("failed_models") > 0).alias("failed_builds"),
+    )
+
+
+def response_times(responses: DataFrame) -> DataFrame:
+    """Each endpoint's calls, those that timed out or were throttled, and how long an answer took."""
+    status = F.col("http_status")
+    answered_in = F.when(status.isNotNull(), F.col("elapsed_ms"))
+    calls = responses.select("fetch_id", *rest.ENDPOINT_KEY, status, "elapsed_ms").distinct()
+    return calls.groupBy(*rest.ENDPOINT_KEY).agg(
+        F.count("*").alias("calls"),
+        F.count_if(status.isNull()).alias("timeouts"),
+        F.count_if(status == HTTPStatus.TOO_MANY_REQUESTS.value).alias("throttled"),
+        F.avg(answered_in).alias("avg_elapsed_ms"),
+        F.max(answered_in).alias("max_elapsed_ms"),
+    )
+
+
 def rate_limit_audit(sources: DataFrame, responses: DataFrame) -> DataFrame:
     """For each source with a limit: its calls, the most within any 60 seconds, and how many were
     made while the limit was exceeded."""

@@ -186,16 +186,19 @@ def weather_orders(sales: DataFrame, place_weather: DataFrame) -> DataFrame:
     )
 
 
-def weather_days(orders: DataFrame, sales: DataFrame, place_weather: DataFrame) -> DataFrame:
+def weather_days(
+    orders: DataFrame, customers: DataFrame, places: DataFrame, place_weather: DataFrame
+) -> DataFrame:
     """Each place's days with a known temperature and precipitation, with their ``place_sales``.
 
     A day without sales counts as zero, but days after the last order anywhere lie in the future and
-    are left out.
+    are left out. Orders from before the first of these days get no further than the scan.
     """
     last_day = orders.agg(F.max("order_date")).scalar()
-    days = place_weather.where(
-        all_filled(["temperature_max_c", "precipitation_mm"]) & (F.col("forecast_date") <= last_day)
-    ).withColumnRenamed("forecast_date", "order_date")
+    known = all_filled(["temperature_max_c", "precipitation_mm"]) & (F.col("forecast_date") <= last_day)
+    days = materialize(place_weather.where(known).withColumnRenamed("forecast_date", "order_date"))
+    first_day = F.lit(days.agg(F.min("order_date")).first()[0])
+    sales = place_sales(orders.where(F.col("order_date") >= first_day), customers, places)
     return days.join(sales, PLACE_DAY, "left").withColumns(
         {name: zero_fill(name) for name in ("total_orders", "revenue")}
     )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martloom.functions import bands
-from martloom.functions.numbers import ratio
+from martloom.functions.numbers import ratio, total
 from martloom.functions.temporal import clock_time, minutes_between
 from martloom.operators import graph
 from martloom.operators.joins import lookup
@@ -21,7 +21,7 @@ from martloom.operators.sequences import (
     with_previous,
     with_running_total,
 )
-from martloom.operators.versions import top_per_key
+from martloom.operators.versions import first_per_key, top_per_key
 from martloom.session import checkpoint, materialize
 
 # A board lists this many minutes ahead, so nothing is known about a longer pause.
@@ -42,6 +42,33 @@ def departures_by_mode(departures: DataFrame) -> DataFrame:
     return modes.withColumn("share", ratio(F.col("departures"), everything))
 
 
+def catalog_coverage(departures: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every line of the boards or the catalogs: ``matched``, ``not_in_catalog`` or ``never_seen``.
+
+    A line's first entry gives its ``catalog_mode``, and departures that name another are counted.
+    """
+    identified, count = F.col("line_id").isNotNull(), F.col("count")
+    seen = departures.where(identified).groupBy("line_id", "transport_mode").count()
+    listed = first_per_key(lines.where(identified), ["line_id"], ["source", "position"]).select(
+        "line_id", "source", F.col("transport_mode").alias("catalog_mode")
+    )
+    other_mode = F.col("transport_mode") != F.col("catalog_mode")
+    status = (
+        F.when(F.count("source") == 0, "not_in_catalog")
+        .when(F.count(count) == 0, "never_seen")
+        .otherwise("matched")
+    )
+    return (
+        seen.join(listed, "line_id", "full")
+        .groupBy("line_id", "catalog_mode")
+        .agg(
+            total(count).alias("departures"),
+            total(F.when(other_mode, count)).alias("other_mode_departures"),
+            status.alias("status"),
+        )
+    )
+
+
 def delay_by_line(departures: DataFrame) -> DataFrame:
     """Each line's departures and the mean, exact median and maximum of their delays.
 

@@ -13,7 +13,7 @@ from martloom.functions import bands, labels
 from martloom.functions.numbers import ratio
 from martloom.functions.weather import feels_like
 from martloom.models.suites import PLAUSIBLE_TEMPERATURES
-from martloom.models.weather import DAY_KEY, FETCH_ORDER, LOCATION
+from martloom.models.weather import DAILY_MEASURES, DAY_KEY, FETCH_ORDER, LOCATION
 from martloom.operators.joins import lookup
 from martloom.operators.quality import all_filled
 from martloom.operators.versions import first_per_key, latest_per_key, top_per_key
@@ -88,6 +88,16 @@ def hourly_rollup(hourly: DataFrame) -> DataFrame:
     )
 
 
+def daily_against_hourly(daily: DataFrame, hourly: DataFrame) -> DataFrame:
+    """Per location, the mean gap between each daily measure and what the day's 24 hours add up to."""
+    summed = hourly_rollup(hourly).where(F.col("hours") == 24)
+    paired = daily.join(summed.select(*DAY_KEY, F.struct(*DAILY_MEASURES).alias("by_hour")), DAY_KEY)
+    return paired.groupBy(*LOCATION).agg(
+        F.count("*").alias("days"),
+        *[F.avg(F.abs(F.col(name) - F.col("by_hour")[name])).alias(f"{name}_gap") for name in DAILY_MEASURES],
+    )
+
+
 def feels_like_daily(hourly: DataFrame) -> DataFrame:
     """The lowest and highest apparent temperature of each day, over its plausible, complete hours."""
     temperature = F.col("temperature_c")

@@ -1,4 +1,4 @@
-"""The loaders' text logs as a table of loads."""
+"""The loaders' text logs as tables of loads, errors and builds."""
 
 from __future__ import annotations
 
@@ -9,11 +9,14 @@ from martloom.functions.text import SECOND_TEXT
 
 LOAD_KEY = ["loaded_at", "file_name", "table_name", "row_count"]
 
+LINE_START = rf"(?s)\A\[({SECOND_TEXT}(?:\.[0-9]{{6}})?)\] "
+
 # [2026-03-02T06:00:07.120000] INGESTED file=Stock Count.parquet table=raw_stock_count rows=812
-LOAD_LINE = (
-    rf"(?s)\A\[({SECOND_TEXT}(?:\.[0-9]{{6}})?)\] INGESTED"
-    r" file=(.+) table=([^ ]+) rows=([0-9]{1,18})\z"
-)
+LOAD_LINE = LINE_START + r"INGESTED file=(.+) table=([^ ]+) rows=([0-9]{1,18})\z"
+
+# [2026-03-02T06:07:55] BUILD finished models=7 failed=0
+EVENT_LINE = LINE_START + r"((?:ERROR|BUILD) .*)"
+BUILD_MESSAGE = r"\ABUILD finished models=[0-9]+ failed=([0-9]{1,18})\z"
 
 
 def logged_loads(log_lines: DataFrame) -> DataFrame:
@@ -32,3 +35,11 @@ def logged_loads(log_lines: DataFrame) -> DataFrame:
     )
     loads = lines.where(F.col("loaded_at").isNotNull())
     return loads.groupBy(*LOAD_KEY).agg(F.count("*").alias("copies"))
+
+
+def logged_events(log_lines: DataFrame) -> DataFrame:
+    """Each error and build ``message`` once, with its time and, for a build, its ``failed_models``."""
+    time, message = (F.regexp_extract("line", EVENT_LINE, group) for group in (1, 2))
+    events = log_lines.select(time.try_cast("timestamp_ntz").alias("logged_at"), message.alias("message"))
+    failed_models = F.regexp_extract("message", BUILD_MESSAGE, 1).try_cast("bigint")
+    return events.where(F.col("logged_at").isNotNull()).distinct().withColumn("failed_models", failed_models)

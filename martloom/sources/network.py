@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import logging
 import os
+import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from datetime import datetime, timezone
 from http.client import HTTPException
 
@@ -61,13 +62,26 @@ def send_request(request: urllib.request.Request, timeout: float) -> tuple[int,
         return error.code, None
 
 
+def paced(requests: Iterable[Mapping], connections: int) -> Iterator[Mapping]:
+    """Hold each request back until one of ``connections`` may call its source again."""
+    free_at: dict[str, float] = {}
+    for request in requests:
+        source, limit = request["source"], request["requests_per_minute"]
+        if source in free_at:
+            time.sleep(max(free_at[source] - time.monotonic(), 0))
+        if limit:
+            free_at[source] = time.monotonic() + 60 * connections / limit
+        yield request
+
+
 def http_transport(
     connections: int = 16, timeout: float = TIMEOUT_SECONDS, send: Sender = send_request
 ) -> Transport:
     """A transport with at most ``connections`` requests under way at a time.
 
-    A request that cannot be sent or times out gets a null status and affects no other. Spark repeats
-    the requests of a task that it has to retry, so endpoints must bear being called twice.
+    Each connection keeps to its share of a source's ``requests_per_minute``. A request that cannot be
+    sent or times out gets a null status and affects no other. Spark repeats the requests of a task
+    that it has to retry, so endpoints must bear being called twice.
     """
     ship_with_tasks(__name__)
 
@@ -75,17 +89,17 @@ def http_transport(
         schema = to_arrow_schema(StructType.fromDDL(ANSWER_SCHEMA))
 
         def answer_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for row in batch.to_pylist():
-                    # One answer per batch, so that a task never holds more than one body.
-                    yield pa.RecordBatch.from_pylist([_answer(row, send, timeout)], schema)
+            rows = (row for batch in batches for row in batch.to_pylist())
+            for row in paced(rows, connections):
+                # One answer per batch, so that a task never holds more than one body.
+                yield pa.RecordBatch.from_pylist([_answer(row, send, timeout)], schema)
 
         return requests.repartition(connections).mapInArrow(answer_all, ANSWER_SCHEMA)
 
     return transport
 
 
-def _answer(row: dict, send: Sender, timeout: float) -> dict:
+def _answer(row: Mapping, send: Sender, timeout: float) -> dict:
     try:
         status, body = send(build_request(row), timeout)
     except (OSError, HTTPException, ValueError, LookupError) as error:

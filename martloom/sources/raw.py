@@ -5,6 +5,7 @@ A data folder holds each table as ``<name>.parquet``, either a single file or a
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from martloom.sources.storage import escape_glob
@@ -18,7 +19,26 @@ ORDER_FIELDS = {
     "unit_price": "decimal(18,2)",
     "status": "string",
 }
-ORDER_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in ORDER_FIELDS.items())
+CUSTOMER_FIELDS = {
+    "customer_id": "bigint",
+    "customer_name": "string",
+    "email": "string",
+    "city": "string",
+    "country": "string",
+    "created_at": "timestamp_ntz",
+}
+PRODUCT_FIELDS = {
+    "product_id": "string",
+    "product_name": "string",
+    "category": "string",
+    "unit_price": "double",
+    "cost_price": "double",
+    "supplier": "string",
+}
+ORDER_SCHEMA, CUSTOMER_SCHEMA, PRODUCT_SCHEMA = (
+    ", ".join(f"{name} {data_type}" for name, data_type in fields.items())
+    for fields in (ORDER_FIELDS, CUSTOMER_FIELDS, PRODUCT_FIELDS)
+)
 
 _PROVENANCE = (
     "extracted_at timestamp_ntz, source string, endpoint string, url string, record_count bigint"
@@ -50,12 +70,8 @@ DEPARTURES_PAYLOAD = """struct<departures: array<struct<
 
 RAW_SCHEMAS = {
     "raw_orders": f"{ORDER_SCHEMA}, ingested_at timestamp_ntz",
-    "raw_customers": """
-        customer_id bigint, customer_name string, email string, city string, country string,
-        created_at timestamp_ntz""",
-    "raw_products": """
-        product_id string, product_name string, category string, unit_price double,
-        cost_price double, supplier string""",
+    "raw_customers": CUSTOMER_SCHEMA,
+    "raw_products": PRODUCT_SCHEMA,
     "places": "place_id bigint, city string, country string, latitude double, longitude double",
     "forecast_envelopes": f"fetch_id bigint, {_PROVENANCE}, data {FORECAST_PAYLOAD}",
     "transit_sites": "site_id bigint, site_name string, place_id bigint",
@@ -78,6 +94,8 @@ RAW_SCHEMAS = {
     "run_log": "line_id bigint, log_name string, line string",
 }
 
+MAX_NAMED_FILES = 5_000
+
 
 def read_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A raw table. Its schema is declared, so nothing is read until a query runs."""
@@ -91,3 +109,17 @@ def stream_raw(
     reader = spark.readStream.schema(RAW_SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
     # Written as a pattern, the path may name a single file as well as a folder.
     return reader.parquet(f"{escape_glob(data_dir)}/{{{table}.parquet}}")
+
+
+def skip_other_files(rows: DataFrame) -> DataFrame:
+    """A filtered table that is read from only the files with matching rows, if those are few.
+
+    Spark pushes no condition on a clock time down into Parquet, so every pass over the latest loads
+    would read the whole history. Finding their files first reads just the filtered column.
+    """
+    try:
+        file_name = rows.metadataColumn("_metadata")["file_name"]
+    except AnalysisException:
+        return rows
+    names = [row[0] for row in rows.select(file_name).distinct().take(MAX_NAMED_FILES + 1)]
+    return rows.where(file_name.isin(names)) if len(names) <= MAX_NAMED_FILES else rows

@@ -54,6 +54,7 @@ def select_requests(
         auth[0].alias("auth_header"),
         auth[1].alias("auth_prefix"),
         "auth_env_var",
+        "requests_per_minute",
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,6 @@ from martloom.operators.nested import union_all
 from martloom.operators.versions import latest_per_key
 from martloom.session import materialize
 from martloom.sources import deliveries
-from martloom.sources.raw import ORDER_FIELDS
 from martloom.sources.warehouse import Warehouse
 from martloom.workflows.outcomes import report_totals
 
@@ -50,18 +50,20 @@ def load_deliveries(warehouse: Warehouse, files: DataFrame, run_time: datetime)
     return outcomes
 
 
-def load_order_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:
-    """Replace ``delivered_orders`` with the sound records of all order files, and
-    ``delivered_orders_quarantine`` with the rest. Returns the stored records of both."""
-    sound, quarantine = "delivered_orders", "delivered_orders_quarantine"
-    records = deliveries.typed_csv_records(files, ORDER_FIELDS, required="order_id")
+def load_csv_records(
+    warehouse: Warehouse, files: DataFrame, table: str, fields: Mapping[str, str], required: str
+) -> DataFrame:
+    """Replace ``table`` with the sound records of the CSV files whose header names ``required``, and
+    ``<table>_quarantine`` with the rest. Returns the stored records of both."""
+    quarantine = f"{table}_quarantine"
+    records = deliveries.typed_csv_records(files, fields, required)
     with warehouse.transaction() as transaction:
         transaction.route(
             records,
-            F.when(F.col("problem").isNull(), sound).otherwise(quarantine),
-            {sound: ["file_id", *ORDER_FIELDS], quarantine: records.columns},
+            F.when(F.col("problem").isNull(), table).otherwise(quarantine),
+            {table: ["file_id", *fields], quarantine: records.columns},
         )
-    return union_all([transaction.read(sound), transaction.read(quarantine)])
+    return union_all([transaction.read(table), transaction.read(quarantine)])
 
 
 def load_envelope_files(warehouse: Warehouse, files: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from martloom.models import commerce
 from martloom.operators.nested import union_all
 from martloom.session import cached, run_concurrently
 from martloom.sources.keyed import KeyedTable
-from martloom.sources.raw import ORDER_FIELDS
+from martloom.sources.raw import ORDER_FIELDS, skip_other_files
 from martloom.sources.warehouse import Transaction, Warehouse
 
 DELIVERY_COLUMNS = [*ORDER_FIELDS, "ingested_at"]
@@ -113,7 +113,8 @@ def refresh_summary(
 
         new = raw_orders if before is None else raw_orders.where(ingested_at < clock_time(before))
         if APPLIED_THROUGH in marks:
-            new = new.where(ingested_at > clock_time(datetime.fromisoformat(marks[APPLIED_THROUGH])))
+            applied_through = clock_time(datetime.fromisoformat(marks[APPLIED_THROUGH]))
+            new = skip_other_files(new.where(ingested_at > applied_through))
         newest = new.agg(F.max(ingested_at)).first()[0]
         if newest is not None:
             marks[APPLIED_THROUGH] = newest.isoformat()

@@ -341,6 +341,11 @@ _LOG_LINES = [
     "[2026-03-01T06:00:00] INGESTED file= table=raw_a rows=1",
     "[2026-03-01T06:00:00] INGESTED file=a.csv table=raw_a rows=1234567890123456789",
     "[2026-03-01T06:00:00] ingested file=a.csv table=raw_a rows=1",
+    "[2026-03-02T06:05:00] ERROR file=b.csv could not be read",
+    "[2026-03-02T06:05:00.000000] ERROR file=b.csv could not be read",
+    "[2026-03-02T06:09:00] BUILD finished models=7 failed=0",
+    "[2026-03-09T06:09:00] BUILD finished models=7 failed=2",
+    "[2026-03-09T06:10:00] BUILD finished models=7 fai",
     "",
     None,
 ]

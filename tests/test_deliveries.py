@@ -9,12 +9,13 @@ import re
 from datetime import date, datetime
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from martloom.plans import deliveries as plans
 from martloom.session import literal_table
 from martloom.sources import json_schemas
-from martloom.sources.raw import ORDER_FIELDS, read_raw
+from martloom.sources.raw import CUSTOMER_FIELDS, ORDER_FIELDS, PRODUCT_FIELDS, read_raw
 from martloom.workflows.deliveries import load_deliveries
 from tests.awkward_tables import delivery
 from tests.support import assert_rows, raw_table, rows_of, sql_rows
@@ -169,19 +170,28 @@ def test_sample_profiles_and_drift_agree_with_the_csv_module(spark, sample_dir):
     assert_rows(plans.check_schema_drift(spark, sample_dir), changes)
 
 
-def test_sample_order_records_agree_with_the_csv_module(spark, sample_dir):
+@pytest.mark.parametrize(
+    ("plan", "fields", "required"),
+    [
+        (plans.load_order_files, ORDER_FIELDS, "order_id"),
+        (plans.load_customer_files, CUSTOMER_FIELDS, "customer_name"),
+        (plans.load_product_files, PRODUCT_FIELDS, "product_id"),
+    ],
+)
+def test_sample_records_agree_with_the_csv_module(spark, sample_dir, plan, fields, required):
     expected = []
     for file_id, _, records in _csv_files(sample_dir):
         header = records[0] if records else None
-        for record in records[1:] if header and "order_id" in header else []:
+        for record in records[1:] if header and required in header else []:
             if record is None or len(record) != len(header):
-                expected.append((file_id, *NOTHING, "malformed"))
+                expected.append((file_id, *[None] * len(fields), "malformed"))
                 continue
-            texts = [record[header.index(name)] if name in header else "" for name in ORDER_FIELDS]
-            values = list(map(_typed, texts, ORDER_FIELDS.values()))
+            texts = [record[header.index(name)] if name in header else "" for name in fields]
+            values = list(map(_typed, texts, fields.values()))
             spoiled = any(text and value is None for text, value in zip(texts, values))
             expected.append((file_id, *values, "bad_value" if spoiled else None))
-    assert_rows(plans.load_order_files(spark, sample_dir), expected)
+    assert expected
+    assert_rows(plan(spark, sample_dir), expected)
 
 
 def test_sample_row_counts_agree_with_the_csv_and_json_modules(spark, sample_dir):
@@ -250,6 +260,7 @@ def _typed(text, data_type):
         "double": (float, r"-?\d+(\.\d+)?"),
         "decimal(18,2)": (Decimal, r"-?\d+(\.\d\d?)?"),
         "date": (date.fromisoformat, r"\d{4}-\d\d-\d\d"),
+        "timestamp_ntz": (datetime.fromisoformat, r"\d{4}-\d\d-\d\d([T ]\d\d:\d\d:\d\d(\.\d{1,6})?)?"),
     }[data_type]
     return _converted(convert, text, pattern)
 

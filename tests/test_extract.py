@@ -9,6 +9,7 @@ import urllib.request
 import urllib.response
 import uuid
 from email.message import Message
+from types import SimpleNamespace
 
 import pytest
 
@@ -69,6 +70,15 @@ def test_the_sender_decodes_bodies_and_reports_error_statuses(monkeypatch):
     assert answers == [(200, '"é"'), (404, None)]
 
 
+def test_a_connection_waits_only_between_calls_to_a_source_with_a_limit(monkeypatch):
+    waits = []
+    monkeypatch.setattr(network, "time", SimpleNamespace(monotonic=lambda: sum(waits), sleep=waits.append))
+    limits = [("slow", 30), ("free", None), ("fast", 240), ("free", None), ("fast", 240), ("slow", 30)]
+    requests = [{"source": source, "requests_per_minute": limit} for source, limit in limits]
+    assert list(network.paced(requests, connections=4)) == requests
+    assert waits == [1, 7]
+
+
 def test_each_endpoint_is_called_once_and_fails_alone(spark, warehouse, tmp_path):
     calls_folder = tmp_path / "calls"
     calls_folder.mkdir()

@@ -8,11 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from martloom.plans.sql import statement
-from martloom.sources.raw import read_raw
+from martloom.sources.raw import read_raw, skip_other_files
 from martloom.sources.warehouse import Transaction
 from martloom.workflows.incremental import refresh_summary, upsert_orders
-from tests.awkward_tables import BIG
-from tests.support import assert_matches_sql, rows_of
+from tests.awkward_tables import BIG, order
+from tests.support import assert_matches_sql, rows_of, write_rows
 
 FULL_SUMMARY = f"SELECT * EXCLUDE (updated_at) FROM ({statement('build_orders_summary')})"
 
@@ -49,6 +49,16 @@ def test_the_running_summary_counts_nothing_twice(spark, awkward_dir, warehouse)
     assert rows_of(again) == rows_of(summary.withColumn("change", F.lit("unchanged")))
 
 
+def test_files_without_new_rows_are_not_opened_again(spark, tmp_path):
+    old, new = (tmp_path / "raw_orders.parquet" / name for name in ("old.parquet", "new [1] 5%ä.parquet"))
+    write_rows(old, "raw_orders", [order(1, loaded="2026-03-01T00:00")])
+    write_rows(new, "raw_orders", [order(2, loaded="2026-03-02T00:00")])
+    latest = skip_other_files(read_raw(spark, str(tmp_path), "raw_orders").where("day(ingested_at) = 2"))
+    old.write_bytes(b"")
+    assert rows_of(latest) == [order(2, loaded="2026-03-02T00:00")]
+    assert skip_other_files(spark.range(3)).count() == 3
+
+
 def test_a_full_refresh_forgets_rows_that_are_gone(spark, awkward_dir, warehouse):
     orders = read_raw(spark, awkward_dir, "raw_orders")
     assert refresh_summary(warehouse, orders, before=datetime(2000, 1, 1)).count() == 0

@@ -64,6 +64,11 @@ def test_a_table_is_scanned_once_and_shuffled_no_more_than_needed(spark, small_d
     assert (len(scan_detail(df, "ReadSchema").splitlines()), shuffles(df)) == (1, expected)
 
 
+def test_a_salted_join_reads_no_more_columns_than_a_plain_one(spark, awkward_dir, as_if_large):
+    report = transit.delay_by_weather(spark, awkward_dir)
+    assert "_salt" in physical_plan(report) and "destination" not in scan_detail(report, "ReadSchema")
+
+
 def test_the_top_customers_need_no_full_sort(spark, small_dir):
     plan = physical_plan(customers.top_customers(spark, small_dir))
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
