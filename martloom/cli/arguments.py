@@ -59,9 +59,9 @@ def _loading(add: AddCommand) -> None:
 
     ingest = add("ingest", commands.run_ingest, _warehouse, _run_time)
     chosen = ingest.add_mutually_exclusive_group(required=True)
-    for option in ("--file", "--folder", "--registry"):
+    for option in ("--file", "--folder", "--registry", "--endpoint"):
         chosen.add_argument(option)
-    ingest.add_argument("--table", help="table name for --file")
+    ingest.add_argument("--table", help="table name for --file or --endpoint")
     ingest.add_argument("--schema", help="DDL schema for --file; default: inferred")
     ingest.add_argument("--min-rows", type=int, default=0, help="refuse a dataset with fewer rows")
 

@@ -58,7 +58,10 @@ def run_extract(spark: SparkSession, args: Namespace) -> bool:
 
 
 def run_ingest(spark: SparkSession, args: Namespace) -> bool:
-    """Load one dataset, a folder of them, or those of the registry into raw tables."""
+    """Load a dataset, a folder of them, those of the registry, or an endpoint's envelopes."""
+    if args.endpoint:
+        warehouse = Warehouse(spark, args.warehouse)
+        return _show(ingest.ingest_endpoint(warehouse, args.endpoint, args.run_time, args.table).rows)
     if args.registry:
         registry = Registry.load(args.registry)
         return _ingest(spark, args, registry.datasets(spark), args.min_rows or registry.min_row_count)

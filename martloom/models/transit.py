@@ -93,7 +93,7 @@ def transit_departures(sightings: DataFrame) -> DataFrame:
 
 def with_weather(departures: DataFrame, sites: DataFrame, place_weather: DataFrame) -> DataFrame:
     """Every departure with ``has_weather`` and the measures of its day at its site's place."""
-    site_days = sites.join(place_weather, "place_id").select(
+    site_days = lookup(sites, place_weather, ["place_id"], "inner").select(
         "site_id",
         F.col("forecast_date").alias("_day"),
         F.lit(True).alias("has_weather"),

@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from martloom.operators.skew import hot_key_filter, split_count
 
+# Salts are hashed to partitions, so a few of them would fill a few partitions unevenly.
+MIN_SALTS = 128
+
 
 def lookup(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join ``facts`` to a ``dimension`` that has one row per key (inner, left, semi or anti).
+    """Join ``facts`` to a ``dimension`` that has one or a few rows per key (inner, left, semi or anti).
 
     The dimension is broadcast if it is within the session's size limit; beyond that the join is
     salted. Spark only guesses the size of a join or an unnested list, so ``materialize`` such a
@@ -38,7 +41,7 @@ def salted_join(
     is_hot = hot_key_filter(facts, keys)
     if is_hot is None:
         return facts.join(dimension, list(keys), how)
-    salts = split_count(facts.sparkSession)
+    salts = max(split_count(facts.sparkSession), MIN_SALTS)
     # Unlike a random salt, this one stays the same on a task retry. The partition spreads exact copies,
     # and hashing only the first column, usually an id, leaves the others free to be pruned.
     salt = F.pmod(F.hash(facts.columns[0], F.spark_partition_id()), F.lit(salts))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martloom.functions.numbers import total
 from martloom.functions.text import BOOLEAN_TEXT, DATE_TEXT, TEXT_FORMS, parse_as
 from martloom.operators.distinct import SKETCH_BITS
 
@@ -22,6 +23,8 @@ TYPED_STARTS = "-0123456789TtFf"
 # The mixtures of forms that one type can hold.
 WIDER_TYPES = {("bigint", "double"): "double", ("date", "timestamp_ntz"): "timestamp_ntz"}
 
+MERGE_GROUPS = 256
+
 
 def infer_column_types(texts: DataFrame) -> DataFrame:
     """Give each text column the narrowest type that holds all of its values, judged in one scan.
@@ -30,45 +33,41 @@ def infer_column_types(texts: DataFrame) -> DataFrame:
     zeros of ``007``, and read clock times in the session's time zone.
     """
     renamed, values = _by_position(texts)
-    kinds = [*INFERRED_FORMS, "string"]
-
-    def kind_bit(value: Column) -> Column:
-        # One look at the first character spares most prose the tests for each form.
-        bit = F.when(value.isNull(), 0).when(
-            ~F.ascii(value).isin(*map(ord, TYPED_STARTS)), 1 << kinds.index("string")
-        )
-        for index, kind in enumerate(kinds):
-            bit = bit.when(parse_as(value, kind, INFERRED_FORMS.get(kind)).isNotNull(), 1 << index)
-        return bit
-
-    def holding_type(bits: int | None) -> str:
-        found = tuple(kind for index, kind in enumerate(kinds) if (bits or 0) >> index & 1)
-        return found[0] if len(found) == 1 else WIDER_TYPES.get(found, "string")
-
-    types = map(holding_type, renamed.agg(*[F.bit_or(kind_bit(value)) for value in values]).first())
-    return renamed.select(*[value.cast(kind) for value, kind in zip(values, types)]).toDF(*texts.columns)
+    cells = renamed.select(F.posexplode(F.array(*values)).alias("column", "text")).dropna()
+    # What is collected is at most one row per column and form.
+    forms: list[set[str]] = [set() for _ in values]
+    for column, form in cells.select("column", _written_form(F.col("text"))).distinct().collect():
+        forms[column].add(form)
+    typed = [value.cast(_holding_type(found)) for value, found in zip(values, forms, strict=True)]
+    return renamed.select(*typed).toDF(*texts.columns)
 
 
 def profile_columns(df: DataFrame) -> DataFrame:
     """One row per column with its type, exact row and null counts and estimated distinct values.
 
-    One scan serves all columns, and only a fixed-size sketch per column leaves each task.
+    One scan serves all columns, and only a fixed-size sketch per column leaves each task. The sketches
+    are merged in two steps, since a large table has too many tasks for one to merge them all.
     """
-    profiles = []
     renamed, values = _by_position(df)
-    for position, (field, value) in enumerate(zip(df.schema, values, strict=True), start=1):
+    groups = renamed.withColumn("group", F.spark_partition_id() % MERGE_GROUPS).groupBy("group")
+
+    def tally(value: Column) -> Column:
         sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_BITS)
-        profiles.append(
-            F.struct(
-                F.lit(field.name).alias("column_name"),
-                F.lit(position).cast("bigint").alias("position"),
-                F.lit(field.dataType.simpleString()).alias("column_type"),
-                F.count("*").alias("row_count"),
-                F.count_if(value.isNull()).alias("null_count"),
-                F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
-            )
+        return F.struct(F.count_if(value.isNull()).alias("nulls"), sketch.alias("sketch"))
+
+    tallies = groups.agg(F.count("*"), *map(tally, values)).toDF("group", "rows", *renamed.columns)
+    profiles = [
+        F.struct(
+            F.lit(field.name).alias("column_name"),
+            F.lit(position).cast("bigint").alias("position"),
+            F.lit(field.dataType.simpleString()).alias("column_type"),
+            total("rows").alias("row_count"),
+            total(column["nulls"]).alias("null_count"),
+            F.hll_sketch_estimate(F.hll_union_agg(column["sketch"])).alias("distinct_estimate"),
         )
-    return renamed.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+        for position, (field, column) in enumerate(zip(df.schema, values, strict=True), start=1)
+    ]
+    return tallies.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
 
 
 def schema_changes(old: Column, new: Column) -> Column:
@@ -100,6 +99,19 @@ def schema_changes(old: Column, new: Column) -> Column:
     return F.filter(compared, lambda column: column["change"].isNotNull())
 
 
+def _written_form(text: Column) -> Column:
+    # One look at the first character spares most prose the tests for each form.
+    form = F.when(~F.ascii(text).isin(*map(ord, TYPED_STARTS)), "string")
+    for name, pattern in INFERRED_FORMS.items():
+        form = form.when(parse_as(text, name, pattern).isNotNull(), name)
+    return form.otherwise("string")
+
+
+def _holding_type(forms: set[str]) -> str:
+    found = tuple(sorted(forms))
+    return found[0] if len(found) == 1 else WIDER_TYPES.get(found, "string")
+
+
 def _by_position(df: DataFrame) -> tuple[DataFrame, list[Column]]:
     """Positional names keep the dots in a file's header from being read as paths."""
     names = [f"_{index}" for index in range(len(df.columns))]

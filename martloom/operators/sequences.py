@@ -16,8 +16,6 @@ from martloom.functions.temporal import EPOCH, clock_time, seconds_between
 from martloom.operators.skew import by_key_size
 from martloom.session import checkpoint, materialize
 
-CHUNK_ROWS = 50_000
-
 
 def number_rows(df: DataFrame, order: Sequence[Column | str], name: str = "position") -> DataFrame:
     """Sort by ``order``, which must leave no ties, and number all rows from 1 without gaps.
@@ -49,8 +47,9 @@ def number_top(
 
 
 def chunk_of(number: Column) -> Column:
-    """The chunk of ``CHUNK_ROWS`` consecutive numbers that holds ``number``."""
-    return whole_quotient(number, CHUNK_ROWS)
+    """The chunk of consecutive numbers that holds ``number``. Both the size of the chunks and their
+    count grow with the square root of the rows, so a trillion rows make a million chunks."""
+    return F.floor(F.sqrt(number))
 
 
 def with_previous(

@@ -31,11 +31,9 @@ def hot_key_filter(df: DataFrame, keys: Sequence[str]) -> Column | None:
     splits = split_count(df.sparkSession)
     # The casts let the condition work on a table that has the same keys in another type.
     fingerprint = F.xxhash64(*[F.col(key).try_cast(df.schema[key].dataType) for key in keys])
-    sample = df.select(fingerprint.alias("key")).sample(SAMPLE_SHARE, seed=0)
-    frequent = sample.rollup("key").count().where(F.col("count") >= MIN_SAMPLED_ROWS)
-    counts = dict(frequent.orderBy(F.desc("count"), F.asc_nulls_first("key")).take(splits + 1))
-    sampled = counts.pop(None, 0)
-    hot = [key for key, rows in counts.items() if rows * splits > sampled]
+    counts = df.select(fingerprint.alias("key")).sample(SAMPLE_SHARE, seed=0).groupBy("key").count()
+    rows, sampled = F.col("count"), counts.agg(F.sum("count")).scalar()
+    hot = [row.key for row in counts.where((rows >= MIN_SAMPLED_ROWS) & (rows * splits > sampled)).collect()]
     return fingerprint.isin(hot) if hot else None
 
 

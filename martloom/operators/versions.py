@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martloom.operators.skew import by_key_size
+from martloom.session import materialize
 
 
 def top_per_key(
@@ -39,19 +40,16 @@ def flag_first(
 ) -> DataFrame:
     """Keep every row, and set ``name`` on exactly one per key: the first in ``order``.
 
-    The rows of a hot key first compete within the input partition they came from. Only those winners
-    meet in one task, while the losers stay spread out.
+    The rows of hot keys are not shuffled. They are given ids, and the ids of the winners are collected,
+    which are as few as the hot keys.
     """
 
-    def is_first(*within: str) -> Column:
-        return F.row_number().over(Window.partitionBy(*keys, *within).orderBy(*order)) == 1
+    def in_one_window(rows: DataFrame) -> DataFrame:
+        return rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) == 1)
 
-    def in_two_steps(rows: DataFrame) -> DataFrame:
-        return (
-            rows.withColumn("_origin", F.spark_partition_id())
-            .withColumn("_lost_in", F.when(~is_first("_origin"), F.col("_origin")))
-            .withColumn(name, F.col("_lost_in").isNull() & is_first("_lost_in"))
-            .drop("_origin", "_lost_in")
-        )
+    def by_row_id(rows: DataFrame) -> DataFrame:
+        identified = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+        winners = [row[0] for row in first_per_key(identified, keys, order).select("_row").collect()]
+        return identified.withColumn(name, F.col("_row").isin(winners)).drop("_row")
 
-    return by_key_size(df, keys, lambda rows: rows.withColumn(name, is_first()), in_two_steps)
+    return by_key_size(df, keys, in_one_window, by_row_id)

@@ -23,8 +23,8 @@ from martloom.session import checkpoint, materialize
 
 PLACE_DAY = ["place_id", "order_date"]
 
-# Rows on the shortlist of recent activity for each order wanted. The surplus absorbs repeated rows.
-SHORTLIST_FACTOR = 50
+# Places on the shortlist of recent activity for each order wanted. The surplus is for re-dated orders.
+SHORTLIST_FACTOR = 3
 
 
 def weekly_revenue(
@@ -231,7 +231,9 @@ def _newest_orders(raw_orders: DataFrame, count: int) -> DataFrame:
     place = ["order_date", "order_id"]
     order = [F.desc(name) for name in place]
     places = raw_orders.where(all_filled(place)).select(*place)
-    shortlist = F.broadcast(checkpoint(places.orderBy(*order).limit(count * SHORTLIST_FACTOR)))
+    last_days = places.select("order_date").distinct().orderBy(F.desc("order_date")).limit(count)
+    recent = places.where(F.col("order_date") >= last_days.agg(F.min("order_date")).scalar())
+    shortlist = F.broadcast(checkpoint(recent.distinct().orderBy(*order).limit(count * SHORTLIST_FACTOR)))
     listed = commerce.current_orders(raw_orders.join(shortlist, "order_id", "semi"))
     newest = checkpoint(number_top(listed.join(shortlist, place, "semi"), order, count))
     if newest.count() == count:

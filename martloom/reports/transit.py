@@ -78,7 +78,8 @@ def delay_by_line(departures: DataFrame) -> DataFrame:
     delay, count = F.col("delay_minutes"), F.col("count")
     measured = F.when(delay.isNotNull(), count).otherwise(0)
     histogram = departures.groupBy("line_id", delay).count()
-    cumulative = with_running_total(histogram, ["line_id"], "delay_minutes", F.floor(delay), measured)
+    tenth = F.floor(delay * 10)
+    cumulative = with_running_total(histogram, ["line_id"], "delay_minutes", tenth, measured)
     return cumulative.groupBy("line_id").agg(
         F.sum(count).alias("departures"),
         F.sum(measured).alias("measured"),

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import atexit
 import re
+import shutil
 import sys
 import tempfile
 import uuid
@@ -56,7 +58,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="martloom-")
+        folder = _temporary_folder()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -119,3 +121,10 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks, so executors need not install the library."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def _temporary_folder() -> str:
+    """A new local folder that is removed when this process ends."""
+    made = tempfile.mkdtemp(prefix="martloom-")
+    atexit.register(shutil.rmtree, made, ignore_errors=True)
+    return made

@@ -89,7 +89,7 @@ def record_schema(df: DataFrame, column: str) -> StructType:
     records = F.when(text.rlike(r"\A\s*\["), text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
     schema = df.agg(_as_ddl(F.schema_of_variant_agg(F.parse_json(records)))).first()[0]
     if not schema.startswith("ARRAY<STRUCT<"):
-        raise ValueError("The records are not all JSON objects")
+        raise ValueError("There are no records, or not all of them are JSON objects")
     return ArrayType.fromDDL(schema).elementType
 
 

@@ -107,6 +107,11 @@ def envelope_lines(envelopes: DataFrame) -> DataFrame:
     return envelopes.select(json_text.nest_json(fields, "data", F.col("data")).alias("value"))
 
 
+def envelope_origin() -> Column:
+    """The ``source`` and ``endpoint`` that one of the ``envelope_lines`` came from."""
+    return json_text.read_json(F.col("value"), "source string, endpoint string")
+
+
 def summarize_attempts(responses: DataFrame) -> DataFrame:
     """Succeeded and failed attempts at three levels: per day and ``source``, per daily ``run``, and
     in ``total``. Copies of an attempt count once, and no body is shuffled."""

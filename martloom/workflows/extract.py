@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martloom.functions import json_text
@@ -36,7 +36,7 @@ def extract_apis(
         lines = rest.envelope_lines(rest.wrap_responses(calls.where(ok)))
         if rest.ENVELOPES_TABLE in transaction:
             renewed = calls.where(ok).select(F.struct(*rest.ENDPOINT_KEY).alias("origin"))
-            earlier = transaction.read(rest.ENVELOPES_TABLE).withColumn("origin", _origin())
+            earlier = transaction.read(rest.ENVELOPES_TABLE).withColumn("origin", rest.envelope_origin())
             lines = lines.unionByName(earlier.join(renewed, "origin", "anti").drop("origin"))
         transaction.replace(rest.ENVELOPES_TABLE, lines, "text")
     report_totals("extract", calls, ok)
@@ -58,7 +58,3 @@ def archive_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     with warehouse.transaction() as transaction:
         transaction.replace(ARCHIVE_TABLE, rest.envelope_lines(envelopes), "text")
     return envelopes
-
-
-def _origin() -> Column:
-    return json_text.read_json(F.col("value"), "source string, endpoint string")

@@ -30,6 +30,7 @@ from martloom.workflows.outcomes import (
 )
 
 JOB = "daily_refresh"
+DRAFT_PREFIX = "refresh-"
 PUBLISHED = ("orders_clean", "orders_rejected", "orders_summary", "customer_orders", "weather_daily")
 
 
@@ -48,12 +49,12 @@ class DailyRefresh:
         tests = run_concurrently(self.warehouse.spark, self._refresh_orders, self._refresh_weather)
         passed = all(step.passed for step in tests)
         with self.warehouse.transaction() as transaction:
-            for table in PUBLISHED:
-                if passed:
+            if passed:
+                for table in PUBLISHED:
                     transaction.rename(self._draft(table), table)
-                else:
-                    # Without its drafts, the next attempt starts from the corrected raw tables.
-                    transaction.drop(self._draft(table))
+            # Without failed or abandoned drafts, the next attempt starts from the raw tables.
+            for draft in [name for name in transaction.tables if name.startswith(DRAFT_PREFIX)]:
+                transaction.drop(draft)
             publish = Step("publish", "passed" if passed else "skipped")
             log_steps(transaction, JOB, self.run_time, [*tests, publish])
         require_passed(*tests)
@@ -76,7 +77,7 @@ class DailyRefresh:
         return run_checks(self.warehouse.read(self._draft("weather_daily")), "test weather", checks)
 
     def _draft(self, table: str) -> str:
-        return f"{table}.draft-{self.run_time:%Y%m%dT%H%M%S}"
+        return f"{DRAFT_PREFIX}{self.run_time:%Y%m%dT%H%M%S}-{table}"
 
     def _stage(self, table: str, write: Callable[[Transaction], None]) -> None:
         """Run the stage that yields ``table``, unless an earlier attempt has finished it."""

@@ -57,12 +57,11 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Make a few rows take the paths of many: no broadcasts, hot keys, tiny chunks."""
+    """Make a few rows take the paths of many: no broadcasts, several partitions, hot keys."""
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    monkeypatch.setattr("martloom.operators.sequences.CHUNK_ROWS", 3)
     monkeypatch.setattr("martloom.operators.skew.SAMPLE_SHARE", 1.0)
     monkeypatch.setattr("martloom.operators.skew.MIN_SAMPLED_ROWS", 2)
     for name, value in settings.items():

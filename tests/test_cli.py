@@ -89,6 +89,10 @@ def test_from_an_api_answer_to_the_weather_mart(spark, run, warehouse, tmp_path)
     assert run("run", "--select", "weather_daily", *fed) == 0
     assert rows_of(warehouse.read("weather_daily"), "weather_comfort_score") == COMFORT_SCORES
 
+    assert run("ingest", "--endpoint", "forecast") == 0
+    typed = warehouse.read("raw_api_forecast")
+    assert rows_of(typed, "source", "data.daily.temperature_2m_min") == [("weather", [-1.5, 2.0])]
+
 
 def test_failures_show_in_the_exit_status(run, awkward_dir, tmp_path):
     assert run("test", "--data", awkward_dir, "--select", "stg_orders") == 1

@@ -67,14 +67,16 @@ def test_a_winter_week_with_means_that_fall_on_a_tie(spark):
     assert rows_of(built, *shown) == [(date.fromisoformat(day), *values[4:]) for day, values in days.items()]
 
 
-@pytest.mark.parametrize("copies", [1, 4 * sales.SHORTLIST_FACTOR], ids=["shortlist", "all orders"])
-def test_recent_activity_follows_redated_orders_and_is_not_crowded_out_by_copies(spark, copies):
+@pytest.mark.parametrize("redated", [1, 4 * sales.SHORTLIST_FACTOR], ids=["shortlist", "all orders"])
+def test_recent_activity_is_crowded_out_neither_by_copies_nor_by_redated_orders(spark, redated):
     orders = [
-        *[order(1, day="2026-03-09")] * copies,
-        order(2, day="2026-03-30"),
-        order(2, day="2026-01-01", loaded="2026-04-01T00:00"),
+        *[order(1, day="2026-03-09")] * 200,
+        *[order(10 + n, day="2026-03-30") for n in range(redated)],
+        *[order(10 + n, day="2026-01-01", loaded="2026-04-01T00:00") for n in range(redated)],
+        order(2, day="2026-03-09"),
         order(3, day="2026-03-05"),
         order(4, day="2026-03-04"),
     ]
     tables = raw_table(spark, "raw_orders", orders), raw_table(spark, "raw_customers", CUSTOMERS)
-    assert rows_of(sales.recent_activity(*tables, count=2), "position", "order_id") == [(1, 1), (2, 3)]
+    newest = sales.recent_activity(*tables, count=3)
+    assert rows_of(newest, "position", "order_id") == [(1, 2), (2, 1), (3, 3)]
