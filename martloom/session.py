@@ -8,9 +8,8 @@ import shutil
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -87,16 +86,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``df`` on the executors for the length of a ``with`` block."""
-    df.persist()
-    try:
-        yield df
-    finally:
-        df.unpersist()
-
-
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -34,7 +34,8 @@ def watch_folder(
     ``auto_ingest`` reads it by the declared ``schema``, appends its rows to ``table`` and writes an
     audit record. ``notify`` only records it in ``file_notices``, without opening it. ``ignore`` starts
     nothing. Each policy keeps its own progress, so noticed files can still be ingested later. Files
-    must be complete when they appear under a matching name.
+    must be complete when they appear under a matching name. A file that cannot be read stops the stream
+    and loses nothing: correct it in place and start again.
     """
     if policy not in POLICIES or suffix_of(pattern) not in STRICT_OPTIONS:
         raise ValueError(f"Unknown policy {policy!r} or file type {pattern!r}")

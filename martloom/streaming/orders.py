@@ -10,7 +10,7 @@ from martloom.functions.bands import customer_segment
 from martloom.functions.numbers import total
 from martloom.models.commerce import completed_revenue, current_orders, is_completed, line_total
 from martloom.operators.nested import union_all
-from martloom.session import cached
+from martloom.session import checkpoint
 from martloom.sources.keyed import KeyedTable
 from martloom.sources.warehouse import Transaction, Warehouse
 from martloom.streaming.runner import POLL_SECONDS, Interval, start_stream
@@ -59,8 +59,7 @@ def keep_customer_segments(
         if CUSTOMER_SEGMENTS not in transaction:
             parts.append(known)
         changes = _add_customer_totals(union_all(parts)).join(known, "customer_id", "semi")
-        with cached(changes):
-            segments.merge(transaction, changes)
+        segments.merge(transaction, checkpoint(changes))
 
     needed = orders.select("order_id", "customer_id", "quantity", "unit_price", "status")
     return start_stream(CUSTOMER_SEGMENTS, needed, warehouse, apply, interval)

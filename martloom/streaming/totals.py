@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martloom.functions.numbers import total
-from martloom.session import cached
+from martloom.session import checkpoint
 from martloom.sources.keyed import KeyedTable
 from martloom.sources.warehouse import Transaction
 
@@ -33,8 +33,7 @@ def adjust_totals(
         *keys, *[(F.col("sign") * value).alias(name) for name, value in measures.items()]
     )
     totals = KeyedTable(table, add_up, f"unix_date(to_date({keys[0]}))", min_width=365)
-    with cached(add_up(weighted)) as changes:
-        totals.merge(transaction, changes)
+    totals.merge(transaction, checkpoint(add_up(weighted)))
 
 
 def _add_up(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:

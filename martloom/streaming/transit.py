@@ -14,6 +14,7 @@ from martloom.functions.temporal import seconds_between
 from martloom.models import transit
 from martloom.operators.quality import all_filled
 from martloom.operators.versions import latest_per_key
+from martloom.session import checkpoint
 from martloom.sources.keyed import KeyedTable
 from martloom.sources.warehouse import Snapshot, Transaction, Warehouse
 from martloom.streaming.runner import POLL_SECONDS, Interval, start_stream
@@ -48,7 +49,7 @@ def keep_departure_board(
     newest = KeyedTable(f"{DEPARTURE_BOARD}_polls", keep_newest, "site_id", min_width=100_000)
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
-        merge = newest.merge(transaction, batch)
+        merge = newest.merge(transaction, checkpoint(keep_newest(batch)))
         board = transit.stage_sightings(merge.after).select(*BOARD_COLUMNS)
         transaction.replace_partitions(
             DEPARTURE_BOARD, board, newest.partition(transaction), merge.ranges
@@ -85,7 +86,7 @@ def keep_delay_windows(
     }
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
-        changed = departures.merge(transaction, batch).signed()
+        changed = departures.merge(transaction, checkpoint(batch)).signed()
         windowed = changed.withColumn("window_start", F.window("scheduled", length, slide)["start"])
         keys = ["window_start", "transport_mode"]
         adjust_totals(transaction, DELAY_WINDOWS, windowed, keys, measures)

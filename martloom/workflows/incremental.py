@@ -11,7 +11,7 @@ from martloom.functions.numbers import total
 from martloom.functions.temporal import clock_time
 from martloom.models import commerce
 from martloom.operators.nested import union_all
-from martloom.session import cached, run_concurrently
+from martloom.session import checkpoint, run_concurrently
 from martloom.sources.keyed import KeyedTable
 from martloom.sources.raw import ORDER_FIELDS, skip_other_files
 from martloom.sources.warehouse import Transaction, Warehouse
@@ -124,8 +124,7 @@ def refresh_summary(
             new.groupBy("customer_id").agg(*commerce.order_measures()),
         ]
         stamped = union_all(parts).withColumns({"first_run": F.lit(run), "last_run": F.lit(run)})
-        with cached(_add_summaries(stamped)) as changes:
-            RUNNING_SUMMARY.merge(transaction, changes)
+        RUNNING_SUMMARY.merge(transaction, checkpoint(_add_summaries(stamped)))
 
     change = (
         F.when(F.col("first_run") == run, "inserted")

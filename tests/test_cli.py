@@ -141,6 +141,11 @@ def test_every_plan_is_listed_with_its_purpose(capsys):
     assert [name for name, _purpose in lines] == list(PLANS)
 
 
+def test_the_readme_names_every_plan():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in PLANS if f"`{name}`" not in readme] == []
+
+
 def test_the_example_registry_is_understood(spark):
     pytest.importorskip("yaml")
     registry = Registry.load(str(Path(__file__).parents[1] / "examples/sources.yml"))
