@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from martloom.cli.arguments import build_parser
 from martloom.plans.catalog import PLANS
 from martloom.session import build_session
-from martloom.workflows.outcomes import logger
+from martloom.workflows.outcomes import STEP_ERRORS, ChecksFailed, describe_error, logger
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -24,4 +24,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"martloom {args.command}")
-    return 0 if args.run(spark, args) else 1
+    try:
+        return 0 if args.run(spark, args) else 1
+    except ChecksFailed as error:
+        logger.error("Nothing was published, because data tests failed: %s", error)
+    except STEP_ERRORS as error:
+        logger.error("%s", describe_error(error), exc_info=args.traceback)
+    return 1

@@ -21,6 +21,7 @@ SharedOptions = Callable[[ArgumentParser], None]
 
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="martloom", description="Load, model, test and report on a warehouse.")
+    parser.add_argument("--traceback", action="store_true", help="show where an error came from")
     choices = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     choices.add_parser("plans", help="List the ready-made jobs and reports.")
 

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import inspect
+import re
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,7 +26,6 @@ from martloom.sources.warehouse import Warehouse, expose
 from martloom.streaming import forecasts, orders, transit
 from martloom.streaming.files import watch_folder
 from martloom.workflows import build, extract, incremental, ingest, publish, refresh, sync
-from martloom.workflows.outcomes import STEP_ERRORS, ChecksFailed, logger
 
 Command = Callable[[SparkSession, Namespace], bool]
 
@@ -105,11 +104,7 @@ def run_models(spark: SparkSession, args: Namespace) -> bool:
 def run_refresh(spark: SparkSession, args: Namespace) -> bool:
     """Do the daily run. Give the same --run-time again to resume a stopped one."""
     raw = _raw_inputs(spark, args)
-    try:
-        published = refresh.DailyRefresh(raw.warehouse, raw, args.run_time).run()
-    except ChecksFailed as error:
-        logger.error("Nothing was published: %s", error)
-        return False
+    published = refresh.DailyRefresh(raw.warehouse, raw, args.run_time).run()
     return _show(refresh.describe_published(published))
 
 
@@ -143,15 +138,16 @@ def run_export(spark: SparkSession, args: Namespace) -> bool:
 def run_sql(spark: SparkSession, args: Namespace) -> bool:
     """Answer a Spark SQL query over the stored tables, the raw tables and the staging views."""
     raw = _raw_inputs(spark, args)
-    # A project need not have every raw table. Only a query that names a missing one fails.
-    for table in RAW_SCHEMAS:
-        with suppress(*STEP_ERRORS):
-            expose(raw(table), table)
-    for name, model in build.MODELS.items():
-        if not model.stored:
-            with suppress(*STEP_ERRORS):
-                expose(model.define(*map(raw, model.inputs), args.run_time), name)
-    raw.warehouse.snapshot().expose_all()
+    snapshot = raw.warehouse.snapshot()
+    # Opening a table lists its files, so only those that the query mentions are opened.
+    for name in set(re.findall(r"\w+", args.query)):
+        if name in RAW_SCHEMAS:
+            expose(raw(name), name)
+        elif name in snapshot:
+            expose(snapshot.read(name), name)
+        elif name in build.MODELS and not build.MODELS[name].stored:
+            model = build.MODELS[name]
+            expose(model.define(*map(raw, model.inputs), args.run_time), name)
     return _deliver(spark.sql(args.query), args.output)
 
 

@@ -37,7 +37,7 @@ def completed_revenue() -> Column:
 
 
 def stage_orders(raw_orders: DataFrame, run_time: datetime) -> DataFrame:
-    """Every order row with its line total. Nothing is filtered; the data tests judge the rows."""
+    """Every order row with its line total. Nothing is filtered; bad rows are left to the data tests."""
     return raw_orders.select(
         "order_id",
         "customer_id",

@@ -11,7 +11,7 @@ from martloom.functions import bands
 from martloom.functions.temporal import calendar_columns, clock_time
 from martloom.functions.text import MINUTE_TEXT, parse_as
 from martloom.functions.weather import comfort_score, mean_temperature
-from martloom.operators.nested import zip_unnest
+from martloom.operators.nested import with_costly_column, zip_unnest
 from martloom.operators.quality import all_filled
 from martloom.operators.versions import latest_per_key
 
@@ -47,7 +47,7 @@ def daily_readings(envelopes: DataFrame) -> DataFrame:
     """One row per envelope and position of its daily lists. An invalid date becomes null."""
     lists = {"forecast_date": "data.daily.time", **DAILY_MEASURES}
     readings = zip_unnest(envelopes, ENVELOPE_FIELDS, lists)
-    return readings.withColumn("forecast_date", parse_as(F.col("forecast_date"), "date"))
+    return with_costly_column(readings, "forecast_date", parse_as(F.col("forecast_date"), "date"))
 
 
 def newest_per_day(readings: DataFrame) -> DataFrame:
@@ -58,9 +58,8 @@ def newest_per_day(readings: DataFrame) -> DataFrame:
 def hourly_weather(envelopes: DataFrame) -> DataFrame:
     """The last reading for every location and local hour that any forecast covers."""
     lists = {"forecast_time": "data.hourly.time", **HOURLY_MEASURES}
-    readings = zip_unnest(envelopes, ENVELOPE_FIELDS, lists).withColumn(
-        "forecast_time", parse_as(F.col("forecast_time"), "timestamp_ntz", MINUTE_TEXT)
-    )
+    time = parse_as(F.col("forecast_time"), "timestamp_ntz", MINUTE_TEXT)
+    readings = with_costly_column(zip_unnest(envelopes, ENVELOPE_FIELDS, lists), "forecast_time", time)
     newest = latest_per_key(readings.where(all_filled(HOUR_KEY)), HOUR_KEY, READING_ORDER)
     return newest.select(*HOUR_KEY, *HOURLY_MEASURES, "extracted_at")
 

@@ -27,7 +27,7 @@ MERGE_GROUPS = 256
 
 
 def infer_column_types(texts: DataFrame) -> DataFrame:
-    """Give each text column the narrowest type that holds all of its values, judged in one scan.
+    """Give each text column the narrowest type that holds all of its values, found in one scan.
 
     Spark's own inference would choose 32-bit integers, which a later file can outgrow, drop the
     zeros of ``007``, and read clock times in the session's time zone.

@@ -1,7 +1,7 @@
 """Finding the keys that hold too many rows for one task, so that only they pay for being split.
 
 A sample of the key columns names them. It decides how rows are spread over tasks and never which
-rows a result has, so a key that it misjudges costs time and not correctness.
+rows a result has, so a key that it gets wrong costs time and not correctness.
 """
 
 from __future__ import annotations

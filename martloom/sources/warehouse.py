@@ -79,11 +79,6 @@ class Snapshot:
         paths = [escape_glob(self.folder.path(table.folders[key])) for key in sorted(wanted)]
         return self.spark.read.schema(table.struct).format(table.format).load(paths)
 
-    def expose_all(self) -> None:
-        """Make every table with a plain name available to SQL under that name."""
-        for name in filter(re.compile(r"\w+", re.ASCII).fullmatch, self.tables):
-            expose(self.read(name), name)
-
 
 class Transaction(Snapshot):
     """Writes that this transaction can read back at once, and everyone else after its commit."""

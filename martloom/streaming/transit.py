@@ -74,7 +74,7 @@ def keep_delay_windows(
     departures = KeyedTable(
         f"{DELAY_WINDOWS}_departures",
         transit.last_sightings,
-        "unix_date(to_date(scheduled))",
+        "unix_date(to_date(scheduled)) * 24L + hour(scheduled)",
         min_width=1,
     )
     seconds = seconds_between(F.col("scheduled"), F.col("expected"))

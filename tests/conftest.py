@@ -21,6 +21,7 @@ def spark() -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving shows up any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         # Tiny inputs gain nothing from large memory pages or from the optimising compiler.
         "spark.buffer.pageSize": "1m",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

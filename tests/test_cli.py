@@ -94,9 +94,11 @@ def test_from_an_api_answer_to_the_weather_mart(spark, run, warehouse, tmp_path)
     assert rows_of(typed, "source", "data.daily.temperature_2m_min") == [("weather", [-1.5, 2.0])]
 
 
-def test_failures_show_in_the_exit_status(run, awkward_dir, tmp_path):
+def test_failures_show_in_the_exit_status(run, awkward_dir, tmp_path, caplog):
     assert run("test", "--data", awkward_dir, "--select", "stg_orders") == 1
     assert run("ingest", "--file", tmp_path / "gone.csv") == 1
+    assert run("export", tmp_path / "out") == 1
+    assert "No table 'orders_summary'" in caplog.text
 
 
 def test_a_plan_takes_parameters_and_writes_its_result(spark, run, awkward_dir, tmp_path):

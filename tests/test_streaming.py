@@ -29,7 +29,10 @@ from tests.support import assert_matches_sql, assert_rows, rows_of, write_rows,
         (streams.stream_delay_windows, "departure_envelopes"),
     ],
 )
-def test_a_live_table_is_right_after_every_wave_of_shuffled_rows(spark, tmp_path, plan, table):
+def test_a_live_table_is_right_after_every_wave_of_shuffled_rows(spark, tmp_path, monkeypatch, plan, table):
+    # So small, ranges are both merged into and refitted within three waves.
+    monkeypatch.setattr("martloom.sources.keyed.ROWS_PER_RANGE", 3)
+    monkeypatch.setattr("martloom.sources.keyed.REFIT_GROWTH", 2)
     data_dir = write_tables(tmp_path / "data", {"raw_customers": CUSTOMERS})
     rows = random.Random(11).sample(TABLES[table], len(TABLES[table]))
     for wave in range(3):

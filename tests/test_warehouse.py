@@ -119,6 +119,20 @@ def test_a_merge_over_many_ranges_writes_one_file_for_each(spark, warehouse):
     assert (ids(stored), len(stored.inputFiles())) == (list(range(1_000)), 10)
 
 
+def test_ranges_are_refitted_as_a_table_grows_despite_a_stray_id(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("martloom.sources.keyed.ROWS_PER_RANGE", 100)
+    table = KeyedTable("ids", lambda rows: rows.distinct(), "id", min_width=1)
+
+    def merge(batch):
+        with warehouse.transaction() as transaction:
+            return table.merge(transaction, batch)
+
+    merge(literal_table(spark, [(0,), (2**60,)], "id bigint"))
+    merge(spark.range(1_000))
+    assert merge(spark.range(999, 1_001)).before.count() <= 100
+    assert ids(warehouse.read("ids")) == [*range(1_001), 2**60]
+
+
 def test_a_swap_that_fails_puts_the_old_dataset_back(spark, tmp_path):
     Path(tmp_path, "a.csv").write_text("old")
     with pytest.raises(Exception, match="a.csv"):
