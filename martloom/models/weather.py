@@ -11,8 +11,9 @@ from martloom.functions import bands
 from martloom.functions.temporal import calendar_columns, clock_time
 from martloom.functions.text import MINUTE_TEXT, parse_as
 from martloom.functions.weather import comfort_score, mean_temperature
-from martloom.operators.nested import with_costly_column, zip_unnest
+from martloom.operators.nested import extract_nested, with_costly_column, zip_unnest
 from martloom.operators.quality import all_filled
+from martloom.operators.skew import by_key_size
 from martloom.operators.versions import latest_per_key
 
 LOCATION = ["latitude", "longitude"]
@@ -41,6 +42,7 @@ HOURLY_MEASURES = {
     "wind_speed_kmh": "data.hourly.wind_speed_10m",
     "humidity_pct": "data.hourly.relative_humidity_2m",
 }
+HOURLY_LISTS = {"forecast_time": "data.hourly.time", **HOURLY_MEASURES}
 
 
 def daily_readings(envelopes: DataFrame) -> DataFrame:
@@ -56,11 +58,18 @@ def newest_per_day(readings: DataFrame) -> DataFrame:
 
 
 def hourly_weather(envelopes: DataFrame) -> DataFrame:
-    """The last reading for every location and local hour that any forecast covers."""
-    lists = {"forecast_time": "data.hourly.time", **HOURLY_MEASURES}
-    time = parse_as(F.col("forecast_time"), "timestamp_ntz", MINUTE_TEXT)
-    readings = with_costly_column(zip_unnest(envelopes, ENVELOPE_FIELDS, lists), "forecast_time", time)
-    newest = latest_per_key(readings.where(all_filled(HOUR_KEY)), HOUR_KEY, READING_ORDER)
+    """The last reading for every location and local hour that any forecast covers.
+
+    A location's forecasts are brought together while they are still lists, which moves one row where
+    their hours would be hundreds. Only a hot location is shuffled hour by hour.
+    """
+    fields = {name: ENVELOPE_FIELDS[name] for name in (*LOCATION, *FETCH_ORDER)}
+    series = extract_nested(envelopes, fields | HOURLY_LISTS).where(all_filled(LOCATION))
+    # Spark does not reuse a partitioning by doubles, so a whole number stands in for the location.
+    points = series.withColumn("point", F.xxhash64(*LOCATION))
+    newest = by_key_size(
+        points, ["point"], ordinary=lambda rows: _newest_hours(rows.repartition("point")), hot=_newest_hours
+    )
     return newest.select(*HOUR_KEY, *HOURLY_MEASURES, "extracted_at")
 
 
@@ -127,3 +136,11 @@ def place_weather(places: DataFrame, daily: DataFrame) -> DataFrame:
     """The daily measures of each place, from the forecast point that it lies at."""
     days = daily.select(*DAY_KEY, *DAILY_MEASURES)
     return places.select("place_id", *LOCATION).join(days, LOCATION).drop(*LOCATION)
+
+
+def _newest_hours(series: DataFrame) -> DataFrame:
+    kept = {name: name for name in series.columns if name not in HOURLY_LISTS}
+    hours = zip_unnest(series, kept, {name: name for name in HOURLY_LISTS})
+    time = parse_as(F.col("forecast_time"), "timestamp_ntz", MINUTE_TEXT)
+    timed = with_costly_column(hours, "forecast_time", time).dropna(subset="forecast_time")
+    return latest_per_key(timed, ["point", *HOUR_KEY], READING_ORDER)

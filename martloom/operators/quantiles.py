@@ -20,9 +20,14 @@ def estimate_percentiles(
     sketches that are merged across tasks."""
     fractions = [percent / 100 for percent in PERCENTILES]
     estimates = F.percentile_approx(value, fractions, RANK_ACCURACY)
+
+    def estimate(index: int) -> Column:
+        # A sketch holds doubles, whose rounding can carry a long decimal beyond the group's range.
+        return F.least(F.greatest(estimates[index], F.min(value)), F.max(value))
+
     return df.groupBy(*keys).agg(
         F.count("*").alias(count_name),
-        *[estimates[index].alias(f"p{percent}") for index, percent in enumerate(PERCENTILES)],
+        *[estimate(index).alias(f"p{percent}") for index, percent in enumerate(PERCENTILES)],
     )
 
 

@@ -37,6 +37,7 @@ class Model:
 
 
 def _stage_last_forecasts(envelopes: DataFrame, run_time: datetime) -> DataFrame:
+    """The build models the present forecast, so it takes only each endpoint's last envelope."""
     last = weather.last_daily_forecasts(envelopes, per=["endpoint"])
     return weather.stage_forecast(weather.daily_readings(last), run_time)
 

@@ -27,7 +27,7 @@ def is_near(estimate: int, exact: int) -> bool:
     return abs(estimate - exact) <= max(2, 0.05 * exact)
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "empty_dir"])
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_profiles_count_exactly_and_estimate_closely(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     profiles = quality.profile_raw_tables(spark, data_dir).collect()
@@ -71,9 +71,11 @@ def test_active_customers_are_estimated_closely(spark, request, tables):
     ],
     ids=["delays", "customer value"],
 )
-def test_percentiles_lie_within_half_a_percent_in_rank(spark, sample_dir, plan, sorted_values):
-    groups = {tuple(key): values for *key, values in sql_rows(sample_dir, sorted_values)}
-    for *key, count, p50, p90, p99 in plan(spark, sample_dir).collect():
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+def test_percentiles_lie_within_half_a_percent_in_rank(spark, request, tables, plan, sorted_values):
+    data_dir = request.getfixturevalue(tables)
+    groups = {tuple(key): values for *key, values in sql_rows(data_dir, sorted_values)}
+    for *key, count, p50, p90, p99 in plan(spark, data_dir).collect():
         values = groups.pop(tuple(key))
         assert count == len(values)
         for share, estimate in ((0.5, p50), (0.9, p90), (0.99, p99)):
@@ -124,6 +126,24 @@ def test_delay_predictions_hold_up_against_the_baseline_on_later_days(
     assert_rows(again.select(*shown), predictions.select(*shown).collect())
 
 
+def test_the_delay_model_finds_a_slow_line_and_copes_with_what_it_has_not_seen(spark, warehouse):
+    schema = (
+        "transport_mode string, time_of_day string, line_id bigint, site_id bigint,"
+        " precipitation_mm double, delay_minutes double"
+    )
+    history = [("BUS", "midday", line, 1, None, minutes) for line, minutes in ((1, 1.0), (2, 3.0), (2, None))]
+    later = [("BUS", "midday", line, 1, 12.0, None) for line in (1, 2, 3)] + [(None,) * 6]
+    with warehouse.transaction() as transaction:
+        model = DelayModel.fit(literal_table(spark, history * 4_500, schema), transaction)
+    # Each line has nine tenths of the trust, and so comes that far from the mean towards its own delay.
+    # Their site then gets the factor that fits best, with nine elevenths of the trust.
+    site = 1 + ((1 * 1.1 + 3 * 2.9) / (1.1**2 + 2.9**2) - 1) * 9 / 11
+    assert_rows(
+        model.predict(literal_table(spark, later, schema)).select("line_id", "predicted_minutes"),
+        [(1, 1.1 * site), (2, 2.9 * site), (3, 2.0 * site), (None, 2.0)],
+    )
+
+
 def test_without_history_no_delay_is_predicted(spark, awkward_dir):
     predictions = learning.predict_departure_delay(spark, awkward_dir, cutoff=datetime(2000, 1, 1))
     assert set(rows_of(predictions, "predicted_minutes")) == {(0.0,)}

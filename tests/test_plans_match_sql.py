@@ -21,6 +21,7 @@ SIZE_DEPENDENT = [
     "filtered_revenue_trend",
     "sales_filter_cube",
     "weather_orders",
+    "weather_hourly",
     "forecast_revisions",
     "transit_weather",
     "line_frequency",
