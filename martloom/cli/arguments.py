@@ -34,7 +34,7 @@ def build_parser() -> ArgumentParser:
             add_options(command)
         return command
 
-    for add_group in (_querying, _loading, _modelling, _copying, _streaming):
+    for add_group in (_querying, _loading, _modelling, _copying, _streaming, _upkeep):
         add_group(add)
     return parser
 
@@ -46,7 +46,6 @@ def _querying(add: AddCommand) -> None:
     plan.add_argument("--warehouse", help="root for the tables that the plan stores")
     plan.add_argument("--set", type=_pair, nargs="+", default=[], metavar="PARAMETER=VALUE")
     add("sql", commands.run_sql, _warehouse, _raw_tables, _run_time, _output).add_argument("query")
-    add("tables", commands.run_tables, _warehouse)
     add("profile", commands.run_profile).add_argument("path")
 
 
@@ -74,7 +73,6 @@ def _loading(add: AddCommand) -> None:
     database.add_argument("--connections", type=int, default=8)
 
     add("seed", commands.run_seed, _warehouse, _run_time).add_argument("--seeds", required=True)
-    add("compact", commands.run_compact, _warehouse).add_argument("table")
 
 
 def _modelling(add: AddCommand) -> None:
@@ -119,6 +117,12 @@ def _streaming(add: AddCommand) -> None:
     live.set_defaults(input=[])
 
 
+def _upkeep(add: AddCommand) -> None:
+    add("tables", commands.run_tables, _warehouse)
+    add("compact", commands.run_compact, _warehouse).add_argument("table")
+    add("unused", commands.run_unused, _warehouse)
+
+
 def _warehouse(command: ArgumentParser) -> None:
     command.add_argument("--warehouse", required=True, help="root of the stored tables")
 

@@ -165,6 +165,13 @@ def run_compact(spark: SparkSession, args: Namespace) -> bool:
     return True
 
 
+def run_unused(spark: SparkSession, args: Namespace) -> bool:
+    """Print the paths that no current table needs. They may be cleared while no job is running."""
+    for path in Warehouse(spark, args.warehouse).snapshot().unused_folders():
+        print(path)
+    return True
+
+
 def run_copy(spark: SparkSession, args: Namespace) -> bool:
     """Copy datasets from one root to another; swap the roots to download instead of upload."""
     results = sync.copy_datasets(spark, args.source, args.target, args.suffix, not args.skip_existing)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -13,6 +12,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from martloom.functions.json_text import is_json
 from martloom.operators.profiling import infer_column_types
 from martloom.sources.json_schemas import record_schema
 from martloom.sources.storage import Folder, escape_glob
@@ -122,7 +122,8 @@ def read_csv(
     """
     settings = {**STRICT_OPTIONS[".csv"], **(options or {})}
     if not settings.keys() & {"sep", "delimiter"}:
-        unquoted = re.sub(r'"[^"]*"?', "", _first_line(spark, path))
+        header = _texts(spark, path).first()
+        unquoted = re.sub(r'"[^"]*"?', "", header.value if header else "")
         settings["sep"] = max(CSV_DELIMITERS, key=unquoted.count)
     if schema:
         return _reader(spark, schema, settings).csv(escape_glob(path))
@@ -139,10 +140,15 @@ def read_json(
     The first line tells which it is, unless the ``multiLine`` option is given.
     """
     settings = {**STRICT_OPTIONS[".json"], **(options or {})}
+    is_whole = is_json(F.col("value"))
     if "multiLine" not in settings:
-        settings["multiLine"] = not _is_whole_json(_first_line(spark, path))
+        first_line = _texts(spark, path).select(is_whole).first()
+        settings["multiLine"] = first_line is not None and not first_line[0]
+        # Spark would read only the first value of such a file, and say nothing of the rest.
+        if settings["multiLine"] and not _texts(spark, path, whole_files=True).where(~is_whole).isEmpty():
+            raise ValueError(f"Neither JSON lines nor one JSON value per file: {path}")
     if settings["multiLine"] and not schema and _breaks_inference(path):
-        inferred = record_schema(spark.read.text(escape_glob(path), wholetext=True), "value")
+        inferred = record_schema(_texts(spark, path, whole_files=True), "value")
         return _reader(spark, inferred, settings).json(escape_glob(path))
     return _reader(spark, schema, settings).json(escape_glob(path))
 
@@ -165,14 +171,8 @@ def _breaks_inference(path: str) -> bool:
     return escape_glob(path) != path
 
 
-def _first_line(spark: SparkSession, path: str) -> str:
-    first = spark.read.text(escape_glob(path)).where(F.col("value").rlike(r"\S")).first()
-    return first.value if first else ""
-
-
-def _is_whole_json(text: str) -> bool:
-    try:
-        json.loads(text)
-    except ValueError:
-        return not text
-    return True
+def _texts(spark: SparkSession, path: str, whole_files: bool = False) -> DataFrame:
+    """The lines or files of a dataset that are not blank, as ``value``, without a byte-order mark."""
+    texts = spark.read.text(escape_glob(path), wholetext=whole_files)
+    value = F.regexp_replace("value", r"\A\x{FEFF}", "").alias("value")
+    return texts.select(value).where(F.col("value").rlike(r"\S"))

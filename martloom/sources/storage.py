@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from contextlib import ExitStack
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
@@ -91,15 +92,16 @@ class DatasetSwap:
         """Where to write the new version of a dataset."""
         return self.folder.path(f"{self.incoming}/{dataset}")
 
-    def publish(self, dataset: str) -> None:
-        """Move the new version into place; if that fails, the old one is put back."""
-        kept = f"{self._previous}/{dataset}"
-        replacing = self.folder.exists(dataset)
-        if replacing:
-            self.folder.move(dataset, kept)
-        try:
-            self.folder.move(f"{self.incoming}/{dataset}", dataset)
-        except BaseException:
-            if replacing:
-                self.folder.move(kept, dataset)
-            raise
+    def publish(self, *datasets: str) -> None:
+        """Move the new versions into place. If any move fails, all of the old ones are put back."""
+        with ExitStack() as undo:
+
+            def move(source: str, target: str) -> None:
+                self.folder.move(source, target)
+                undo.callback(self.folder.move, target, source)
+
+            for name in datasets:
+                if self.folder.exists(name):
+                    move(name, f"{self._previous}/{name}")
+                move(f"{self.incoming}/{name}", name)
+            undo.pop_all()

@@ -21,6 +21,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
+from pathlib import PurePosixPath
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -79,6 +80,15 @@ class Snapshot:
         paths = [escape_glob(self.folder.path(table.folders[key])) for key in sorted(wanted)]
         return self.spark.read.schema(table.struct).format(table.format).load(paths)
 
+    def unused_folders(self) -> Iterator[str]:
+        """The paths that hold no part of these tables: replaced ones, and failed or unfinished writes."""
+        used = {folder for table in self.tables.values() for folder in table.folders.values()}
+        above_used = {str(parent) for folder in used for parent in PurePosixPath(folder).parents}
+        for parent in sorted({"tables", *above_used} - {"."}):
+            for folder in (f"{parent}/{name}" for name in self.folder.names(parent)):
+                if folder not in used and folder not in above_used:
+                    yield self.folder.path(folder)
+
 
 class Transaction(Snapshot):
     """Writes that this transaction can read back at once, and everyone else after its commit."""

@@ -59,8 +59,7 @@ def export_tables(
     """
     swap = DatasetSwap(spark, root)
     map_concurrently(spark, lambda name: tables[name].write.parquet(swap.incoming_path(name)), tables)
-    for name in tables:
-        swap.publish(name)
+    swap.publish(*tables)
     return {
         name: read_parquet(spark, swap.folder.path(name), table.schema.toDDL())
         for name, table in tables.items()

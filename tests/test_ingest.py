@@ -51,14 +51,21 @@ def test_csv_types_are_inferred_and_options_honoured(spark, landing):
         (json.dumps({"a": 1}, indent=2), [1]),
         (json.dumps([{"a": 1}, {"a": 2}], indent=2), [1, 2]),
         (json.dumps([{"a": 1}, {"a": 2}]), [1, 2]),
+        ("\N{BOM}" + json.dumps({"a": 1}, indent=2), [1]),
     ],
 )
 @pytest.mark.parametrize("name", ["a.json", "a [2].json"])
 def test_json_layout_is_detected(spark, landing, name, content, expected):
-    (landing / name).write_text(content)
+    (landing / name).write_bytes(content.encode())
     assert [row[0] for row in rows_of(read_dataset(spark, str(landing / name)))] == expected
 
 
+def test_several_indented_objects_in_one_file_are_refused_and_not_cut_short(spark, landing):
+    (landing / "a.json").write_text(json.dumps({"a": 1}, indent=2) * 2)
+    with pytest.raises(ValueError, match="Neither JSON lines"):
+        read_dataset(spark, str(landing / "a.json"))
+
+
 @pytest.mark.parametrize("delimiter", [",", ";", "\t", "|"])
 def test_csv_delimiter_is_detected_past_a_byte_order_mark_and_quotes(spark, landing, delimiter):
     content = '\N{BOM}id~"a,b;c|d"\r\n1~"x,y"\r\n'.replace("~", delimiter)

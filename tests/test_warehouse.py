@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
@@ -133,8 +134,24 @@ def test_ranges_are_refitted_as_a_table_grows_despite_a_stray_id(spark, warehous
     assert ids(warehouse.read("ids")) == [*range(1_001), 2**60]
 
 
-def test_a_swap_that_fails_puts_the_old_dataset_back(spark, tmp_path):
-    Path(tmp_path, "a.csv").write_text("old")
-    with pytest.raises(Exception, match="a.csv"):
-        DatasetSwap(spark, str(tmp_path)).publish("a.csv")
-    assert Path(tmp_path, "a.csv").read_text() == "old"
+def test_exactly_the_replaced_files_are_unused(spark, warehouse):
+    for size in (4, 1):
+        with warehouse.transaction() as transaction:
+            transaction.replace("whole", spark.range(size))
+            transaction.replace_partitions("parted", spark.range(size), F.col("id") % 2)
+            transaction.replace("dropped", spark.range(size))
+            transaction.drop("dropped")
+    unused = tuple(f"{path}/" for path in warehouse.snapshot().unused_folders())
+    written = [f"file:{path}" for path in Path(urlsplit(warehouse.folder.root).path).rglob("*.parquet")]
+    read = [urlsplit(path).path for name in ("whole", "parted") for path in warehouse.read(name).inputFiles()]
+    assert {urlsplit(path).path for path in written if not path.startswith(unused)} == set(read)
+
+
+def test_a_swap_that_fails_puts_every_old_dataset_back(spark, tmp_path):
+    swap = DatasetSwap(spark, str(tmp_path))
+    swap.folder.create_text(f"{swap.incoming}/a.csv", "new")
+    for name in ("a.csv", "b.csv"):
+        Path(tmp_path, name).write_text("old")
+    with pytest.raises(Exception, match="b.csv"):
+        swap.publish("a.csv", "b.csv")
+    assert [Path(tmp_path, name).read_text() for name in ("a.csv", "b.csv")] == ["old", "old"]
