@@ -30,6 +30,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A row can be a whole forecast or file, and Spark's usual 4,096 of those can fill a task's memory.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

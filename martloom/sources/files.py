@@ -35,18 +35,31 @@ STRICT_OPTIONS: dict[str, Options] = {
 DATA_SUFFIXES = tuple(STRICT_OPTIONS)
 DATA_PATTERNS = tuple(f"*{suffix}" for suffix in DATA_SUFFIXES)
 CSV_DELIMITERS = (",", ";", "\t", "|")
-CSV_WRITE_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
+
+# How each format is written. By default Spark would trim CSV fields, leave null fields out of JSON
+# and cut times to milliseconds.
+EXACT_TIMES = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+WRITE_OPTIONS: dict[str, Options] = {
+    ".csv": {
+        "header": True,
+        "escape": '"',
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+        **EXACT_TIMES,
+    },
+    ".parquet": {},
+    ".json": {"ignoreNullFields": False, **EXACT_TIMES},
 }
 
 
 @dataclass(frozen=True)
 class Dataset:
     """A file or folder to load. Without a ``table`` it is named after the file, and without a
-    ``schema`` (DDL text) its schema is inferred."""
+    ``schema`` (DDL text) its schema is inferred. Inferred fractions are doubles, so amounts of more
+    than 15 digits need a schema."""
 
     path: str
     table: str | None = None
@@ -158,7 +171,7 @@ def write_dataset(df: DataFrame, path: str) -> None:
     suffix = suffix_of(path)
     if suffix not in DATA_SUFFIXES:
         raise ValueError(f"Unsupported file type: {path}")
-    df.write.save(path, suffix.lstrip("."), **(CSV_WRITE_OPTIONS if suffix == ".csv" else {}))
+    df.write.save(path, suffix.lstrip("."), **WRITE_OPTIONS[suffix])
 
 
 def _reader(spark: SparkSession, schema: StructType | str | None, options: Options) -> DataFrameReader:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from martloom.functions.json_text import read_json
 from martloom.sources.raw import RAW_SCHEMAS, read_raw
@@ -50,12 +50,30 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     missing = set(schema.names) - set(df.columns) - BOOKKEEPING_COLUMNS
     if missing:
         raise ValueError(f"Missing columns: {', '.join(sorted(missing))}")
-    casts = {
-        column.name: F.col(column.name).cast(column.dataType)
-        for column in schema
-        if column.name in df.columns and isinstance(column.dataType, AtomicType)
-    }
-    return df.withColumns(casts).to(schema)
+    return df.select(*_fields_as(lambda name: df[name], df.schema, schema))
+
+
+def _fields_as(field_of: Callable[[str], Column], found: StructType, wanted: StructType) -> list[Column]:
+    def convert(name: str) -> Column:
+        if name not in found.names:
+            return F.lit(None).cast(wanted[name].dataType)
+        return _cast_by_name(field_of(name), found[name].dataType, wanted[name].dataType)
+
+    return [convert(name).alias(name) for name in wanted.names]
+
+
+def _cast_by_name(value: Column, found: DataType, wanted: DataType) -> Column:
+    """A plain cast would pair the fields of a struct by their position."""
+    if found == wanted:
+        return value
+    if isinstance(found, StructType) and isinstance(wanted, StructType):
+        return F.when(value.isNotNull(), F.struct(*_fields_as(value.getField, found, wanted)))
+    if isinstance(found, ArrayType) and isinstance(wanted, ArrayType):
+        return F.transform(value, lambda item: _cast_by_name(item, found.elementType, wanted.elementType))
+    if isinstance(found, StringType) and isinstance(wanted, StructType | ArrayType):
+        # Inference leaves a field as JSON text if it was always null or of mixed types.
+        return read_json(value, wanted.simpleString())
+    return value.cast(wanted)
 
 
 def _parse_envelopes(lines: DataFrame, schema: StructType) -> DataFrame:

@@ -10,6 +10,8 @@ import pytest
 from martloom.session import literal_table
 from martloom.sources.database import Database, read_database_table
 from martloom.sources.files import Dataset, find_datasets, find_seeds, read_dataset, write_dataset
+from martloom.sources.inputs import RawInputs
+from martloom.sources.raw import RAW_SCHEMAS, read_raw
 from martloom.workflows import ingest
 from tests.awkward_tables import TABLES
 from tests.support import assert_rows, raw_table, rows_of
@@ -73,6 +75,31 @@ def test_csv_delimiter_is_detected_past_a_byte_order_mark_and_quotes(spark, land
     assert read_dataset(spark, str(landing / "a.csv")).first().asDict() == {"id": 1, "a,b;c|d": "x,y"}
 
 
+@pytest.mark.parametrize(
+    ("tables", "table", "name", "schema"),
+    [
+        ("small_dir", "raw_orders", "a.json", None),
+        ("small_dir", "forecast_envelopes", "a.json", None),
+        ("small_dir", "departure_envelopes", "a.json", None),
+        ("awkward_dir", "forecast_envelopes", "a.json", None),
+        ("awkward_dir", "departure_envelopes", "a.json", None),
+        ("awkward_dir", "api_sources", "a.json", None),
+        ("awkward_dir", "storage_objects", "a.csv", None),
+        # One of these prices has more digits than an inferred double holds.
+        ("awkward_dir", "raw_orders", "a.json", RAW_SCHEMAS["raw_orders"]),
+    ],
+)
+def test_a_raw_table_loaded_from_text_files_reaches_the_models_unchanged(
+    spark, request, warehouse, landing, tables, table, name, schema
+):
+    original = read_raw(spark, request.getfixturevalue(tables), table)
+    dataset = Dataset(str(landing / name), table, schema)
+    write_dataset(original, dataset.path)
+    ingest.ingest_datasets(warehouse, [dataset], NOW)
+    loaded = RawInputs(warehouse)(table)
+    assert sorted(map(str, loaded.collect())) == sorted(map(str, original.collect()))
+
+
 def test_a_folder_loads_around_its_broken_datasets(spark, warehouse, landing, caplog):
     warehouse.replace("raw_broken", spark.range(3))
     # The two broken files are made up for the test.
