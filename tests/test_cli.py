@@ -10,10 +10,11 @@ import pytest
 
 from martloom import cli
 from martloom.plans.catalog import PLANS
+from martloom.plans.sql import statement
 from martloom.sources.registry import Registry
 from martloom.sources.rest import select_requests
 from tests.awkward_tables import response
-from tests.support import rows_of, write_tables
+from tests.support import assert_matches_sql, rows_of, write_tables
 
 FORECAST = {
     "latitude": 1.5,
@@ -137,6 +138,71 @@ def test_roots_are_compared_before_and_after_a_copy(spark, tmp_path, capsys):
         assert expected in capsys.readouterr().out
 
 
+def test_a_registry_names_the_files_and_databases_to_load(spark, run, warehouse, tmp_path, monkeypatch):
+    (tmp_path / "stock.csv").write_bytes("name;units\nGröße;007\n".encode("latin-1"))
+    (tmp_path / "empty.csv").write_text("name;units\n")
+    csv_files = {
+        "enabled": True,
+        "path": str(tmp_path),
+        "options": {"delimiter": ";", "header": True, "encoding": "iso-8859-1"},
+        "schemas": {"stock.csv": "name string, units bigint"},
+    }
+    # These credentials are made up for the test.
+    secrets = {"host": "memory", "database": "cli_test", "user": "app", "password": "made-up"}
+    billing = {f"{name}_env_var": f"BILLING_{name}" for name in secrets}
+    billing["url_template"] = "jdbc:derby:{host}:{database};create=true"
+    for name, value in secrets.items():
+        monkeypatch.setenv(f"BILLING_{name}", value)
+    registry = tmp_path / "sources.json"
+    sources = {"files": {"csv": csv_files}, "databases": {"billing": billing}}
+    ingestion = {"quality_checks": {"min_row_count": 1}}
+    registry.write_text(json.dumps({"sources": sources, "ingestion": ingestion}))
+
+    assert run("ingest", "--registry", registry) == 1
+    assert rows_of(warehouse.read("raw_stock")) == [("Größe", 7)]
+    assert "raw_empty" not in warehouse.snapshot()
+
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    options = Registry.load(str(registry)).database("billing").jdbc_options()
+    spark.range(3, numPartitions=1).toDF("ID").write.format("jdbc").options(**options).save(dbtable="bills")
+    assert run("ingest-database", "billing", "bills", "--registry", registry, "--split-column", "ID") == 0
+    assert rows_of(warehouse.read("raw_bills")) == [(0,), (1,), (2,)]
+
+
+def test_a_days_commands_on_one_warehouse(run, warehouse, awkward_dir, capsys):
+    for command in ("refresh", "upsert", "summary"):
+        assert run(command, "--data", awkward_dir) == 0
+    assert run("dashboard") == 0
+    assert {"current_orders", "running_orders_summary", "top_customers"} <= warehouse.snapshot().tables.keys()
+
+    assert run("summary", "--data", awkward_dir, "--full-refresh") == 0
+    capsys.readouterr()
+    assert run("unused") == 0
+    replaced = {Path(line).parent.name for line in capsys.readouterr().out.splitlines()}
+    assert replaced >= {"running_orders_summary", "running_orders_summary_ids"}
+
+
+def test_all_live_tables_are_kept_side_by_side(spark, run, warehouse, awkward_dir, monkeypatch):
+    def catch_up_and_stop(streams):
+        for query in streams.active:
+            query.processAllAvailable()
+            query.stop()
+
+    monkeypatch.setattr(type(spark.streams), "awaitAnyTermination", catch_up_and_stop)
+    assert run("live", "--data", awkward_dir, "--interval", 0.5) == 0
+    for table in ("daily_revenue", "departure_board"):
+        assert_matches_sql(warehouse.read(table), statement(f"stream_{table}"), awkward_dir)
+    assert {"customer_segments", "weather_history", "delay_windows"} <= warehouse.snapshot().tables.keys()
+
+
+def test_datasets_roots_and_requests_are_described(run, awkward_dir, capsys):
+    assert cli.main(["profile", f"{awkward_dir}/forecast_envelopes.parquet"]) == 0
+    assert cli.main(["files", awkward_dir]) == 0
+    assert run("extract", "--list", "--data", awkward_dir, "--api", "alpha") == 0
+    printed = capsys.readouterr().out
+    assert all(text in printed for text in ("record_count", "run_log.parquet", "https://alpha.example/items"))
+
+
 def test_every_plan_is_listed_with_its_purpose(capsys):
     assert cli.main(["plans"]) == 0
     lines = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]
