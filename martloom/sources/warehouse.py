@@ -121,21 +121,14 @@ class Transaction(Snapshot):
         self.append(name, rows.hint("rebalance"))
 
     def replace_partitions(
-        self,
-        name: str,
-        df: DataFrame,
-        partition: Column,
-        cleared: Iterable[str] = (),
-        gather: bool = False,
+        self, name: str, df: DataFrame, partition: Column, cleared: Iterable[str] = ()
     ) -> DataFrame:
         """Replace the partitions in which ``df`` has rows, and empty the other ``cleared`` ones.
 
-        ``partition`` is a non-null number or date. ``gather`` shuffles each partition into few
-        files, yet splits one that is too large. Returns the stored new rows.
+        ``partition`` is a non-null number or date. Returns the stored new rows.
         """
         table = self._table_for(name, df)
-        rows = df.withColumn(PARTITION, partition)
-        written = self._write_partitioned(name, rows.hint("rebalance", PARTITION) if gather else rows)
+        written = self._write_partitioned(name, df.withColumn(PARTITION, partition))
         kept = {key: table.folders[key] for key in table.folders.keys() - set(cleared)}
         self.tables[name] = replace(table, folders={**kept, **written})
         return self.read(name, written)

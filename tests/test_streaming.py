@@ -18,6 +18,9 @@ from martloom.streaming.runner import start_stream
 from tests.awkward_tables import CUSTOMERS, ORDERS, TABLES
 from tests.support import assert_matches_sql, assert_rows, rows_of, write_rows, write_tables
 
+# With these limits, three waves suffice for both a refit and a small batch.
+TINY_LIMITS = {"ROWS_PER_RANGE": 3, "REFIT_GROWTH": 2, "SMALL_BATCH_SHARE": 1}
+
 
 @pytest.mark.parametrize(
     ("plan", "table"),
@@ -29,10 +32,12 @@ from tests.support import assert_matches_sql, assert_rows, rows_of, write_rows,
         (streams.stream_delay_windows, "departure_envelopes"),
     ],
 )
-def test_a_live_table_is_right_after_every_wave_of_shuffled_rows(spark, tmp_path, monkeypatch, plan, table):
-    # So small, ranges are both merged into and refitted within three waves.
-    monkeypatch.setattr("martloom.sources.keyed.ROWS_PER_RANGE", 3)
-    monkeypatch.setattr("martloom.sources.keyed.REFIT_GROWTH", 2)
+@pytest.mark.parametrize("limits", [{}, TINY_LIMITS], ids=["usual limits", "tiny limits"])
+def test_a_live_table_is_right_after_every_wave_of_shuffled_rows(
+    spark, tmp_path, monkeypatch, limits, plan, table
+):
+    for name, value in limits.items():
+        monkeypatch.setattr(f"martloom.sources.keyed.{name}", value)
     data_dir = write_tables(tmp_path / "data", {"raw_customers": CUSTOMERS})
     rows = random.Random(11).sample(TABLES[table], len(TABLES[table]))
     for wave in range(3):

@@ -134,6 +134,18 @@ def test_ranges_are_refitted_as_a_table_grows_despite_a_stray_id(spark, warehous
     assert ids(warehouse.read("ids")) == [*range(1_001), 2**60]
 
 
+def test_a_small_batch_is_combined_with_only_the_stored_rows_of_its_keys(spark, warehouse):
+    def count_visits(rows):
+        return rows.groupBy("id").agg((F.max("visits") + 1).alias("visits"))
+
+    for keys in ([None, *range(1, 100)], [None, 7, 100], []):
+        with warehouse.transaction() as transaction:
+            batch = literal_table(spark, [(key, 0) for key in keys], "id bigint, visits bigint")
+            KeyedTable("seen", count_visits, "id").merge(transaction, batch)
+    expected = [(key, 2 if key in (None, 7) else 1) for key in (*range(1, 101), None)]
+    assert rows_of(warehouse.read("seen")) == expected
+
+
 def test_exactly_the_replaced_files_are_unused(spark, warehouse):
     for size in (4, 1):
         with warehouse.transaction() as transaction:
