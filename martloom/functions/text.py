@@ -41,8 +41,12 @@ def parse_as(text: Column, data_type: str, pattern: str | None = None) -> Column
 
 
 def lower_case(text: Column) -> Column:
-    """Lower-case by Unicode's language-neutral rules, whatever the locale of the JVM."""
-    return F.lower(F.collate(text, "UNICODE")).cast("string")
+    """Lower-case letter by letter, by Unicode's simple mapping and whatever the locale of the JVM.
+
+    Spark alone would turn a dotted capital I into two characters, and a sigma by its place in the word.
+    """
+    plain = F.replace(F.replace(text, F.lit("İ"), F.lit("i")), F.lit("Σ"), F.lit("σ"))
+    return F.lower(F.collate(plain, "UNICODE")).cast("string")
 
 
 def ends_with_any(text: Column, suffixes: Sequence[str]) -> Column:

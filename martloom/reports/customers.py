@@ -163,8 +163,8 @@ def customer_table(mart: DataFrame, segment: str = ALL_SEGMENTS, search: str = "
     ]
     chosen = mart.where(in_segment(segment))
     searched = lower_case(F.concat_ws(" ", "customer_name", "email", "city"))
-    for word in search.lower().split():
-        chosen = chosen.where(searched.contains(word))
+    for word in search.split():
+        chosen = chosen.where(searched.contains(lower_case(F.lit(word))))
     table = customers_by_revenue(chosen.select("customer_id", *columns))
     return table.withColumn("revenue_label", labels.short_money_label(F.col("total_revenue")))
 

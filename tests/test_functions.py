@@ -101,6 +101,7 @@ def test_lower_case_follows_unicode_in_any_locale(spark, check):
     locale.setDefault(locale.forLanguageTag("tr"))
     try:
         check(text.lower_case, "string", {" ÅSA.I@Example.COM": " åsa.i@example.com", "": ""})
+        check(text.lower_case, "string", {"İZ.ΟΔΟΣ": "iz.οδοσ", None: None})
     finally:
         locale.setDefault(before)
 
