@@ -38,12 +38,13 @@ def text_statistics(text: Column) -> Column:
     """
 
     def of_batch(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_measure(texts[part]) for part in kernels.slices(texts)])
+        return pa.concat_arrays([measure_texts(texts[part]) for part in kernels.slices(texts)])
 
     return F.arrow_udf(of_batch, ", ".join(f"{name} bigint" for name in STATISTICS))(text)
 
 
-def _measure(texts: pa.Array) -> pa.Array:
+def measure_texts(texts: pa.Array) -> pa.Array:
+    """The ``text_statistics`` of a few texts."""
     utf8 = kernels.unpacked(texts)
     each = np.split(utf8.values, utf8.bounds[1:-1])
     histograms = np.array([np.bincount(data, minlength=256) for data in each])
