@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from martloom.functions.numbers import round_half_away
+
 NO_VALUE = "—"
 
 
@@ -26,8 +28,14 @@ def thousands_label(amount: Column) -> Column:
 
 
 def percent_label(percent: Column) -> Column:
-    """``12.0%``"""
-    return F.concat(percent.cast("decimal(38,1)").cast("string"), F.lit("%"))
+    """``12.0%``; a dash for null."""
+    return F.coalesce(F.concat(percent.cast("decimal(38,1)").cast("string"), F.lit("%")), F.lit(NO_VALUE))
+
+
+def number_label(value: Column, places: int) -> Column:
+    """``-1234.5``, with halves going away from zero and a minus even if that leaves 0; a dash for null."""
+    digits = F.format_string(f"%.{places}f", round_half_away(F.abs(value), places))
+    return F.when(value < 0, F.concat(F.lit("-"), digits)).when(value >= 0, digits).otherwise(NO_VALUE)
 
 
 def date_label(day: Column) -> Column:

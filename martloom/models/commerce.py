@@ -18,6 +18,9 @@ ORDER_STATUSES = ("completed", "pending", "cancelled")
 STATUS_COUNTS = tuple(f"{status}_orders" for status in ORDER_STATUSES)
 REQUIRED_ORDER_COLUMNS = ("order_id", "customer_id", "order_date")
 
+# Columns that spread order rows over tasks, even if many of them repeat one order.
+ORDER_SALT = ("order_id", "order_date", "quantity", "unit_price")
+
 # What can differ between two deliveries of an order, in the order in which it breaks ties.
 ORDER_DETAILS = ("status", "customer_id", "order_date", "product_name", "quantity", "unit_price")
 

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martloom.operators.joins import lookup
-from martloom.session import materialize
+from martloom.functions.numbers import total
 
 # Maps a detail, which is a row's place at the finest level, to the coarser cell that holds it: a date
 # to the first day of its week, say. Details and cells are non-null dates or numbers.
@@ -27,31 +26,28 @@ def in_cells(df: DataFrame, details: Column, levels: Sequence[Level], *kept: str
     )
 
 
-def members_per_cell(
-    df: DataFrame, member: str, detail: str, levels: Sequence[Level], name: str
+def totals_per_cell(
+    df: DataFrame, detail: str, levels: Sequence[Level], distinct: Mapping[str, str], sums: Mapping[str, Column]
 ) -> DataFrame:
-    """Rows whose ``name`` adds up, per ``level`` and ``cell``, to its distinct non-null members.
+    """Per ``level`` and ``cell``: the numbers of ``distinct`` non-null ids, and the ``sums`` of values.
 
-    The table is shuffled once, to give each member the set of details that it occurs with. That set
-    is never larger than the finest level of the report, however many rows the member has.
+    The table is read and shuffled once, to give each id the set of details that it occurs with. That
+    set is never larger than the finest level of the report, however many rows the id has. Sums are
+    taken per detail in the same shuffle, and only these aggregates are repeated for the levels.
     """
-    members = df.where(F.col(member).isNotNull()).groupBy(member)
-    footprints = members.agg(F.collect_set(detail).alias("_details"))
-    return in_cells(footprints, F.col("_details"), levels).withColumn(name, F.lit(1))
-
-
-def settled_members_per_cell(
-    df: DataFrame, member: str, detail: str, levels: Sequence[Level], name: str
-) -> DataFrame:
-    """The same as ``members_per_cell``, and about three times as fast if most members have a single
-    detail, as most orders have a single date. Sets are built only for the other members."""
-    members = df.where(F.col(member).isNotNull()).groupBy(member)
-    spans = members.agg(F.min(detail).alias("_first"), F.max(detail).alias("_last"))
-    scattered = F.when(F.col("_first") < F.col("_last"), F.col(member)).alias(member)
-    counts = materialize(spans.groupBy("_first", scattered).agg(F.count("*").alias(name)))
-    settled = in_cells(counts.where(F.col(member).isNull()), F.array("_first"), levels, name)
-    others = lookup(df, counts.select(member).dropna(), [member], "semi")
-    return settled.unionByName(members_per_cell(others, member, detail, levels, name))
+    keys = [*distinct.values(), detail]
+    counted = [F.col(member).isNotNull().cast("int").alias(name) for name, member in distinct.items()]
+    summed = [F.when(F.col(detail).isNotNull(), F.col(name)).alias(name) for name in sums]
+    totals = [total(name).alias(name) for name in (*distinct, *sums)]
+    footprints = (
+        df.withColumn("_detail", F.col(detail))
+        .groupingSets([[key] for key in keys], *keys)
+        .agg(F.collect_set("_detail").alias("_details"), *[F.sum(value).alias(name) for name, value in sums.items()])
+        .select("_details", *counted, *summed)
+        .groupBy("_details")
+        .agg(*totals)
+    )
+    return in_cells(footprints, F.col("_details"), levels, *distinct, *sums).groupBy("level", "cell").agg(*totals)
 
 
 def trailing_distinct(df: DataFrame, day: str, member: str, spans: Sequence[int]) -> DataFrame:

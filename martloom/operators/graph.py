@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martloom.operators.joins import fits_broadcast, lookup
-from martloom.operators.nested import union_all
-from martloom.session import materialize
+from martloom.operators.skew import hot_key_filter
+from martloom.session import materialize, new_folder
+from martloom.sources.storage import Folder
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:
@@ -27,7 +28,7 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     merge = materialize(_merge_targets(memberships, seed=0))
     components = merge.select(F.col("node").alias("origin"), F.col("into").alias("node"))
     for seed in count(1):
-        merged = lookup(memberships, merge, ["node"], "inner")
+        merged = lookup(memberships, merge, ["node"], "inner", salt_by=["group"])
         memberships = materialize(merged.select(F.col("into").alias("node"), "group").distinct())
         merge = materialize(_merge_targets(memberships, seed))
         if merge.isEmpty():
@@ -42,17 +43,34 @@ def connected_components(memberships: DataFrame) -> DataFrame:
 def hop_counts(memberships: DataFrame, start: DataFrame) -> DataFrame:
     """``(node, hops)``: the fewest links from a ``start`` node to every node that can be reached.
 
-    Breadth-first search. Links have no direction, so the neighbours of one level lie in that level
-    or next to it, and only the last two levels need to be ruled out.
+    Breadth-first search. Each hop writes the memberships of the nodes that no earlier hop reached, with
+    its own nodes set apart, so the table only shrinks and the levels are read back in one scan.
     """
-    levels = [materialize(start.select("node"))]
-    while not levels[-1].isEmpty():
-        groups = lookup(memberships, levels[-1], ["node"], "semi").select("group").distinct()
-        reached = lookup(memberships, groups, ["group"], "semi").select("node").distinct()
-        levels.append(materialize(lookup(reached, union_all(levels[-2:]), ["node"], "anti")))
-    return union_all(
-        level.withColumn("hops", F.lit(hops).cast("bigint")) for hops, level in enumerate(levels)
-    )
+    spark, reached = memberships.sparkSession, F.col("reached")
+    root = new_folder(spark, "hops")
+    start = materialize(start.select("node"))
+    hot = {key: hot_key_filter(memberships, [key]) for key in ("node", "group")}
+
+    def among(rows: DataFrame, chosen: DataFrame, key: str, how: str) -> DataFrame:
+        keys = chosen.select(key)
+        is_hot = F.lit(False) if hot[key] is None else hot[key]
+        return lookup(rows, keys if fits_broadcast(keys) else keys.distinct(), [key], how, hot=is_hot)
+
+    def stored(path: str, partitions: str) -> DataFrame:
+        return spark.read.schema(f"{memberships.schema.toDDL()}, {partitions}").parquet(path)
+
+    unvisited, nodes = memberships, start
+    for hops in count():
+        level, rest = (among(unvisited, nodes, "node", how) for how in ("semi", "anti"))
+        marked = level.withColumn("reached", F.lit(True)).unionByName(rest.withColumn("reached", F.lit(False)))
+        marked.write.partitionBy("reached").parquet(f"{root}/hops={hops}")
+        if not Folder(spark, root).exists(f"hops={hops}/reached=true"):
+            break
+        state = stored(f"{root}/hops={hops}", "reached boolean")
+        unvisited = state.where(~reached).drop("reached")
+        nodes = among(unvisited, state.where(reached), "group", "semi")
+    further = stored(root, "hops bigint, reached boolean").where(reached & (F.col("hops") > 0))
+    return further.select("node", "hops").distinct().unionByName(start.withColumn("hops", F.lit(0)))
 
 
 def _merge_targets(memberships: DataFrame, seed: int) -> DataFrame:
@@ -63,7 +81,7 @@ def _merge_targets(memberships: DataFrame, seed: int) -> DataFrame:
         .where(F.col("members") > 1)
         .drop("members")
     )
-    linked = lookup(memberships, leaders, ["group"], "inner")
+    linked = lookup(memberships, leaders, ["group"], "inner", salt_by=["node"])
     return linked.groupBy("node").agg(_lowest_hash("leader", seed).alias("into"))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martloom.operators.skew import hot_key_filter, split_count
@@ -14,17 +14,22 @@ MIN_SALTS = 128
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left"
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    salt_by: Sequence[str] = (),
+    hot: Column | DataFrame | None = None,
 ) -> DataFrame:
     """Join ``facts`` to a ``dimension`` that has one or a few rows per key (inner, left, semi or anti).
 
-    The dimension is broadcast if it is within the session's size limit; beyond that the join is
-    salted. Spark only guesses the size of a join or an unnested list, so ``materialize`` such a
-    dimension first.
+    The dimension is broadcast if it is within the session's size limit; beyond that this is a
+    ``salted_join``. Spark only guesses the size of a join or an unnested list, so ``materialize`` such
+    a dimension first.
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(keys), how)
-    return salted_join(facts, dimension, keys, how)
+    return salted_join(facts, dimension, keys, how, salt_by, hot)
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -34,17 +39,28 @@ def fits_broadcast(df: DataFrame) -> bool:
 
 
 def salted_join(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left"
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    salt_by: Sequence[str] = (),
+    hot: Column | DataFrame | None = None,
 ) -> DataFrame:
     """A shuffle join that spreads the rows of each hot key over many tasks. Only the dimension rows
-    of those keys are repeated, once per salt."""
-    is_hot = hot_key_filter(facts, keys)
+    of those keys are repeated, once per salt.
+
+    ``salt_by`` names columns that vary within a key; by default the first that is not a key. Hot keys
+    are found by sampling ``facts``, which computes them once more. Where that is costly, pass as ``hot``
+    a cheaper table with about the same keys, or a condition on the keys.
+    """
+    is_hot = hot if isinstance(hot, Column) else hot_key_filter(facts if hot is None else hot, keys)
     if is_hot is None:
         return facts.join(dimension, list(keys), how)
     salts = max(split_count(facts.sparkSession), MIN_SALTS)
+    varying = salt_by or [name for name in facts.columns if name not in keys][:1]
     # Unlike a random salt, this one stays the same on a task retry. The partition spreads exact copies,
-    # and hashing only the first column, usually an id, leaves the others free to be pruned.
-    salt = F.pmod(F.hash(facts.columns[0], F.spark_partition_id()), F.lit(salts))
+    # and hashing only a few columns leaves the others free to be pruned.
+    salt = F.pmod(F.hash(*varying, F.spark_partition_id()), F.lit(salts))
     salted = facts.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))

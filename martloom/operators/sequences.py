@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from martloom.functions.numbers import whole_quotient, zero_fill
 from martloom.functions.temporal import EPOCH, clock_time, seconds_between
+from martloom.operators.joins import lookup
 from martloom.operators.skew import by_key_size
 from martloom.session import checkpoint, materialize
 
@@ -38,6 +39,38 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], name: str = "posit
     return ranges.withColumn(name, F.col(name) + shift).drop("_range")
 
 
+def number_rows_twice(
+    df: DataFrame, order: Sequence[Column | str], name: str, tier: str, tiered_name: str
+) -> DataFrame:
+    """Number the rows as ``number_rows`` does, and again by ``tier`` descending and then ``order``.
+
+    One sort serves both. Each range also numbers its rows tier by tier, and the shifts follow from one
+    count per range and tier. Those counts meet in one task, so ``tier`` should have few values.
+    """
+    local = F.monotonically_increasing_id
+    ranges = checkpoint(
+        df.orderBy(*order)
+        .withColumns({"_cell": F.struct(F.spark_partition_id().alias("range"), tier), name: local()})
+        .sortWithinPartitions(F.desc(tier), name)
+        .withColumn(tiered_name, local())
+    )
+    rows, in_order = F.col("rows"), Window.orderBy("_cell.range")
+    same_range = in_order.rangeBetween(0, 0)
+    before_range = F.sum(rows).over(in_order) - F.sum(rows).over(same_range)
+    before_cell = F.sum(rows).over(Window.orderBy(F.desc(f"_cell.{tier}"), "_cell.range")) - rows
+    shifts = (
+        ranges.groupBy("_cell")
+        .agg(F.min(name).alias(name), F.min(tiered_name).alias(tiered_name), F.count("*").alias("rows"))
+        .select(
+            "_cell",
+            (before_range + 1 - F.min(name).over(same_range)).alias("_shift"),
+            (before_cell + 1 - F.col(tiered_name)).alias("_tiered_shift"),
+        )
+    )
+    numbers = {name: F.col(name) + F.col("_shift"), tiered_name: F.col(tiered_name) + F.col("_tiered_shift")}
+    return lookup(ranges, shifts, ["_cell"], "inner", [name]).withColumns(numbers).drop(*shifts.columns)
+
+
 def number_top(
     df: DataFrame, order: Sequence[Column | str], count: int, name: str = "position"
 ) -> DataFrame:

@@ -18,6 +18,10 @@ MIN_SAMPLED_ROWS = 5
 MIN_SPLITS = 16
 MAX_SPLITS = 4_000
 
+# A key with this many rows is hot however small a share of the table that is.
+HOT_ROWS = 5_000_000
+MAX_HOT_KEYS = 50_000
+
 
 def split_count(spark: SparkSession) -> int:
     """The number of pieces that a hot key is cut into: about one per shuffle partition."""
@@ -26,15 +30,15 @@ def split_count(spark: SparkSession) -> int:
 
 
 def hot_key_filter(df: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for the keys with more than one piece's share of the rows of ``df``;
-    None if there are none. There cannot be more such keys than ``split_count``."""
-    splits = split_count(df.sparkSession)
+    """A condition that holds for the keys with ``HOT_ROWS`` or more than one piece's share of the rows of
+    ``df``; None if there are none. It names at most the ``MAX_HOT_KEYS`` largest."""
     # The casts let the condition work on a table that has the same keys in another type.
-    fingerprint = F.xxhash64(*[F.col(key).try_cast(df.schema[key].dataType) for key in keys])
+    fingerprint = F.xxhash64(*[F.col(key).try_cast(df.schema[key].dataType.simpleString()) for key in keys])
     counts = df.select(fingerprint.alias("key")).sample(SAMPLE_SHARE, seed=0).groupBy("key").count()
     rows, sampled = F.col("count"), counts.agg(F.sum("count")).scalar()
-    hot = [row.key for row in counts.where((rows >= MIN_SAMPLED_ROWS) & (rows * splits > sampled)).collect()]
-    return fingerprint.isin(hot) if hot else None
+    too_many = (rows * split_count(df.sparkSession) > sampled) | (rows >= HOT_ROWS * SAMPLE_SHARE)
+    hot = counts.where((rows >= MIN_SAMPLED_ROWS) & too_many).orderBy(rows.desc()).take(MAX_HOT_KEYS)
+    return fingerprint.isin([row.key for row in hot]) if hot else None
 
 
 def by_key_size(df: DataFrame, keys: Sequence[str], ordinary: Transform, hot: Transform) -> DataFrame:

@@ -11,7 +11,7 @@ from martloom.functions.numbers import exact_ratio, ratio, total, zero_fill
 from martloom.functions.text import lower_case
 from martloom.models.commerce import ORDER_STATUSES, STATUS_COUNTS
 from martloom.operators.quantiles import estimate_percentiles
-from martloom.operators.sequences import number_rows, number_top
+from martloom.operators.sequences import number_rows, number_rows_twice, number_top
 
 ALL_SEGMENTS = "All"
 
@@ -134,10 +134,9 @@ def revenue_ranking(mart: DataFrame) -> DataFrame:
     paying = paying_customers(mart).select(
         "customer_id", "customer_name", "customer_segment", "total_orders", "total_revenue"
     )
-    by_revenue = number_rows(paying, _by_revenue(), "revenue_position")
-    ranked = number_rows(by_revenue, [F.desc("total_orders"), "revenue_position"], "orders_position")
+    ranked = number_rows_twice(paying, _by_revenue(), "revenue_position", "total_orders", "orders_position")
     revenue = F.col("total_revenue")
-    everything = by_revenue.agg(F.sum(revenue)).scalar()
+    everything = paying.agg(F.sum(revenue)).scalar()
     return ranked.withColumns(
         {
             "revenue_share": ratio(revenue, everything),
@@ -146,6 +145,17 @@ def revenue_ranking(mart: DataFrame) -> DataFrame:
     )
 
 
+def customer_contributions(mart: DataFrame) -> DataFrame:
+    """The paying customers from the highest revenue down, with revenue and share as display text."""
+    shown = ["customer_name", "customer_segment", "total_orders"]
+    numbered = customers_by_revenue(paying_customers(mart).select("customer_id", *shown, "total_revenue"))
+    revenue = F.col("total_revenue")
+    share = exact_ratio(revenue * 100, numbered.agg(F.sum(revenue)).scalar(), 1)
+    return numbered.withColumns(
+        {"revenue_label": labels.short_money_label(revenue), "share_label": labels.percent_label(share)}
+    ).drop("total_revenue")
+
+
 def customer_table(mart: DataFrame, segment: str = ALL_SEGMENTS, search: str = "") -> DataFrame:
     """The detail table for one segment or for all, numbered from the highest revenue down.
 

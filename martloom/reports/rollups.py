@@ -1,7 +1,7 @@
 """Sales at several levels of detail at once: over time, and as the dashboard's filter cube.
 
 Distinct orders and customers cannot be added up from finer cells, and ``cube`` with two distinct
-counts would shuffle every order row 24 times. Here the rows are shuffled once per distinct count.
+counts would shuffle every order row 24 times. Here the rows are read and shuffled once.
 """
 
 from __future__ import annotations
@@ -12,12 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martloom.functions.bands import SEGMENTS
-from martloom.functions.numbers import ratio, total, zero_fill
+from martloom.functions.numbers import ratio, zero_fill
 from martloom.functions.temporal import period_start
 from martloom.models import commerce
-from martloom.operators.distinct import Level, in_cells, members_per_cell, settled_members_per_cell
+from martloom.operators.distinct import Level, totals_per_cell
 from martloom.operators.joins import lookup
-from martloom.operators.nested import union_all
 from martloom.operators.sequences import number_rows
 from martloom.session import materialize, run_concurrently
 
@@ -71,10 +70,11 @@ def sales_cube(orders: DataFrame, customers: DataFrame, products: DataFrame) ->
         lambda: materialize(commerce.buyer_segments(orders, customers)),
     )
     catalog = lookup(commerce.catalog_by_name(products), categories, ["category"], "inner")
-    facts = lookup(orders, segments, ["customer_id"], "inner")
-    facts = lookup(facts, materialize(catalog.select("product_name", "category_no")), ["product_name"])
-    measured = ("order_id", "customer_id", "quantity", "unit_price", "status")
-    coded = materialize(facts.select(*measured, _finest_cell().alias("detail")))
+    numbers = materialize(catalog.select("product_name", "category_no"))
+    facts = lookup(orders, segments, ["customer_id"], "inner", commerce.ORDER_SALT)
+    # Salting the whole catalog costs less than joining the orders once more to see which products are hot.
+    facts = lookup(facts, numbers, ["product_name"], salt_by=commerce.ORDER_SALT, hot=F.lit(True))
+    coded = facts.withColumn("detail", _finest_cell())
 
     level, cell = F.col("level"), F.col("cell")
     day = F.nullif(F.shiftright(cell, MONTH_SHIFT).cast("int"), F.lit(NO_MONTH))
@@ -109,14 +109,6 @@ def _leaving_out(rolled_up: int) -> Level:
 
 def _sales_per_cell(orders: DataFrame, detail: str, levels: Sequence[Level]) -> DataFrame:
     """Distinct orders and customers, completed rows and revenue per ``level`` and ``cell``."""
-    sums = orders.groupBy(detail).agg(
-        F.count_if(commerce.is_completed()).alias("completed_orders"),
-        commerce.completed_revenue().alias("revenue"),
-    )
-    parts = [
-        settled_members_per_cell(orders, "order_id", detail, levels, "total_orders"),
-        members_per_cell(orders, "customer_id", detail, levels, "customers"),
-        in_cells(sums, F.array(detail), levels, "completed_orders", "revenue"),
-    ]
-    measures = ("total_orders", "customers", "completed_orders", "revenue")
-    return union_all(parts).groupBy("level", "cell").agg(*[total(name).alias(name) for name in measures])
+    completed = commerce.is_completed()
+    sums = {"completed_orders": completed.cast("int"), "revenue": F.when(completed, commerce.line_total())}
+    return totals_per_cell(orders, detail, levels, {"total_orders": "order_id", "customers": "customer_id"}, sums)

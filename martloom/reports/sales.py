@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from martloom.functions.numbers import ratio, total, zero_fill
 from martloom.functions.temporal import month_number, period_start
 from martloom.models import commerce
-from martloom.models.commerce import completed_revenue, is_completed, line_total
+from martloom.models.commerce import ORDER_SALT, completed_revenue, is_completed, line_total
 from martloom.models.weather import DAILY_MEASURES
 from martloom.operators.distinct import trailing_distinct
 from martloom.operators.joins import lookup
@@ -42,10 +42,10 @@ def weekly_revenue(
     """
     chosen = orders.where(F.col("order_date").between(start, end))
     if products is not None:
-        chosen = lookup(chosen, products.select("product_name").distinct(), ["product_name"], "semi")
+        chosen = lookup(chosen, products.select("product_name").distinct(), ["product_name"], "semi", ORDER_SALT)
     if segment != ALL_SEGMENTS:
         members = commerce.buyer_segments(orders, customers).where(in_segment(segment))
-        chosen = lookup(chosen, materialize(members.select("customer_id")), ["customer_id"], "semi")
+        chosen = lookup(chosen, materialize(members.select("customer_id")), ["customer_id"], "semi", ORDER_SALT)
     sales = chosen.groupBy(period_start(F.col("order_date"), "week").alias("week_start")).agg(
         F.count_distinct("order_id").alias("total_orders"), completed_revenue().alias("revenue")
     )

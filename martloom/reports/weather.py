@@ -64,6 +64,19 @@ def forecast_detail(mart: DataFrame) -> DataFrame:
     )
 
 
+def forecast_table(mart: DataFrame, first_days: DataFrame) -> DataFrame:
+    """Every day of the mart as display text, with its number if it is among an ``outlook``'s ``first_days``."""
+    numbered = first_days.select(*DAY_KEY, F.col("day_no").alias("outlook_day"))
+    return mart.join(numbered, DAY_KEY, "left").select(
+        *DAY_KEY,
+        "outlook_day",
+        labels.number_label(F.col("temperature_avg_c"), 1).alias("temperature_label"),
+        labels.number_label(F.col("precipitation_mm"), 1).alias("precipitation_label"),
+        labels.number_label(F.col("wind_speed_max_kmh"), 1).alias("wind_label"),
+        labels.number_label(F.col("weather_comfort_score"), 0).alias("comfort_label"),
+    )
+
+
 def weekend_comparison(mart: DataFrame) -> DataFrame:
     """Each location's mean weather on weekends and on weekdays."""
     return mart.groupBy(*LOCATION, "is_weekend").agg(
@@ -123,7 +136,7 @@ def forecast_revisions(readings: DataFrame) -> DataFrame:
     finals = latest_per_key(forecasts, DAY_KEY, FETCH_ORDER).select(
         *DAY_KEY, F.struct("fetch_id", *measures).alias("final")
     )
-    earlier = lookup(forecasts, materialize(finals), DAY_KEY, "inner").where(
+    earlier = lookup(forecasts, materialize(finals), DAY_KEY, "inner", salt_by=["fetch_id"]).where(
         F.col("fetch_id") != F.col("final.fetch_id")
     )
     temperature_error, precipitation_error = (

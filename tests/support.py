@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
@@ -48,6 +49,20 @@ def physical_plan(df: DataFrame) -> str:
     return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
+def executed_plans(spark: SparkSession, action: Callable[[], object]) -> list[tuple[str, int]]:
+    """The plan and the number of jobs of each SQL execution that ``action`` starts."""
+    store, label = spark._jsparkSession.sharedState().statusStore(), uuid.uuid4().hex
+    spark.sparkContext.setJobDescription(label)
+    try:
+        action()
+    finally:
+        spark.sparkContext.setJobDescription(None)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    recent = store.executionsList(max(store.executionsCount() - 100, 0), 100)
+    runs = (recent.apply(index) for index in range(recent.size()))
+    return [(run.physicalPlanDescription(), run.jobs().size()) for run in runs if run.description() == label]
+
+
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each raw table of a data folder."""
     connection = duckdb.connect()

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martloom.operators import graph, joins, sequences, skew, versions
-from martloom.operators.distinct import members_per_cell, settled_members_per_cell, trailing_distinct
+from martloom.operators.distinct import totals_per_cell, trailing_distinct
 from martloom.operators.nested import zip_unnest
 from martloom.operators.quality import (
     AcceptedValues,
@@ -150,8 +150,7 @@ def test_hops_take_the_shorter_way_around_a_ring(spark):
     assert_rows(hops, [(node, min(node, 7 - node)) for node in range(7)])
 
 
-@pytest.mark.parametrize("count_members", [members_per_cell, settled_members_per_cell])
-def test_a_member_counts_once_in_each_cell_of_each_level(spark, count_members):
+def test_a_member_counts_once_in_each_cell_of_each_level(spark):
     rows = [(key, value) for key, _, value in SKEWED] + [(n + 10, value) for _, n, value in SKEWED] * 2
     table = literal_table(spark, rows, "member bigint, detail bigint")
     levels = [lambda detail: detail, lambda detail: detail * detail, lambda detail: detail * 0]
@@ -161,10 +160,10 @@ def test_a_member_counts_once_in_each_cell_of_each_level(spark, count_members):
         for index, level in enumerate(levels)
         if member is not None
     }
-    counted = count_members(table, "member", "detail", levels, "members")
+    all_rows = Counter((index, level(detail)) for _, detail in rows for index, level in enumerate(levels))
     assert_rows(
-        counted.groupBy("level", "cell").sum("members"),
-        [(*cell, size) for cell, size in Counter(entry[:2] for entry in found).items()],
+        totals_per_cell(table, "detail", levels, {"members": "member"}, {"rows": F.lit(1)}),
+        [(*cell, size, all_rows[cell]) for cell, size in Counter(entry[:2] for entry in found).items()],
     )
 
 
