@@ -87,7 +87,7 @@ class CustomerClusters:
     def _refined(self, customers: DataFrame, groups: int) -> CustomerClusters:
         """Lloyd's steps. A missing group is started at the point farthest from its centre."""
         earlier, model = None, self
-        for step in range(1, MAX_STEPS + 1):
+        for _ in range(MAX_STEPS):
             moved = model._nearest() != earlier._nearest() if earlier else F.lit(True)
             outlier = F.struct(F.array_min(model._distances()), *_point(self.scales))
             found: list[Row] = sorted(
@@ -108,8 +108,9 @@ class CustomerClusters:
                 centres.append(tuple(customers.agg(F.max(outlier)).first()[0][1:]))
             elif settled:
                 break
-            if step < MAX_STEPS:
-                earlier, model = model, CustomerClusters(self.scales, centres)
+            earlier, model = model, CustomerClusters(self.scales, centres)
+        else:
+            raise RuntimeError(f"The groups have not settled after {MAX_STEPS} steps")
         by_revenue = sorted(found, key=lambda row: row.revenue)
         return CustomerClusters(self.scales, [model.centres[row.cluster] for row in by_revenue])
 

@@ -22,8 +22,9 @@ from martloom.sources.warehouse import Snapshot, Transaction
 # value's own evidence gets half the weight; with fewer, its factor stays closer to 1.
 HALF_TRUST = {"weather": 1_000, "line_id": 500, "site_id": 2_000}
 
-# Delays come in bursts, so in a short history factors would only memorise single disruptions.
-MIN_DEPARTURES_FOR_FACTORS = 5_000
+# Delays come in bursts, so in a short history factors mostly memorise single disruptions. A history of
+# this many departures halves the weight of all evidence; a longer one takes less from it.
+HALF_TRUSTED_HISTORY = 3_000
 
 MODEL_TABLE = "delay_model"
 
@@ -57,13 +58,11 @@ class DelayModel:
         baselines = cells.groupBy("service").agg(mean.alias("baseline"))
         model = cls(overall_mean, store.replace(f"{MODEL_TABLE}_service", baselines), {})
 
+        history_trust = trained_on / (trained_on + HALF_TRUSTED_HISTORY)
         for feature, half_trust in HALF_TRUST.items():
-            store.drop(f"{MODEL_TABLE}_{feature}")
-            if trained_on < MIN_DEPARTURES_FOR_FACTORS:
-                continue
             so_far = F.col("predicted_minutes")
             best_fit = ratio(F.sum(minutes * so_far), F.sum(count * so_far * so_far))
-            trust = F.sum(count) / (F.sum(count) + half_trust)
+            trust = F.sum(count) / (F.sum(count) + half_trust) * history_trust
             factor = (1 + zero_fill(best_fit - 1) * trust).alias("factor")
             factors = model._apply(cells).groupBy(feature).agg(factor)
             model.factors[feature] = store.replace(f"{MODEL_TABLE}_{feature}", factors)
@@ -76,7 +75,7 @@ class DelayModel:
         return cls(
             store.marks[f"{MODEL_TABLE}.overall_mean"],
             store.read(f"{MODEL_TABLE}_service"),
-            {feature: store.read(table) for feature, table in tables.items() if table in store},
+            {feature: store.read(table) for feature, table in tables.items()},
         )
 
     def predict(self, departures: DataFrame) -> DataFrame:

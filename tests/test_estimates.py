@@ -100,7 +100,7 @@ def test_weather_effects_equal_a_least_squares_solution(spark, request, tables):
     assert_rows(learning.fit_weather_sales_model(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize(("tables", "most"), [("sample_dir", 0.97), ("small_dir", 1.02)])
+@pytest.mark.parametrize(("tables", "most"), [("sample_dir", 0.97), ("small_dir", 1.02), ("large_dir", 0.97)])
 def test_delay_predictions_hold_up_against_the_baseline_on_later_days(
     spark, request, warehouse, tables, most
 ):
@@ -135,12 +135,13 @@ def test_the_delay_model_finds_a_slow_line_and_copes_with_what_it_has_not_seen(s
     later = [("BUS", "midday", line, 1, 12.0, None) for line in (1, 2, 3)] + [(None,) * 6]
     with warehouse.transaction() as transaction:
         model = DelayModel.fit(literal_table(spark, history * 4_500, schema), transaction)
-    # Each line has nine tenths of the trust, and so comes that far from the mean towards its own delay.
-    # Their site then gets the factor that fits best, with nine elevenths of the trust.
-    site = 1 + ((1 * 1.1 + 3 * 2.9) / (1.1**2 + 2.9**2) - 1) * 9 / 11
+    # A history of 9,000 gets three quarters of the trust, and each line nine tenths of that, so it comes
+    # 0.675 of the way from the mean to its own delay. Their site gets nine elevenths of the history's trust.
+    quick, slow = 2 - 0.675, 2 + 0.675
+    site = 1 + ((1 * quick + 3 * slow) / (quick**2 + slow**2) - 1) * 9 / 11 * 3 / 4
     assert_rows(
         model.predict(literal_table(spark, later, schema)).select("line_id", "predicted_minutes"),
-        [(1, 1.1 * site), (2, 2.9 * site), (3, 2.0 * site), (None, 2.0)],
+        [(1, quick * site), (2, slow * site), (3, 2.0 * site), (None, 2.0)],
     )
 
 
@@ -196,3 +197,9 @@ def test_customer_clusters_reach_the_best_grouping_of_a_small_case(spark):
 )
 def test_there_are_as_many_clusters_as_distinct_points_allow(spark, rows, expected):
     assert _cluster(spark, rows).tolist() == expected
+
+
+def test_groups_that_have_not_settled_are_not_returned(spark, monkeypatch):
+    monkeypatch.setattr("martloom.learning.clusters.MAX_STEPS", 1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        _cluster(spark, [(orders, orders) for orders in range(9)])
