@@ -5,15 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from martloom.functions.arrays import let
+from martloom.functions.arrays import let, tail
 
-# Without the two lengths, Spark would reject a valid document for holding a very long string or number.
+# Without the three limits, Spark would reject a valid document for a long string or number, or deep nesting.
 STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "maxStringLen": str(2**31 - 1),
     "maxNumLen": str(2**31 - 1),
+    "maxNestingDepth": str(2**31 - 1),
 }
+# No option lifts the depth to which Spark copies a nested value into a string.
+MAX_COPIED_DEPTH = 1_000
+
+_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[^"\[\]{},]++|.'
 _STRING_IN_ARRAY = r'[\[,]\s*+"(?:[^"\\]++|\\.)*+"\s*+[,\]]'
 
 
@@ -27,11 +32,18 @@ def is_json(text: Column) -> Column:
 
     Spark's parsers stop after the first value and overlook whatever follows it. So the text is
     parsed as the first of two array elements, and the second, a hash that the text cannot contain,
-    proves that the parser got to the end.
+    proves that the parser got to the end. That copies the text, which fails if it is deeply nested.
+    Such a text must instead be skippable both as a field and as a list, as only a single value is.
     """
     seal = F.xxhash64(text).cast("string")
     pair = read_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), "array<string>")
-    return F.get(pair, 1).eqNullSafe(seal)
+
+    def is_skipped(before: str, after: str) -> Column:
+        wrapped = F.concat(F.lit(f'{{"value":{before}'), text, F.lit(f'{after},"seal":'), seal, F.lit("}"))
+        return read_json(wrapped, "seal string")["seal"].eqNullSafe(seal)
+
+    may_be_deep = (F.octet_length(text) > 2 * MAX_COPIED_DEPTH).eqNullSafe(True)
+    return F.get(pair, 1).eqNullSafe(seal) | (may_be_deep & is_skipped("", "") & is_skipped("[", "]"))
 
 
 def is_json_array(text: Column) -> Column:
@@ -56,12 +68,12 @@ def json_elements(array_text: Column) -> Column:
             F.to_json(value)
         ),
     )
-    return F.coalesce(F.when(array_text.rlike(_STRING_IN_ARRAY), requoted), texts)
+    return F.coalesce(F.when(array_text.rlike(_STRING_IN_ARRAY), requoted), texts, _cut_elements(array_text))
 
 
 def record_count(payload: Column) -> Column:
     """The length of a JSON array, or 1 for any other value."""
-    return F.coalesce(F.json_array_length(payload), F.lit(1)).cast("bigint")
+    return F.coalesce(F.json_array_length(payload), F.array_size(_cut_elements(payload)), F.lit(1)).cast("bigint")
 
 
 def non_empty_lines(text: Column) -> Column:
@@ -89,3 +101,21 @@ def nest_json(fields: Column, name: str, value: Column) -> Column:
     """
     head = F.regexp_replace(F.to_json(fields, {"ignoreNullFields": "false"}), r"\}\z", "")
     return F.concat(head, F.lit(f',"{name}":'), F.regexp_replace(value, r"[\r\n]\s*", ""), F.lit("}"))
+
+
+def _cut_elements(text: Column) -> Column:
+    """The elements of a valid array of any depth, cut out between its own brackets and commas. Else null."""
+
+    def step(state: Column, token: Column) -> Column:
+        depth = state["depth"] + token.isin("[", "{").cast("int") - token.isin("]", "}").cast("int")
+        end = state["end"] + F.length(token)
+        is_cut = ((token == ",") & (depth == 1)) | (depth + state["depth"] == 1)
+        cuts = F.when(is_cut, F.array_append(state["cuts"], end)).otherwise(state["cuts"])
+        return F.struct(depth.alias("depth"), end.alias("end"), cuts.alias("cuts"))
+
+    def between(state: Column) -> Column:
+        cuts = state["cuts"]
+        return F.transform(tail(cuts), lambda end, index: text.substr(cuts[index] + 1, end - cuts[index] - 1))
+
+    start = F.expr("struct(0 AS depth, 0 AS end, cast(array() AS array<int>) AS cuts)")
+    return F.when(text.rlike(r"\A\s*\["), F.aggregate(F.regexp_extract_all(text, F.lit(_TOKEN), 0), start, step, between))

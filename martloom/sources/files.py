@@ -7,20 +7,24 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from fnmatch import fnmatchcase
 from pathlib import PurePosixPath
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martloom.functions.json_text import is_json
+from martloom.operators.nested import union_all
 from martloom.operators.profiling import infer_column_types
+from martloom.session import literal_table
 from martloom.sources.json_schemas import record_schema
+from martloom.sources.listing import HIDDEN_PREFIXES, visible_copies
 from martloom.sources.storage import Folder, escape_glob
 
 Options = Mapping[str, str | bool]
 
 # How each format is read. CSV follows RFC 4180 and has a header. Its quoted line breaks need
-# multiLine, under which one task reads each file; turn that off for huge files that have none.
+# multiLine, under which one task reads each file.
 STRICT_OPTIONS: dict[str, Options] = {
     ".csv": {
         "header": True,
@@ -117,7 +121,7 @@ def read_dataset(
     readers = {".csv": read_csv, ".parquet": read_parquet, ".json": read_json}
     if suffix_of(path) not in readers:
         raise ValueError(f"Unsupported file type: {path}")
-    return readers[suffix_of(path)](spark, path, schema, options)
+    return readers[suffix_of(path)](spark, _visible(spark, path), schema, options)
 
 
 def read_parquet(
@@ -131,13 +135,12 @@ def read_csv(
 ) -> DataFrame:
     """Read CSV. Every file's header must agree with the schema, so no column is misplaced.
 
-    The header tells the delimiter, unless an option names it.
+    Unless options say otherwise, all lines together tell the delimiter and whether any quoted field
+    holds a line break. Files without one are split among several tasks.
     """
-    settings = {**STRICT_OPTIONS[".csv"], **(options or {})}
-    if not settings.keys() & {"sep", "delimiter"}:
-        header = _texts(spark, path).first()
-        unquoted = re.sub(r'"[^"]*"?', "", header.value if header else "")
-        settings["sep"] = max(CSV_DELIMITERS, key=unquoted.count)
+    given = {"sep" if name == "delimiter" else name: value for name, value in (options or {}).items()}
+    detected = {} if given.keys() >= {"sep", "multiLine"} else _csv_dialect(_texts(spark, [path]), given)
+    settings = {**STRICT_OPTIONS[".csv"], **detected, **given}
     if schema:
         return _reader(spark, schema, settings).csv(escape_glob(path))
     for_header = {**settings, "multiLine": False} if _breaks_inference(path) else settings
@@ -150,20 +153,18 @@ def read_json(
 ) -> DataFrame:
     """Read JSON lines, or files that each hold one indented object or array.
 
-    The first line tells which it is, unless the ``multiLine`` option is given.
+    Each file is read by its own layout, unless the ``multiLine`` option names one for all.
     """
     settings = {**STRICT_OPTIONS[".json"], **(options or {})}
-    is_whole = is_json(F.col("value"))
-    if "multiLine" not in settings:
-        first_line = _texts(spark, path).select(is_whole).first()
-        settings["multiLine"] = first_line is not None and not first_line[0]
-        # Spark would read only the first value of such a file, and say nothing of the rest.
-        if settings["multiLine"] and not _texts(spark, path, whole_files=True).where(~is_whole).isEmpty():
-            raise ValueError(f"Neither JSON lines nor one JSON value per file: {path}")
-    if settings["multiLine"] and not schema and _breaks_inference(path):
-        inferred = record_schema(_texts(spark, path, whole_files=True), "value")
-        return _reader(spark, inferred, settings).json(escape_glob(path))
-    return _reader(spark, schema, settings).json(escape_glob(path))
+
+    def read(multi_line: bool, paths: list[str]) -> DataFrame:
+        layout = schema
+        if multi_line and not schema and any(map(_breaks_inference, paths)):
+            layout = record_schema(_texts(spark, paths, whole_files=True), "value")
+        return _reader(spark, layout, {**settings, "multiLine": multi_line}).json(list(map(escape_glob, paths)))
+
+    layouts = {settings["multiLine"]: [path]} if "multiLine" in settings else _json_layouts(spark, path)
+    return union_all(read(*layout) for layout in layouts.items())
 
 
 def write_dataset(df: DataFrame, path: str) -> None:
@@ -184,8 +185,45 @@ def _breaks_inference(path: str) -> bool:
     return escape_glob(path) != path
 
 
-def _texts(spark: SparkSession, path: str, whole_files: bool = False) -> DataFrame:
+def _visible(spark: SparkSession, path: str) -> str:
+    """``path``, or a copy of it if it is a file that Spark's readers would pass over for its name."""
+    location = Folder(spark, path)
+    folder, _, name = location.root.rpartition("/")
+    if not (name.startswith(HIDDEN_PREFIXES) and location.is_file()):
+        return path
+    listed = literal_table(spark, [("", name)], "folder string, file_name string")
+    return visible_copies(listed, folder).first()["copy"]
+
+
+def _csv_dialect(lines: DataFrame, given: Options) -> Options:
+    """The first of ``CSV_DELIMITERS`` that cuts every line into equally many fields, or failing that
+    the first that the header has."""
+    unquoted = F.regexp_replace("value", '"[^"]*"', "")
+    counts = [F.regexp_count(unquoted, F.lit(re.escape(delimiter))) for delimiter in CSV_DELIMITERS]
+    in_header = lines.select(*counts).first() or [0] * len(counts)
+    even = [F.min(count) == F.max(count) for count in counts]
+    has_open_quote, *is_even = lines.agg(F.max(unquoted.contains('"')), *even).first()
+    chosen = max(range(len(counts)), key=lambda index: in_header[index] and 1 + is_even[index])
+    other_quoting = given.keys() & {"quote", "escape", "encoding"}
+    return {"sep": CSV_DELIMITERS[chosen], "multiLine": bool(has_open_quote or other_quoting)}
+
+
+def _json_layouts(spark: SparkSession, path: str) -> dict[bool, list[str]]:
+    """The dataset's files by whether they need ``multiLine``. They are only named if they differ."""
+    broken = ~is_json(F.col("value"))
+    files = _texts(spark, [path]).groupBy("file").agg(F.max(broken).alias("indented"))
+    layouts = {indented: [path] for (indented,) in files.select("indented").distinct().collect()}
+    if len(layouts) > 1:
+        named = files.groupBy("indented").agg(F.collect_list("file")).collect()
+        layouts = {indented: list(map(unquote, names)) for indented, names in named}
+    # Spark would read only the first value of such a file, and say nothing of the rest.
+    if True in layouts and not _texts(spark, layouts[True], whole_files=True).where(broken).isEmpty():
+        raise ValueError(f"Neither JSON lines nor one JSON value per file: {path}")
+    return layouts or {False: [path]}
+
+
+def _texts(spark: SparkSession, paths: Sequence[str], whole_files: bool = False) -> DataFrame:
     """The lines or files of a dataset that are not blank, as ``value``, without a byte-order mark."""
-    texts = spark.read.text(escape_glob(path), wholetext=whole_files)
+    texts = spark.read.text(list(map(escape_glob, paths)), wholetext=whole_files)
     value = F.regexp_replace("value", r"\A\x{FEFF}", "").alias("value")
-    return texts.select(value).where(F.col("value").rlike(r"\S"))
+    return texts.select(value, F.col("_metadata.file_path").alias("file")).where(F.col("value").rlike(r"\S"))

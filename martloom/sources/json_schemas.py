@@ -8,6 +8,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from martloom.functions import json_text
 from martloom.functions.arrays import let
+from martloom.functions.json_outline import json_outline
 from martloom.functions.text import has_suffix
 from martloom.operators.joins import lookup
 from martloom.operators.nested import with_costly_column
@@ -55,21 +56,23 @@ def infer_schemas(documents: DataFrame) -> DataFrame:
     every readable document of its dataset. Both are DDL text that ``from_json`` accepts; a field
     whose types conflict is a ``VARIANT``.
 
-    Schemas are merged in the tasks that parse the documents, so no document is shuffled.
+    Each document is parsed once. Its schema is merged where it is parsed, so no document is shuffled.
     """
-    parsed = with_costly_column(documents, "value", F.try_parse_json("text"))
-    merged = parsed.groupBy(*DATASET_KEY).agg(
-        F.when(F.count("value") > 0, _as_ddl(F.schema_of_variant_agg("value"))).alias(
-            "dataset_schema"
+    value = F.col("value")
+    schemas = materialize(
+        _with_shape(documents, F.col("text"))
+        .groupingSets([[*DATASET_KEY, "document_id"], DATASET_KEY], *DATASET_KEY, "document_id")
+        .agg(
+            F.grouping("document_id").alias("merged"),
+            F.when(F.count(value) > 0, _as_ddl(F.schema_of_variant_agg(value))).alias("ddl"),
         )
     )
-    own = parsed.select(
-        *DATASET_KEY,
-        "document_id",
-        F.col("value").isNotNull().alias("readable"),
-        _as_ddl(F.schema_of_variant("value")).alias("document_schema"),
-    ).distinct()
-    return lookup(own, materialize(merged), DATASET_KEY)
+    ddl = F.col("ddl")
+    merged = materialize(schemas.where("merged = 1").select(*DATASET_KEY, ddl.alias("dataset_schema")))
+    own = schemas.where("merged = 0").select(
+        *DATASET_KEY, "document_id", ddl.isNotNull().alias("readable"), ddl.alias("document_schema")
+    )
+    return lookup(own, merged, DATASET_KEY, salt_by=["document_id"])
 
 
 def parse_with_inferred_schema(df: DataFrame, column: str) -> DataFrame:
@@ -77,7 +80,7 @@ def parse_with_inferred_schema(df: DataFrame, column: str) -> DataFrame:
     # Wrapped in an array, scalars parse like any other value.
     wrapped = F.concat(F.lit("["), F.col(column), F.lit("]"))
     valid = F.when(json_text.is_json(F.col(column)), wrapped).otherwise("[]")
-    schema = df.agg(_as_ddl(F.schema_of_variant_agg(F.try_parse_json(valid)))).first()[0]
+    schema = _merged_schema(df, valid)
     if not schema.startswith("ARRAY<"):
         return df
     return df.withColumn(column, F.get(json_text.read_json(valid, schema), 0))
@@ -87,12 +90,27 @@ def record_schema(df: DataFrame, column: str) -> StructType:
     """The schema that fits the records in a column of JSON text: objects, or arrays of objects."""
     text = F.col(column)
     records = F.when(text.rlike(r"\A\s*\["), text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
-    schema = df.agg(_as_ddl(F.schema_of_variant_agg(F.parse_json(records)))).first()[0]
+    schema = _merged_schema(df, records)
     if not schema.startswith("ARRAY<STRUCT<"):
         raise ValueError("There are no records, or not all of them are JSON objects")
     return ArrayType.fromDDL(schema).elementType
 
 
+def _merged_schema(df: DataFrame, text: Column) -> str:
+    return _with_shape(df, text).agg(_as_ddl(F.schema_of_variant_agg("value"))).first()[0]
+
+
+def _with_shape(df: DataFrame, text: Column) -> DataFrame:
+    """Add ``value``, a variant with the schema of the valid JSON ``text``; null for null.
+
+    The variant parser refuses repeated keys, huge strings and deep nesting. Only such documents pass
+    through Python, which strips them down to their outline.
+    """
+    parsed = with_costly_column(with_costly_column(df, "_text", text), "value", F.try_parse_json("_text"))
+    refused = with_costly_column(parsed, "_refused", F.when(F.isnull("value"), F.col("_text")))
+    return refused.withColumn("value", F.coalesce("value", F.parse_json(json_outline(F.col("_refused")))))
+
+
 def _as_ddl(inferred: Column) -> Column:
     def rewrite(schema: Column) -> Column:
         plain, quoted = schema, schema

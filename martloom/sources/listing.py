@@ -1,4 +1,4 @@
-"""Listing and copying files from the executors.
+"""Listing, copying, writing and reading files from the executors.
 
 Spark's own file index passes every entry through one process, and hides empty files and names that
 start with ``_`` or ``.``. Here each folder is listed by a task, through Arrow's file systems.
@@ -7,7 +7,9 @@ start with ``_`` or ``.``. Here each folder is listed by a task, through Arrow's
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Iterator, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import suppress
 from datetime import timezone
 
 import pyarrow as pa
@@ -18,18 +20,27 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from martloom.operators.nested import union_all
-from martloom.session import checkpoint, literal_table, ship_with_tasks
+from martloom.session import checkpoint, literal_table, materialize, new_folder, ship_with_tasks
 from martloom.sources.storage import Folder
 
 ENTRY_SCHEMA = "folder string, file_name string, is_folder boolean, size bigint, modified timestamp_ntz"
 COPY_BUFFER_BYTES = 8 << 20
+FILES_PER_BATCH = 64
+ENTRIES_PER_BATCH = 10_000
 
+# Spark's readers pass over files and folders whose names start like this.
+HIDDEN_PREFIXES = ("_", ".")
 
-def list_files(spark: SparkSession, root: str, only: Sequence[str] | None = None) -> DataFrame:
+# A file system, and the path of a root in it.
+Store = tuple[arrow_fs.FileSystem, str]
+
+
+def list_files(spark: SparkSession, root: str, skip: Column | None = None) -> DataFrame:
     """Every file below ``root``, at any depth: ``folder`` (relative, empty for the root itself),
     ``file_name``, ``size`` and ``modified``. No file is opened.
 
-    The tree is listed level by level. ``only`` limits it to some of the root's own entries.
+    The tree is listed level by level. Entries for which ``skip`` holds are left out, and
+    not entered if they are folders (``is_folder``).
     """
     ship_with_tasks(__name__)
     location = Folder(spark, root)
@@ -42,16 +53,16 @@ def list_files(spark: SparkSession, root: str, only: Sequence[str] | None = None
         for batch in batches:
             for folder in batch["folder"].to_pylist():
                 found = store.get_file_info(arrow_fs.FileSelector(posixpath.join(base, folder)))
-                yield pa.RecordBatch.from_pylist([_entry(folder, info) for info in found], schema)
+                for start in range(0, len(found), ENTRIES_PER_BATCH):
+                    part = found[start : start + ENTRIES_PER_BATCH]
+                    yield pa.RecordBatch.from_pylist([_entry(folder, info) for info in part], schema)
 
     levels = []
     folders, pending = literal_table(spark, [("",)], "folder string"), 1
     while pending:
         spread = folders.repartition(min(pending, _task_count(spark)))
         entries = spread.mapInArrow(list_folders, ENTRY_SCHEMA)
-        if only is not None and not levels:
-            entries = entries.where(F.col("file_name").isin(list(only)))
-        levels.append(checkpoint(entries))
+        levels.append(checkpoint(entries if skip is None else entries.where(~skip)))
         folders = levels[-1].where("is_folder").select(relative_path().alias("folder"))
         pending = folders.count()
     return union_all(levels).where(~F.col("is_folder")).drop("is_folder")
@@ -62,24 +73,53 @@ def relative_path() -> Column:
     return F.concat_ws("/", F.nullif(F.col("folder"), F.lit("")), "file_name")
 
 
-def copy_files(files: DataFrame, source_root: str, target_root: str) -> DataFrame:
-    """Copy the listed files, byte for byte, to the same paths below ``target_root``.
+def copy_files(files: DataFrame, source_root: str, target_root: str, target: Column | None = None) -> DataFrame:
+    """Copy the listed files, byte for byte, to ``target`` or else the same paths below ``target_root``.
 
     Returns ``files`` with ``error``, which is null where the copy worked. The copying is done when
     this returns. A retried task just writes its files again.
     """
+    paths = [relative_path(), relative_path() if target is None else target]
+    return _for_each_file(files, [source_root, target_root], paths, _copy, "error")
+
+
+def visible_copies(files: DataFrame, root: str) -> DataFrame:
+    """The listed files, each with the path of a ``copy`` in the shared folder that has a plain name."""
+    folder = Folder(files.sparkSession, new_folder(files.sparkSession, "files"))
+    name = F.concat_ws(".", F.md5(relative_path()), F.substring_index("file_name", ".", -1))
+    copied = copy_files(files, root, folder.root, name)
+    if failure := copied.where(F.col("error").isNotNull()).first():
+        raise OSError(failure.error)
+    return copied.drop("error").withColumn("copy", F.concat(F.lit(folder.path("")), name))
+
+
+def write_texts(rows: DataFrame, root: str, path: Column, text: Column) -> DataFrame:
+    """Let each row's ``text`` replace the file at its ``path`` below ``root``; ``error`` as in ``copy_files``."""
+    return _for_each_file(rows, [root], [path, text], _write_text, "error")
+
+
+def read_texts(rows: DataFrame, root: str, path: Column) -> DataFrame:
+    """``rows`` with the ``content`` of the file at each one's ``path`` below ``root``."""
+    return _for_each_file(rows, [root], [path], _read_text, "content")
+
+
+def _for_each_file(
+    rows: DataFrame, roots: Sequence[str], values: Sequence[Column], action: Callable[..., str | None], name: str
+) -> DataFrame:
+    """Run ``action(*stores, *values)`` for each row on the executors, and add its result as ``name``."""
     ship_with_tasks(__name__)
-    spark = files.sparkSession
-    source_uri, target_uri = Folder(spark, source_root).uri, Folder(spark, target_root).uri
+    uris = [Folder(rows.sparkSession, root).uri for root in roots]
 
-    def copy_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        source, target = map(arrow_fs.FileSystem.from_uri, (source_uri, target_uri))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stores = list(map(arrow_fs.FileSystem.from_uri, uris))
         for batch in batches:
-            errors = [_copy(path, source, target) for path in batch["_path"].to_pylist()]
-            yield batch.drop_columns("_path").append_column("error", pa.array(errors, pa.string()))
+            for start in range(0, len(batch), FILES_PER_BATCH):
+                part = batch.slice(start, FILES_PER_BATCH)
+                results = [action(*stores, *arguments) for arguments in part["_values"].to_pylist()]
+                yield part.drop_columns("_values").append_column(name, pa.array(results, pa.string()))
 
-    spread = files.withColumn("_path", relative_path()).repartition(_task_count(spark))
-    return checkpoint(spread.mapInArrow(copy_all, f"{files.schema.toDDL()}, error string"))
+    spread = rows.repartition(_task_count(rows.sparkSession)).withColumn("_values", F.array(*values))
+    return materialize(spread.mapInArrow(run, f"{rows.schema.toDDL()}, {name} string"))
 
 
 def _task_count(spark: SparkSession) -> int:
@@ -96,19 +136,37 @@ def _entry(folder: str, info: arrow_fs.FileInfo) -> dict:
     }
 
 
-def _copy(
-    path: str, source: tuple[arrow_fs.FileSystem, str], target: tuple[arrow_fs.FileSystem, str]
-) -> str | None:
-    (source_store, source_base), (target_store, target_base) = source, target
-    destination = posixpath.join(target_base, path)
-    try:
-        target_store.create_dir(posixpath.dirname(destination))
-        with (
-            source_store.open_input_stream(posixpath.join(source_base, path), None) as reader,
-            target_store.open_output_stream(destination, None) as writer,
-        ):
+def _copy(source: Store, target: Store, source_path: str, target_path: str) -> str | None:
+    def chunks() -> Iterator[bytes]:
+        with source[0].open_input_stream(posixpath.join(source[1], source_path), None) as reader:
             while chunk := reader.read(COPY_BUFFER_BYTES):
+                yield chunk
+
+    return _replace(target, target_path, chunks())
+
+
+def _write_text(target: Store, path: str, text: str) -> str | None:
+    return _replace(target, path, [text.encode()])
+
+
+def _read_text(source: Store, path: str) -> str:
+    with source[0].open_input_stream(posixpath.join(source[1], path), None) as reader:
+        return reader.read().decode()
+
+
+def _replace(target: Store, path: str, chunks: Iterable[bytes]) -> str | None:
+    """Write a draft and rename it, so that the file is whole, old or new, at every moment. Returns any error."""
+    store, destination = target[0], posixpath.join(target[1], path)
+    folder = posixpath.dirname(destination)
+    draft = posixpath.join(folder, f".{uuid.uuid4().hex}.draft")
+    try:
+        store.create_dir(folder)
+        with store.open_output_stream(draft, None) as writer:
+            for chunk in chunks:
                 writer.write(chunk)
-    except OSError as error:
+        store.move(draft, destination)
+    except (OSError, ValueError) as error:
+        with suppress(OSError, ValueError):
+            store.delete_file(draft)
         return str(error)
     return None

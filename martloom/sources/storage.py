@@ -5,13 +5,18 @@ Nothing here deletes. What is replaced is kept, and is left to the store's reten
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
+from collections.abc import Sequence
 from contextlib import ExitStack
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import SparkSession
 
+SWAP_JOURNAL = "_incoming/swap.json"
+
 
 def escape_glob(path: str) -> str:
     """A path in the form in which Spark's readers take it literally and not as a pattern."""
@@ -46,6 +51,13 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._at(name)))
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files below a subfolder."""
+        return self._fs.getContentSummary(self._at(name)).getLength()
+
+    def is_file(self, name: str = "") -> bool:
+        return self._fs.isFile(self._at(name))
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))
         try:
@@ -79,11 +91,14 @@ class DatasetSwap:
     """Replaces datasets that other tools read at a fixed path, such as ``<root>/orders.csv``.
 
     A dataset is written in full below ``_incoming`` and only then moved into place, so a failed
-    write never touches the old one. The old one is kept below ``_previous``.
+    write never touches the old one. The old one is kept below ``_previous``. A swap is noted down before
+    its first move, and if its process is killed midway, the next one in this root finishes it.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.folder = Folder(spark, root)
+        if self.folder.exists(SWAP_JOURNAL):
+            self._finish(**json.loads(self.folder.read_text(SWAP_JOURNAL)))
         run = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
         self.incoming = f"_incoming/{run}"
         self._previous = f"_previous/{run}"
@@ -94,7 +109,17 @@ class DatasetSwap:
 
     def publish(self, *datasets: str) -> None:
         """Move the new versions into place. If any move fails, all of the old ones are put back."""
+        swap = {"incoming": self.incoming, "previous": self._previous, "datasets": datasets}
+        self.folder.create_text(SWAP_JOURNAL, json.dumps(swap))
+        self._swap(**swap)
+
+    def _finish(self, incoming: str, previous: str, datasets: Sequence[str]) -> None:
+        self._swap(incoming, previous, [name for name in datasets if self.folder.exists(f"{incoming}/{name}")])
+
+    def _swap(self, incoming: str, previous: str, datasets: Sequence[str]) -> None:
+        close_journal = partial(self.folder.move, SWAP_JOURNAL, f"{previous}/_swap.json")
         with ExitStack() as undo:
+            undo.callback(close_journal)
 
             def move(source: str, target: str) -> None:
                 self.folder.move(source, target)
@@ -102,6 +127,7 @@ class DatasetSwap:
 
             for name in datasets:
                 if self.folder.exists(name):
-                    move(name, f"{self._previous}/{name}")
-                move(f"{self.incoming}/{name}", name)
+                    move(name, f"{previous}/{name}")
+                move(f"{incoming}/{name}", name)
             undo.pop_all()
+        close_journal()

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martloom.functions.text import ends_with_any
 from martloom.session import literal_table
 from martloom.sources.files import DATA_SUFFIXES
 from martloom.sources.listing import copy_files, list_files, relative_path
@@ -14,10 +15,10 @@ from martloom.sources.storage import DatasetSwap, Folder
 from martloom.workflows.outcomes import STEP_ERRORS, describe_error, report_totals
 
 
-def dataset_files(spark: SparkSession, root: str) -> DataFrame:
-    """The files of all datasets in ``root``."""
-    datasets = [name for name in Folder(spark, root).names() if name.endswith(DATA_SUFFIXES)]
-    return list_files(spark, root, only=datasets)
+def dataset_files(spark: SparkSession, root: str, suffixes: Sequence[str] = DATA_SUFFIXES) -> DataFrame:
+    """The files of all datasets in ``root``, each with the name of its ``dataset``."""
+    files = list_files(spark, root, skip=(F.col("folder") == "") & ~ends_with_any(F.col("file_name"), suffixes))
+    return files.withColumn("dataset", F.substring_index(relative_path(), "/", 1))
 
 
 def copy_datasets(
@@ -39,27 +40,32 @@ def copy_datasets(
         raise FileNotFoundError(source.root)
     if source.root == swap.folder.root:
         raise ValueError(f"Source and target are the same: {source.root}")
-    datasets = [name for name in source.names() if name.endswith(tuple(suffixes))]
-    wanted = set(datasets) if overwrite else set(datasets) - set(swap.folder.names())
+    files = wanted = dataset_files(spark, source_root, suffixes)
+    if not overwrite and swap.folder.exists():
+        present = dataset_files(spark, target_root, suffixes).select("dataset").distinct()
+        wanted = files.join(present, "dataset", "anti")
 
-    errors = {}
-    if wanted:
-        files = list_files(spark, source_root, only=sorted(wanted))
-        copied = copy_files(files, source_root, swap.folder.path(swap.incoming))
-        dataset = F.substring_index(relative_path(), "/", 1)
-        errors = dict(copied.groupBy(dataset).agg(F.min("error")).collect())
+    # An executor puts a single file in place by itself. Only a folder needs a swap.
+    is_single = F.col("folder") == ""
+    singles = copy_files(wanted.where(is_single), source_root, target_root)
+    parts = copy_files(wanted.where(~is_single), source_root, swap.folder.path(swap.incoming))
 
-    def finish(name: str) -> tuple[str, str, str | None]:
-        if name not in wanted:
-            return name, "skipped", None
-        if errors.get(name):
-            return name, "failed", errors[name]
+    def publish(name: str, copy_error: str | None) -> tuple[str, str | None]:
         try:
-            swap.publish(name)
+            if not copy_error:
+                swap.publish(name)
         except STEP_ERRORS as error:
-            return name, "failed", describe_error(error)
-        return name, "copied", None
+            return name, describe_error(error)
+        return name, copy_error
 
-    results = literal_table(spark, map(finish, datasets), "dataset string, action string, error string")
+    folders = [publish(*row) for row in parts.groupBy("dataset").agg(F.min("error")).collect()]
+    tried = singles.select("dataset", "error").union(literal_table(spark, folders, "dataset string, error string"))
+    outcomes = tried.withColumn("action", F.when(F.isnull("error"), "copied").otherwise("failed"))
+    results = (
+        files.select("dataset")
+        .distinct()
+        .join(outcomes, "dataset", "left")
+        .select("dataset", F.coalesce("action", F.lit("skipped")).alias("action"), "error")
+    )
     report_totals("copy", results, F.col("action") != "failed")
     return results

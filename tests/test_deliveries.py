@@ -46,10 +46,12 @@ def test_order_records_are_typed_or_quarantined(spark, awkward_dir, warehouse):
         (5, 9, *NOTHING[1:]),
         (7, 3, *NOTHING[2:], "ok"),
         (8, *NOTHING),
+        (9, 1, *NOTHING[2:], '12" wide'),
+        (9, 2, *NOTHING[2:], "ab"),
         (9, 3, *NOTHING[2:], "fine"),
     ]
     quarantined = [(file_id, *NOTHING, "bad_value") for file_id in (4, 6, 8)]
-    quarantined += [(file_id, *NOTHING, "malformed") for file_id in (7, 7, 7, 9, 9)]
+    quarantined += [(file_id, *NOTHING, "malformed") for file_id in (7, 7, 7)]
     records = plans.load_order_files(spark, awkward_dir, warehouse.folder.root)
     assert_rows(records, [*[(*row, None) for row in sound], *quarantined])
     assert_rows(warehouse.read("delivered_orders"), sound)

@@ -70,7 +70,7 @@ def test_a_failed_copy_keeps_the_old_dataset_and_spares_the_others(spark, tmp_pa
     copy_files = sync.copy_files
 
     def lose_a_file_after_listing(*arguments):
-        Path(source, "a.csv/2").unlink()
+        Path(source, "a.csv/2").unlink(missing_ok=True)
         return copy_files(*arguments)
 
     monkeypatch.setattr(sync, "copy_files", lose_a_file_after_listing)
