@@ -10,7 +10,8 @@ from martloom.cli import commands
 from martloom.functions.temporal import utc_now
 from martloom.plans.catalog import PLANS
 from martloom.sources.files import DATA_SUFFIXES
-from martloom.streaming.files import POLICIES
+from martloom.sources.network import CONNECTIONS
+from martloom.sources.registry import POLICIES
 from martloom.streaming.runner import POLL_SECONDS
 from martloom.workflows.build import MODELS
 
@@ -56,6 +57,8 @@ def _loading(add: AddCommand) -> None:
     extract.add_argument("--endpoint", help="only endpoints of this name")
     extract.add_argument("--list", action="store_true", help="show the requests and send none")
     extract.add_argument("--replay", action="store_true", help="answer from api_responses")
+    extract.add_argument("--landing", help="also write each envelope to its output_file below this root")
+    extract.add_argument("--connections", type=int, default=CONNECTIONS, help="requests under way at a time")
 
     ingest = add("ingest", commands.run_ingest, _warehouse, _run_time)
     chosen = ingest.add_mutually_exclusive_group(required=True)
@@ -63,7 +66,7 @@ def _loading(add: AddCommand) -> None:
         chosen.add_argument(option)
     ingest.add_argument("--table", help="table name for --file or --endpoint")
     ingest.add_argument("--schema", help="DDL schema for --file; default: inferred")
-    ingest.add_argument("--min-rows", type=int, default=0, help="refuse a dataset with fewer rows")
+    ingest.add_argument("--min-rows", type=int, help="refuse a dataset with fewer rows")
 
     database = add("ingest-database", commands.run_ingest_database, _warehouse, _run_time)
     database.add_argument("database")
@@ -105,12 +108,14 @@ def _copying(add: AddCommand) -> None:
 
 
 def _streaming(add: AddCommand) -> None:
-    watch = add("watch", commands.run_watch, _warehouse, _polling)
+    watch = add("watch", commands.run_watch, _warehouse, _polling, _ingestion)
     watch.add_argument("folder")
     watch.add_argument("--table", required=True)
     watch.add_argument("--schema", required=True, help="DDL schema of the files")
     watch.add_argument("--pattern", default="*.parquet")
-    watch.add_argument("--policy", choices=POLICIES, default="notify")
+
+    shops = add("watch-shops", commands.run_watch_shops, _warehouse, _polling, _ingestion)
+    shops.add_argument("--data", required=True, help="folder of raw tables")
 
     live = add("live", commands.run_live, _warehouse, _polling)
     live.add_argument("--data", required=True, help="folder of raw tables")
@@ -148,10 +153,13 @@ def _raw_tables(command: ArgumentParser) -> None:
 
 
 def _polling(command: ArgumentParser) -> None:
-    command.add_argument("--interval", type=float, default=POLL_SECONDS, help="seconds between looks")
-    command.add_argument(
-        "--once", dest="interval", action="store_const", const=None, help="catch up, then stop"
-    )
+    command.add_argument("--interval", type=float, help=f"seconds between looks; usually {POLL_SECONDS}")
+    command.add_argument("--once", action="store_true", help="catch up, then stop")
+
+
+def _ingestion(command: ArgumentParser) -> None:
+    command.add_argument("--registry", help="registry file whose ingestion settings apply")
+    command.add_argument("--policy", choices=POLICIES, help="what to do with a new file; usually notify")
 
 
 def _pair(text: str) -> tuple[str, str]:

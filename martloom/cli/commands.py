@@ -6,6 +6,7 @@ import inspect
 import re
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,10 +22,11 @@ from martloom.sources.database import read_database_table
 from martloom.sources.inputs import RawInputs
 from martloom.sources.network import http_transport
 from martloom.sources.raw import RAW_SCHEMAS, stream_raw
-from martloom.sources.registry import Registry
+from martloom.sources.registry import IngestionSettings, Registry
 from martloom.sources.warehouse import Warehouse, expose
-from martloom.streaming import forecasts, orders, transit
+from martloom.streaming import forecasts, orders, shops, transit
 from martloom.streaming.files import watch_folder
+from martloom.streaming.runner import POLL_SECONDS
 from martloom.workflows import build, extract, incremental, ingest, publish, refresh, sync
 
 Command = Callable[[SparkSession, Namespace], bool]
@@ -51,8 +53,11 @@ def run_extract(spark: SparkSession, args: Namespace) -> bool:
     sources = Registry.load(args.registry).api_sources(spark) if args.registry else raw("api_sources")
     if args.list:
         return _show(rest.select_requests(sources, args.api, args.endpoint))
-    transport = rest.recorded_transport(raw("api_responses")) if args.replay else http_transport()
-    calls = extract.extract_apis(raw.warehouse, sources, transport, args.api, args.endpoint)
+    transport = rest.recorded_transport(raw("api_responses")) if args.replay else http_transport(args.connections)
+    if args.landing:
+        calls = extract.land_envelopes(raw.warehouse, sources, transport, args.landing, args.api, args.endpoint)
+    else:
+        calls = extract.extract_apis(raw.warehouse, sources, transport, args.api, args.endpoint)
     return _show(calls, failed=F.col("outcome") != "ok")
 
 
@@ -63,7 +68,8 @@ def run_ingest(spark: SparkSession, args: Namespace) -> bool:
         return _show(ingest.ingest_endpoint(warehouse, args.endpoint, args.run_time, args.table).rows)
     if args.registry:
         registry = Registry.load(args.registry)
-        return _ingest(spark, args, registry.datasets(spark), args.min_rows or registry.min_row_count)
+        min_rows = registry.ingestion.min_rows if args.min_rows is None else args.min_rows
+        return _ingest(spark, args, registry.datasets(spark), min_rows)
     if args.folder:
         return _ingest(spark, args, files.find_datasets(spark, args.folder), args.min_rows)
     return _ingest(spark, args, [files.Dataset(args.file, args.table, args.schema)], args.min_rows)
@@ -194,10 +200,18 @@ def run_status(spark: SparkSession, args: Namespace) -> bool:
 
 def run_watch(spark: SparkSession, args: Namespace) -> bool:
     """Watch a folder, and ingest or note each new file once."""
-    warehouse = Warehouse(spark, args.warehouse)
-    query = watch_folder(
-        warehouse, args.folder, args.table, args.schema, args.pattern, args.policy, args.interval
-    )
+    warehouse, settings = Warehouse(spark, args.warehouse), _ingestion_settings(args)
+    interval = None if args.once else settings.interval_seconds
+    query = watch_folder(warehouse, args.folder, args.table, args.schema, args.pattern, settings.on_new_file, interval)
+    if query:
+        query.awaitTermination()
+    return True
+
+
+def run_watch_shops(spark: SparkSession, args: Namespace) -> bool:
+    """Watch the shops' deliveries, and rebuild a shop's order summary from each good order file."""
+    deliveries = stream_raw(spark, args.data, "landing_files")
+    query = shops.keep_shop_marts(deliveries, Warehouse(spark, args.warehouse), _ingestion_settings(args), args.once)
     if query:
         query.awaitTermination()
     return True
@@ -206,7 +220,7 @@ def run_watch(spark: SparkSession, args: Namespace) -> bool:
 def run_live(spark: SparkSession, args: Namespace) -> bool:
     """Keep all live tables current as files arrive in the raw tables."""
     raw = _raw_inputs(spark, args)
-    target = (raw.warehouse, args.interval)
+    target = (raw.warehouse, None if args.once else args.interval or POLL_SECONDS)
     new_orders, envelopes, polls = (
         stream_raw(spark, args.data, table)
         for table in ("raw_orders", "forecast_envelopes", "departure_envelopes")
@@ -216,7 +230,7 @@ def run_live(spark: SparkSession, args: Namespace) -> bool:
     forecasts.keep_weather_history(envelopes, *target)
     transit.keep_departure_board(polls, *target)
     transit.keep_delay_windows(polls, *target)
-    if args.interval is not None:
+    if not args.once:
         spark.streams.awaitAnyTermination()
     return True
 
@@ -236,12 +250,19 @@ def _deliver(result: DataFrame, output: str | None) -> bool:
 
 
 def _ingest(
-    spark: SparkSession, args: Namespace, datasets: Sequence[files.Dataset], min_rows: int = 0
+    spark: SparkSession, args: Namespace, datasets: Sequence[files.Dataset], min_rows: int | None = None
 ) -> bool:
     results = ingest.ingest_datasets(Warehouse(spark, args.warehouse), datasets, args.run_time, min_rows)
     return _show(results, failed=~F.col("ok"))
 
 
+def _ingestion_settings(args: Namespace) -> IngestionSettings:
+    """The registry's settings, or else the usual ones, except where an option says otherwise."""
+    settings = Registry.load(args.registry).ingestion if args.registry else IngestionSettings()
+    options = {"on_new_file": args.policy, "interval_seconds": args.interval}
+    return replace(settings, **{name: value for name, value in options.items() if value is not None})
+
+
 def _raw_inputs(spark: SparkSession, args: Namespace) -> RawInputs:
     return RawInputs(Warehouse(spark, args.warehouse), args.data, dict(args.input))
 

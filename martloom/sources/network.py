@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import heapq
 import logging
 import os
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
+from collections import defaultdict, deque
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from datetime import datetime, timezone
 from http.client import HTTPException
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -24,8 +27,9 @@ from martloom.sources.rest import Transport
 Sender = Callable[[urllib.request.Request, float], tuple[int, str | None]]
 
 TIMEOUT_SECONDS = 30
+CONNECTIONS = 16
 ANSWER_SCHEMA = (
-    "source string, endpoint string, url string, method string,"
+    "source string, endpoint string, url string, method string, position int, output_file string,"
     " fetched_at timestamp_ntz, http_status bigint, body string"
 )
 
@@ -62,24 +66,29 @@ def send_request(request: urllib.request.Request, timeout: float) -> tuple[int,
         return error.code, None
 
 
-def paced(requests: Iterable[Mapping], connections: int) -> Iterator[Mapping]:
-    """Hold each request back until one of ``connections`` may call its source again."""
-    free_at: dict[str, float] = {}
+def paced(requests: Iterable[Mapping]) -> Iterator[Mapping]:
+    """Serve whichever source is due, so that one source's limit holds back only its own requests."""
+    queues: dict[str, deque] = defaultdict(deque)
     for request in requests:
-        source, limit = request["source"], request["requests_per_minute"]
-        if source in free_at:
-            time.sleep(max(free_at[source] - time.monotonic(), 0))
-        if limit:
-            free_at[source] = time.monotonic() + 60 * connections / limit
+        queues[request["source"]].append(request)
+    due = [(0.0, turn, queue) for turn, queue in enumerate(queues.values())]
+    while due:
+        moment, turn, queue = heapq.heappop(due)
+        if (wait := moment - time.monotonic()) > 0:
+            time.sleep(wait)
+        request = queue.popleft()
+        if queue:
+            limit = request["requests_per_minute"]
+            heapq.heappush(due, (time.monotonic() + (60 / limit if limit else 0), turn, queue))
         yield request
 
 
 def http_transport(
-    connections: int = 16, timeout: float = TIMEOUT_SECONDS, send: Sender = send_request
+    connections: int = CONNECTIONS, timeout: float = TIMEOUT_SECONDS, send: Sender = send_request
 ) -> Transport:
     """A transport with at most ``connections`` requests under way at a time.
 
-    Each connection keeps to its share of a source's ``requests_per_minute``. A request that cannot be
+    A source with a ``requests_per_minute`` is called from one connection only. A request that cannot be
     sent or times out gets a null status and affects no other. Spark repeats the requests of a task
     that it has to retry, so endpoints must bear being called twice.
     """
@@ -90,11 +99,12 @@ def http_transport(
 
         def answer_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = (row for batch in batches for row in batch.to_pylist())
-            for row in paced(rows, connections):
+            for row in paced(rows):
                 # One answer per batch, so that a task never holds more than one body.
                 yield pa.RecordBatch.from_pylist([_answer(row, send, timeout)], schema)
 
-        return requests.repartition(connections).mapInArrow(answer_all, ANSWER_SCHEMA)
+        spread = F.when(F.coalesce("requests_per_minute", F.lit(0)) <= 0, F.col("position"))
+        return requests.repartition(connections, "source", spread).mapInArrow(answer_all, ANSWER_SCHEMA)
 
     return transport
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from martloom.sources.storage import escape_glob
 
@@ -102,11 +103,20 @@ def read_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[table]).parquet(f"{escape_glob(data_dir)}/{table}.parquet")
 
 
+def file_stream_reader(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:
+    """A reader of arriving files that takes each one, however old its modification time.
+
+    By default Spark silently passes over files dated a week before the newest one it has seen, as
+    those of a backfill or a restore are.
+    """
+    return spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="365000d")
+
+
 def stream_raw(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 10_000
 ) -> DataFrame:
     """A raw table as a stream of its present and future files."""
-    reader = spark.readStream.schema(RAW_SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream_reader(spark, RAW_SCHEMAS[table], files_per_batch)
     # Written as a pattern, the path may name a single file as well as a folder.
     return reader.parquet(f"{escape_glob(data_dir)}/{{{table}.parquet}}")
 

@@ -22,13 +22,39 @@ try:
 except ImportError:
     yaml = None
 
+POLICIES = ("notify", "auto_ingest", "ignore")
+
+
+@dataclass(frozen=True)
+class IngestionSettings:
+    """What to do with a new file, how often to look for one, and when it has too few rows to be loaded."""
+
+    on_new_file: str = "notify"
+    interval_seconds: float = 60
+    check_empty_files: bool = True
+    min_row_count: int = 1
+
+    def __post_init__(self) -> None:
+        if self.on_new_file not in POLICIES:
+            raise ValueError(f"on_new_file must be one of {', '.join(POLICIES)}")
+
+    @classmethod
+    def from_section(cls, section: Mapping) -> IngestionSettings:
+        given = {**section, **(section.get("watch") or {}), **(section.get("quality_checks") or {})}
+        return cls(**{field.name: given[field.name] for field in fields(cls) if field.name in given})
+
+    @property
+    def min_rows(self) -> int:
+        """The fewest rows with which a file may replace its table."""
+        return max(self.min_row_count, int(self.check_empty_files))
+
 
 @dataclass(frozen=True)
 class Registry:
     """The sections of a registry file. A source is off unless it says ``enabled: true``."""
 
     sources: Mapping[str, Mapping[str, Mapping]]
-    ingestion: Mapping[str, Mapping]
+    ingestion: IngestionSettings
 
     @classmethod
     def load(cls, path: str) -> Registry:
@@ -39,12 +65,7 @@ class Registry:
             sections = yaml.safe_load(text)
         else:
             raise ImportError("A YAML registry needs PyYAML; a JSON one does not")
-        return cls(sections["sources"], sections.get("ingestion") or {})
-
-    @property
-    def min_row_count(self) -> int:
-        """The fewest rows with which a dataset may replace its table."""
-        return (self.ingestion.get("quality_checks") or {}).get("min_row_count", 0)
+        return cls(sections["sources"], IngestionSettings.from_section(sections.get("ingestion") or {}))
 
     def api_sources(self, spark: SparkSession) -> DataFrame:
         """All APIs, in the shape of the raw table ``api_sources``."""

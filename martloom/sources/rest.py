@@ -39,7 +39,7 @@ def select_requests(
     """
     chosen = sources.where(is_enabled() if api is None else F.col("source") == api)
     entry = F.col("entry")
-    entries = chosen.withColumn("entry", F.explode("endpoints")).where(entry.isNotNull())
+    entries = chosen.select("*", F.posexplode("endpoints").alias("position", "entry")).where(entry.isNotNull())
     if endpoint is not None:
         entries = entries.where(entry["name"] == endpoint)
     auth = F.coalesce(
@@ -55,6 +55,8 @@ def select_requests(
         auth[1].alias("auth_prefix"),
         "auth_env_var",
         "requests_per_minute",
+        "position",
+        entry["output_file"].alias("output_file"),
     )
 
 
@@ -85,7 +87,7 @@ def call_endpoints(requests: DataFrame, transport: Transport) -> DataFrame:
     answered = transport(requests.where(supported)).withColumn("outcome", response_outcome())
     refused = requests.where(~supported).withColumn("outcome", F.lit("bad_method"))
     return answered.unionByName(refused, allowMissingColumns=True).select(
-        *ENDPOINT_KEY, "url", "method", "outcome", "fetched_at", "http_status", "body"
+        *ENDPOINT_KEY, "url", "method", "position", "output_file", "outcome", "fetched_at", "http_status", "body"
     )
 
 
@@ -101,15 +103,11 @@ def wrap_responses(successes: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def envelope_lines(envelopes: DataFrame) -> DataFrame:
-    """Envelopes as JSON lines in the column ``value``, with ``data`` nested and not quoted."""
-    fields = F.struct(*[name for name in envelopes.columns if name != "data"])
-    return envelopes.select(json_text.nest_json(fields, "data", F.col("data")).alias("value"))
-
-
-def envelope_origin() -> Column:
-    """The ``source`` and ``endpoint`` that one of the ``envelope_lines`` came from."""
-    return json_text.read_json(F.col("value"), "source string, endpoint string")
+def envelope_lines(envelopes: DataFrame, *beside: str) -> DataFrame:
+    """Envelopes as JSON lines in the column ``value``, with ``data`` nested and not quoted, after the
+    columns to keep ``beside`` them."""
+    fields = F.struct(*[name for name in envelopes.columns if name not in ("data", "output_file")])
+    return envelopes.select(*beside, json_text.nest_json(fields, "data", F.col("data")).alias("value"))
 
 
 def summarize_attempts(responses: DataFrame) -> DataFrame:

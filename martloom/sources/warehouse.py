@@ -10,6 +10,9 @@ which folders make up each table::
 Readers follow the highest number. One commit can switch several tables together, along with marks
 that record how far a job has got. No file is ever changed or removed. One application at a time
 should write to a warehouse; any number may read.
+
+A table with keys is changed by adding a folder with just the new rows of some keys. Reading it leaves
+out the older rows of those keys, so a change costs as much as it has rows, whatever the table's size.
 """
 
 from __future__ import annotations
@@ -20,10 +23,11 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from pathlib import PurePosixPath
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martloom.session import new_folder
@@ -31,6 +35,12 @@ from martloom.sources.storage import Folder, escape_glob
 
 PARTITION = "warehouse_part"
 
+# The rows of a table with keys also say which write they are from, and whether they only clear their key.
+WRITE, CLEARS = "warehouse_write", "warehouse_clears"
+
+# Beyond this many folders, a table's recent ones are due to be rewritten as one.
+MAX_FOLDERS = 16
+
 
 class WriteConflict(RuntimeError):
     """Something else changed a table or mark after this transaction had begun."""
@@ -47,6 +57,8 @@ class StoredTable:
     folders: dict[str, str]
     format: str = "parquet"
     grows: bool = False
+    keys: list[str] = field(default_factory=list)
+    writes: int = 0
 
     @property
     def struct(self) -> StructType:
@@ -76,9 +88,21 @@ class Snapshot:
         if name not in self:
             raise KeyError(f"No table {name!r} in {self.folder.root}")
         table = self.tables[name]
-        wanted = table.folders if partitions is None else table.folders.keys() & set(partitions)
-        paths = [escape_glob(self.folder.path(table.folders[key])) for key in sorted(wanted)]
-        return self.spark.read.schema(table.struct).format(table.format).load(paths)
+        return self._current_rows(table, table.folders if partitions is None else partitions).drop(WRITE, CLEARS)
+
+    def _current_rows(self, table: StoredTable, parts: Iterable[str], clearing: bool = False) -> DataFrame:
+        """The rows of some folders, oldest first, that no later one of them replaces."""
+        paths = [escape_glob(self.folder.path(table.folders[part])) for part in parts]
+        if not table.keys:
+            return self.spark.read.load(paths, table.format, table.struct)
+        schema = table.struct.add(WRITE, "long").add(CLEARS, "boolean")
+        rows = self.spark.read.load(paths, table.format, schema)
+        if paths[1:]:
+            key = F.struct(*table.keys)
+            later = self.spark.read.load(paths[1:], table.format, schema)
+            newest = later.groupBy(key.alias("_key")).agg(F.max(WRITE).alias("_write"))
+            rows = rows.join(newest, (key == F.col("_key")) & (F.col(WRITE) < F.col("_write")), "anti")
+        return rows if clearing else rows.where(F.col(CLEARS).isNull())
 
     def unused_folders(self) -> Iterator[str]:
         """The paths that hold no part of these tables: replaced ones, and failed or unfinished writes."""
@@ -112,26 +136,43 @@ class Transaction(Snapshot):
         self.tables[name] = replace(table, folders={**table.folders, target: target}, grows=True)
         return self.read(name, [target])
 
-    def compact(self, name: str) -> None:
-        """Rewrite the many small appends of a growing table as one folder of well-sized files."""
-        rows, table = self.read(name), self.tables[name]
-        if not table.grows:
-            raise ValueError(f"Table {name!r} is not made of appends")
-        self.tables[name] = replace(table, folders={})
-        self.append(name, rows.hint("rebalance"))
-
-    def replace_partitions(
-        self, name: str, df: DataFrame, partition: Column, cleared: Iterable[str] = ()
-    ) -> DataFrame:
-        """Replace the partitions in which ``df`` has rows, and empty the other ``cleared`` ones.
-
-        ``partition`` is a non-null number or date. Returns the stored new rows.
+    def upsert(self, name: str, df: DataFrame, keys: Sequence[str], cleared: DataFrame | None = None) -> DataFrame:
+        """Let the rows of ``df`` replace all stored rows with the same ``keys``, and return them as stored.
+        The keys in ``cleared`` lose their stored rows too, whether or not they get new ones."""
+        table, target = self._table_for(name, df), self._new_target(name)
+        if table.folders and table.keys != list(keys):
+            raise ValueError(f"Table {name!r} has the keys {table.keys}, not {list(keys)}")
+        if cleared is not None and table.folders:
+            df = df.unionByName(cleared.select(*keys, F.lit(True).alias(CLEARS)), allowMissingColumns=True)
+        df.withColumn(WRITE, F.lit(table.writes).cast("bigint")).write.parquet(self.folder.path(target))
+        folders = {**table.folders, target: target}
+        self.tables[name] = replace(table, folders=folders, keys=list(keys), writes=table.writes + 1)
+        stored = self.read(name, [target])
+        self.compact(name, if_due=True)
+        return stored
+
+    def compact(self, name: str, if_due: bool = False) -> None:
+        """Rewrite a table's many small appends or upserts as one folder of well-sized files.
+
+        With ``if_due`` this waits until there are too many folders, and spares the old ones that outweigh
+        all after them. A row is then rewritten only when the data around it has doubled.
         """
-        table = self._table_for(name, df)
-        written = self._write_partitioned(name, df.withColumn(PARTITION, partition))
-        kept = {key: table.folders[key] for key in table.folders.keys() - set(cleared)}
-        self.tables[name] = replace(table, folders={**kept, **written})
-        return self.read(name, written)
+        table = self.tables[name]
+        if not (table.grows or table.keys):
+            raise ValueError(f"Table {name!r} is not made of appends or upserts")
+        parts, spared = list(table.folders), 0
+        if if_due:
+            if len(parts) <= MAX_FOLDERS:
+                return
+            sizes = [self.folder.size(table.folders[part]) for part in parts]
+            while spared < len(parts) - 2 and sizes[spared] > sum(sizes[spared + 1 :]):
+                spared += 1
+        target = self._new_target(name)
+        rows = self._current_rows(table, parts[spared:], clearing=spared > 0).hint("rebalance")
+        ordered = rows.sortWithinPartitions(*table.keys) if table.keys else rows
+        ordered.write.format(table.format).save(self.folder.path(target))
+        kept = {part: table.folders[part] for part in parts[:spared]}
+        self.tables[name] = replace(table, folders={**kept, target: target})
 
     def route(self, df: DataFrame, table: Column, columns: Mapping[str, Sequence[str]]) -> None:
         """Replace several tables in one pass: ``table`` names the one that each row goes to, and

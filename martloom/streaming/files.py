@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+import fnmatch
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martloom.functions.numbers import zero_fill
 from martloom.functions.temporal import clock_time, utc_now
+from martloom.functions.text import matches
+from martloom.operators.nested import union_all
 from martloom.sources.files import STRICT_OPTIONS, suffix_of
-from martloom.sources.storage import escape_glob
+from martloom.sources.listing import HIDDEN_PREFIXES, list_files, relative_path, visible_copies
+from martloom.sources.raw import file_stream_reader
+from martloom.sources.registry import POLICIES
+from martloom.sources.storage import Folder, escape_glob
 from martloom.sources.warehouse import Transaction, Warehouse
 from martloom.streaming.runner import POLL_SECONDS, Interval, start_stream
 from martloom.workflows.ingest import AUDIT_TABLE
 
-POLICIES = ("notify", "auto_ingest", "ignore")
 NOTICES_TABLE = "file_notices"
 LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -41,7 +48,7 @@ def watch_folder(
         raise ValueError(f"Unknown policy {policy!r} or file type {pattern!r}")
     if policy == "ignore":
         return None
-    spark, suffix = warehouse.spark, suffix_of(pattern)
+    spark, suffix, name = warehouse.spark, suffix_of(pattern), f"{table}.{policy}"
 
     def notify(transaction: Transaction, files: DataFrame) -> None:
         seen_at = clock_time(utc_now()).alias("seen_at")
@@ -49,11 +56,11 @@ def watch_folder(
 
     def ingest(transaction: Transaction, files: DataFrame) -> None:
         # A batch holds at most `files_per_batch` paths.
-        paths = [escape_glob(row.path) for row in files.select("path").collect()]
+        paths = [escape_glob(row[0]) for row in files.where("size > 0").select("copy").collect()]
         rows = spark.read.load(paths, suffix.lstrip("."), schema, **STRICT_OPTIONS[suffix])
         transaction.append(table, rows)
-        counts = rows.groupBy("_metadata.file_path").count()
-        audit = files.join(counts, "file_path", "left").select(
+        copy = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("copy")
+        audit = files.join(rows.groupBy(copy).count(), "copy", "left").select(
             clock_time(utc_now()).alias("loaded_at"),
             F.substring_index("path", "/", -1).alias("file_name"),
             F.lit(table).alias("table_name"),
@@ -61,15 +68,47 @@ def watch_folder(
         )
         transaction.append(AUDIT_TABLE, audit.coalesce(1))
 
+    handle = ingest if policy == "auto_ingest" else notify
+
+    def sweep(transaction: Transaction) -> None:
+        for files in _overlooked_files(transaction, f"{name}.overlooked", folder, pattern, files_per_batch):
+            handle(transaction, visible_copies(files, folder) if handle is ingest else files)
+
+    def apply(transaction: Transaction, batch: DataFrame) -> None:
+        files = batch.where(F.col("path").isNotNull())
+        if (table if handle is ingest else NOTICES_TABLE) not in transaction or not files.isEmpty():
+            handle(transaction, files)
+        sweep(transaction)
+
     # Streaming the listing, not the rows, lets a file without rows be audited too.
     arrivals = (
-        spark.readStream.format("binaryFile")
-        .schema(LISTING_SCHEMA)
-        .options(pathGlobFilter=pattern, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-        # By default Spark passes over files dated a week before the newest one it has seen.
-        .option("maxFileAge", "36500d")
-        .load(escape_glob(folder))
-        .select("path", "_metadata.file_path", F.col("length").alias("size"))
+        file_stream_reader(spark, LISTING_SCHEMA, files_per_batch)
+        .load(escape_glob(folder), "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
+        .select("path", F.col("path").alias("copy"), F.col("length").alias("size"))
+    )
+    # A clock's rows start a batch, and with it a sweep, even when Spark sees no new file.
+    ticks = spark.readStream.load(format="rate", rowsPerSecond=1, numPartitions=1)
+    query = start_stream(name, union_all([arrivals, ticks]), warehouse, apply, interval)
+    if interval is None:
+        with warehouse.transaction() as transaction:
+            sweep(transaction)
+    return query
+
+
+def _overlooked_files(
+    transaction: Transaction, seen_table: str, folder: str, pattern: str, files_per_batch: int
+) -> Iterator[DataFrame]:
+    """Batches of the new matching files that Spark's file source never offers: empty ones, and those with
+    a hidden name. Each batch is noted in ``seen_table``. Hidden folders, where writers work, stay out."""
+    location, name = Folder(transaction.spark, folder), F.col("file_name")
+    hidden = f"(^|/)[{''.join(HIDDEN_PREFIXES)}]"
+    files = (
+        list_files(transaction.spark, folder, skip=F.col("is_folder") & name.rlike(hidden))
+        .where(matches(name, fnmatch.translate(pattern)) & (name.rlike(hidden) | (F.col("size") == 0)))
+        .withColumn("path", F.concat(F.lit(location.path("")), relative_path()))
     )
-    apply = ingest if policy == "auto_ingest" else notify
-    return start_stream(f"{table}.{policy}", arrivals, warehouse, apply, interval)
+    while True:
+        new = files.join(transaction.read(seen_table), "path", "anti") if seen_table in transaction else files
+        if new.isEmpty():
+            return
+        yield transaction.append(seen_table, new.select(*files.columns).limit(files_per_batch))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martloom.models.weather import DAILY_MEASURES, DAY_KEY, READING_ORDER, daily_readings
+from martloom.models.weather import DAILY_MEASURES, DAY_KEY, LOCATION, READING_ORDER, daily_readings
 from martloom.operators.quality import all_filled
 from martloom.sources.keyed import KeyedTable
 from martloom.sources.warehouse import Warehouse
@@ -21,7 +21,7 @@ def keep_weather_history(
 ) -> StreamingQuery:
     """Keep the newest reading of every location and date in ``weather_history``, along with the time
     at which that date was first forecast. A late, older forecast replaces nothing."""
-    history = KeyedTable(WEATHER_HISTORY, _keep_newest, "unix_date(forecast_date)", min_width=7)
+    history = KeyedTable(WEATHER_HISTORY, ["forecast_date", *LOCATION], _keep_newest)
     readings = (
         daily_readings(envelopes)
         .where(all_filled(DAY_KEY))

@@ -25,7 +25,7 @@ def keep_daily_revenue(
     orders: DataFrame, warehouse: Warehouse, interval: Interval = POLL_SECONDS
 ) -> StreamingQuery:
     """Keep ``daily_revenue`` equal to the orders and revenue of each order's current version."""
-    versions = KeyedTable(f"{DAILY_REVENUE}_orders", current_orders, "order_id")
+    versions = KeyedTable(f"{DAILY_REVENUE}_orders", ["order_id"], current_orders)
     measures = {
         "total_orders": F.lit(1),
         "completed_orders": is_completed().cast("int"),
@@ -46,7 +46,7 @@ def keep_customer_segments(
 ) -> StreamingQuery:
     """Keep the orders, revenue and segment of every one of the static ``customers`` current in
     ``customer_segments``. Orders of other customers are ignored."""
-    segments = KeyedTable(CUSTOMER_SEGMENTS, _add_customer_totals, "customer_id")
+    segments = KeyedTable(CUSTOMER_SEGMENTS, ["customer_id"], _add_customer_totals)
     known = customers.select("customer_id")
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:

@@ -26,13 +26,13 @@ def adjust_totals(
 
     A replaced row is taken out of the sums that it was in, even if its key has changed, and a key
     whose sums all fall to zero disappears. Measures must be exact numbers, so that adding and
-    taking away leave no residue. The first key is a date or time.
+    taking away leave no residue.
     """
     add_up = partial(_add_up, keys=keys, measures=list(measures))
     weighted = signed.select(
         *keys, *[(F.col("sign") * value).alias(name) for name, value in measures.items()]
     )
-    totals = KeyedTable(table, add_up, f"unix_date(to_date({keys[0]}))", min_width=365)
+    totals = KeyedTable(table, keys, add_up)
     totals.merge(transaction, checkpoint(add_up(weighted)))
 
 

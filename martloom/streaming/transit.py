@@ -46,14 +46,12 @@ def keep_departure_board(
     remembered too, so that a late, older one cannot refill a cleared board.
     """
     keep_newest = partial(latest_per_key, keys=["site_id"], recency=transit.POLL_ORDER)
-    newest = KeyedTable(f"{DEPARTURE_BOARD}_polls", keep_newest, "site_id", min_width=100_000)
+    newest = KeyedTable(f"{DEPARTURE_BOARD}_polls", ["site_id"], keep_newest)
 
     def apply(transaction: Transaction, batch: DataFrame) -> None:
         merge = newest.merge(transaction, checkpoint(keep_newest(batch)))
         board = transit.stage_sightings(merge.after).select(*BOARD_COLUMNS)
-        transaction.replace_partitions(
-            DEPARTURE_BOARD, board, newest.partition(transaction), merge.ranges
-        )
+        transaction.upsert(DEPARTURE_BOARD, board, ["site_id"], cleared=merge.before)
 
     listed = polls.where(F.col("data.departures").isNotNull())
     needed = listed.select("site_id", *transit.POLL_ORDER, "data")
@@ -71,12 +69,7 @@ def keep_delay_windows(
 
     Each departure counts as it was last seen; a newer sighting takes the older one out again.
     """
-    departures = KeyedTable(
-        f"{DELAY_WINDOWS}_departures",
-        transit.last_sightings,
-        "unix_date(to_date(scheduled)) * 24L + hour(scheduled)",
-        min_width=1,
-    )
+    departures = KeyedTable(f"{DELAY_WINDOWS}_departures", transit.DEPARTURE_KEY, transit.last_sightings)
     seconds = seconds_between(F.col("scheduled"), F.col("expected"))
     measures = {
         "departures": F.lit(1),

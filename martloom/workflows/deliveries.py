@@ -42,10 +42,7 @@ def load_deliveries(warehouse: Warehouse, files: DataFrame, run_time: datetime)
         current = latest_per_key(audit, TARGET, deliveries.DELIVERY_ORDER).select("file_id", "table_name")
         arriving = materialize(current.join(new, "file_id", "semi"))
         rows = deliveries.delivered_rows(lookup(files, arriving, ["file_id"], "inner"))
-        parts = [rows.select(*TARGET, "file_id", "position", "record")]
-        if ROWS_TABLE in transaction:
-            parts.append(lookup(transaction.read(ROWS_TABLE), current, ["file_id"], "semi"))
-        transaction.replace(ROWS_TABLE, union_all(parts))
+        transaction.upsert(ROWS_TABLE, rows.select(*TARGET, "file_id", "position", "record"), TARGET)
     report_totals("deliveries", outcomes, loaded)
     return outcomes
 

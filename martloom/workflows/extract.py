@@ -6,14 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martloom.functions import json_text
+from martloom.functions.temporal import parse_utc_instant
 from martloom.operators.versions import first_per_key
 from martloom.session import materialize
 from martloom.sources import rest
+from martloom.sources.listing import read_texts, write_texts
 from martloom.sources.warehouse import Warehouse
 from martloom.workflows.outcomes import report_totals
 
 CALLS_TABLE = "api_calls"
 ARCHIVE_TABLE = "api_envelope_archive"
+LANDED_TABLE = "landed_envelopes"
+LANDING_RUN = "landed_envelopes.run"
+
+# An empty, "." or ".." segment, with which a path could leave its root or name a file in two ways.
+UNSAFE_SEGMENT = r"(\A|/)\.{0,2}(/|\z)"
 
 
 def extract_apis(
@@ -33,12 +40,8 @@ def extract_apis(
     requests = rest.select_requests(sources, api, endpoint)
     with warehouse.transaction() as transaction:
         calls = transaction.replace(CALLS_TABLE, rest.call_endpoints(requests, transport))
-        lines = rest.envelope_lines(rest.wrap_responses(calls.where(ok)))
-        if rest.ENVELOPES_TABLE in transaction:
-            renewed = calls.where(ok).select(F.struct(*rest.ENDPOINT_KEY).alias("origin"))
-            earlier = transaction.read(rest.ENVELOPES_TABLE).withColumn("origin", rest.envelope_origin())
-            lines = lines.unionByName(earlier.join(renewed, "origin", "anti").drop("origin"))
-        transaction.replace(rest.ENVELOPES_TABLE, lines, "text")
+        lines = rest.envelope_lines(rest.wrap_responses(calls.where(ok)), *rest.ENDPOINT_KEY)
+        transaction.upsert(rest.ENVELOPES_TABLE, lines, rest.ENDPOINT_KEY)
     report_totals("extract", calls, ok)
     return calls.select(
         *rest.ENDPOINT_KEY,
@@ -50,6 +53,45 @@ def extract_apis(
     )
 
 
+def land_envelopes(
+    warehouse: Warehouse,
+    sources: DataFrame,
+    transport: rest.Transport,
+    root: str,
+    api: str | None = None,
+    endpoint: str | None = None,
+) -> DataFrame:
+    """Extract as ``extract_apis`` does, and let the executors write each envelope to its endpoint's
+    ``output_file`` below ``root``. Returns each call's ``outcome``, which may also be ``bad_output_file`` or
+    ``write_failed``. A call that fails in any way leaves the earlier file as it was.
+
+    Where endpoints share a file, the last source and then the last in its list gets it. The files written
+    are read back, and each replaces its row in ``landed_envelopes``.
+    """
+    extract_apis(warehouse, sources, transport, api, endpoint)
+    path, outcome = F.col("output_file"), F.col("outcome")
+    calls = warehouse.read(CALLS_TABLE).withColumn(
+        "outcome",
+        F.when(outcome != "ok", outcome)
+        .when(F.isnull("url"), "no_response")
+        .when(~path.rlike(UNSAFE_SEGMENT), outcome)
+        .otherwise("bad_output_file"),
+    )
+    winners = first_per_key(calls.where(outcome == "ok"), ["output_file"], [F.desc("source"), F.desc("position")])
+    envelopes = rest.envelope_lines(rest.wrap_responses(winners, "output_file"), "output_file")
+    written = write_texts(envelopes, root, path, F.col("value")).drop("value")
+    with warehouse.transaction() as transaction:
+        run = transaction.marks[LANDING_RUN] = transaction.marks.get(LANDING_RUN, 0) + 1
+        files = read_texts(written.where(F.isnull("error")), root, path)
+        transaction.upsert(LANDED_TABLE, _landed_rows(files, run), ["output_file"])
+    unwritten = (outcome == "ok") & F.isnotnull("error")
+    results = calls.join(written, "output_file", "left").select(
+        *rest.ENDPOINT_KEY, path, F.when(unwritten, "write_failed").otherwise(outcome).alias("outcome")
+    )
+    report_totals("land", results, outcome == "ok")
+    return results
+
+
 def archive_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     """Store every successful response as a JSON envelope, once, and return the envelopes."""
     successes = responses.where(rest.response_outcome() == "ok")
@@ -58,3 +100,19 @@ def archive_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     with warehouse.transaction() as transaction:
         transaction.replace(ARCHIVE_TABLE, rest.envelope_lines(envelopes), "text")
     return envelopes
+
+
+def _landed_rows(files: DataFrame, run: int) -> DataFrame:
+    """``data`` is cut out of the text and not parsed, so that it keeps every digit and repeated key."""
+    head = F.concat(F.substring_index("content", ',"data":', 1), F.lit("}"))
+    fields = json_text.read_json(head, "source string, endpoint string, url string, extracted_at string, record_count bigint")
+    return (
+        files.withColumn("fields", fields)
+        .select(
+            "output_file",
+            F.lit(run).cast("bigint").alias("run_no"),
+            "fields.*",
+            F.regexp_extract("content", r'(?s),"data":(.*)\}\z', 1).alias("data"),
+        )
+        .withColumn("extracted_at", parse_utc_instant(F.col("extracted_at")))
+    )

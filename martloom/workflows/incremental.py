@@ -35,10 +35,6 @@ def _keep_each_row_once(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*DELIVERY_COLUMNS).agg(F.max("copies").alias("copies"))
 
 
-def _keep_first_sighting(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("order_id", "customer_id").agg(F.min("merge_no").alias("merge_no"))
-
-
 def _add_summaries(rows: DataFrame) -> DataFrame:
     return rows.groupBy("customer_id").agg(
         *[total(name).alias(name) for name in ("total_orders", *commerce.STATUS_COUNTS)],
@@ -50,11 +46,9 @@ def _add_summaries(rows: DataFrame) -> DataFrame:
     )
 
 
-CURRENT_ORDERS = KeyedTable("current_orders", _keep_current_versions, "order_id")
-QUARANTINE = KeyedTable(
-    "orders_without_id", _keep_each_row_once, "unix_date(to_date(ingested_at))", min_width=7
-)
-RUNNING_SUMMARY = KeyedTable("running_orders_summary", _add_summaries, "customer_id")
+CURRENT_ORDERS = KeyedTable("current_orders", ["order_id"], _keep_current_versions)
+QUARANTINE = KeyedTable("orders_without_id", ["ingested_at", *commerce.ORDER_DETAILS], _keep_each_row_once)
+RUNNING_SUMMARY = KeyedTable("running_orders_summary", ["customer_id"], _add_summaries)
 
 
 def upsert_orders(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
@@ -78,16 +72,11 @@ def upsert_orders(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
 
 
 def first_seen_orders(transaction: Transaction, orders: DataFrame, table: str) -> DataFrame:
-    """``(customer_id, total_orders)``, with 1 for every order that ``table`` did not yet know under
+    """``(customer_id, total_orders)``, counting the orders that ``table`` did not yet know under
     that customer. Remembering them there keeps distinct counts exact from batch to batch."""
-    merge_no = transaction.marks[f"{table}.merges"] = transaction.marks.get(f"{table}.merges", 0) + 1
-    pairs = orders.where(F.col("order_id").isNotNull()).select(
-        "order_id", "customer_id", F.lit(merge_no).cast("bigint").alias("merge_no")
-    )
-    known = KeyedTable(table, _keep_first_sighting, "order_id").merge(transaction, pairs).after
-    return known.where(F.col("merge_no") == merge_no).select(
-        "customer_id", F.lit(1).cast("bigint").alias("total_orders")
-    )
+    pairs = orders.where(F.col("order_id").isNotNull()).select("order_id", "customer_id")
+    known = KeyedTable(table, pairs.columns, lambda rows: rows.distinct()).merge(transaction, pairs)
+    return known.signed().groupBy("customer_id").agg(F.sum("sign").alias("total_orders"))
 
 
 def refresh_summary(

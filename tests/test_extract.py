@@ -28,7 +28,7 @@ def registry(spark, *endpoints, auth="none", variable="SHOP_SECRET", enabled=Tru
 
 
 def stored_envelopes(warehouse, table=rest.ENVELOPES_TABLE):
-    return [json.loads(line) for (line,) in warehouse.read(table).collect()]
+    return [json.loads(line) for (line,) in warehouse.read(table).select("value").collect()]
 
 
 @pytest.mark.parametrize(
@@ -73,10 +73,10 @@ def test_the_sender_decodes_bodies_and_reports_error_statuses(monkeypatch):
 def test_a_connection_waits_only_between_calls_to_a_source_with_a_limit(monkeypatch):
     waits = []
     monkeypatch.setattr(network, "time", SimpleNamespace(monotonic=lambda: sum(waits), sleep=waits.append))
-    limits = [("slow", 30), ("free", None), ("fast", 240), ("free", None), ("fast", 240), ("slow", 30)]
+    limits = [("slow", 30), ("slow", 30), ("fast", 240), ("fast", 240), ("free", None), ("free", None)]
     requests = [{"source": source, "requests_per_minute": limit} for source, limit in limits]
-    assert list(network.paced(requests, connections=4)) == requests
-    assert waits == [1, 7]
+    sent = [(request["source"], sum(waits)) for request in network.paced(requests)]
+    assert sent == [("slow", 0), ("fast", 0), ("free", 0), ("free", 0), ("fast", 0.25), ("slow", 2)]
 
 
 def test_each_endpoint_is_called_once_and_fails_alone(spark, warehouse, tmp_path):
@@ -130,3 +130,25 @@ def test_archived_envelopes_nest_their_payload(spark, warehouse):
     expected = [{**row.asDict(), "data": json.loads(row.data)} for row in sorted(returned.collect())]
     stored = stored_envelopes(warehouse, extract.ARCHIVE_TABLE)
     assert sorted(stored, key=lambda envelope: envelope["fetch_id"]) == expected
+
+
+def test_envelopes_land_at_their_files_and_a_failure_leaves_the_earlier_file(spark, warehouse, tmp_path):
+    root = tmp_path / "landing"
+    (root / "taken" / "by a folder").mkdir(parents=True)
+    files = {"a": "api/_a.json", "b": "b.json", "c": "b.json", "up": "../up.json", "none": None, "t": "taken"}
+    sources = registry(spark, *[{**endpoint(name), "output_file": path} for name, path in files.items()])
+
+    def run(day, **bodies):
+        answers = [response(1, "shop", name, day, bodies.get(name, "null")) for name in files]
+        transport = rest.recorded_transport(raw_table(spark, "api_responses", answers))
+        return dict(rows_of(extract.land_envelopes(warehouse, sources, transport, str(root)), "endpoint", "outcome"))
+
+    run("2026-03-01", a='[1,\n {"data": 2}]')
+    outcomes = run("2026-03-02", a="[cut", c='"third"')
+    assert [outcomes[name] for name in files] == ["bad_json", "ok", "ok", *["bad_output_file"] * 2, "write_failed"]
+    assert rows_of(warehouse.read(extract.LANDED_TABLE), "output_file", "run_no", "endpoint", "data") == [
+        ("api/_a.json", 1, "a", '[1,{"data": 2}]'),
+        ("b.json", 2, "c", '"third"'),
+    ]
+    landed = {path.name: json.loads(path.read_text())["data"] for path in root.rglob("*") if path.is_file()}
+    assert landed == {"_a.json": [1, {"data": 2}], "b.json": "third"} and not (tmp_path / "up.json").exists()

@@ -182,3 +182,37 @@ def test_a_database_table_is_read_whole_over_any_number_of_connections(spark, tm
 def test_unset_database_variables_are_named():
     with pytest.raises(LookupError, match="DB_USER, DB_PASSWORD"):
         Database("H", "D", "DB_USER", "DB_PASSWORD").jdbc_options({"H": "host", "D": "shop"})
+
+
+@pytest.mark.parametrize("schema", [None, "id bigint"])
+def test_a_file_with_a_hidden_name_loads_its_rows_and_an_empty_one_replaces_nothing(warehouse, landing, schema):
+    def load(content):
+        (landing / "_stock.csv").write_text(content)
+        return ingest.ingest_datasets(warehouse, [Dataset(str(landing / "_stock.csv"), schema=schema)], NOW).first()
+
+    assert (load("id\n1\n2\n").row_count, load("id\n").ok) == (2, False)
+    assert rows_of(warehouse.read("raw__stock")) == [(1,), (2,)]
+
+
+@pytest.mark.parametrize(
+    ("content", "columns"),
+    [("id,w|h|d\n1,2|3|4\n", ["id", "w|h|d"]), ("id;net, eur\n1;2\n2;3,5\n", ["id", "net, eur"])],
+)
+def test_the_delimiter_must_fit_every_line_and_the_comma_comes_first(spark, landing, content, columns):
+    (landing / "a.csv").write_text(content)
+    assert read_dataset(spark, str(landing / "a.csv")).columns == columns
+
+
+def test_a_csv_file_without_quoted_line_breaks_is_read_by_several_tasks(spark, landing):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    (landing / "a.csv").write_text("id,note\n" + '1,"a, b"\n' * 2_000)
+    table = read_dataset(session, str(landing / "a.csv"), "id bigint, note string")
+    assert table.rdd.getNumPartitions() > 1 and rows_of(table) == [(1, "a, b")] * 2_000
+
+
+def test_each_file_of_a_json_folder_is_read_by_its_own_layout(spark, landing):
+    (landing / "a.json").mkdir()
+    (landing / "a.json" / "lines 1%.json").write_text('{"a": 1}\n{"a": 2}\n')
+    (landing / "a.json" / "indented.json").write_text(json.dumps({"a": 2.5, "b": "x"}, indent=2))
+    assert rows_of(read_dataset(spark, str(landing / "a.json")), "a", "b") == [(1, None), (2, None), (2.5, "x")]

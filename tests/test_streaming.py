@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import shutil
+import time
 from pathlib import Path
 
 import pytest
@@ -18,8 +19,7 @@ from martloom.streaming.runner import start_stream
 from tests.awkward_tables import CUSTOMERS, ORDERS, TABLES
 from tests.support import assert_matches_sql, assert_rows, rows_of, write_rows, write_tables
 
-# With these limits, three waves suffice for both a refit and a small batch.
-TINY_LIMITS = {"ROWS_PER_RANGE": 3, "REFIT_GROWTH": 2, "SMALL_BATCH_SHARE": 1}
+YEAR = 365 * 86_400
 
 
 @pytest.mark.parametrize(
@@ -32,16 +32,18 @@ TINY_LIMITS = {"ROWS_PER_RANGE": 3, "REFIT_GROWTH": 2, "SMALL_BATCH_SHARE": 1}
         (streams.stream_delay_windows, "departure_envelopes"),
     ],
 )
-@pytest.mark.parametrize("limits", [{}, TINY_LIMITS], ids=["usual limits", "tiny limits"])
+@pytest.mark.parametrize("max_folders", [16, 1], ids=["never compacted", "always compacted"])
 def test_a_live_table_is_right_after_every_wave_of_shuffled_rows(
-    spark, tmp_path, monkeypatch, limits, plan, table
+    spark, tmp_path, monkeypatch, max_folders, plan, table
 ):
-    for name, value in limits.items():
-        monkeypatch.setattr(f"martloom.sources.keyed.{name}", value)
+    monkeypatch.setattr("martloom.sources.warehouse.MAX_FOLDERS", max_folders)
     data_dir = write_tables(tmp_path / "data", {"raw_customers": CUSTOMERS})
     rows = random.Random(11).sample(TABLES[table], len(TABLES[table]))
     for wave in range(3):
-        write_rows(Path(data_dir, f"{table}.parquet", f"{wave}.parquet"), table, rows[wave::3])
+        path = Path(data_dir, f"{table}.parquet", f"{wave}.parquet")
+        write_rows(path, table, rows[wave::3])
+        # Each wave is dated a year before the last, as a restored file can be.
+        os.utime(path, (0, path.stat().st_mtime - wave * YEAR))
         stored = plan(spark, data_dir, str(tmp_path / "warehouse"))
         assert_matches_sql(stored, statement(plan.__name__), data_dir)
 
@@ -72,7 +74,7 @@ def test_each_new_file_is_ingested_and_audited_once(warehouse, tmp_path):
 
     def catch_up():
         schema = RAW_SCHEMAS["raw_orders"]
-        watch_folder(warehouse, str(landing), "orders", schema, policy="auto_ingest", interval=None)
+        watch_folder(warehouse, str(landing), "orders", schema, policy="auto_ingest", interval=None, files_per_batch=1)
 
     write_rows(landing / "first [1] 5%.parquet", "raw_orders", ORDERS[:25])
     catch_up()
@@ -80,16 +82,29 @@ def test_each_new_file_is_ingested_and_audited_once(warehouse, tmp_path):
     os.utime(landing / "shop" / "late.parquet", (0, 86_400))
     write_rows(landing / "no rows.parquet", "raw_orders", [])
     catch_up()
+    write_rows(landing / "shop" / "_hidden + late.parquet", "raw_orders", ORDERS[:2])
+    write_rows(landing / "_temporary" / "_unfinished.parquet", "raw_orders", ORDERS)
+    (landing / "no bytes.parquet").touch()
+    catch_up()
     catch_up()
 
-    assert_rows(warehouse.read("orders"), ORDERS)
+    assert_rows(warehouse.read("orders"), ORDERS + ORDERS[:2])
     assert rows_of(warehouse.read("ingest_audit"), "file_name", "row_count") == [
+        ("_hidden + late.parquet", 2),
         ("first [1] 5%.parquet", 25),
         ("late.parquet", len(ORDERS) - 25),
+        ("no bytes.parquet", 0),
         ("no rows.parquet", 0),
     ]
 
 
+def wait_for_table(warehouse, name: str) -> None:
+    deadline = time.monotonic() + 60
+    while name not in warehouse.snapshot():
+        assert time.monotonic() < deadline, f"{name} never appeared"
+        time.sleep(0.1)
+
+
 def test_notify_only_records_a_file_and_ignore_does_nothing(warehouse, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
@@ -100,8 +115,13 @@ def test_notify_only_records_a_file_and_ignore_does_nothing(warehouse, tmp_path)
 
     query = watch_folder(*watched, policy="notify", interval=0.2)
     try:
-        query.processAllAvailable()
+        wait_for_table(warehouse, "file_notices")
+        (landing / "_b.csv").write_text("id\n22\n")
+        wait_for_table(warehouse, "ids.notify.overlooked")
     finally:
         query.stop()
-    assert warehouse.snapshot().tables.keys() == {"file_notices"}
-    assert rows_of(warehouse.read("file_notices"), "path", "size") == [(f"file:{landing}/a.csv", 5)]
+    assert warehouse.snapshot().tables.keys() == {"file_notices", "ids.notify.overlooked"}
+    assert rows_of(warehouse.read("file_notices"), "path", "size") == [
+        (f"file:{landing}/_b.csv", 6),
+        (f"file:{landing}/a.csv", 5),
+    ]

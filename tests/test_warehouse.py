@@ -6,6 +6,7 @@ from pathlib import Path
 from urllib.parse import urlsplit
 
 import pytest
+from pyarrow import parquet
 from pyspark.sql import functions as F
 
 from martloom.session import literal_table
@@ -92,65 +93,74 @@ def test_odd_names_stay_inside_the_warehouse(spark, tmp_path):
     assert all(path.is_relative_to(root / "tables") for path in tmp_path.rglob("*.parquet"))
 
 
-def test_a_merge_rewrites_only_the_ranges_that_it_touches(spark, warehouse):
-    def add_up(rows):
-        return rows.groupBy("id").agg(F.sum("n").alias("n")).where("n != 0")
+def add_up(rows):
+    return rows.groupBy("id").agg(F.sum("n").alias("n")).where("n != 0")
 
-    def merge(*rows):
-        with warehouse.transaction() as transaction:
-            batch = literal_table(spark, rows, "id bigint, n bigint")
-            return KeyedTable("sums", add_up, "id", min_width=10).merge(transaction, batch)
-
-    merge((1, 1), (2, 1))
-    merge((15, 1), (25, 1), (None, 1))
-    before = warehouse.snapshot().tables["sums"].folders
-    change = merge((15, 2), (25, -1))
-    after = warehouse.snapshot().tables["sums"].folders
-    assert rows_of(warehouse.read("sums")) == [(1, 1), (2, 1), (15, 3), (None, 1)]
-    assert after["0"] == before["0"] and after["1"] != before["1"] and "2" not in after
-    assert rows_of(change.signed()) == [(15, 1, -1), (15, 3, 1), (25, 1, -1)]
 
+def merge_sums(warehouse, batch):
+    if isinstance(batch, list):
+        batch = literal_table(warehouse.spark, batch, "id bigint, n bigint")
+    with warehouse.transaction() as transaction:
+        return KeyedTable("sums", ["id"], add_up).merge(transaction, batch)
 
-def test_a_merge_over_many_ranges_writes_one_file_for_each(spark, warehouse):
-    table = KeyedTable("ids", lambda rows: rows.repartition(8), "id", min_width=100)
-    for batch in (spark.range(1), spark.range(1, 1_000)):
-        with warehouse.transaction() as transaction:
-            table.merge(transaction, batch)
-    stored = warehouse.read("ids")
-    assert (ids(stored), len(stored.inputFiles())) == (list(range(1_000)), 10)
 
+def rows_on_disk(warehouse) -> int:
+    files = Path(urlsplit(warehouse.folder.root).path).rglob("*.parquet")
+    return sum(parquet.read_metadata(path).num_rows for path in files)
 
-def test_ranges_are_refitted_as_a_table_grows_despite_a_stray_id(spark, warehouse, monkeypatch):
-    monkeypatch.setattr("martloom.sources.keyed.ROWS_PER_RANGE", 100)
-    table = KeyedTable("ids", lambda rows: rows.distinct(), "id", min_width=1)
 
-    def merge(batch):
-        with warehouse.transaction() as transaction:
-            return table.merge(transaction, batch)
+def test_a_merge_writes_and_retracts_only_the_keys_of_its_batch(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("martloom.sources.warehouse.MAX_FOLDERS", 2)
+    merge_sums(warehouse, spark.range(400_000).withColumn("n", F.lit(1).cast("bigint")))
+    merge_sums(warehouse, [(None, 1)])
+    assert rows_on_disk(warehouse) == 400_001
 
-    merge(literal_table(spark, [(0,), (2**60,)], "id bigint"))
-    merge(spark.range(1_000))
-    assert merge(spark.range(999, 1_001)).before.count() <= 100
-    assert ids(warehouse.read("ids")) == [*range(1_001), 2**60]
+    change = merge_sums(warehouse, [(15, 2), (25, -1)])
+    assert rows_of(change.signed()) == [(15, 1, -1), (15, 3, 1), (25, 1, -1)]
+    merge_sums(warehouse, [(None, 4), (15, 1)])
+    merge_sums(warehouse, [])
+    stored = warehouse.read("sums")
+    assert rows_of(stored.where("n != 1 OR id = 25")) == [(15, 4), (None, 5)]
+    assert stored.count() == 400_000 and rows_on_disk(warehouse) < 400_030
+    assert len(warehouse.snapshot().tables["sums"].folders) == 2
 
 
-def test_a_small_batch_is_combined_with_only_the_stored_rows_of_its_keys(spark, warehouse):
-    def count_visits(rows):
-        return rows.groupBy("id").agg((F.max("visits") + 1).alias("visits"))
+def test_an_upsert_replaces_whole_groups_and_a_full_compaction_keeps_only_current_rows(spark, warehouse):
+    def groups(*rows):
+        return literal_table(spark, rows, "shop string, id bigint")
 
-    for keys in ([None, *range(1, 100)], [None, 7, 100], []):
-        with warehouse.transaction() as transaction:
-            batch = literal_table(spark, [(key, 0) for key in keys], "id bigint, visits bigint")
-            KeyedTable("seen", count_visits, "id").merge(transaction, batch)
-    expected = [(key, 2 if key in (None, 7) else 1) for key in (*range(1, 101), None)]
-    assert rows_of(warehouse.read("seen")) == expected
+    with warehouse.transaction() as transaction:
+        transaction.upsert("t", groups(("a", 1), ("a", 2), ("b", 3), ("c", 4)), ["shop"])
+        transaction.upsert("t", groups(("a", 5)), ["shop"], cleared=groups(("a", 0), ("b", 0)))
+        written = rows_on_disk(warehouse)
+        transaction.compact("t")
+    assert (ids(warehouse.read("t")), rows_on_disk(warehouse)) == ([4, 5], written + 2)
+
+
+def test_a_swap_whose_process_is_killed_between_two_moves_is_finished_by_the_next(spark, tmp_path, monkeypatch):
+    swap = DatasetSwap(spark, str(tmp_path))
+    for name in ("a.csv", "b.csv"):
+        swap.folder.create_text(name, "old")
+        swap.folder.create_text(f"{swap.incoming}/{name}", "new")
+    move = swap.folder.move
+
+    def move_until_killed(source, target):
+        if not Path(tmp_path, "b.csv").exists():
+            raise SystemExit
+        move(source, target)
+
+    monkeypatch.setattr(swap.folder, "move", move_until_killed)
+    with pytest.raises(SystemExit):
+        swap.publish("a.csv", "b.csv")
+    DatasetSwap(spark, str(tmp_path))
+    assert [Path(tmp_path, name).read_text() for name in ("a.csv", "b.csv")] == ["new", "new"]
 
 
 def test_exactly_the_replaced_files_are_unused(spark, warehouse):
     for size in (4, 1):
         with warehouse.transaction() as transaction:
             transaction.replace("whole", spark.range(size))
-            transaction.replace_partitions("parted", spark.range(size), F.col("id") % 2)
+            transaction.route(spark.range(size), F.expr("if(id % 2 = 0, 'parted', 'odd')"), {"parted": ["id"]})
             transaction.replace("dropped", spark.range(size))
             transaction.drop("dropped")
     unused = tuple(f"{path}/" for path in warehouse.snapshot().unused_folders())
