@@ -12,6 +12,10 @@ _WEATHER_DAY = (
     AcceptedValues("temperature_category", bands.temperature_category.labels),
 )
 
+_KNOWN_MODE = AcceptedValues("transport_mode", transit.TRANSPORT_MODES)
+_LINE = (NotNull("line_id"), Unique("line_id", key=tuple(transit.LINE_KEY)), _KNOWN_MODE)
+_DEPARTURE = (*map(NotNull, transit.DEPARTURE_KEY), Unique("departure", key=tuple(transit.DEPARTURE_KEY)))
+
 SUITES: dict[str, tuple[Check, ...]] = {
     "stg_orders": (
         *[NotNull(name) for name in commerce.REQUIRED_ORDER_COLUMNS],
@@ -26,14 +30,20 @@ SUITES: dict[str, tuple[Check, ...]] = {
         *_WEATHER_DAY,
         AcceptedValues("wind_category", bands.wind_category.labels),
     ),
+    "stg_transit_lines": (*_LINE, NotNull("designation"), NotNull("transport_mode")),
+    "lines_clean": _LINE,
     "stg_transit_departures": (
         *[NotNull(name) for name in (*transit.DEPARTURE_KEY, "line_id", "expected")],
-        AcceptedValues("transport_mode", transit.TRANSPORT_MODES),
+        _KNOWN_MODE,
         Unique("sighting", key=("fetch_id", *transit.DEPARTURE_KEY)),
     ),
-    "transit_departures": (
-        *[NotNull(name) for name in transit.DEPARTURE_KEY],
-        Unique("departure", key=tuple(transit.DEPARTURE_KEY)),
+    "transit_departures": _DEPARTURE,
+    "departures_clean": (
+        *_DEPARTURE,
+        NotNull("line_id"),
+        _KNOWN_MODE,
+        AcceptedValues("delay_category", bands.DELAY_BANDS.labels),
+        AcceptedValues("time_of_day", ("morning_rush", "midday", "evening_rush", "night")),
     ),
 }
 

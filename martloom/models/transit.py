@@ -11,12 +11,13 @@ from martloom.models.content import current_records
 from martloom.operators.joins import lookup
 from martloom.operators.nested import zip_unnest
 from martloom.operators.quality import all_filled
-from martloom.operators.versions import latest_per_key
+from martloom.operators.versions import flag_first, latest_per_key
 from martloom.session import materialize
 
 # The transport modes that operators report.
 TRANSPORT_MODES = ("METRO", "BUS", "TRAIN", "TRAM", "FERRY")
 
+LINE_KEY = ["source", "line_id"]
 DEPARTURE_KEY = ["journey_id", "stop_point_id", "scheduled"]
 POLL_ORDER = ("extracted_at", "fetch_id")
 SIGHTING_ORDER = (*POLL_ORDER, "position")
@@ -57,9 +58,9 @@ def delay_minutes() -> Column:
     return minutes_between(F.col("scheduled"), F.col("expected"))
 
 
-def stage_sightings(polls: DataFrame) -> DataFrame:
-    """One row per entry of every polled board, with its delay."""
-    keep = {name: name for name in ("fetch_id", "site_id", "extracted_at")}
+def stage_sightings(polls: DataFrame, *carried: str) -> DataFrame:
+    """One row per entry of every polled board, with its delay and any ``carried`` columns of the poll."""
+    keep = {name: name for name in ("fetch_id", "site_id", "extracted_at", *carried)}
     lists = {name: f"data.departures.{path}" for name, path in SIGHTING_FIELDS.items()}
     return zip_unnest(polls, keep, lists, length_of="journey_id").select(
         "fetch_id",
@@ -68,6 +69,7 @@ def stage_sightings(polls: DataFrame) -> DataFrame:
         "extracted_at",
         *SIGHTING_FIELDS,
         delay_minutes().alias("delay_minutes"),
+        *carried,
     )
 
 
@@ -76,7 +78,7 @@ def last_sightings(sightings: DataFrame) -> DataFrame:
     return latest_per_key(sightings.where(all_filled(DEPARTURE_KEY)), DEPARTURE_KEY, SIGHTING_ORDER)
 
 
-def transit_departures(sightings: DataFrame) -> DataFrame:
+def transit_departures(sightings: DataFrame, *carried: str) -> DataFrame:
     """The transit mart: each departure as it was last seen, classed by delay and time of day."""
     delay = F.col("delay_minutes")
     details = [name for name in SIGHTING_FIELDS if name not in DEPARTURE_KEY]
@@ -88,17 +90,42 @@ def transit_departures(sightings: DataFrame) -> DataFrame:
         F.coalesce(delay > bands.ON_TIME_MINUTES, F.lit(False)).alias("is_delayed"),
         bands.delay_category(delay).alias("delay_category"),
         bands.time_of_day(F.hour("scheduled")).alias("time_of_day"),
+        *carried,
     )
 
 
-def with_weather(departures: DataFrame, sites: DataFrame, place_weather: DataFrame) -> DataFrame:
-    """Every departure with ``has_weather`` and the measures of its day at its site's place."""
+def with_weather(
+    departures: DataFrame, sightings: DataFrame, sites: DataFrame, place_weather: DataFrame
+) -> DataFrame:
+    """Every departure with ``has_weather`` and the measures of its day at its site's place.
+
+    The ``sightings`` behind the departures show which sites are busy, at the cost of a narrow scan.
+    """
     site_days = lookup(sites, place_weather, ["place_id"], "inner").select(
         "site_id",
         F.col("forecast_date").alias("_day"),
         F.lit(True).alias("has_weather"),
         *SITE_WEATHER,
     )
-    dated = departures.withColumn("_day", F.to_date("scheduled"))
-    joined = lookup(dated, materialize(site_days), ["site_id", "_day"])
+    dated, seen = (rows.withColumn("_day", F.to_date("scheduled")) for rows in (departures, sightings))
+    joined = lookup(dated, materialize(site_days), ["site_id", "_day"], salt_by=DEPARTURE_KEY, hot=seen)
     return joined.withColumn("has_weather", F.col("has_weather").isNotNull()).drop("_day")
+
+
+def screen_lines(lines: DataFrame) -> DataFrame:
+    """Every staged line with the ``reason`` to reject it; null for an operator's first sound line of an id."""
+    sound_first = [F.col("reason").isNotNull(), "position"]
+    flagged = flag_first(materialize(lines.withColumn("reason", _fault("line_id"))), LINE_KEY, sound_first, "_wins")
+    return flagged.withColumn("reason", F.coalesce("reason", F.when(~F.col("_wins"), "repeated_id"))).drop("_wins")
+
+
+def screen_sightings(sightings: DataFrame) -> DataFrame:
+    """Every sighting with the ``reason`` to reject it; null if it names its departure and line."""
+    return sightings.withColumn("reason", _fault(*DEPARTURE_KEY, "line_id"))
+
+
+def _fault(*required: str) -> Column:
+    return F.coalesce(
+        *[F.when(F.isnull(name), f"missing_{name}") for name in required],
+        F.when(~F.col("transport_mode").isin(*TRANSPORT_MODES), "unknown_mode"),
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +22,13 @@ class Lineage:
     spark: SparkSession
     data_dir: str
     run_time: datetime = DEFAULT_RUN_TIME
+    _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, compare=False, repr=False)
 
     def raw(self, table: str) -> DataFrame:
-        return read_raw(self.spark, self.data_dir, table)
+        """A raw table. Its files are listed only once, so all models see the same version of it."""
+        if table not in self._opened:
+            self._opened[table] = read_raw(self.spark, self.data_dir, table)
+        return self._opened[table]
 
     def stg_orders(self) -> DataFrame:
         return commerce.stage_orders(self.raw("raw_orders"), self.run_time)
@@ -81,4 +85,4 @@ class Lineage:
 
     def departures_with_weather(self) -> DataFrame:
         sites = self.raw("transit_sites")
-        return transit.with_weather(self.departures(), sites, self.place_weather())
+        return transit.with_weather(self.departures(), self.sightings(), sites, self.place_weather())

@@ -33,6 +33,11 @@ def check_transit_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return _suite_report(Lineage(spark, data_dir).sightings(), "stg_transit_departures")
 
 
+def check_line_catalog_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The result of each declared test on the operators' staged line catalogs."""
+    return _suite_report(Lineage(spark, data_dir).stg_transit_lines(), "stg_transit_lines")
+
+
 def check_not_null_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order rows that lack a required value."""
     orders = read_raw(spark, data_dir, "raw_orders")

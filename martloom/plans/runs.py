@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martloom.plans.lineage import DEFAULT_RUN_TIME, Lineage
 from martloom.session import map_concurrently, materialize, new_folder
 from martloom.sources.warehouse import Warehouse
-from martloom.workflows import build, publish, refresh
+from martloom.workflows import build, publish, refresh, transit
 
 
 def build_with_test_gate(
@@ -36,6 +36,17 @@ def daily_refresh(
     return refresh.describe_published(published)
 
 
+def transit_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_root: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+) -> DataFrame:
+    """Set bad lines and sightings aside, rebuild and test the transit mart, and publish them together."""
+    warehouse = Warehouse(spark, warehouse_root)
+    return transit.describe_transit(transit.refresh_transit(warehouse, Lineage(spark, data_dir).raw, run_time))
+
+
 def export_marts(
     spark: SparkSession,
     data_dir: str,
@@ -66,3 +77,25 @@ def publish_dashboard_data(
     with warehouse.transaction() as transaction:
         map_concurrently(spark, lambda name: transaction.replace(name, marts[name]), marts)
     return publish.count_rows(publish.publish_dashboard(warehouse), publish.DASHBOARD)
+
+
+def publish_transit_data(
+    spark: SparkSession, data_dir: str, warehouse_root: str | None = None, now: datetime = datetime(2026, 3, 16, 8)
+) -> DataFrame:
+    """Publish the transit page's datasets at once, as at a given local time, and say what each covers."""
+    departures = materialize(Lineage(spark, data_dir).departures())
+    return publish.publish_transit_page(Warehouse(spark, warehouse_root), departures, now)
+
+
+def publish_weather_data(spark: SparkSession, data_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Publish the weather page's datasets at once, and return its labelled forecast table."""
+    lineage = Lineage(spark, data_dir)
+    marts = map_concurrently(spark, materialize, [lineage.weather_daily(), lineage.current_forecast()])
+    return publish.publish_weather_page(Warehouse(spark, warehouse_root), *marts)
+
+
+def publish_sales_data(spark: SparkSession, data_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Publish the sales page's datasets at once, and return its labelled customer contributions."""
+    lineage = Lineage(spark, data_dir)
+    models = lineage.stg_orders(), lineage.stg_products(), lineage.customer_orders()
+    return publish.publish_sales_page(Warehouse(spark, warehouse_root), *models)

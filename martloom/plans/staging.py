@@ -45,5 +45,4 @@ def stg_transit_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stg_transit_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry of every polled departure board, with its delay."""
-    sightings = expose(Lineage(spark, data_dir).sightings(), "stg_transit_departures")
-    return sightings.drop("direction_code")
+    return expose(Lineage(spark, data_dir).sightings().drop("direction_code"), "stg_transit_departures")

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martloom.functions.bands import ON_TIME_MINUTES
 from martloom.functions.numbers import MONEY, total
+from martloom.functions.temporal import minutes_between
 from martloom.operators.nested import union_all
-from martloom.reports import customers, weather
+from martloom.reports import customers, rollups, sales, transit, weather
 from martloom.session import map_concurrently
 from martloom.sources.files import read_parquet
 from martloom.sources.storage import DatasetSwap
@@ -42,6 +46,66 @@ def publish_dashboard(warehouse: Warehouse) -> Snapshot:
     return transaction
 
 
+def publish_datasets(warehouse: Warehouse, reports: Mapping[str, Callable[[], DataFrame]]) -> Snapshot:
+    """Compute the reports side by side, and publish them in one commit or not at all."""
+    with warehouse.transaction() as transaction:
+        map_concurrently(warehouse.spark, lambda name: transaction.replace(name, reports[name]()), reports)
+    return transaction
+
+
+def publish_transit_page(warehouse: Warehouse, departures: DataFrame, now: datetime) -> DataFrame:
+    """Publish the transit page's datasets from stored ``departures`` as at the local time ``now``.
+
+    Returns each dataset's rows, the departures that it covers and how many of those are delayed.
+    """
+    published = publish_datasets(
+        warehouse,
+        {
+            "departures_by_mode": partial(transit.departures_by_mode, departures),
+            "delay_by_line": partial(transit.delay_by_line, departures),
+            "line_frequency": partial(transit.line_frequency, departures),
+            "next_departures": partial(transit.next_departures, departures, now),
+        },
+    )
+    late = minutes_between(F.col("scheduled"), F.col("departure_time")) > ON_TIME_MINUTES
+    covered = {
+        "departures_by_mode": departures,
+        "delay_by_line": departures,
+        "line_frequency": departures.where(F.col("line_id").isNotNull()),
+        "next_departures": published.read("next_departures").withColumn("is_delayed", late),
+    }
+    return union_all(
+        rows.agg(F.count("*").alias("departures"), F.count_if("is_delayed").alias("delayed")).select(
+            F.lit(name).alias("dataset"), published.read(name).agg(F.count("*")).scalar().alias("row_count"), "*"
+        )
+        for name, rows in covered.items()
+    )
+
+
+def publish_weather_page(warehouse: Warehouse, history: DataFrame, current: DataFrame) -> DataFrame:
+    """Publish the weather page's datasets from two stored weather marts, one over all forecasts and one
+    over each location's last. Returns the forecast table."""
+    reports = {
+        "current_conditions": partial(weather.current_conditions, current),
+        "forecast_outlook": partial(weather.outlook, current),
+        "weekend_comparison": partial(weather.weekend_comparison, history),
+        "forecast_table": partial(weather.forecast_table, history, weather.outlook(current)),
+    }
+    return publish_datasets(warehouse, reports).read("forecast_table")
+
+
+def publish_sales_page(warehouse: Warehouse, orders: DataFrame, products: DataFrame, mart: DataFrame) -> DataFrame:
+    """Publish the sales page's datasets from staged orders and products and the customer ``mart``.
+    Returns the table of customer contributions."""
+    reports = {
+        "revenue_over_time": partial(rollups.revenue_over_time, orders),
+        "product_performance": partial(sales.product_performance, orders),
+        "product_margins": partial(sales.product_margins, orders, products),
+        "customer_contributions": partial(customers.customer_contributions, mart),
+    }
+    return publish_datasets(warehouse, reports).read("customer_contributions")
+
+
 def count_rows(snapshot: Snapshot, tables: Iterable[str]) -> DataFrame:
     """The number of stored rows of each table."""
     return union_all(

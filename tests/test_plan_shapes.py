@@ -6,8 +6,10 @@ import re
 
 import pytest
 
-from martloom.plans import customers, quality, sales, staging, transit, weather
-from tests.support import physical_plan
+from martloom.operators.graph import hop_counts
+from martloom.plans import customers, deliveries, marts, quality, sales, staging, transit, weather
+from martloom.session import materialize
+from tests.support import executed_plans, physical_plan
 
 
 def scan_detail(df, detail: str) -> str:
@@ -80,3 +82,27 @@ def test_the_top_customers_need_no_full_sort(spark, small_dir):
 )
 def test_nothing_is_broadcast_beyond_the_sessions_limit(spark, awkward_dir, as_if_large, plan):
     assert "Broadcast" not in physical_plan(plan(spark, awkward_dir))
+
+
+@pytest.mark.parametrize(
+    ("plan", "scan", "most"),
+    [
+        (sales.revenue_over_time, r"ReadSchema: .*(order_id|customer_id)", 1),
+        (sales.sales_filter_cube, r"Location: .*raw_orders", 3),
+        (marts.transit_weather, r"ReadSchema: .*extracted_at.*departures", 1),
+        (deliveries.infer_json_schemas, r"ReadSchema: .*content", 1),
+    ],
+)
+def test_costly_input_is_not_read_again_to_find_hot_keys(spark, awkward_dir, as_if_large, plan, scan, most):
+    plans = executed_plans(spark, lambda: plan(spark, awkward_dir).collect())
+    # A sample is printed twice, for its keys and for its total, but both read one shuffle.
+    passes = [min(len(re.findall(scan, text)), 1 if "Sample" in text else 9) for text, _ in plans]
+    assert 1 <= sum(passes) <= most
+
+
+def test_a_hop_takes_at_most_three_jobs(spark):
+    links = 12
+    chain = materialize(spark.range(2 * links).selectExpr("(id + 1) div 2 AS node", "id div 2 AS group"))
+    runs = executed_plans(spark, lambda: hop_counts(chain, spark.range(1).toDF("node")))
+    hops = [jobs for text, jobs in runs if "reached" in text]
+    assert len(hops) == links + 2 and max(hops) <= 3

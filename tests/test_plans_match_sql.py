@@ -24,6 +24,7 @@ SIZE_DEPENDENT = [
     "weather_hourly",
     "forecast_revisions",
     "transit_weather",
+    "transit_refresh",
     "line_frequency",
     "disruption_episodes",
     "site_travel_times",

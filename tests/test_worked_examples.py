@@ -8,9 +8,13 @@ from decimal import Decimal
 import pytest
 
 from martloom.models import commerce, weather
+from martloom.models.suites import SUITES
+from martloom.operators.quality import MinRows
+from martloom.plans.catalog import PLANS
 from martloom.reports import customers, sales
-from tests.awkward_tables import CUSTOMERS, forecast, order
-from tests.support import assert_rows, raw_table, rows_of
+from martloom.workflows.outcomes import JOB_LOG, ChecksFailed
+from tests.awkward_tables import CUSTOMERS, TABLES, at, entry, forecast, order, poll, response
+from tests.support import assert_rows, raw_table, rows_of, write_tables
 
 NOW = datetime(2026, 4, 1, 6)
 
@@ -80,3 +84,109 @@ def test_recent_activity_is_crowded_out_neither_by_copies_nor_by_redated_orders(
     tables = raw_table(spark, "raw_orders", orders), raw_table(spark, "raw_customers", CUSTOMERS)
     newest = sales.recent_activity(*tables, count=3)
     assert rows_of(newest, "position", "order_id") == [(1, 2), (2, 1), (3, 3)]
+
+
+@pytest.fixture(scope="module")
+def town(spark, tmp_path_factory):
+    """One bus that is 1, 6, 7 and 10 minutes late at its first site, two forecasts and three orders."""
+    day = "2026-03-16T08"
+    board = [entry(n, 1, f"{day}:{10 * n}", late=60 * late) for n, late in enumerate([1, 6, 7, 10], start=1)]
+    lines = '[{"id": 1, "transport_mode": "bus"}, {"id": 1, "transport_mode": "BUS"}, {"id": 1}, {"id": "2"}]'
+    dates = [f"2026-03-{number:02}" for number in range(9, 17)]
+    highs = [9.0, 11.0, 9.0, 11.0, 9.0, 11.0, 10.0, 14.0]
+    tables = {
+        "departure_envelopes": [
+            poll(1, 1, f"{day}:00", [*board, entry(None, 1, f"{day}:55")]),
+            poll(2, 2, f"{day}:00", [entry(1, 2, f"{day}:14", late=180, line=2)]),
+        ],
+        "transit_sites": [(1, "Quay", 1), (2, "Hill", None)],
+        "places": [(1, "Port", "NO", 10.0, 20.0)],
+        "api_responses": [response(1, "operator", "lines", "2026-03-01", lines)],
+        "forecast_envelopes": [
+            forecast(1, "2026-03-09", daily=(dates, [*highs[:7], 11.0], [0.0] * 8, [0.0] * 8, [0.0] * 8)),
+            forecast(2, "2026-03-16", daily=(dates[7:], highs[7:], [-14.5], [-0.04], [None])),
+        ],
+        "raw_customers": CUSTOMERS[:2],
+        "raw_products": [("P1", "Poncho", "Rainwear", 10.0, 4.0, "Mill")],
+        "raw_orders": [order(1, price="1234.50"), order(1, day="2026-04-01", status="pending"), order(2, 2, price="20")],
+    }
+    return write_tables(tmp_path_factory.mktemp("town"), {**dict.fromkeys(TABLES, []), **tables})
+
+
+MARCH, APRIL, LAST_DAY = date(2026, 3, 1), date(2026, 4, 1), date(2026, 3, 16)
+WORKED = {
+    "delay_by_line": ("true", [(1, 4, 4, 3, 6.0, 6.5, 10.0), (2, 1, 1, 1, 3.0, 3.0, 3.0)]),
+    "disruption_episodes": ("true", [(1, 1, at("2026-03-16T08:20"), at("2026-03-16T08:40"), 3, 1, 10.0)]),
+    "site_travel_times": ("true", [(1, 2, 1, 4.0, 6.0, 2.0)]),
+    "forecast_revisions": ("true", [(7, 1, -3.0, 3.0, 0.04, 0)]),
+    "weather_anomalies": ("true", [(10.0, 20.0, LAST_DAY, 14.0, 7, 10.0, 4.0)]),
+    "sales_filter_cube": (
+        "rolled_up IN (0, 7)",
+        [
+            (0, MARCH, "New", "Rainwear", 2, 2, Decimal("1254.5")),
+            (0, APRIL, "New", "Rainwear", 1, 1, 0),
+            (7, None, None, None, 2, 2, Decimal("1254.5")),
+        ],
+    ),
+    "check_line_catalog_suite": (
+        "true",
+        [
+            ("stg_transit_lines", "line_id", "not_null", 1, False),
+            ("stg_transit_lines", "line_id", "unique", 1, False),
+            ("stg_transit_lines", "designation", "not_null", 4, False),
+            ("stg_transit_lines", "transport_mode", "not_null", 2, False),
+            ("stg_transit_lines", "transport_mode", "accepted_values", 1, False),
+        ],
+    ),
+    "transit_refresh": (
+        "true",
+        [
+            ("transit_departures", 5, 4, 4, 4),
+            ("lines_clean", 1, None, None, None),
+            ("lines_rejected", 3, None, None, None),
+            ("sightings_rejected", 1, None, None, None),
+        ],
+    ),
+    "publish_transit_data": (
+        "departures = 5 AND delayed = 4",
+        [
+            ("departures_by_mode", 1, 5, 4),
+            ("delay_by_line", 2, 5, 4),
+            ("line_frequency", 2, 5, 4),
+            ("next_departures", 5, 5, 4),
+        ],
+    ),
+    "publish_weather_data": (
+        "forecast_date >= '2026-03-15'",
+        [
+            (10.0, 20.0, date(2026, 3, 15), None, "5.0", "0.0", "0.0", "58"),
+            (10.0, 20.0, LAST_DAY, 1, "-0.3", "-0.0", "—", "—"),
+        ],
+    ),
+    "publish_sales_data": (
+        "true",
+        [(1, 1, CUSTOMERS[0][1], "New", 1, "$1,234.5", "98.4%"), (2, 2, CUSTOMERS[1][1], "New", 1, "$20", "1.6%")],
+    ),
+}
+
+
+@pytest.mark.parametrize("name", WORKED)
+def test_a_day_in_a_small_town(spark, town, name):
+    shown, expected = WORKED[name]
+    assert_rows(PLANS[name](spark, town).where(shown), expected)
+
+
+def test_the_staged_departures_are_exposed_as_they_are_returned(spark, town):
+    assert PLANS["stg_transit_departures"](spark, town).schema == spark.table("stg_transit_departures").schema
+
+
+def test_a_failed_transit_test_publishes_nothing_and_is_logged(spark, town, warehouse, monkeypatch):
+    monkeypatch.setitem(SUITES, "lines_clean", (MinRows(minimum=2),))
+    with pytest.raises(ChecksFailed):
+        PLANS["transit_refresh"](spark, town, warehouse.folder.root)
+    assert warehouse.snapshot().tables.keys() == {JOB_LOG}
+    assert rows_of(warehouse.read(JOB_LOG), "step", "status") == [
+        ("build departures", "passed"),
+        ("screen lines", "passed"),
+        ("test", "failed"),
+    ]
