@@ -87,4 +87,6 @@ def repeat_rows(counted: DataFrame, count: str) -> DataFrame:
 
 
 def _join(rows: DataFrame, table: DataFrame, key: str, how: str, small: bool) -> DataFrame:
-    return rows.join(F.broadcast(table), key, how) if small else salted_join(rows, table, [key], how)
+    if small:
+        return rows.join(F.broadcast(table), key, how)
+    return salted_join(rows, table, [key], how, [name for name in ("doc_id", "url") if name in rows.columns])

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martloom.functions.temporal import EPOCH, clock_time, seconds_between
 from martloom.llm.documents import join_by, join_stored
 from martloom.operators.sequences import with_previous
 from martloom.operators.versions import first_per_key
@@ -138,4 +139,4 @@ def _era_key(number: Column) -> Column:
 
 
 def _microseconds(time: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), time)
+    return (seconds_between(clock_time(EPOCH), time) * 1_000_000).cast("bigint")
