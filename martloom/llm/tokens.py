@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import string
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from martloom.llm.documents import text_of
-from martloom.llm.kernels import Ragged, bounds_of, owners_of, packed, slices
+from martloom.llm.kernels import Ragged, bounds_of, owners_of, packed, slices, unpacked
 
 PIECE_SCHEMA = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 ID_TYPE = np.dtype("<u4")
@@ -35,8 +37,8 @@ def cut_pieces(
     piece that holds ``end_id``, and a repeated row is cut again.
 
     ``tokenizer_file`` is a ``tokenizers`` definition on the submitting machine. Set ``by_word`` only if it
-    drops white space and forms no token across it. Each distinct word is then encoded once, which is
-    several times as fast.
+    lower-cases, drops white space, and ends a token at white space and where punctuation follows a letter.
+    Each distinct word is then encoded once, which gives the same ids several times as fast.
     """
     context = documents.sparkSession.sparkContext
     shared = context.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
@@ -59,6 +61,8 @@ class Encoder:
     """A tokenizer without padding, truncation or added tokens, and a bounded memory of encoded words."""
 
     def __init__(self, definition: str) -> None:
+        # A task has one core, and a pool of threads would only compete with the other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
@@ -74,10 +78,15 @@ class Encoder:
         return Ragged(np.concatenate(values), bounds_of(sizes))
 
     def encode_by_word(self, texts: pa.Array) -> Ragged:
-        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        coded = words.flatten().dictionary_encode()
+        folded = pc.ascii_lower(texts)
+        # Added tokens are matched before anything else, so a text that may hold one stays whole.
+        whole = np.zeros(len(texts), bool)
+        for token in self._tokenizer.get_added_tokens_decoder().values():
+            whole |= pc.match_substring(folded, token.content.encode().lower()).to_numpy(False)
+        words, bounds = _words(pc.if_else(whole, texts, folded), whole)
+        coded = words.dictionary_encode()
         ids = self._recall(coded.dictionary).take(coded.indices)
-        return Ragged(ids.flatten().to_numpy(), ids.offsets.to_numpy()[words.offsets.to_numpy()])
+        return Ragged(ids.flatten().to_numpy(), ids.offsets.to_numpy()[bounds])
 
     def _recall(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words, of which only the new ones are encoded."""
@@ -94,7 +103,25 @@ class Encoder:
         return self._ids.take(places)
 
     def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
+
+
+def _words(texts: pa.Array, whole: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts and their bounds. A text that must stay ``whole`` is one word."""
+    data, bounds = unpacked(texts)
+    solid = (data != 32) & ((data < 9) | (data > 13))
+    is_letter = (data >= ord("a")) & (data <= ord("z"))
+    begins = np.ones(len(data) + 1, bool)
+    begins[1:] = ~solid
+    after_letters = np.flatnonzero(is_letter[:-1] & ~is_letter[1:]) + 1
+    begins[after_letters] = np.isin(data[after_letters], list(string.punctuation.encode()))
+    for start, end in zip(bounds[:-1][whole], bounds[1:][whole]):
+        solid[start:end], begins[start:end] = True, False
+    begins[bounds] = True
+    begins = begins[:-1] & solid
+    letters = data[solid]
+    offsets = np.append(np.flatnonzero(begins[solid]), len(letters))
+    return packed(letters, offsets), np.searchsorted(np.flatnonzero(begins), bounds)
 
 
 def _pieces(doc_ids: pa.Array, ids: Ragged, max_length: int, end_id: int) -> pa.RecordBatch:
