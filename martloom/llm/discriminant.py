@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martloom.llm.documents import text_of
+from martloom.llm.memory import in_small_batches
 from martloom.llm.text_statistics import text_statistics
 from martloom.operators.joins import lookup
 from martloom.session import materialize
@@ -80,7 +81,7 @@ def document_features(documents: DataFrame) -> DataFrame:
     counts = F.col("counts")
     sizes = [F.log1p(counts.n_words), F.log1p(counts.word_chars / F.greatest(counts.n_words, F.lit(1)))]
     shares = [F.asin(F.sqrt(counts[part] / (counts[whole] + 1))) for part, whole in SHARES.items()]
-    measured = documents.select("doc_id", text_statistics(text_of()).alias("counts"))
+    measured = in_small_batches(documents).select("doc_id", text_statistics(text_of()).alias("counts"))
     return measured.select("doc_id", F.array(*sizes, *shares).alias("features"))
 
 

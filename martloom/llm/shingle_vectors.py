@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +23,12 @@ from pyspark.sql import DataFrame
 
 from martloom.llm import kernels
 from martloom.llm.kernels import bounds_of, owners_of, packed, run_starts, unpacked
+from martloom.llm.memory import in_small_batches, release_memory
 
 TEXT_BITS = 12
 CHUNK_TEXTS = 1 << TEXT_BITS
 CHUNK_BYTES = 12 << 20
+BATCHES_PER_CHUNK = 3
 BUCKET_TEXT_BYTES = 16 << 20
 
 # A roster has the ``digests`` of its chunk's texts, and their total term weights in place of counts.
@@ -55,9 +58,9 @@ def shingle_vectors(texts: DataFrame, count: int, size: int, width: int, min_sha
     buckets = max(4 * partitions, math.ceil(size / BUCKET_TEXT_BYTES))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = (batch[part] for batch in batches for part in kernels.slices(batch["text"], CHUNK_BYTES, CHUNK_TEXTS))
-        for number, chunk in enumerate(chunks, start=TaskContext.get().partitionId() << 32):
+        for number, chunk in enumerate(_chunks(batches), start=TaskContext.get().partitionId() << 32):
             yield from _blocks(chunk, number, buckets, width)
+        release_memory()
 
     def answer(blocks: pa.Table) -> pa.Table:
         return _shared_postings(blocks, count)
@@ -66,11 +69,17 @@ def shingle_vectors(texts: DataFrame, count: int, size: int, width: int, min_sha
         return _vectors(blocks, count, min_shared)
 
     # The sort makes a retried task number its chunks and texts exactly as the lost one did.
-    blocks = texts.sortWithinPartitions("digest").mapInArrow(post, BLOCK_SCHEMA)
+    blocks = in_small_batches(texts).sortWithinPartitions("digest").mapInArrow(post, BLOCK_SCHEMA)
     answers = blocks.groupBy("bucket").applyInArrow(answer, BLOCK_SCHEMA)
     return answers.groupBy("chunk").applyInArrow(gather, VECTOR_SCHEMA)
 
 
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    while several := list(islice(batches, BATCHES_PER_CHUNK)):
+        joined = pa.concat_batches(several)
+        yield from (joined[part] for part in kernels.slices(joined["text"], CHUNK_BYTES, CHUNK_TEXTS))
+
+
 def _block_rows(buckets: np.ndarray, chunk: int, postings: pa.Array, counts: pa.Array, digests: pa.Array) -> pa.RecordBatch:
     columns = [buckets, np.full(len(buckets), chunk), postings, counts, digests]
     return pa.record_batch(columns, ["bucket", "chunk", "postings", "counts", "digests"])

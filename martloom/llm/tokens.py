@@ -17,11 +17,11 @@ from tokenizers import Tokenizer
 
 from martloom.llm.documents import text_of
 from martloom.llm.kernels import Ragged, bounds_of, owners_of, packed, slices, unpacked
+from martloom.llm.memory import in_small_batches, release_memory
 
 PIECE_SCHEMA = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 ID_TYPE = np.dtype("<u4")
 
-BATCH_BYTES = 8 << 20
 # The tokenizer needs about a hundred times the memory of the text that it is given.
 CALL_BYTES = 1 << 16
 MAX_REMEMBERED_BYTES = 48 << 20
@@ -48,13 +48,13 @@ def cut_pieces(
         if "encoder" not in shared.value:
             shared.value["encoder"] = Encoder(shared.value["definition"])
         encoder = shared.value["encoder"]
+        encode = encoder.encode_by_word if by_word else encoder.encode
         for batch in batches:
-            for part in slices(batch["text"], BATCH_BYTES, len(batch)):
-                texts = batch["text"][part]
-                ids = encoder.encode_by_word(texts) if by_word else encoder.encode(texts)
-                yield _pieces(batch["doc_id"][part], ids, max_length, end_id)
+            yield _pieces(batch["doc_id"], encode(batch["text"]), max_length, end_id)
+            release_memory()
 
-    return documents.select(F.col("doc_id").cast("bigint"), text_of().alias("text")).mapInArrow(cut, PIECE_SCHEMA)
+    texts = documents.select(F.col("doc_id").cast("bigint"), text_of().alias("text"))
+    return in_small_batches(texts).mapInArrow(cut, PIECE_SCHEMA)
 
 
 class Encoder:

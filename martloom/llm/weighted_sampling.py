@@ -13,6 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from martloom.llm.kernels import GOLDEN, mix, unpacked
+from martloom.llm.memory import release_memory
 from martloom.llm.shingle_vectors import WEIGHT_TYPE
 
 BLOCK_SHINGLES = 128
@@ -61,6 +62,7 @@ def band_hashes(bands: int, rows: int) -> Column:
             part = slice(bounds[index], bounds[index + 1])
             vector = (np.append(keys[part], key), np.append(values[part], value)) if value else (keys[part], values[part])
             hashes[index] = sampler.draw(*vector).reshape(bands, rows).sum(axis=1)
+        release_memory()
         return pa.ListArray.from_arrays(np.arange(len(own) + 1) * bands, hashes.view(np.int64).ravel())
 
     return F.arrow_udf(of_batch, "array<bigint>")("shingles", "weights", F.xxhash64("digest"), "private")

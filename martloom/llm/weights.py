@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from martloom.llm.documents import text_of
 from martloom.llm.kernels import GOLDEN, Ragged, bounds_of, run_sums, slices
+from martloom.llm.memory import in_small_batches, release_memory
 from martloom.operators.joins import lookup
 from martloom.session import materialize
 
@@ -63,9 +64,11 @@ def count_units(documents: DataFrame, units: Units) -> DataFrame:
                     if len(buffered[0]) > MAX_BUFFERED_COUNTS // 2:
                         yield from buffered.pop().to_batches(1 << 16)
         if buffered:
-            yield from merged(buffered).to_batches(1 << 16)
+            buffered = [merged(buffered)]
+            yield from buffered.pop().to_batches(1 << 16)
+        release_memory()
 
-    partial = documents.select(text_of().alias("text")).mapInArrow(count, "key bigint, n bigint")
+    partial = in_small_batches(documents).select(text_of().alias("text")).mapInArrow(count, "key bigint, n bigint")
     return partial.groupBy("key").agg(F.sum("n").alias("frequency"))
 
 
@@ -79,8 +82,8 @@ def with_scores(rows: DataFrame, models: Mapping[str, AdditiveModel]) -> DataFra
         sums[name] = _resident_sums(model, resident, report_missing=cutoff > 0)
         if cutoff > 0:
             rare[name] = model.table.where(F.col("frequency") < cutoff).select("key", "weight")
-    stored = materialize(rows.withColumns({**sums, "_row": F.monotonically_increasing_id()}).drop("text"))
-    scored = stored
+    summed = in_small_batches(rows).withColumns({**sums, "_row": F.monotonically_increasing_id()})
+    scored = stored = materialize(summed.drop("text"))
     for name, table in rare.items():
         missing = stored.select("_row", F.explode(F.col(name).missing).alias("key"))
         rest = lookup(missing, table, ["key"], "inner").groupBy("_row")
