@@ -5,7 +5,7 @@ level, so there are only logarithmically many, and each hash is rewritten only t
 
 All runs are bucketed and sorted alike. Spark therefore merge-joins a batch with them bucket by bucket,
 and the stored hashes are not shuffled for it. Which runs are current follows from the number of batches
-alone, and a run counts once Spark has marked its folder complete. Merged runs are left where they are.
+alone, and a run counts once its folder is marked complete. Merged runs are left where they are.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from martloom.sources.storage import Folder
 
 RUN_SCHEMA = "hash binary, owner bigint"
 LAYOUT_FILE = "layout.json"
+COMPLETE = "_complete"
 
 
 class SortedRuns:
@@ -63,11 +64,12 @@ class SortedRuns:
     def once(self, name: str, write: Callable[[str], None]) -> str:
         """The complete folder of that name. If there is none yet, ``write`` fills a new one."""
         for attempt in self._folder.names(name):
-            if self._folder.exists(f"{name}/{attempt}/_SUCCESS"):
+            if self._folder.exists(f"{name}/{attempt}/{COMPLETE}"):
                 return self._folder.path(f"{name}/{attempt}")
-        path = self._folder.path(f"{name}/attempt{unused_name()}")
-        write(path)
-        return path
+        new = f"{name}/attempt{unused_name()}"
+        write(self._folder.path(new))
+        self._folder.create_text(f"{new}/{COMPLETE}", "")
+        return self._folder.path(new)
 
     def _run(self, level: int, number: int) -> DataFrame:
         """A run; above level 0 it is compacted from the level below when it is first needed."""
