@@ -89,7 +89,9 @@ def find_repeats(runs: SortedRuns, batch: int, lines: DataFrame) -> DataFrame:
     return lines.sparkSession.read.schema(lines.schema).parquet(escape_glob(path))
 
 
-def remove_repeats(documents: DataFrame, repeats: DataFrame, name: str, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+def remove_repeats(
+    documents: DataFrame, repeats: DataFrame, name: str, min_documents: int = MIN_DOCUMENTS
+) -> DataFrame:
     """Apply the ``repeats`` of all batches so far to any of their documents; see ``deduplicate_lines``."""
     holders = repeats.select("hash", "document.doc_id").distinct().groupBy("hash").count()
     common = materialize(holders.where(F.col("count") + 1 >= min_documents).select("hash"))

@@ -128,7 +128,8 @@ def _seat(group: Column, band: Column, left: Column, right: Column, asks: Column
 def _star_tiles(signatures: DataFrame) -> DataFrame:
     """Seat each text with its centre. The text with the commonest shingles is likeliest to be the original."""
     members = signatures.select("digest", "rarity", "load", F.explode("bands").alias("bucket"))
-    centres = members.groupBy("bucket").agg(F.min(F.struct("rarity", "digest")).alias("best"), F.count("*").alias("texts"))
+    best = F.min(F.struct("rarity", "digest")).alias("best")
+    centres = members.groupBy("bucket").agg(best, F.count("*").alias("texts"))
     partners = materialize(
         join_stored(members, materialize(centres.where("texts > 1")), "bucket", "inner")
         .groupBy("digest", "load")
@@ -155,12 +156,16 @@ def _bucket_tiles(labelled: DataFrame) -> DataFrame:
     inside = F.when(F.col("total") > BLOCK_LOAD, F.col("main.load")).otherwise(0)
     buckets = materialize(
         mixed.where(F.col("main.load") < F.col("total")).select(
-            "bucket", F.col("main.label").alias("main"), inside.alias("inside"), (F.col("total") - inside).alias("outside")
+            "bucket",
+            F.col("main.label").alias("main"),
+            inside.alias("inside"),
+            (F.col("total") - inside).alias("outside"),
         )
     )
     outer, inner = F.ceil(F.col("outside") / BLOCK_LOAD), F.ceil(F.col("inside") / BLOCK_LOAD)
     is_inside = (inner > 0) & (F.col("label") == F.col("main"))
     block = F.col("block")
+    blocks_to_meet = F.sequence(F.lit(0), F.when(is_inside, outer).otherwise(outer + inner) - 1)
 
     def seat_with(other: Column) -> Column:
         left, right = F.least(block, other), F.greatest(block, other)
@@ -171,7 +176,7 @@ def _bucket_tiles(labelled: DataFrame) -> DataFrame:
         .withColumn("block", F.when(is_inside, outer + _block(F.col("inside"))).otherwise(_block(F.col("outside"))))
         .select(
             "digest",
-            F.transform(F.sequence(F.lit(0), F.when(is_inside, outer).otherwise(outer + inner) - 1), seat_with).alias("seats"),
+            F.transform(blocks_to_meet, seat_with).alias("seats"),
             "label",
             F.slice("bands", 1, F.col("band")).alias("earlier"),
         )

@@ -100,7 +100,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document loses to line deduplication, and a digest of what stays."""
     result = deduplicate_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"), "result")
-    return result.select("doc_id", "result.n_lines", "result.n_dropped", F.sha2("result.text", 256).alias("kept_sha256"))
+    kept = F.sha2("result.text", 256).alias("kept_sha256")
+    return result.select("doc_id", "result.n_lines", "result.n_dropped", kept)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

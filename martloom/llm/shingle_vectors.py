@@ -80,7 +80,9 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (joined[part] for part in kernels.slices(joined["text"], CHUNK_BYTES, CHUNK_TEXTS))
 
 
-def _block_rows(buckets: np.ndarray, chunk: int, postings: pa.Array, counts: pa.Array, digests: pa.Array) -> pa.RecordBatch:
+def _block_rows(
+    buckets: np.ndarray, chunk: int, postings: pa.Array, counts: pa.Array, digests: pa.Array
+) -> pa.RecordBatch:
     columns = [buckets, np.full(len(buckets), chunk), postings, counts, digests]
     return pa.record_batch(columns, ["bucket", "chunk", "postings", "counts", "digests"])
 
@@ -136,7 +138,8 @@ def _shared_postings(bucket: pa.Table, texts: int) -> pa.Table:
     shared = np.flatnonzero(holders > 1)
     bounds = np.searchsorted(shared, bounds)
     idf = inverse_frequency(holders[shared], texts).astype(WEIGHT_TYPE)
-    columns = [blocks["bucket"], blocks["chunk"], packed(postings[shared], bounds), packed(idf, bounds), blocks["digests"]]
+    answers = packed(postings[shared], bounds), packed(idf, bounds)
+    columns = [blocks["bucket"], blocks["chunk"], *answers, blocks["digests"]]
     return pa.concat_tables([rosters, pa.table(columns, schema=rosters.schema).filter(np.diff(bounds) > 0)])
 
 

@@ -35,7 +35,8 @@ class WeightedSampler:
         for start in range(0, len(shingles), BLOCK_SHINGLES):
             block = slice(start, start + BLOCK_SHINGLES)
             bits = mix(self._seeds + shingles[block])
-            first, second, third, fourth = self._exponential.take(bits.view(np.uint16).reshape(-1, 4).T).reshape(4, *bits.shape)
+            quarters = bits.view(np.uint16).reshape(-1, 4).T
+            first, second, third, fourth = self._exponential.take(quarters).reshape(4, *bits.shape)
             # A sum of two exponentials is Gamma(2, 1), and the share of one is uniform and independent of it.
             rate, scale = first + second, third + fourth
             phase = first / rate
@@ -60,7 +61,9 @@ def band_hashes(bands: int, rows: int) -> Column:
         hashes = np.empty((len(own), bands), np.uint64)
         for index, (key, value) in enumerate(zip(own.to_numpy().view(np.uint64), private.to_numpy())):
             part = slice(bounds[index], bounds[index + 1])
-            vector = (np.append(keys[part], key), np.append(values[part], value)) if value else (keys[part], values[part])
+            vector = keys[part], values[part]
+            if value:
+                vector = np.append(keys[part], key), np.append(values[part], value)
             hashes[index] = sampler.draw(*vector).reshape(bands, rows).sum(axis=1)
         release_memory()
         return pa.ListArray.from_arrays(np.arange(len(own) + 1) * bands, hashes.view(np.int64).ravel())

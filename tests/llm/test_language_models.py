@@ -135,11 +135,13 @@ def test_each_language_has_its_own_band_and_both_ends_reject(spark):
     stock = [(f"{'ssa' * 200} {seed}", "fi") for seed in range(5)]
     rows = [(index, *row) for index, row in enumerate([*stock, *good, *((text, "en") for text in bad.values())])]
     texts = documents(spark, rows, ", lang string")
-    labels = literal_table(spark, [(index, 1) for index in range(100)] + [(125, 0), (126, None)], "doc_id long, quality int")
+    marks = [*((index, 1) for index in range(100)), (125, 0), (126, None)]
+    labels = literal_table(spark, marks, "doc_id long, quality int")
     verdicts = judge_quality(texts, fit_trusted_model(texts, labels), QualityRules()).orderBy("document").collect()
     rejected = dict(zip(bad, verdicts[-len(bad) :]))
     assert all(row.kept for row in verdicts[len(stock) : -len(bad)]) and not any(row.kept for row in rejected.values())
     assert [name for name, row in rejected.items() if row.base_failed] == ["short", "repetitive"]
     assert [name for name, row in rejected.items() if row.perplexity > row.max_perplexity] == ["noise", "shouting"]
     assert [name for name, row in rejected.items() if row.perplexity < row.min_perplexity] == ["filler"]
-    assert len({(row.lang, row.max_perplexity) for row in verdicts}) == len({row.max_perplexity for row in verdicts}) == 2
+    bands = {(row.lang, row.max_perplexity) for row in verdicts}
+    assert len(bands) == len({upper for _, upper in bands}) == 2
