@@ -118,4 +118,5 @@ def _cut_elements(text: Column) -> Column:
         return F.transform(tail(cuts), lambda end, index: text.substr(cuts[index] + 1, end - cuts[index] - 1))
 
     start = F.expr("struct(0 AS depth, 0 AS end, cast(array() AS array<int>) AS cuts)")
-    return F.when(text.rlike(r"\A\s*\["), F.aggregate(F.regexp_extract_all(text, F.lit(_TOKEN), 0), start, step, between))
+    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+    return F.when(text.rlike(r"\A\s*\["), F.aggregate(tokens, start, step, between))

@@ -105,9 +105,9 @@ def archive_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
 def _landed_rows(files: DataFrame, run: int) -> DataFrame:
     """``data`` is cut out of the text and not parsed, so that it keeps every digit and repeated key."""
     head = F.concat(F.substring_index("content", ',"data":', 1), F.lit("}"))
-    fields = json_text.read_json(head, "source string, endpoint string, url string, extracted_at string, record_count bigint")
+    fields = "source string, endpoint string, url string, extracted_at string, record_count bigint"
     return (
-        files.withColumn("fields", fields)
+        files.withColumn("fields", json_text.read_json(head, fields))
         .select(
             "output_file",
             F.lit(run).cast("bigint").alias("run_no"),

@@ -45,10 +45,12 @@ def copy_datasets(
         present = dataset_files(spark, target_root, suffixes).select("dataset").distinct()
         wanted = files.join(present, "dataset", "anti")
 
-    # An executor puts a single file in place by itself. Only a folder needs a swap.
+    # An executor puts a single file in place by itself. Only folders, and files that
+    # could not be put there because a folder has their name, need a swap.
     is_single = F.col("folder") == ""
     singles = copy_files(wanted.where(is_single), source_root, target_root)
-    parts = copy_files(wanted.where(~is_single), source_root, swap.folder.path(swap.incoming))
+    unplaced = wanted.where(~is_single).unionByName(singles.where(F.isnotnull("error")).drop("error"))
+    parts = copy_files(unplaced, source_root, swap.folder.path(swap.incoming))
 
     def publish(name: str, copy_error: str | None) -> tuple[str, str | None]:
         try:
@@ -59,7 +61,8 @@ def copy_datasets(
         return name, copy_error
 
     folders = [publish(*row) for row in parts.groupBy("dataset").agg(F.min("error")).collect()]
-    tried = singles.select("dataset", "error").union(literal_table(spark, folders, "dataset string, error string"))
+    placed = singles.where(F.isnull("error")).select("dataset", "error")
+    tried = placed.union(literal_table(spark, folders, "dataset string, error string"))
     outcomes = tried.withColumn("action", F.when(F.isnull("error"), "copied").otherwise("failed"))
     results = (
         files.select("dataset")

@@ -82,3 +82,10 @@ def test_a_failed_copy_keeps_the_old_dataset_and_spares_the_others(spark, tmp_pa
 def test_a_root_is_not_copied_onto_itself(spark, tmp_path):
     with pytest.raises(ValueError, match="same"):
         sync.copy_datasets(spark, str(tmp_path), f"file://{tmp_path}/")
+
+
+def test_a_file_replaces_a_folder_of_its_name_and_a_folder_a_file(spark, tmp_path):
+    files = {"a.csv": b"new", "b.csv/1": b"new"}
+    target = fill(tmp_path / "target", {"a.csv/1": b"old", "b.csv": b"old"})
+    sync.copy_datasets(spark, fill(tmp_path / "source", files), target)
+    assert published(target) == files

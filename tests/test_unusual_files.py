@@ -39,7 +39,8 @@ def test_deeply_nested_json_is_loaded(spark):
     files = raw_table(spark, "landing_files", [delivery(n, "deep.json", text) for n, text in enumerate(texts)])
     checked = deliveries.validate_deliveries(files)
     assert rows_of(checked, "outcome", "row_count") == [("loaded", 2), *[("malformed", None)] * 3]
-    assert rows_of(deliveries.delivered_rows(files.where("file_id = 0")), "position", "record") == [(1, DEEP), (2, '"],"')]
+    records = deliveries.delivered_rows(files.where("file_id = 0"))
+    assert rows_of(records, "position", "record") == [(1, DEEP), (2, '"],"')]
 
 
 def test_documents_that_the_variant_parser_refuses_keep_their_fields(spark):
@@ -75,7 +76,8 @@ def test_a_shop_keeps_the_summary_of_its_last_passing_file_whatever_the_order_of
     assert_rows(summary, [("a", 1, 3, 2, Decimal("7.5")), ("b", 1, 2, 1, 0)])
     assert rows_of(warehouse.read(shops.SHOP_ORDERS), "file_id", "order_id") == [(2, 1), (3, 1), (3, 2)]
     assert rows_of(warehouse.read(shops.AUDIT), "file_id", "row_count") == [(1, 1), (2, 1), (3, 2), (4, 1)]
-    assert_rows(warehouse.read(shops.REJECTED).select("reason", "file_id"), [(k, row[0]) for k, row in rejected.items()])
+    reasons = [(reason, file[0]) for reason, file in rejected.items()]
+    assert_rows(warehouse.read(shops.REJECTED).select("reason", "file_id"), reasons)
 
 
 def test_sample_shop_summaries_agree_with_the_csv_module(spark, sample_dir):

@@ -108,7 +108,11 @@ def town(spark, tmp_path_factory):
         ],
         "raw_customers": CUSTOMERS[:2],
         "raw_products": [("P1", "Poncho", "Rainwear", 10.0, 4.0, "Mill")],
-        "raw_orders": [order(1, price="1234.50"), order(1, day="2026-04-01", status="pending"), order(2, 2, price="20")],
+        "raw_orders": [
+            order(1, price="1234.50"),
+            order(1, day="2026-04-01", status="pending"),
+            order(2, customer_id=2, price="20"),
+        ],
     }
     return write_tables(tmp_path_factory.mktemp("town"), {**dict.fromkeys(TABLES, []), **tables})
 
