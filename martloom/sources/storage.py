@@ -117,7 +117,7 @@ class DatasetSwap:
         self._swap(incoming, previous, [name for name in datasets if self.folder.exists(f"{incoming}/{name}")])
 
     def _swap(self, incoming: str, previous: str, datasets: Sequence[str]) -> None:
-        close_journal = partial(self.folder.move, SWAP_JOURNAL, f"{previous}/_swap.json")
+        close_journal = partial(self.folder.move, SWAP_JOURNAL, f"{previous}/_swap-{uuid.uuid4().hex}.json")
         with ExitStack() as undo:
             undo.callback(close_journal)
 

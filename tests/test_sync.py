@@ -85,7 +85,7 @@ def test_a_root_is_not_copied_onto_itself(spark, tmp_path):
 
 
 def test_a_file_replaces_a_folder_of_its_name_and_a_folder_a_file(spark, tmp_path):
-    files = {"a.csv": b"new", "b.csv/1": b"new"}
+    files = {"a.csv": b"new", "b.csv/1": b"new", "c.csv/1": b"new"}
     target = fill(tmp_path / "target", {"a.csv/1": b"old", "b.csv": b"old"})
-    sync.copy_datasets(spark, fill(tmp_path / "source", files), target)
-    assert published(target) == files
+    results = sync.copy_datasets(spark, fill(tmp_path / "source", files), target)
+    assert (published(target), rows_of(results, "action")) == (files, [("copied",)] * 3)
