@@ -75,7 +75,8 @@ def distinct_texts(documents: DataFrame) -> DataFrame:
     if not is_small(copied):
         return texts.dropDuplicates(["digest"])
     single, several = (texts.join(F.broadcast(copied), "digest", how) for how in ("anti", "semi"))
-    return single.unionByName(several.dropDuplicates(["digest"]))
+    # Reading these few back gathers them into well-filled partitions.
+    return single.unionByName(materialize(several.dropDuplicates(["digest"])))
 
 
 def repeat_rows(counted: DataFrame, count: str) -> DataFrame:
