@@ -129,13 +129,15 @@ def test_a_folder_loads_around_its_broken_datasets(spark, warehouse, landing, ca
     assert "1 succeeded, 4 failed" in caplog.text
 
 
-def test_loading_again_replaces_the_table_and_extends_the_audit(warehouse, landing):
+def test_loading_again_replaces_the_table_and_extends_the_audit(warehouse, landing, monkeypatch):
+    monkeypatch.setattr("martloom.sources.warehouse.MAX_FOLDERS", 1)
     dataset = Dataset(str(landing / "a.csv"), table="codes", schema="code string")
     for content in ("code\n001\n002\n", "code\n007\n"):
         (landing / "a.csv").write_text(content)
         ingest.ingest_datasets(warehouse, [dataset], NOW)
     assert rows_of(warehouse.read("codes")) == [("007",)]
     assert rows_of(warehouse.read("ingest_audit"), "row_count") == [(1,), (2,)]
+    assert len(warehouse.snapshot().tables["ingest_audit"].folders) == 1
 
 
 def test_a_load_reports_changed_columns_and_refuses_too_few_rows(warehouse, landing):
