@@ -16,6 +16,7 @@ from martloom.llm.documents import distinct_texts, identity, join_by, text_of, w
 from martloom.llm.kneser_ney import fit_kneser_ney
 from martloom.llm.text_statistics import text_statistics
 from martloom.llm.weights import AdditiveModel, with_scores
+from martloom.llm.wordings import first_wordings, wording_marks
 from martloom.operators.joins import lookup
 from martloom.session import materialize
 
@@ -33,26 +34,38 @@ class QualityRules:
 
 
 def fit_trusted_model(documents: DataFrame, labels: DataFrame, order: int = 5) -> AdditiveModel:
-    """The model of every text whose ``doc_id`` has a ``quality`` of 1 in ``labels``. Copies count
-    once, or a much-copied text would decide what is typical."""
+    """The model of the texts whose ``doc_id`` has a ``quality`` of 1 in ``labels``.
+
+    Exact and near copies count once. The model would otherwise learn a much-copied text by heart, and
+    that text would then fall below the lower band. Texts without words teach it nothing.
+    """
     trusted = materialize(labels.where(F.col("quality") == 1).select("doc_id").distinct())
-    texts = join_by(documents.select("doc_id", "text"), F.col("doc_id"), trusted, "semi")
-    return fit_kneser_ney(distinct_texts(texts), order)
+    texts = documents.select("doc_id", "text")
+    originals = materialize(first_wordings(join_by(texts, F.col("doc_id"), trusted, "semi")))
+    return fit_kneser_ney(distinct_texts(join_by(texts, identity(), originals, "semi")), order)
 
 
 def judge_quality(documents: DataFrame, model: AdditiveModel, rules: QualityRules = QualityRules()) -> DataFrame:
     """For each row: ``document``, ``lang``, the ``REPORTED_COUNTS``, ``base_failed``, ``kept``, and its
     ``perplexity`` with the band from ``min_perplexity`` to ``max_perplexity``, ends included.
 
-    A language's median is that of its distinct texts that pass the base rules; without any, its band
-    is null. A null ``lang`` is a language of its own. Empty texts fail the base rules. Under a model
-    of no text all perplexities are 256, so the base rules alone decide.
+    A language's median is that of its texts that pass the base rules; without any, its band is null.
+    Texts with the same mark of their wording count once, so that a flood of near copies does not set the
+    band. A null ``lang`` is a language of its own. Empty texts fail the base rules. Under a model of no
+    text all perplexities are 256, so the base rules alone decide.
     """
-    rows = documents.select(identity().alias("document"), "lang", "text", text_statistics(text_of()).alias("counts"))
+    rows = documents.select(
+        identity().alias("document"),
+        "lang",
+        "text",
+        text_statistics(text_of()).alias("counts"),
+        F.get(wording_marks(text_of(), 1), 0).alias("mark"),
+    )
     counts, fit = F.col("counts"), F.col("fit")
     repetitive = 100 * counts.n_repeat_words > rules.max_repeated_percent * counts.n_words
     measured = with_scores(rows, {"fit": model}).select(
         "document",
+        "mark",
         F.struct("lang").alias("language"),
         *[counts[name].alias(name) for name in REPORTED_COUNTS],
         ((counts.n_words < rules.min_words) | repetitive).alias("base_failed"),
@@ -78,8 +91,8 @@ def drop_low_quality(documents: DataFrame, model: AdditiveModel, rules: QualityR
 
 def _bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
     """Medians come from a histogram in steps of 0.1%, whose size does not grow with the corpus."""
-    step = F.round(F.log("perplexity"), 3).alias("step")
-    texts = measured.where(~F.col("base_failed")).select("language", step, "document.digest").distinct()
+    step = F.round(F.log(F.min_by("perplexity", F.xxhash64("document.digest"))), 3).alias("step")
+    texts = measured.where(~F.col("base_failed")).groupBy("language", "mark").agg(step)
     median = F.exp(F.percentile("step", 0.5, F.col("count")))
     histogram = texts.groupBy("language", "step").count()
     return histogram.groupBy("language").agg(
