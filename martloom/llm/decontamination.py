@@ -53,7 +53,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, threshold: float = 0.
         .select("document", "item")
     )
 
-    suspects = join_stored(texts, candidates.select("document").distinct(), "document", "semi")
+    suspects = join_by(texts, F.col("document"), candidates.select("document").distinct(), "semi")
     present = _shingles(suspects, widths).select("document", "shingle")
     size = F.octet_length("shingle")
     relevant = join_stored(present, shingles.select("shingle").distinct(), "shingle", "semi", size)

@@ -1,7 +1,8 @@
 """Naming documents, and applying decisions to them without moving their texts.
 
 Operators decide on narrow tables that carry only ``document``, the identity of a row. The decisions
-are then joined back: by broadcast if their measured size allows, and by a shuffle beyond that.
+are then joined back: by broadcast if their measured size allows, and beyond that by a shuffle of only
+those texts that a filter of the decisions' keys suspects.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martloom.llm.key_filter import split_by_keys
 from martloom.operators.joins import salted_join
 from martloom.session import materialize
 
@@ -41,26 +43,34 @@ def unused_name() -> str:
 
 def is_small(table: DataFrame, extra_bytes: Column | int = 0) -> bool:
     """Whether a stored table of narrow rows, each ``extra_bytes`` longer, may be broadcast."""
-    if table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return False
-    size = table.agg(F.sum(F.lit(extra_bytes).cast("bigint") + NARROW_ROW_BYTES)).first()[0]
-    return (size or 0) <= MAX_BROADCAST_BYTES
+    limit, size = _broadcast_limit(table), F.sum(F.lit(extra_bytes).cast("bigint") + NARROW_ROW_BYTES)
+    return limit > 0 and (table.agg(size).first()[0] or 0) <= limit
 
 
 def join_stored(
     rows: DataFrame, table: DataFrame, key: str, how: str, extra_bytes: Column | int = 0
 ) -> DataFrame:
     """Join to a stored ``table``: by broadcast if it ``is_small``, else with the hot keys salted."""
-    return _join(rows, table, key, how, is_small(table, extra_bytes))
+    if is_small(table, extra_bytes):
+        return rows.join(F.broadcast(table), key, how)
+    return _shuffle_join(rows, table, key, how)
 
 
 def join_by(
     rows: DataFrame, key: Column, table: DataFrame, how: str, extra_bytes: Column | int = 0
 ) -> DataFrame:
-    """Like ``join_stored``, matching the expression ``key`` with the first column of ``table``."""
+    """Like ``join_stored``, matching the expression ``key`` with the first column of ``table``.
+
+    It is meant for wide ``rows`` that are cheaper to read twice than to shuffle: those that cannot match
+    stay where they are.
+    """
     name = unused_name()
-    keyed = table.withColumnRenamed(table.columns[0], name)
-    return _join(rows.withColumn(name, key), keyed, name, how, is_small(table, extra_bytes)).drop(name)
+    rows, keyed = rows.withColumn(name, key), table.withColumnRenamed(table.columns[0], name)
+    if is_small(table, extra_bytes):
+        return rows.join(F.broadcast(keyed), name, how).drop(name)
+    suspects, others = split_by_keys(rows, keyed, name, _broadcast_limit(table))
+    joined = _shuffle_join(suspects, keyed, name, how)
+    return (joined.unionByName(others, allowMissingColumns=True) if how in ("left", "anti") else joined).drop(name)
 
 
 def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
@@ -69,11 +79,12 @@ def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 
 def distinct_texts(documents: DataFrame) -> DataFrame:
-    """``(digest, text)`` once for each text. Unless very many have copies, only those are shuffled."""
+    """``(digest, text)`` once for each text. Only texts that may have copies are shuffled."""
     texts = documents.select(digest(text_of()).alias("digest"), text_of().alias("text"))
     copied = materialize(texts.groupBy("digest").count().where("count > 1").select("digest"))
     if not is_small(copied):
-        return texts.dropDuplicates(["digest"])
+        suspects, single = split_by_keys(texts, copied, "digest", _broadcast_limit(copied))
+        return single.unionByName(suspects.dropDuplicates(["digest"]))
     single, several = (texts.join(F.broadcast(copied), "digest", how) for how in ("anti", "semi"))
     # Reading these few back gathers them into well-filled partitions.
     return single.unionByName(materialize(several.dropDuplicates(["digest"])))
@@ -87,7 +98,11 @@ def repeat_rows(counted: DataFrame, count: str) -> DataFrame:
     return blocks.withColumn("_copy", F.explode(F.sequence(F.lit(1), rest))).drop("_done", "_copy", count)
 
 
-def _join(rows: DataFrame, table: DataFrame, key: str, how: str, small: bool) -> DataFrame:
-    if small:
-        return rows.join(F.broadcast(table), key, how)
+def _broadcast_limit(table: DataFrame) -> int:
+    """0 in a session that has turned broadcasts off."""
+    is_off = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return 0 if is_off else MAX_BROADCAST_BYTES
+
+
+def _shuffle_join(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
     return salted_join(rows, table, [key], how, [name for name in ("doc_id", "url") if name in rows.columns])
