@@ -63,10 +63,14 @@ def shingle_vectors(texts: DataFrame, count: int, size: int, width: int, min_sha
         release_memory()
 
     def answer(blocks: pa.Table) -> pa.Table:
-        return _shared_postings(blocks, count)
+        shared = _shared_postings(blocks, count)
+        release_memory()
+        return shared
 
     def gather(blocks: pa.Table) -> pa.Table:
-        return _vectors(blocks, count, min_shared)
+        vectors = _vectors(blocks, count, min_shared)
+        release_memory()
+        return vectors
 
     # The sort makes a retried task number its chunks and texts exactly as the lost one did.
     blocks = in_small_batches(texts).sortWithinPartitions("digest").mapInArrow(post, BLOCK_SCHEMA)
@@ -88,7 +92,11 @@ def _block_rows(
 
 
 def _text_numbers(postings: np.ndarray) -> np.ndarray:
-    return (postings & (CHUNK_TEXTS - 1)).astype(np.uint16)
+    return postings.astype(np.uint16) & (CHUNK_TEXTS - 1)
+
+
+def _run_lengths(is_start: np.ndarray) -> np.ndarray:
+    return np.diff(np.flatnonzero(np.append(is_start, True)))
 
 
 def _postings(texts: pa.Array, width: int) -> np.ndarray:
@@ -97,16 +105,17 @@ def _postings(texts: pa.Array, width: int) -> np.ndarray:
     for part in kernels.slices(texts):
         hashes, bounds = kernels.shingle_hashes(kernels.word_hashes(texts[part]), width)
         parts.append((hashes << TEXT_BITS) | (owners_of(bounds) + part.start).view(np.uint64))
-    return np.sort(np.concatenate(parts))
+    postings = np.concatenate(parts)
+    postings.sort()
+    return postings
 
 
 def _blocks(chunk: pa.RecordBatch, number: int, buckets: int, width: int) -> Iterator[pa.RecordBatch]:
     """A chunk's roster, and a block for each bucket that it has shingles for."""
     postings = _postings(chunk["text"], width)
-    is_first = run_starts(postings >> TEXT_BITS)
-    starts = np.flatnonzero(run_starts(postings))
-    terms = term_weight(np.diff(starts, append=len(postings)))
-    totals = np.bincount(_text_numbers(postings[starts]), terms, len(chunk)).astype(np.float64)
+    is_first, is_distinct = run_starts(postings >> TEXT_BITS), run_starts(postings)
+    text = _text_numbers(postings)[is_distinct]
+    totals = np.bincount(text, term_weight(_run_lengths(is_distinct)), len(chunk)).astype(np.float64)
     yield _block_rows(
         (kernels.mix(np.array([number], np.uint64)) % buckets).view(np.int64),
         number,
@@ -114,12 +123,12 @@ def _blocks(chunk: pa.RecordBatch, number: int, buckets: int, width: int) -> Ite
         pa.array([totals.tobytes()]),
         pa.ListArray.from_arrays([0, len(chunk)], chunk["digest"].cast(pa.binary())),
     )
-    sent = postings[is_first]
-    holders = np.diff(np.flatnonzero(is_first[starts]), append=len(starts)).astype(COUNT_TYPE)
-    bucket = (((sent >> 32) * buckets) >> 32).view(np.int64)
-    bounds = np.append(np.flatnonzero(run_starts(bucket)), len(sent))
+    holders = _run_lengths(is_first[is_distinct]).astype(COUNT_TYPE)
+    postings = postings[is_first]
+    bucket = (((postings >> 32) * buckets) >> 32).view(np.int64)
+    bounds = np.append(np.flatnonzero(run_starts(bucket)), len(postings))
     no_digests = pa.nulls(len(bounds) - 1, pa.list_(pa.binary()))
-    yield _block_rows(bucket[bounds[:-1]], number, packed(sent, bounds), packed(holders, bounds), no_digests)
+    yield _block_rows(bucket[bounds[:-1]], number, packed(postings, bounds), packed(holders, bounds), no_digests)
 
 
 def _split_rosters(blocks: pa.Table) -> tuple[pa.Table, pa.Table]:
