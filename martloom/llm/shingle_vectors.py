@@ -4,6 +4,10 @@ Most shingles occur in one text only. They can match nothing, so a vector lists
 and sums up the rest as its private weight. A text whose weight is mostly private has no near duplicate
 and needs no vector at all.
 
+Near copies make each other's shingles common, while their edits stay rare. With the plain IDF, the same
+edit would part a copy from a large group and not from a small one. So within a text, no shingle counts
+as rarer than the text's typical one. Those that are commoner, as boilerplate is, still weigh less.
+
 Texts are read once, in chunks of up to 4,096. A posting is one 64-bit number: a 52-bit fingerprint of
 the shingle and the text's number in its chunk. A chunk sends one posting per distinct shingle, with a
 count, to the bucket of that fingerprint, so no shingle is hot however many texts have it. Its other
@@ -52,7 +56,7 @@ def shingle_vectors(texts: DataFrame, count: int, size: int, width: int, min_sha
     others. ``count`` and ``size`` are the number of texts and their bytes.
 
     ``shingles`` and ``weights`` are packed arrays, ``shared`` is the sum of the latter, and ``rarity`` is the
-    mean IDF of the text.
+    mean IDF of the text, before that is limited to the typical one.
     """
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(4 * partitions, math.ceil(size / BUCKET_TEXT_BYTES))
@@ -152,6 +156,21 @@ def _shared_postings(bucket: pa.Table, texts: int) -> pa.Table:
     return pa.concat_tables([rosters, pa.table(columns, schema=rosters.schema).filter(np.diff(bounds) > 0)])
 
 
+def _typical_idf(text: np.ndarray, terms: np.ndarray, idf: np.ndarray, totals: np.ndarray, rarest: float) -> np.ndarray:
+    """Each text's interquartile mean IDF, which neither a few edits nor a little boilerplate moves.
+
+    Only shared shingles are listed. The rest of a text's ``totals`` of term weight is of the ``rarest`` kind.
+    """
+    order, bounds = np.argsort(text, kind="stable"), bounds_of(np.bincount(text, minlength=len(totals)))
+    typical = np.full(len(totals), rarest)
+    for number in np.flatnonzero(np.bincount(text, terms, len(totals)) > totals / 4):
+        own = order[bounds[number] : bounds[number + 1]]
+        own = own[np.argsort(idf[own], kind="stable")]
+        reached = (np.cumsum(terms[own]) / totals[number]).clip(0.25, 0.75)
+        typical[number] -= 2 * (np.diff(reached, prepend=0.25) * (rarest - idf[own])).sum()
+    return typical
+
+
 def _vectors(chunk: pa.Table, texts: int, min_shared: float) -> pa.Table:
     roster, answers = _split_rosters(chunk.sort_by("bucket"))
     digests, totals = roster["digests"][0].values, unpacked(roster["counts"], np.float64).values
@@ -161,10 +180,14 @@ def _vectors(chunk: pa.Table, texts: int, min_shared: float) -> pa.Table:
     postings, occurrences = np.unique(np.concatenate([returned, waiting]), return_counts=True)
     shingles, text, terms = postings >> TEXT_BITS, _text_numbers(postings), term_weight(occurrences)
     idf = unpacked(answers["counts"], WEIGHT_TYPE).values[np.searchsorted(known, shingles)]
-    weights = (terms * idf).astype(WEIGHT_TYPE)
+    rarest = inverse_frequency(1, texts)
+    private_terms = (totals - np.bincount(text, terms, len(totals))).clip(0)
+    total_idf = np.bincount(text, terms * idf, len(totals)) + private_terms * rarest
+    typical = _typical_idf(text, terms, idf, totals, rarest).astype(WEIGHT_TYPE)
+    weights = (terms * np.minimum(idf, typical[text])).astype(WEIGHT_TYPE)
 
     shared = np.bincount(text, weights, len(totals)).astype(np.float64)
-    private = (totals - np.bincount(text, terms, len(totals))).clip(0) * inverse_frequency(1, texts)
+    private = private_terms * typical
     chosen = (shared > 0) & (shared >= min_shared * (shared + private))
     order = np.argsort(text, kind="stable")
     order = order[chosen[text[order]]]
@@ -176,6 +199,6 @@ def _vectors(chunk: pa.Table, texts: int, min_shared: float) -> pa.Table:
             "weights": packed(weights[order], bounds),
             "shared": shared[chosen],
             "private": private[chosen],
-            "rarity": (shared + private)[chosen] / totals[chosen],
+            "rarity": total_idf[chosen] / totals[chosen],
         }
     )

@@ -34,6 +34,16 @@ def corpus() -> list[str | None]:
     return rng.sample(texts, len(texts))
 
 
+def vector_of(counts: Counter, idf: dict[tuple, float]) -> Counter:
+    terms = {shingle: 1 + math.log(n) for shingle, n in counts.items()}
+    whole, start, typical = sum(terms.values()), 0.0, 0.0
+    for shingle in sorted(terms, key=idf.get):
+        end = start + terms[shingle] / whole
+        typical += 2 * idf[shingle] * max(min(end, 0.75) - max(start, 0.25), 0)
+        start = end
+    return Counter({shingle: term * min(idf[shingle], typical) for shingle, term in terms.items()})
+
+
 def groups_from_all_pairs(texts: list[str | None]) -> list[int]:
     counts = {}
     for text in {text or "" for text in texts}:
@@ -41,7 +51,7 @@ def groups_from_all_pairs(texts: list[str | None]) -> list[int]:
         counts[text] = Counter(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words))))
     holders = Counter(shingle for own in counts.values() for shingle in own)
     idf = {shingle: 1 + math.log((1 + len(counts)) / (1 + n)) for shingle, n in holders.items()}
-    vectors = {text: Counter({s: (1 + math.log(n)) * idf[s] for s, n in own.items()}) for text, own in counts.items()}
+    vectors = {text: vector_of(own, idf) for text, own in counts.items()}
     group = {text or "": index for index, text in reversed(list(enumerate(texts)))}
     for (one, left), (other, right) in combinations(vectors.items(), 2):
         if not left.keys().isdisjoint(right) and (left & right).total() >= 0.8 * (left | right).total():
@@ -61,7 +71,28 @@ def test_groups_are_the_components_of_all_similar_pairs(spark, monkeypatch, tiny
     found = group_near_duplicates(documents(spark, enumerate(texts)), Similarity())
     assert_rows(found.select("document.doc_id", "group_id", "group_size", "kept"), expected)
     largest, second = (size for _, size in Counter(groups).most_common(2))
-    assert 35 < largest < 70 and second == 13
+    assert largest == 70 and second == 13
+
+
+def test_an_edit_costs_a_copy_the_same_in_a_group_of_any_size(spark):
+    texts, expected = [], []
+    for copies in (1, 20, 400):
+        original, first = prose(copies, 250), len(texts)
+        texts += [original, *(edited(original, first + seed, 4) for seed in range(copies))]
+        expected += [first] * (copies + 1)
+        for seed in range(5):
+            expected.append(len(texts))
+            texts.append(edited(original, 1_000 + seed, 9))
+    found = group_near_duplicates(documents(spark, enumerate(texts)))
+    assert_rows(found.select("document.doc_id", "group_id"), enumerate(expected))
+
+
+def test_a_common_footer_weighs_less_than_a_rare_one(spark):
+    footer = prose(1, 30)
+    texts = [*(f"{prose(seed, 100)} {footer}" for seed in range(10, 110)), prose(10, 100)]
+    texts += [f"{prose(200, 100)} {prose(2, 30)}", prose(200, 100)]
+    found = group_near_duplicates(documents(spark, enumerate(texts))).where("group_size > 1")
+    assert_rows(found.select("document.doc_id", "group_id"), [(0, 0), (100, 0)])
 
 
 @pytest.mark.parametrize(("size", "scale"), [(1, 0.5), (6, 0.8), (300, 1.0), (300, 0.3)])
