@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from martloom.functions import bands
 from martloom.functions.temporal import minutes_between
 from martloom.models.content import current_records
-from martloom.operators.joins import lookup
+from martloom.operators.joins import lookup, lookup_counted
 from martloom.operators.nested import zip_unnest
 from martloom.operators.quality import all_filled
 from martloom.operators.versions import flag_first, latest_per_key
@@ -108,7 +108,7 @@ def with_weather(
         *SITE_WEATHER,
     )
     dated, seen = (rows.withColumn("_day", F.to_date("scheduled")) for rows in (departures, sightings))
-    joined = lookup(dated, materialize(site_days), ["site_id", "_day"], salt_by=DEPARTURE_KEY, hot=seen)
+    joined = lookup_counted(dated, site_days, ["site_id", "_day"], salt_by=DEPARTURE_KEY, hot=seen)
     return joined.withColumn("has_weather", F.col("has_weather").isNotNull()).drop("_day")
 
 
