@@ -18,6 +18,7 @@ from martloom.operators.joins import lookup
 from martloom.operators.nested import union_all
 from martloom.operators.quality import all_filled
 from martloom.operators.sequences import number_rows, number_top
+from martloom.operators.skew import reduce_by_key
 from martloom.reports.customers import ALL_SEGMENTS, in_segment
 from martloom.session import checkpoint, materialize
 
@@ -172,9 +173,17 @@ def place_sales(orders: DataFrame, customers: DataFrame, places: DataFrame) -> D
         customers.select("customer_id", *city), places.select("place_id", *city), city, "inner"
     )
     dated = orders.where(F.col("order_date").isNotNull())
-    placed = lookup(dated, materialize(homes.drop(*city)), ["customer_id"], "inner")
-    return placed.groupBy(*PLACE_DAY).agg(
-        F.count_distinct("order_id").alias("total_orders"), completed_revenue().alias("revenue")
+    revenue = F.when(is_completed(), line_total()).alias("revenue")
+    amounts = dated.select("order_id", "customer_id", "order_date", revenue)
+    placed = lookup(amounts, materialize(homes.drop(*city)), ["customer_id"], "inner").drop("customer_id")
+
+    def per_order(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*PLACE_DAY, "order_id").agg(F.sum("revenue").alias("revenue"))
+
+    return (
+        reduce_by_key(placed, ["order_id", "order_date"], per_order, like=dated)
+        .groupBy(*PLACE_DAY)
+        .agg(F.count("order_id").alias("total_orders"), total("revenue").alias("revenue"))
     )
 
 
