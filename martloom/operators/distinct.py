@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martloom.functions.numbers import total
+from martloom.operators.nested import union_all
 
 # Maps a detail, which is a row's place at the finest level, to the coarser cell that holds it: a date
 # to the first day of its week, say. Details and cells are non-null dates or numbers.
@@ -31,23 +32,25 @@ def totals_per_cell(
 ) -> DataFrame:
     """Per ``level`` and ``cell``: the numbers of ``distinct`` non-null ids, and the ``sums`` of values.
 
-    The table is read and shuffled once, to give each id the set of details that it occurs with. That
-    set is never larger than the finest level of the report, however many rows the id has. Sums are
-    taken per detail in the same shuffle, and only these aggregates are repeated for the levels.
+    The ids, which must be of one type, are read and shuffled once, to give each the set of details that it
+    occurs with. That set is never larger than the finest level of the report, however many rows the id has.
+    The values are read apart from the ids and summed per detail, so ``df`` should be a scan. Only these
+    aggregates are repeated for the levels.
     """
-    keys = [*distinct.values(), detail]
-    counted = [F.col(member).isNotNull().cast("int").alias(name) for name, member in distinct.items()]
-    summed = [F.when(F.col(detail).isNotNull(), F.col(name)).alias(name) for name in sums]
-    totals = [total(name).alias(name) for name in (*distinct, *sums)]
+    counts = [F.count_if(F.col("_member") == index).alias(name) for index, name in enumerate(distinct)]
+    # Spark sorts the rows to collect sets, which is fast only if the first key tells most of them apart.
     footprints = (
-        df.withColumn("_detail", F.col(detail))
-        .groupingSets([[key] for key in keys], *keys)
-        .agg(F.collect_set("_detail").alias("_details"), *[F.sum(value).alias(name) for name, value in sums.items()])
-        .select("_details", *counted, *summed)
+        df.select(F.posexplode(F.array(*distinct.values())).alias("_member", "_id"), detail)
+        .where(F.col("_id").isNotNull())
+        .groupBy("_id", "_member")
+        .agg(F.collect_set(detail).alias("_details"))
         .groupBy("_details")
-        .agg(*totals)
+        .agg(*counts)
     )
-    return in_cells(footprints, F.col("_details"), levels, *distinct, *sums).groupBy("level", "cell").agg(*totals)
+    summed = df.where(F.col(detail).isNotNull()).groupBy(detail)
+    summed = summed.agg(F.array(detail).alias("_details"), *[F.sum(value).alias(name) for name, value in sums.items()])
+    cells = in_cells(union_all([footprints, summed]), F.col("_details"), levels, *distinct, *sums)
+    return cells.groupBy("level", "cell").agg(*[total(name).alias(name) for name in (*distinct, *sums)])
 
 
 def trailing_distinct(df: DataFrame, day: str, member: str, spans: Sequence[int]) -> DataFrame:

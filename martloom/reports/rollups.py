@@ -1,7 +1,7 @@
 """Sales at several levels of detail at once: over time, and as the dashboard's filter cube.
 
 Distinct orders and customers cannot be added up from finer cells, and ``cube`` with two distinct
-counts would shuffle every order row 24 times. Here the rows are read and shuffled once.
+counts would shuffle every order row 24 times. Here the ids are read and shuffled once.
 """
 
 from __future__ import annotations
@@ -45,8 +45,8 @@ def revenue_over_time(orders: DataFrame, grains: Sequence[str] = ("day", "week",
     def by(grain: str) -> Level:
         return lambda day: period_start(day, grain)
 
-    dated = orders.where(F.col("order_date").isNotNull())
-    return _sales_per_cell(dated, "order_date", [by(grain) for grain in grains]).select(
+    dated = _sales_rows(orders.where(F.col("order_date").isNotNull()), F.col("order_date"))
+    return _sales_per_cell(dated, [by(grain) for grain in grains]).select(
         F.lit(list(grains))[F.col("level")].alias("grain"),
         F.col("cell").alias("period_start"),
         "total_orders",
@@ -71,16 +71,18 @@ def sales_cube(orders: DataFrame, customers: DataFrame, products: DataFrame) ->
     )
     catalog = lookup(commerce.catalog_by_name(products), categories, ["category"], "inner")
     numbers = materialize(catalog.select("product_name", "category_no"))
-    facts = lookup(orders, segments, ["customer_id"], "inner", commerce.ORDER_SALT)
-    # Salting the whole catalog costs less than joining the orders once more to see which products are hot.
-    facts = lookup(facts, numbers, ["product_name"], salt_by=commerce.ORDER_SALT, hot=F.lit(True))
-    coded = facts.withColumn("detail", _finest_cell())
+    # Salting the whole catalog costs less than reading the orders once more to see which products are hot.
+    numbered = lookup(orders, numbers, ["product_name"], salt_by=commerce.ORDER_SALT, hot=F.lit(True))
+    # From here on a row is a few numbers, so no text goes through the shuffle by customer.
+    narrow = _sales_rows(numbered, _month_and_category())
+    facts = lookup(narrow, segments, ["customer_id"], "inner", ["order_id", "detail", "revenue"], hot=orders)
+    coded = materialize(facts.withColumn("detail", F.col("detail") + _segment_number()).drop("customer_segment"))
 
     level, cell = F.col("level"), F.col("cell")
     day = F.nullif(F.shiftright(cell, MONTH_SHIFT).cast("int"), F.lit(NO_MONTH))
     segment_no = cell.bitwiseAND(SEGMENT_BITS)
     levels = [_leaving_out(rolled_up) for rolled_up in range(2 ** len(CLEARED_BITS))]
-    cube = _sales_per_cell(coded, "detail", levels).withColumn(
+    cube = _sales_per_cell(coded, levels).withColumn(
         "category_no", F.shiftright(cell.bitwiseAND(CATEGORY_BITS), CATEGORY_SHIFT)
     )
     return cube.join(categories, "category_no", "left").select(
@@ -94,12 +96,15 @@ def sales_cube(orders: DataFrame, customers: DataFrame, products: DataFrame) ->
     )
 
 
-def _finest_cell() -> Column:
-    """The cell of an order row. No buyer is in the first segment, so its number 0 is free."""
+def _month_and_category() -> Column:
+    """The cell of an order row, still without its segment."""
     day = F.coalesce(F.unix_date(period_start(F.col("order_date"), "month")), F.lit(NO_MONTH))
-    segment_no = F.array_position(F.lit(list(SEGMENTS)), F.col("customer_segment")) - 1
-    category = F.shiftleft(zero_fill("category_no"), CATEGORY_SHIFT)
-    return F.shiftleft(day.cast("bigint"), MONTH_SHIFT) + category + segment_no
+    return F.shiftleft(day.cast("bigint"), MONTH_SHIFT) + F.shiftleft(zero_fill("category_no"), CATEGORY_SHIFT)
+
+
+def _segment_number() -> Column:
+    """No buyer is in the first segment, so its number 0 is free."""
+    return F.array_position(F.lit(list(SEGMENTS)), F.col("customer_segment")) - 1
 
 
 def _leaving_out(rolled_up: int) -> Level:
@@ -107,8 +112,19 @@ def _leaving_out(rolled_up: int) -> Level:
     return lambda cell: cell.bitwiseAND(~cleared)
 
 
-def _sales_per_cell(orders: DataFrame, detail: str, levels: Sequence[Level]) -> DataFrame:
-    """Distinct orders and customers, completed rows and revenue per ``level`` and ``cell``."""
+def _sales_rows(orders: DataFrame, detail: Column) -> DataFrame:
+    """The ids of each order row, its ``detail``, and what it adds to the sums."""
     completed = commerce.is_completed()
-    sums = {"completed_orders": completed.cast("int"), "revenue": F.when(completed, commerce.line_total())}
-    return totals_per_cell(orders, detail, levels, {"total_orders": "order_id", "customers": "customer_id"}, sums)
+    return orders.select(
+        "order_id",
+        "customer_id",
+        detail.alias("detail"),
+        completed.cast("int").alias("completed_orders"),
+        F.when(completed, commerce.line_total()).alias("revenue"),
+    )
+
+
+def _sales_per_cell(rows: DataFrame, levels: Sequence[Level]) -> DataFrame:
+    """Distinct orders and customers, completed rows and revenue per ``level`` and ``cell`` of ``_sales_rows``."""
+    sums = {name: F.col(name) for name in ("completed_orders", "revenue")}
+    return totals_per_cell(rows, "detail", levels, {"total_orders": "order_id", "customers": "customer_id"}, sums)

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from martloom.plans import marts
+from martloom.plans import marts, sales
 from martloom.plans.sql import statement
 from tests.support import assert_matches_sql, executed_plans
 
@@ -26,3 +26,9 @@ def plans_of(spark, awkward_dir, as_if_large, monkeypatch):
 
 def test_a_places_orders_are_counted_in_tasks_sized_by_rows(plans_of):
     assert re.search(r"hashpartitioning\(order_id#.*REPARTITION_BY_NUM", plans_of(marts.weather_orders))
+
+
+def test_the_cube_shuffles_no_order_text_by_customer(plans_of):
+    exchange = r"Exchange\nInput \[\d+\]: (.*)\nArguments: hashpartitioning\(customer_id#"
+    shuffled = " ".join(re.findall(exchange, plans_of(sales.sales_filter_cube)))
+    assert "order_id" in shuffled and "product_name" not in shuffled and "status" not in shuffled
