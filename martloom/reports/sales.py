@@ -62,17 +62,21 @@ def weekly_revenue(
 
 def product_performance(orders: DataFrame) -> DataFrame:
     """Every ordered product name with its sales, numbered from the highest revenue down."""
-    products = (
-        orders.where(F.col("product_name").isNotNull())
-        .groupBy("product_name")
-        .agg(
-            F.count_distinct("order_id").alias("total_orders"),
-            F.count_distinct("customer_id").alias("customers"),
-            total(F.when(is_completed(), F.col("quantity"))).alias("units_sold"),
-            F.count_if(F.col("status") == "cancelled").alias("cancelled_orders"),
-            completed_revenue().alias("revenue"),
-        )
+    named = orders.where(F.col("product_name").isNotNull())
+
+    def distinct(member: str, name: str) -> DataFrame:
+        pairs = named.select("product_name", member).dropna()
+        once = reduce_by_key(pairs, pairs.columns, lambda rows: rows.distinct(), like=orders)
+        return once.groupBy("product_name").agg(F.count("*").alias(name))
+
+    sums = named.groupBy("product_name").agg(
+        total(F.when(is_completed(), F.col("quantity"))).alias("units_sold"),
+        F.count_if(F.col("status") == "cancelled").alias("cancelled_orders"),
+        completed_revenue().alias("revenue"),
     )
+    # In one aggregation, Spark would triple the rows and keep all the sums for every order and customer.
+    parts = union_all([distinct("order_id", "total_orders"), distinct("customer_id", "customers"), sums])
+    products = parts.groupBy("product_name").agg(*[total(name).alias(name) for name in parts.columns[1:]])
     return number_rows(products, [F.desc("revenue"), "product_name"])
 
 

@@ -32,3 +32,9 @@ def test_the_cube_shuffles_no_order_text_by_customer(plans_of):
     exchange = r"Exchange\nInput \[\d+\]: (.*)\nArguments: hashpartitioning\(customer_id#"
     shuffled = " ".join(re.findall(exchange, plans_of(sales.sales_filter_cube)))
     assert "order_id" in shuffled and "product_name" not in shuffled and "status" not in shuffled
+
+
+def test_a_products_orders_and_customers_are_counted_in_tasks_sized_by_rows(plans_of):
+    plans = plans_of(sales.product_performance)
+    sized = re.findall(r"hashpartitioning\(product_name#\d+, (\w+)#.*REPARTITION_BY_NUM", plans)
+    assert set(sized) == {"order_id", "customer_id"} and "Expand" not in plans
