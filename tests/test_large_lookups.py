@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import re
 
-from martloom.plans import learning
-from tests.support import assert_rows, executed_plans, rows_of
+from martloom.plans import learning, transit
+from martloom.plans.sql import statement
+from tests.support import assert_matches_sql, assert_rows, executed_plans, physical_plan, rows_of
 
 SHUFFLED_BY_DAY = r"hashpartitioning\(site_id#\w+, _day#"
 
@@ -15,3 +16,10 @@ def test_predictions_are_the_same_when_the_weather_is_too_long_to_broadcast(spar
     monkeypatch.setattr("martloom.operators.joins.MAX_BROADCAST_ROWS", 1)
     plans = executed_plans(spark, lambda: assert_rows(learning.predict_departure_delay(spark, awkward_dir), expected))
     assert any(re.search(SHUFFLED_BY_DAY, text) for text, _ in plans)
+
+
+def test_delays_by_weather_broadcast_no_long_table(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("martloom.operators.joins.MAX_BROADCAST_ROWS", 1)
+    report = transit.delay_by_weather(spark, awkward_dir)
+    assert_matches_sql(report, statement("delay_by_weather"), awkward_dir)
+    assert re.search(SHUFFLED_BY_DAY, physical_plan(report)) and "Broadcast" not in physical_plan(report)
