@@ -12,6 +12,7 @@ from martloom.functions.text import lower_case
 from martloom.models.commerce import ORDER_STATUSES, STATUS_COUNTS
 from martloom.operators.quantiles import estimate_percentiles
 from martloom.operators.sequences import number_rows, number_rows_twice, number_top
+from martloom.session import materialize
 
 ALL_SEGMENTS = "All"
 
@@ -148,7 +149,9 @@ def revenue_ranking(mart: DataFrame) -> DataFrame:
 def customer_contributions(mart: DataFrame) -> DataFrame:
     """The paying customers from the highest revenue down, with revenue and share as display text."""
     shown = ["customer_name", "customer_segment", "total_orders"]
-    numbered = customers_by_revenue(paying_customers(mart).select("customer_id", *shown, "total_revenue"))
+    # A sort reads its input twice, which would otherwise join the customers to their orders twice.
+    paying = materialize(paying_customers(mart).select("customer_id", *shown, "total_revenue"))
+    numbered = customers_by_revenue(paying)
     revenue = F.col("total_revenue")
     share = exact_ratio(revenue * 100, numbered.agg(F.sum(revenue)).scalar(), 1)
     return numbered.withColumns(

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from martloom.plans import marts, sales
+from martloom.plans import marts, runs, sales
 from martloom.plans.sql import statement
 from tests.support import assert_matches_sql, executed_plans
 
@@ -38,3 +38,8 @@ def test_a_products_orders_and_customers_are_counted_in_tasks_sized_by_rows(plan
     plans = plans_of(sales.product_performance)
     sized = re.findall(r"hashpartitioning\(product_name#\d+, (\w+)#.*REPARTITION_BY_NUM", plans)
     assert set(sized) == {"order_id", "customer_id"} and "Expand" not in plans
+
+
+def test_the_sales_page_never_multiplies_whole_order_rows(plans_of):
+    plans = plans_of(runs.publish_sales_data)
+    assert "collect_set" in plans and "Expand" not in plans
