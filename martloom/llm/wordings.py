@@ -43,10 +43,12 @@ def first_wordings(documents: DataFrame) -> DataFrame:
 
     The others mostly repeat earlier documents or have no words. Here a null id comes before all others.
     """
+    # Before it explodes a named column, Spark filters out the empty lists. That would compute the marks twice,
+    # in two Python workers per task, and the spare ones would stay and hold memory through all later jobs.
     return (
         in_small_batches(documents)
-        .select(identity().alias("document"), wording_marks(text_of(), MARKS).alias("marks"))
-        .select("document", F.explode("marks").alias("mark"))
+        .select(identity().alias("document"), "text")
+        .select("document", F.explode(wording_marks(text_of(), MARKS)).alias("mark"))
         .groupBy("mark")
         .agg(F.min("document").alias("document"))
         .groupBy("document")
