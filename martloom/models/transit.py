@@ -11,6 +11,7 @@ from martloom.models.content import current_records
 from martloom.operators.joins import lookup, lookup_counted
 from martloom.operators.nested import zip_unnest
 from martloom.operators.quality import all_filled
+from martloom.operators.skew import reduce_by_key
 from martloom.operators.versions import flag_first, latest_per_key
 from martloom.session import materialize
 
@@ -79,10 +80,13 @@ def last_sightings(sightings: DataFrame) -> DataFrame:
 
 
 def transit_departures(sightings: DataFrame, *carried: str) -> DataFrame:
-    """The transit mart: each departure as it was last seen, classed by delay and time of day."""
+    """The transit mart: each departure as it was last seen, classed by delay and time of day.
+
+    Boards compress so well that a file split holds millions of sightings, so they are counted first to size the tasks.
+    """
     delay = F.col("delay_minutes")
     details = [name for name in SIGHTING_FIELDS if name not in DEPARTURE_KEY]
-    return last_sightings(sightings).select(
+    return reduce_by_key(sightings, DEPARTURE_KEY, last_sightings).select(
         *DEPARTURE_KEY,
         "site_id",
         *details,

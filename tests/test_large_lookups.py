@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
+from martloom.operators.joins import lookup_counted
 from martloom.plans import learning, transit
 from martloom.plans.sql import statement
 from tests.support import assert_matches_sql, assert_rows, executed_plans, physical_plan, rows_of
@@ -23,3 +26,26 @@ def test_delays_by_weather_broadcast_no_long_table(spark, awkward_dir, monkeypat
     report = transit.delay_by_weather(spark, awkward_dir)
     assert_matches_sql(report, statement("delay_by_weather"), awkward_dir)
     assert re.search(SHUFFLED_BY_DAY, physical_plan(report)) and "Broadcast" not in physical_plan(report)
+
+
+def test_departures_are_chosen_and_given_their_weather_in_tasks_sized_by_rows(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("martloom.operators.joins.MAX_BROADCAST_ROWS", 1)
+    monkeypatch.setattr("martloom.operators.skew.ROWS_PER_TASK", 5)
+    report = transit.delay_by_weather(spark, awkward_dir)
+    assert_matches_sql(report, statement("delay_by_weather"), awkward_dir)
+    shuffles = re.findall(r"hashpartitioning\((journey_id|site_id)#.*\), ([A-Z_]+),", physical_plan(report))
+    assert set(shuffles) == {("journey_id", "REPARTITION_BY_NUM"), ("site_id", "REPARTITION_BY_NUM")}
+
+
+@pytest.mark.parametrize("hot_rows", [0, 500])
+def test_a_long_lookup_gets_a_task_for_each_share_of_its_rows(spark, as_if_large, monkeypatch, hot_rows):
+    monkeypatch.setattr("martloom.operators.joins.MAX_BROADCAST_ROWS", 1)
+    monkeypatch.setattr("martloom.operators.skew.ROWS_PER_TASK", 50)
+    facts = spark.range(1000).selectExpr(f"if(id < {hot_rows}, 0, nullif(id, 999)) AS key", "id")
+    joined = lookup_counted(facts, spark.range(600).selectExpr("id AS key", "-id AS value"), ["key"])
+    plan = physical_plan(joined)
+    tasks = max(1600 // 50, spark.sparkContext.defaultParallelism)
+    assert re.findall(r"hashpartitioning\(.*, (\d+)\)", plan) == [str(tasks)] * 2
+    assert ("_salt" in plan) == bool(hot_rows)
+    keys = [*[0] * hot_rows, *range(hot_rows, 999), None]
+    assert_rows(joined, [[key, row, -key if key in range(600) else None] for row, key in enumerate(keys)])
