@@ -63,17 +63,19 @@ def by_key_size(df: DataFrame, keys: Sequence[str], ordinary: Transform, hot: Tr
     return ordinary(df.where(~is_hot)).unionByName(hot(df.where(is_hot)))
 
 
-def reduce_by_key(df: DataFrame, keys: Sequence[str], reduce: Transform, like: DataFrame | None = None) -> DataFrame:
+def reduce_by_key(
+    df: DataFrame, keys: Sequence[str], reduce: Transform, like: DataFrame | None = None, rows: int | None = None
+) -> DataFrame:
     """``reduce(df)``, which must fold each key's rows on their own, in tasks of about ``ROWS_PER_TASK`` at most.
 
     Spark sizes tasks by compressed bytes, and would sort or hash all the rows of a file split before the
     shuffle. That only pays for hot keys, so the others are shuffled first, into as many tasks as they need.
 
     The rows are counted and sampled first. Where ``df`` is costly, pass as ``like`` a cheaper table with
-    about the same keys.
+    about the same keys. A known number of ``rows`` saves the count.
     """
     measured = df if like is None else like
-    tasks = task_count(df.sparkSession, measured.count())
+    tasks = task_count(df.sparkSession, measured.count() if rows is None else rows)
     if tasks is None:
         return reduce(df)
     is_hot = hot_key_filter(measured, keys)

@@ -6,7 +6,7 @@ A data folder holds each table as ``<name>.parquet``, either a single file or a
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from martloom.sources.storage import escape_glob
@@ -121,15 +121,30 @@ def stream_raw(
     return reader.parquet(f"{escape_glob(data_dir)}/{{{table}.parquet}}")
 
 
-def skip_other_files(rows: DataFrame) -> DataFrame:
+def source_file(rows: DataFrame) -> Column | None:
+    """The name of each row's file; None unless the rows are only a filtered selection from files."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    # After a join or a deduplication, a row need not name the same file in every pass.
+    if plan.nodeName() != "LogicalRelation":
+        return None
+    try:
+        return rows.metadataColumn("_metadata")["file_name"]
+    except AnalysisException:
+        return None
+
+
+def skip_other_files(rows: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """A filtered table that is read from only the files with matching rows, if those are few.
 
     Spark pushes no condition on a clock time down into Parquet, so every pass over the latest loads
-    would read the whole history. Finding their files first reads just the filtered column.
+    would read the whole history. Finding their files first reads just the filtered column. A caller that
+    has each distinct ``source_file`` already passes them as the one column of ``files``.
     """
-    try:
-        file_name = rows.metadataColumn("_metadata")["file_name"]
-    except AnalysisException:
+    file_name = source_file(rows)
+    if file_name is None:
         return rows
-    names = [row[0] for row in rows.select(file_name).distinct().take(MAX_NAMED_FILES + 1)]
+    files = rows.select(file_name).distinct() if files is None else files
+    names = [row[0] for row in files.take(MAX_NAMED_FILES + 1)]
     return rows.where(file_name.isin(names)) if len(names) <= MAX_NAMED_FILES else rows

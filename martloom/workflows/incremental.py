@@ -11,9 +11,9 @@ from martloom.functions.numbers import total
 from martloom.functions.temporal import clock_time
 from martloom.models import commerce
 from martloom.operators.nested import union_all
-from martloom.session import checkpoint, run_concurrently
-from martloom.sources.keyed import KeyedTable
-from martloom.sources.raw import ORDER_FIELDS, skip_other_files
+from martloom.session import checkpoint, materialize, run_concurrently
+from martloom.sources.keyed import Extent, KeyedTable
+from martloom.sources.raw import ORDER_FIELDS, skip_other_files, source_file
 from martloom.sources.warehouse import Transaction, Warehouse
 
 DELIVERY_COLUMNS = [*ORDER_FIELDS, "ingested_at"]
@@ -51,6 +51,16 @@ QUARANTINE = KeyedTable("orders_without_id", ["ingested_at", *commerce.ORDER_DET
 RUNNING_SUMMARY = KeyedTable("running_orders_summary", ["customer_id"], _add_summaries)
 
 
+def _tally(deliveries: DataFrame) -> DataFrame:
+    """Each distinct row without an order id, with its number of ``copies``. The rows that have an id are
+    counted by ``file`` instead, and only their lowest ``order_id`` is kept."""
+    has_id = F.col("order_id").isNotNull()
+    file = F.when(has_id, source_file(deliveries)).cast("string").alias("file")
+    content = [F.when(~has_id, F.col(name)).alias(name) for name in QUARANTINE.keys]
+    groups = deliveries.groupBy(has_id.alias("has_id"), file, *content)
+    return groups.agg(F.min("order_id").alias("order_id"), F.count("*").alias("copies"))
+
+
 def upsert_orders(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
     """Merge one batch of whole loads into ``current_orders``, and return that table.
 
@@ -58,15 +68,17 @@ def upsert_orders(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
     applying one again changes nothing.
     """
     has_id = F.col("order_id").isNotNull()
-    versions = deliveries.where(has_id).select(
-        *DELIVERY_COLUMNS, F.col("ingested_at").alias("first_ingested_at")
-    )
-    unidentified = deliveries.where(~has_id).groupBy(*DELIVERY_COLUMNS)
+    # One pass sets the rows without an id aside, and finds how many the others are and where they lie.
+    tally = materialize(_tally(deliveries))
+    per_file, unidentified = tally.where(has_id), tally.where(~has_id)
+    extent = Extent(*per_file.agg(total("copies"), F.min("order_id")).first())
+    identified = skip_other_files(deliveries, per_file.select("file")).where(has_id)
+    versions = identified.select(*DELIVERY_COLUMNS, F.col("ingested_at").alias("first_ingested_at"))
     with warehouse.transaction() as transaction:
         run_concurrently(
             warehouse.spark,
-            lambda: CURRENT_ORDERS.merge(transaction, versions),
-            lambda: QUARANTINE.merge(transaction, unidentified.agg(F.count("*").alias("copies"))),
+            lambda: CURRENT_ORDERS.merge(transaction, versions, extent),
+            lambda: QUARANTINE.merge(transaction, unidentified.select(*DELIVERY_COLUMNS, "copies")),
         )
     return transaction.read(CURRENT_ORDERS.name)
 

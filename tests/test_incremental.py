@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from martloom.plans.sql import statement
-from martloom.sources.raw import read_raw, skip_other_files
+from martloom.sources.keyed import KeyedTable
+from martloom.sources.raw import read_raw, skip_other_files, source_file
 from martloom.sources.warehouse import Transaction
 from martloom.workflows.incremental import refresh_summary, upsert_orders
 from tests.awkward_tables import BIG, order
-from tests.support import assert_matches_sql, rows_of, write_rows
+from tests.support import assert_matches_sql, assert_rows, executed_plans, raw_table, rows_of, write_rows
 
 FULL_SUMMARY = f"SELECT * EXCLUDE (updated_at) FROM ({statement('build_orders_summary')})"
 
@@ -37,6 +39,54 @@ def test_upserts_in_any_order_twice_over_and_after_a_stop(spark, awkward_dir, wa
         assert rows_of(warehouse.read("orders_without_id"), "customer_id", "copies") == [(4, 2)]
 
 
+def test_an_upsert_scans_its_deliveries_to_tally_look_up_and_write_them(spark, awkward_dir, warehouse):
+    orders = read_raw(spark, awkward_dir, "raw_orders")
+    for expected in (2, 3):
+        plans = executed_plans(spark, lambda: upsert_orders(warehouse, orders))
+        assert sum(bool(re.search(r"Location: .*raw_orders", text)) for text, _ in plans) == expected
+
+
+def test_an_upsert_merges_from_only_the_files_of_its_batch(spark, warehouse, tmp_path, monkeypatch):
+    old, new = (tmp_path / "raw_orders.parquet" / name for name in ("old.parquet", "new [1] 5%ä.parquet"))
+    write_rows(old, "raw_orders", [order(1, loaded="2026-03-01T00:00")])
+    write_rows(new, "raw_orders", [order(2), order(None)])
+    merge = KeyedTable.merge
+
+    def merge_without_the_old_file(*arguments):
+        old.write_bytes(b"")
+        return merge(*arguments)
+
+    monkeypatch.setattr(KeyedTable, "merge", merge_without_the_old_file)
+    table = upsert_orders(warehouse, read_raw(spark, str(tmp_path), "raw_orders").where("day(ingested_at) = 2"))
+    assert rows_of(table, "order_id") == [(2,)]
+    assert rows_of(warehouse.read("orders_without_id")) == [(*order(None), 1)]
+
+
+@pytest.mark.parametrize("from_files", [True, False])
+def test_an_upsert_keeps_nulls_counts_copies_and_takes_empty_batches(
+    spark, warehouse, tmp_path, as_if_large, monkeypatch, from_files
+):
+    monkeypatch.setattr("martloom.operators.skew.ROWS_PER_TASK", 2)
+    nulls = dict.fromkeys(["customer_id", "day", "product", "quantity", "price", "status"])
+    first, emptied = order(1), order(1, **nulls, loaded="2026-03-03T00:00")
+    loads = [[first, order(None), order(None, **nulls)], [first, emptied, order(-BIG)], [order(None)]]
+    for number, rows in enumerate(loads):
+        write_rows(tmp_path / "raw_orders.parquet" / f"{number}.parquet", "raw_orders", rows)
+    listed = raw_table(spark, "raw_orders", [row for rows in loads for row in rows])
+    orders = read_raw(spark, str(tmp_path), "raw_orders") if from_files else listed
+
+    for batch in ("order_id = 0", "order_id IS NULL", "day(ingested_at) = 3", "true", "false"):
+        table = upsert_orders(warehouse, orders.where(batch))
+    assert_rows(table, [(*emptied, first[-1]), (*order(-BIG), first[-1])])
+    assert_rows(warehouse.read("orders_without_id"), [(*order(None), 2), (*order(None, **nulls), 1)])
+
+
+def test_deduplicated_rows_are_not_traced_to_a_file(spark, awkward_dir):
+    orders = read_raw(spark, awkward_dir, "raw_orders")
+    assert source_file(orders.where("quantity > 0").drop("status")) is not None
+    assert source_file(orders.dropDuplicates()) is None
+
+
 def test_the_running_summary_counts_nothing_twice(spark, awkward_dir, warehouse):
     orders = read_raw(spark, awkward_dir, "raw_orders")
     refresh_summary(warehouse, orders, before=datetime(2026, 3, 1))
