@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +40,13 @@ def infer_column_types(texts: DataFrame) -> DataFrame:
     forms: list[set[str]] = [set() for _ in values]
     for column, form in cells.select("column", _written_form(F.col("text"))).distinct().collect():
         forms[column].add(form)
-    typed = [value.cast(_holding_type(found)) for value, found in zip(values, forms, strict=True)]
+    return cast_columns(texts, [_holding_type(found) for found in forms])
+
+
+def cast_columns(texts: DataFrame, types: Sequence[str]) -> DataFrame:
+    """Cast each column to the type at its position."""
+    renamed, values = _by_position(texts)
+    typed = [value.cast(data_type) for value, data_type in zip(values, types, strict=True)]
     return renamed.select(*typed).toDF(*texts.columns)
 
 

@@ -9,13 +9,13 @@ from fnmatch import fnmatchcase
 from pathlib import PurePosixPath
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martloom.functions.json_text import is_json
 from martloom.operators.nested import union_all
-from martloom.operators.profiling import infer_column_types
+from martloom.operators.profiling import cast_columns, infer_column_types
 from martloom.session import literal_table
 from martloom.sources.json_schemas import record_schema
 from martloom.sources.listing import HIDDEN_PREFIXES, visible_copies
@@ -139,13 +139,14 @@ def read_csv(
     holds a line break. Files without one are split among several tasks.
     """
     given = {"sep" if name == "delimiter" else name: value for name, value in (options or {}).items()}
-    detected = {} if given.keys() >= {"sep", "multiLine"} else _csv_dialect(_texts(spark, [path]), given)
+    by_line = not schema and given.keys() <= {"sep"}
+    detected = {} if given.keys() >= {"sep", "multiLine"} else _csv_dialect(_texts(spark, [path]), given, by_line)
     settings = {**STRICT_OPTIONS[".csv"], **detected, **given}
     if schema:
         return _reader(spark, schema, settings).csv(escape_glob(path))
-    for_header = {**settings, "multiLine": False} if _breaks_inference(path) else settings
-    texts = _reader(spark, None, for_header).csv(escape_glob(path)).schema
-    return infer_column_types(_reader(spark, texts, settings).csv(escape_glob(path)))
+    if by_line and "multiLine" not in detected:
+        return _infer_by_line(spark, path, settings)
+    return infer_column_types(_csv_texts(spark, path, settings))
 
 
 def read_json(
@@ -195,12 +196,55 @@ def _visible(spark: SparkSession, path: str) -> str:
     return visible_copies(listed, folder).first()["copy"]
 
 
-def _csv_dialect(lines: DataFrame, given: Options) -> Options:
+def _csv_texts(spark: SparkSession, path: str, settings: Options) -> DataFrame:
+    """CSV with every column as text."""
+    for_header = {**settings, "multiLine": False} if _breaks_inference(path) else settings
+    texts = _reader(spark, None, for_header).csv(escape_glob(path)).schema
+    return _reader(spark, texts, settings).csv(escape_glob(path))
+
+
+def _infer_by_line(spark: SparkSession, path: str, settings: Options) -> DataFrame:
+    """CSV typed by a pass that takes each line for a record, and also finds out whether that is so.
+
+    Only a quote left open or a malformed line calls for a second pass, over the real records.
+    """
+    texts = _csv_texts(spark, path, {**settings, "multiLine": False})
+    # No line holds a carriage return, so these are whole lines, without the header of each file.
+    lines = spark.read.csv(escape_glob(path), "line string", sep="\r", quote="\r", header=True)
+    line, names = F.col("line"), [f"_{index}" for index in range(len(texts.columns))]
+    dialect = {"sep": settings["sep"], "escape": settings["escape"], "columnNameOfCorruptRecord": "malformed"}
+    record = F.from_csv(line, ", ".join(f"{name} string" for name in (*names, "malformed")), dialect)
+    # Each of these is inferred as boolean if any line sets it. from_csv takes U+FFFF for the end of the line.
+    flags = {
+        "malformed": F.when(F.col("malformed").isNotNull() | line.contains("\uffff"), "true"),
+        "open_quote": F.when(line.contains('"') & _unquoted(line).contains('"'), "true"),
+    }
+    fields = lines.withColumn("record", record).select("line", "record.*").withColumns(flags).drop("line")
+    types = dict(infer_column_types(fields).dtypes)
+    if types["open_quote"] == "boolean":
+        return infer_column_types(_csv_texts(spark, path, {**settings, "multiLine": True}))
+    if types["malformed"] == "boolean":
+        return infer_column_types(texts)
+    return cast_columns(texts, [types[name] for name in names])
+
+
+def _unquoted(line: Column) -> Column:
+    return F.regexp_replace(line, '"[^"]*"', "")
+
+
+def _csv_dialect(lines: DataFrame, given: Options, by_line: bool = False) -> Options:
     """The first of ``CSV_DELIMITERS`` that cuts every line into equally many fields, or failing that
-    the first that the header has."""
-    unquoted = F.regexp_replace("value", '"[^"]*"', "")
+    the first that the header has.
+
+    If the types are to be inferred ``by_line`` and the header settles the delimiter, no other line is read
+    and ``multiLine`` is left to that pass.
+    """
+    unquoted = _unquoted(F.col("value"))
     counts = [F.regexp_count(unquoted, F.lit(re.escape(delimiter))) for delimiter in CSV_DELIMITERS]
-    in_header = lines.select(*counts).first() or [0] * len(counts)
+    is_whole, *in_header = lines.select(~unquoted.contains('"'), *counts).first() or [False] + [0] * len(counts)
+    candidates = [delimiter for delimiter, count in zip(CSV_DELIMITERS, in_header, strict=True) if count]
+    if by_line and is_whole and (len(candidates) < 2 or "sep" in given):
+        return {"sep": (candidates or CSV_DELIMITERS)[0]}
     even = [F.min(count) == F.max(count) for count in counts]
     has_open_quote, *is_even = lines.agg(F.max(unquoted.contains('"')), *even).first()
     chosen = max(range(len(counts)), key=lambda index: in_header[index] and 1 + is_even[index])

@@ -14,7 +14,7 @@ from martloom.sources.inputs import RawInputs
 from martloom.sources.raw import RAW_SCHEMAS, read_raw
 from martloom.workflows import ingest
 from tests.awkward_tables import TABLES
-from tests.support import assert_rows, raw_table, rows_of
+from tests.support import assert_rows, executed_plans, raw_table, rows_of
 
 NOW = datetime(2026, 4, 1, 6)
 
@@ -218,3 +218,43 @@ def test_each_file_of_a_json_folder_is_read_by_its_own_layout(spark, landing):
     (landing / "a.json" / "lines 1%.json").write_text('{"a": 1}\n{"a": 2}\n')
     (landing / "a.json" / "indented.json").write_text(json.dumps({"a": 2.5, "b": "x"}, indent=2))
     assert rows_of(read_dataset(spark, str(landing / "a.json")), "a", "b") == [(1, None), (2, None), (2.5, "x")]
+
+
+def test_a_plain_csv_file_is_read_once_for_its_schema_and_once_for_its_rows(spark, warehouse, landing):
+    (landing / "a.csv").write_text('id,note\n1,"a, b"\n2,\n')
+    plans = executed_plans(spark, lambda: ingest.ingest_datasets(warehouse, [Dataset(str(landing / "a.csv"))], NOW))
+    passes = [text for text, jobs in plans if jobs and "Location:" in text and "CollectLimit" not in text]
+    assert len(passes) == 2 and all("Scan csv" in text for text in passes)
+    assert rows_of(warehouse.read("ingest_audit"), "row_count") == [(2,)]
+
+
+# The stray quote, control characters and repeated header are made up for the test.
+@pytest.mark.parametrize(
+    ("files", "types", "rows"),
+    [
+        (['a,b\n1,\n\n1,\n,\n"2",""\n'], ["bigint", "string"], [(1, None), (1, None), (2, None), (None, None)]),
+        (["a,b\n1,2\n3,4\n5,6\n", '\n"A",b\r\n7,8.5'], ["bigint", "double"], [(1, 2), (3, 4), (5, 6), (7, 8.5)]),
+        (["a,b\n1,2\na,b\n"], ["string", "string"], [("1", "2"), ("a", "b")]),
+        (['a,b\n1,"x\ny,z\n"\n'], ["bigint", "string"], [(1, "x\ny,z\n")]),
+        (['a,b\n1,5" pot\n'], ["bigint", "string"], [(1, '5" pot')]),
+        (["a,b\n\x001,2\uffff\n"], ["string", "string"], [("\x001", "2\uffff")]),
+        (["a,b\n 1,2 \n"], ["string", "string"], [(" 1", "2 ")]),
+        (["a,b\n", ""], ["string", "string"], []),
+    ],
+)
+def test_odd_csv_lines_are_typed_and_counted_as_their_records(warehouse, landing, files, types, rows):
+    (landing / "a.csv").mkdir()
+    for number, content in enumerate(files):
+        (landing / "a.csv" / f"{number}.csv").write_bytes(content.encode())
+    assert ingest.ingest_datasets(warehouse, [Dataset(str(landing / "a.csv"))], NOW).first().row_count == len(rows)
+    assert [data_type for _, data_type in warehouse.read("raw_a").dtypes] == types
+    assert_rows(warehouse.read("raw_a"), rows)
+
+
+def test_files_with_differing_headers_fail_and_a_folder_without_files_has_no_rows(warehouse, landing):
+    for name in ("a.csv", "b.csv"):
+        (landing / name).mkdir()
+    (landing / "a.csv" / "1.csv").write_text("x,y\n1,2\n")
+    (landing / "a.csv" / "2.csv").write_text("y,x\n1,2\n")
+    datasets = [Dataset(str(landing / "a.csv")), Dataset(str(landing / "b.csv"), schema="x bigint")]
+    assert rows_of(ingest.ingest_datasets(warehouse, datasets, NOW), "ok", "row_count") == [(False, None), (True, 0)]
