Join customers to their orders once before sorting by revenue

Symptom: customers_by_revenue read 288 MB of shuffle data for 0.05 GB of input, 81 MB more than it wrote.
Evidence: The event log shows the last aggregation and the join running twice on the same 81 MB, once to sample the sort's ranges and once to fill them.
Fix: Store the joined mart in the shared folder first, so that the sort samples and reads those rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 446 -> 478 s, shuffle 2.18 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 1.37 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 772 -> 537 MB; at 6 GB of input CPU 2202 -> 1610 s, shuffle 15.29 -> 10.06 GB, spill 5.78 -> 0.00 GB, read 2.83 -> 8.35 GB, longest task 21 -> 10 s, peak JVM execution memory of a task 738 -> 336 MB; with hot keys, at 1 GB of input CPU 454 -> 465 s, shuffle 2.08 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 1.31 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 738 -> 436 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martloom.plans.lineage import Lineage
 from martloom.reports import customers
+from martloom.session import materialize
 
 
 def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +58,8 @@ def customer_table(
 
 def customers_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole customer mart, highest revenue first."""
-    return customers.customers_by_revenue(Lineage(spark, data_dir).customer_orders())
+    # A sort reads its input twice, which would otherwise join the customers to their orders twice.
+    return customers.customers_by_revenue(materialize(Lineage(spark, data_dir).customer_orders()))
 
 
 def active_customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
