Shuffle orders once when listing customers by revenue

Symptom: customers_by_revenue wrote and read 207 MB of shuffle data for 0.05 GB of input.
Evidence: The distinct order count shuffled the orders by customer and order (82 MB), which scattered each customer's rows, so 1,955,674 partial sums had to be shuffled again by customer (55 MB).
Fix: Shuffle the orders by customer and count each id on one of its rows, so that only finished summaries move on to the join. Hot customers, found by sampling, keep the two-step count and stay spread over tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 446 -> 478 s, shuffle 2.18 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 1.37 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 772 -> 537 MB; at 6 GB of input CPU 2202 -> 1610 s, shuffle 15.29 -> 10.06 GB, spill 5.78 -> 0.00 GB, read 2.83 -> 8.35 GB, longest task 21 -> 10 s, peak JVM execution memory of a task 738 -> 336 MB; with hot keys, at 1 GB of input CPU 454 -> 465 s, shuffle 2.08 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 1.31 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 738 -> 436 MB.

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martloom.functions.bands import customer_segment
 from martloom.functions.numbers import MONEY, ratio, round_half_away, total, zero_fill
 from martloom.functions.temporal import EPOCH, clock_time
 from martloom.functions.text import lower_case
+from martloom.operators.skew import by_key_size
 from martloom.operators.versions import first_per_key, flag_first
 
 # The statuses that an order may have.
@@ -115,6 +116,21 @@ def orders_summary(orders: DataFrame, run_time: datetime, ids_are_unique: bool =
     return summary.withColumn("updated_at", clock_time(run_time))
 
 
+def orders_summary_in_one_shuffle(orders: DataFrame, run_time: datetime) -> DataFrame:
+    """``orders_summary``, with only hot customers taking the second shuffle of the distinct count.
+
+    The rows of all others are shuffled by customer, and each order keeps its id on one row only.
+    ``orders`` is read up to three times, so this pays only for a scan, and only if ``total_orders`` is used.
+    """
+
+    def by_customer(rows: DataFrame) -> DataFrame:
+        is_first = F.row_number().over(Window.partitionBy("customer_id", "order_id").orderBy("order_id")) == 1
+        counted_once = rows.repartition("customer_id").withColumn("order_id", F.when(is_first, F.col("order_id")))
+        return orders_summary(counted_once, run_time, ids_are_unique=True)
+
+    return by_key_size(orders, ["customer_id"], by_customer, lambda rows: orders_summary(rows, run_time))
+
+
 def customer_orders(customers: DataFrame, summary: DataFrame, run_time: datetime) -> DataFrame:
     """Every customer with order counts, revenue and segment. Orders of unknown customers drop out."""
     measures = ("total_orders", *STATUS_COUNTS, "total_revenue")

@@ -58,8 +58,11 @@ def customer_table(
 
 def customers_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole customer mart, highest revenue first."""
+    lineage = Lineage(spark, data_dir)
+    # The join gets tasks of its own, so that none holds the sorted orders and the customers at once.
+    summary = lineage.orders_summary(one_shuffle=True).hint("rebalance", "customer_id")
     # A sort reads its input twice, which would otherwise join the customers to their orders twice.
-    return customers.customers_by_revenue(materialize(Lineage(spark, data_dir).customer_orders()))
+    return customers.customers_by_revenue(materialize(lineage.customer_orders(summary)))
 
 
 def active_customer_value(spark: SparkSession, data_dir: str) -> DataFrame:

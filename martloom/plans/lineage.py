@@ -39,8 +39,9 @@ class Lineage:
     def stg_products(self) -> DataFrame:
         return commerce.stage_products(self.raw("raw_products"), self.run_time)
 
-    def orders_summary(self) -> DataFrame:
-        return commerce.orders_summary(self.stg_orders(), self.run_time)
+    def orders_summary(self, one_shuffle: bool = False) -> DataFrame:
+        summarise = commerce.orders_summary_in_one_shuffle if one_shuffle else commerce.orders_summary
+        return summarise(self.stg_orders(), self.run_time)
 
     def customer_orders(self, stored_summary: DataFrame | None = None) -> DataFrame:
         summary = self.orders_summary() if stored_summary is None else stored_summary

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
+from martloom.models import commerce
 from martloom.plans.customers import customers_by_revenue
+from martloom.plans.lineage import DEFAULT_RUN_TIME
 from martloom.plans.sql import statement
-from tests.support import assert_matches_sql, executed_plans
+from tests.awkward_tables import TABLES, order
+from tests.support import assert_matches_sql, executed_plans, raw_table, rows_of, write_tables
 
 
 @pytest.fixture
@@ -24,3 +29,21 @@ def plans_over(spark, as_if_large):
 def test_the_sort_does_not_repeat_the_join(plans_over, awkward_dir):
     [sort] = [text for text in plans_over(awkward_dir) if "Arguments: rangepartitioning" in text]
     assert "Join" not in sort
+
+
+@pytest.mark.parametrize("hot_rows", [0, 100])
+def test_only_a_hot_customers_orders_are_spread_by_id(plans_over, tmp_path, hot_rows):
+    orders = [order(number, number % 50) for number in range(200)] + [order(number) for number in range(hot_rows)]
+    plans = plans_over(write_tables(tmp_path, {"raw_orders": orders, "raw_customers": TABLES["raw_customers"]}))
+    spread = re.search(r"hashpartitioning\(customer_id#\w+, order_id#", "\n".join(plans))
+    assert bool(spread) == bool(hot_rows)
+
+
+def test_one_shuffle_gives_the_same_summary_of_nulls_repeats_and_shared_ids(spark, as_if_large):
+    shared = [order(7, customer) for customer in range(100, 200)]
+    odd = [order(7, 100, status="pending"), order(7, 101), order(None, 102), *[order(None, 200, None, price=None)] * 2]
+    for rows in ([*TABLES["raw_orders"], *shared, *odd, *[order(7, None)] * 30], []):
+        orders = raw_table(spark, "raw_orders", rows)
+        found = commerce.orders_summary_in_one_shuffle(orders, DEFAULT_RUN_TIME)
+        expected = commerce.orders_summary(orders, DEFAULT_RUN_TIME)
+        assert (found.dtypes, rows_of(found)) == (expected.dtypes, rows_of(expected))
